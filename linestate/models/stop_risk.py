@@ -9,11 +9,11 @@ import math
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linestate.functions.measures import zero_if_null
 from linestate.functions.status import is_heartbeat, is_stop
 from linestate.functions.times import (
     MINUTE,
@@ -30,12 +30,28 @@ from linestate.sources.scratch import materialize
 
 HORIZON_SECONDS = 30 * MINUTE
 
-FEATURES = ["lag", "drift", "stop_rate", "time_of_day"]
+# Every feature is a small whole number; these are the values that each can take.
+_LEVELS = {
+    "lag": range(-9, 10),
+    "drift": range(-9, 10),
+    "stop_rate": range(-20, 4),
+    "time_of_day": range(48),
+}
 
 
 def _band(seconds: Column) -> Column:
     """Seconds in bands that double in width, keeping the sign."""
-    return (F.signum(seconds) * F.round(F.log2(F.abs(seconds) + 1))).cast("int")
+    return zero_if_null(F.signum(seconds) * F.round(F.log2(F.abs(seconds) + 1))).cast("int")
+
+
+def _one_hot_indexes() -> tuple[list[Column], int]:
+    """For each feature, where its value lies in the one-hot vector; and that vector's size."""
+    indexes, size = [], 0
+    for name, levels in _LEVELS.items():
+        level = F.least(F.greatest(name, F.lit(levels[0])), F.lit(levels[-1]))
+        indexes.append(level + (size - levels[0]))
+        size += len(levels)
+    return indexes, size
 
 
 def heartbeat_features(events: DataFrame, horizon_seconds: int = HORIZON_SECONDS) -> DataFrame:
@@ -79,28 +95,34 @@ def heartbeat_features(events: DataFrame, horizon_seconds: int = HORIZON_SECONDS
     )
 
 
-def stop_risks(
-    events: DataFrame, cutoff: datetime, horizon_seconds: int = HORIZON_SECONDS
-) -> DataFrame:
-    """Fit a logistic regression before the cutoff, and score every heartbeat from the cutoff on.
+def fit_risk(beats: DataFrame) -> Column:
+    """Fit a logistic regression to ``heartbeat_features``, and return it as an expression on them.
 
-    Heartbeats with equal features are counted into one weighted example, so all of history is used
-    in a single pass and the optimiser iterates over a small table.
+    Heartbeats with equal features are counted into one weighted example. All of history is thus
+    used in a single pass, and the optimiser iterates over a table of bounded size.
     """
-    beats = materialize(heartbeat_features(events, horizon_seconds), "heartbeats")
-    outcome_known = add_seconds(TIME, horizon_seconds) < moment(cutoff)
     label = F.col("stopped").cast("double").alias("label")
-    examples = materialize(beats.where(outcome_known).groupBy(*FEATURES, label).count(), "examples")
-    later = beats.where(F.col(TIME) >= moment(cutoff))
-
+    examples = materialize(beats.groupBy(*_LEVELS, label).count(), "examples")
     outcomes = dict(examples.groupBy("label").sum("count").collect())
     if len(outcomes) < 2:
-        base_rate = (outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2)
-        return later.select(LINE, TIME, "stopped", F.lit(base_rate).alias("risk"))
+        return F.lit((outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2))
 
-    encoder = FeatureHasher(
-        inputCols=FEATURES, categoricalCols=FEATURES, outputCol="features", numFeatures=4096
+    indexes, size = _one_hot_indexes()
+    one_hot = F.transform(
+        F.sequence(F.lit(0), F.lit(size - 1)), lambda index: index.isin(*indexes).cast("double")
     )
-    regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4)
-    scored = regression.fit(encoder.transform(examples)).transform(encoder.transform(later))
-    return scored.select(LINE, TIME, "stopped", vector_to_array("probability")[1].alias("risk"))
+    regression = LogisticRegression(weightCol="count", regParam=1e-2, maxIter=30, tol=1e-4)
+    model = regression.fit(examples.withColumn("features", array_to_vector(one_hot)))
+    weights = F.lit(model.coefficients.toArray())
+    log_odds = sum((weights[index] for index in indexes), F.lit(model.intercept))
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def stop_risks(
+    events: DataFrame, cutoff: datetime, horizon_seconds: int = HORIZON_SECONDS
+) -> DataFrame:
+    """Learn from heartbeats whose outcome was known before the cutoff; score those from it on."""
+    beats = materialize(heartbeat_features(events, horizon_seconds), "heartbeats")
+    risk = fit_risk(beats.where(add_seconds(TIME, horizon_seconds) < moment(cutoff)))
+    later = beats.where(F.col(TIME) >= moment(cutoff))
+    return later.select(LINE, TIME, "stopped", risk.alias("risk"))

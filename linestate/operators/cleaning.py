@@ -103,7 +103,7 @@ def repair(invalid: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     tidied = invalid.withColumns(
         {
-            "_original": F.struct(*[invalid[name] for name in invalid.columns]),
+            "_original": F.struct("*"),
             "status": F.translate(F.trim("status_name"), ascii_lowercase, ascii_uppercase),
             "raw_timestamp": F.trim("raw_timestamp"),
         }

@@ -65,8 +65,10 @@ class Warehouse:
             self.define_views()
 
     def create_database(self) -> None:
+        # Dropping a database deletes its own folder, so the tables are kept outside of that.
+        home = self.folder / "_database"
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{path}}", path=self.folder.path
+            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{path}}", path=home.path
         )
 
     def define_views(self) -> None:

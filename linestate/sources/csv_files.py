@@ -51,8 +51,8 @@ def read_feed_csv(spark: SparkSession, path: str, multiline: bool = False) -> Da
     """
     rows = spark.read.csv(path, enforceSchema=False, multiLine=multiline, **_DIALECT)
     require_columns(rows, REQUIRED_HEADERS)
-    fields = [_null_if_missing(rows[i]).alias(name) for i, name in enumerate(rows.columns)]
-    return rows.select(*fields).withColumnsRenamed(dict(zip(REQUIRED_HEADERS, FEED_COLUMNS)))
+    fields = {name: _null_if_missing(F.col(f"`{name.replace('`', '``')}`")) for name in rows.columns}
+    return rows.withColumns(fields).withColumnsRenamed(dict(zip(REQUIRED_HEADERS, FEED_COLUMNS)))
 
 
 def write_uploads(uploads: DataFrame, folder: str) -> None:
