@@ -78,8 +78,9 @@ def month_number(time: Column | str) -> Column:
 
 
 def truncate_to_second(time: Column | str) -> Column:
-    fraction = F.extract(F.lit("SECOND"), _column(time)) % 1
-    return _column(time) - F.make_dt_interval(secs=fraction)
+    # Whole seconds are cut towards zero, so they are counted from before any real time.
+    origin = moment(datetime.min)
+    return add_seconds(origin, seconds_between(origin, time))
 
 
 def round_to_second(time: Column | str) -> Column:
@@ -96,4 +97,5 @@ def parse_event_time(text: Column | str) -> Column:
     text = _column(text)
     whole_seconds = F.substring(text, 1, 19).try_cast("timestamp_ntz")
     goes_up = F.substring(text, 21, 1) >= "5"
-    return F.when(text.rlike(_ISO_TIME), add_seconds(whole_seconds, goes_up.cast("int")))
+    nearest = F.when(goes_up, add_seconds(whole_seconds, 1)).otherwise(whole_seconds)
+    return F.when(text.rlike(_ISO_TIME), nearest)

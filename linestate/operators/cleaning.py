@@ -80,6 +80,18 @@ def fitting_events(clean: DataFrame) -> DataFrame:
     return clean.where(~is_overlong())
 
 
+def split_at_mark(validated: DataFrame, mark: datetime | None) -> tuple[DataFrame, DataFrame]:
+    """The fitting events at or before a high-water mark, and those after it.
+
+    ISO times sort as text. Comparing the raw text with the mark's date first spares most rows of
+    the other side the parse, and lets Parquet statistics skip them altogether.
+    """
+    text, date = F.col("raw_timestamp"), mark.date().isoformat() if mark else ""
+    late = validated.where((text < f"{date}~") & ~is_after(mark))
+    new = validated.where((text >= date) & is_after(mark))
+    return fitting_events(clean_rows(late)), fitting_events(clean_rows(new))
+
+
 def loadable_events(clean: DataFrame, precedence: str | None = "record_id") -> DataFrame:
     """One event per line and second, among the clean rows whose line id fits the warehouse.
 
@@ -95,6 +107,18 @@ def loadable_events(clean: DataFrame, precedence: str | None = "record_id") -> D
     return fitting_events(clean).groupBy(LINE, TIME).agg(status.alias(STATUS))
 
 
+def unstored_events(events: DataFrame, facts: DataFrame) -> DataFrame:
+    """The events whose line and second no fact has. ``events`` is read several times.
+
+    A feed overlaps the stored history by days at most, and only that overlap is joined.
+    """
+    earliest = events.agg(F.min(TIME)).first()[0]
+    recent = facts.where(F.col(TIME) >= moment(earliest or datetime.max))
+    is_new = is_after(recent.agg(F.max(TIME)).first()[0])
+    missed = events.where(~is_new).join(recent, [LINE, TIME], "left_anti")
+    return events.where(is_new).unionByName(missed)
+
+
 def repair(invalid: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split quarantined rows into recovered events and the rows that stay invalid, unchanged.
 

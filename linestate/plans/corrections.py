@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linestate.functions.text import reasons
 from linestate.functions.times import moment, month_number, round_to_second
-from linestate.operators.cleaning import REASON, clean_events, loadable_events
+from linestate.operators.cleaning import REASON, clean_events, loadable_events, unstored_events
 from linestate.operators.integrity import column_checks, flag_orphans
 from linestate.operators.timeline import flag_redundant_heartbeats
 from linestate.plans.fact_changes import finish_interrupted, rewrite_months, stage_events
@@ -28,9 +28,8 @@ def merge_late_events(
     """
     events = materialize(loadable_events(clean_events(feed), precedence), "loadable")
     finish_interrupted(warehouse)
-    missing = events.join(warehouse.facts(months_of(events)), [LINE, TIME], "left_anti")
-    staged = stage_events(warehouse, missing)
-    load_dimension(warehouse, events, LINE, LINE_TABLE)
+    staged = stage_events(warehouse, unstored_events(events, warehouse.facts(months_of(events))))
+    load_dimension(warehouse, staged.events(), LINE, LINE_TABLE)
     staged.commit()
     return staged.keys
 

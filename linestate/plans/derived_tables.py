@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linestate.functions.status import is_boundary
-from linestate.operators.cleaning import is_after
-from linestate.operators.timeline import cycle_changes
+from linestate.functions.times import moment
+from linestate.operators.cleaning import is_after, unstored_events
+from linestate.operators.timeline import cycle_changes, latest_events
 from linestate.operators.totals import extend_totals
-from linestate.schema import LINE, TIME
+from linestate.schema import LINE, STATUS, TIME
 from linestate.sources.scratch import materialize
 from linestate.sources.snapshots import SnapshotTable
 
@@ -29,10 +30,16 @@ def refresh_totals(table: SnapshotTable, events: DataFrame) -> None:
 def correct_cycles(table: SnapshotTable, facts: DataFrame, events: DataFrame) -> DataFrame:
     """Update the stored ``cycle_durations`` of ``facts`` for loadable events merged into them.
 
+    Of the history before the earliest event, only each line's last START or STOP takes part.
     Returns the cycles that were ``added`` and ``removed``. Applying them again changes nothing.
     """
-    inserted = events.where(is_boundary()).join(facts, [LINE, TIME], "left_anti")
-    changes = materialize(cycle_changes(facts, materialize(inserted, "inserted")), "cycle-changes")
+    offered = materialize(events.where(is_boundary()), "boundaries")
+    earliest = offered.agg(F.min(TIME)).first()[0] or datetime.max
+    stored, is_old = facts.where(is_boundary()), F.col(TIME) < moment(earliest)
+    context = latest_events(stored.where(is_old)).unionByName(
+        stored.where(~is_old).select(LINE, STATUS, TIME)
+    )
+    changes = materialize(cycle_changes(context, unstored_events(offered, facts)), "cycle-changes")
     untouched = table.read().join(changes, [LINE, "start_timestamp"], "left_anti")
     table.publish(untouched.unionByName(changes.where(F.col("outcome") == "added").drop("outcome")))
     return changes

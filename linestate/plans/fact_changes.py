@@ -36,14 +36,15 @@ class StagedFacts:
     def keys(self) -> range:
         return range(self.entry.highest_key + 1, self.entry.highest_key + 1 + self.count)
 
-    def rows(self) -> DataFrame:
-        return _staged_rows(self.warehouse, self.entry)
+    def events(self) -> DataFrame:
+        """Their lines, statuses and times."""
+        return self.warehouse.spark.read.schema(_PLACED_SCHEMA).parquet(self.files.path).drop(PLACE)
 
     def commit(self) -> None:
         """Append them to the fact table. Their lines must be in the dimension by now."""
         self.entry.begin()
         if self.count:
-            self.warehouse.append_facts(self.rows())
+            self.warehouse.append_facts(_staged_rows(self.warehouse, self.entry))
         self.entry.finish()
         self.discard()
 

@@ -12,12 +12,11 @@ from linestate.functions.times import moment
 from linestate.operators.cleaning import (
     REASON,
     clean_events,
-    clean_rows,
-    fitting_events,
     invalid_rows,
     is_after,
     is_clean,
     loadable_events,
+    split_at_mark,
     validate,
 )
 from linestate.operators.numbering import number_rows
@@ -91,7 +90,7 @@ def validate_feed(feed: DataFrame, quarantine: str) -> LoadCounts:
 
 def load_dimension(warehouse: Warehouse, rows: DataFrame, column: str, table: str) -> int:
     """Append the values of a column that a dimension lacks, and return how many there were."""
-    values = rows.groupBy(column).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 0)
+    values = rows.select(column).dropna().distinct()
     unseen = values.join(warehouse.table(table), column, "left_anti")
     seen = Observation()
     warehouse.append(table, unseen.observe(seen, F.count("*").alias("rows")))
@@ -111,11 +110,15 @@ def append_rejects(warehouse: Warehouse, rows: DataFrame, run_time: datetime | N
     warehouse.append(REJECT_TABLE, number_rows(rejects, "reject_key", after=last_key))
 
 
-def _out_of_order(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The new events that break the order, each line continuing from its last stored event."""
-    breaches = sequence_violations(latest_events(stored).unionByName(new.drop(KEY)))
+def _record_out_of_order(warehouse: Warehouse, new: DataFrame, run_time: datetime | None) -> None:
+    """Record the new events that break the order; each line goes on from its last stored event."""
+    breaches = sequence_violations(latest_events(warehouse.facts()).unionByName(new))
     reason = F.lower(F.concat_ws("_after_", "status_name", "previous_status"))
-    return breaches.withColumn(REASON, reason)
+    # An attempt that stopped before its commit may have recorded them already.
+    unrecorded = breaches.withColumn(REASON, reason).join(
+        warehouse.table(REJECT_TABLE), [LINE, TIME, REASON], "left_anti"
+    )
+    append_rejects(warehouse, unrecorded, run_time)
 
 
 def load_feed(
@@ -133,19 +136,23 @@ def load_feed(
     """
     validated = validate(feed)
     finish_interrupted(warehouse)
-    is_new = is_after(warehouse.high_water_mark())
+    mark = warehouse.high_water_mark()
 
     fits = is_clean() & ~is_overlong()
     counts = _quarantine(
         validated,
         quarantine,
         overlong_rows=is_clean() & is_overlong(),
-        late_rows=fits & ~is_new,
-        new_rows=fits & is_new,
+        late_rows=fits & ~is_after(mark),
+        new_rows=fits & is_after(mark),
     )
-    events = fitting_events(clean_rows(validated))
-    staged = stage_events(warehouse, loadable_events(events.where(is_new), rules.precedence))
-    duplicate_rows = counts.pop("new_rows") - staged.count
+    new_rows = counts.pop("new_rows")
+    late, new = split_at_mark(validated, mark)
+    # A side that is known to be empty costs no further scan of the feed.
+    late, new = late.where(F.lit(counts["late_rows"] > 0)), new.where(F.lit(new_rows > 0))
+
+    staged = stage_events(warehouse, loadable_events(new, rules.precedence))
+    duplicate_rows = new_rows - staged.count
     if rules.strict and (counts["overlong_rows"] or duplicate_rows):
         staged.discard()
         raise ConstraintError(
@@ -153,14 +160,12 @@ def load_feed(
             f"and {duplicate_rows} repeat a line and second"
         )
 
-    new_lines = load_dimension(warehouse, events, LINE, LINE_TABLE)
+    lines = staged.events().select(LINE).union(late.select(LINE))
+    new_lines = load_dimension(warehouse, lines, LINE, LINE_TABLE)
     if rules.record_rejects:
         append_rejects(warehouse, validated, run_time)
     if rules.check_sequence and staged.count:
-        breaches = _out_of_order(warehouse.facts(), staged.rows())
-        # An attempt that stopped before its commit may have recorded them already.
-        unrecorded = breaches.join(warehouse.table(REJECT_TABLE), [LINE, TIME, REASON], "left_anti")
-        append_rejects(warehouse, unrecorded, run_time)
+        _record_out_of_order(warehouse, staged.events(), run_time)
     staged.commit()
     return LoadCounts(
         **counts, loaded_rows=staged.count, duplicate_rows=duplicate_rows, new_lines=new_lines

@@ -149,11 +149,11 @@ class Warehouse:
 
     def append_facts(self, facts: DataFrame) -> None:
         """Append facts that have their keys and are known to be valid."""
-        self.append(FACT_TABLE, _in_file_order(facts))
+        self.append(FACT_TABLE, _with_month(facts))
 
     def replace_facts(self, months: Collection[int], facts: DataFrame) -> None:
         """Make ``facts`` the whole content of the given months, and leave the others alone."""
-        writer = _in_file_order(facts).write.option("partitionOverwriteMode", "dynamic")
+        writer = _with_month(facts).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet((self.folder / FACT_TABLE).path, mode="overwrite", partitionBy=MONTH)
         for emptied in set(months) - set(months_of(facts)):
             self.spark.sql(
@@ -168,7 +168,5 @@ class Warehouse:
         self.spark.catalog.recoverPartitions(self.qualified(FACT_TABLE))
 
 
-def _in_file_order(facts: DataFrame) -> DataFrame:
-    """Files sorted by line let a filter on one line skip row groups, and aggregate well."""
-    dated = facts.select(*FACT_COLUMNS, month_number(TIME).alias(MONTH))
-    return dated.sortWithinPartitions(MONTH, LINE, TIME)
+def _with_month(facts: DataFrame) -> DataFrame:
+    return facts.select(*FACT_COLUMNS, month_number(TIME).alias(MONTH))

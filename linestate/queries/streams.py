@@ -16,6 +16,7 @@ from linestate.queries.loads import BY_DELIVERY
 from linestate.queries.shared_sql import FEED, NEXT_KEY, TIMELINE, timeline_ctes
 from linestate.queries.workspace import stored_warehouse
 from linestate.schema import KEY, LINE, TIME
+from linestate.session import STATE_ON_DISK, default_settings
 from linestate.sources.scratch import scratch_folder
 from linestate.sources.snapshots import SnapshotTable
 from linestate.sources.tables import read_facts, read_feed
@@ -79,7 +80,8 @@ GROUP BY ALL
 def stream_deduplicate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each status report of the live feed once, however often it was resent."""
     output = scratch_folder(spark, "reports")
-    _replay_feed_in_halves(spark, sf_dir, partial(feed.deduplicate, output=output))
+    with default_settings(spark, STATE_ON_DISK):
+        _replay_feed_in_halves(spark, sf_dir, partial(feed.deduplicate, output=output))
     return spark.read.parquet(output)
 
 

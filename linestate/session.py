@@ -1,9 +1,18 @@
-"""A Spark session for the command line and for local work."""
+"""Spark sessions and their settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Streaming state on the executors' disks, for state that would outgrow their memory.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def build_session(name: str = "linestate", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and partitions are left to ``spark-submit``.
@@ -13,3 +22,16 @@ def build_session(name: str = "linestate", settings: Mapping[str, str] | None =
     """
     builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a while those of the settings that the session has not chosen for itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

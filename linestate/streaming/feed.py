@@ -59,8 +59,8 @@ def route_by_validity(
 def deduplicate(feed: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
     """Pass on each report of a line, second and status once, however much later it is resent.
 
-    Every report is remembered, spread evenly over the state store's partitions. Use the RocksDB
-    store for a feed whose history outgrows the executors' memory.
+    Every report is remembered, spread evenly over the state store's partitions. Start the stream
+    under ``session.STATE_ON_DISK``, so that this memory need not fit the executors' heap.
     """
     reports = clean_events(feed).select(LINE, TIME, STATUS).dropDuplicates()
     return append_to_folder(reports, output, checkpoint)
