@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linestate.functions.times import DAY, is_weekend, moment, weekday
@@ -24,7 +24,7 @@ def day_features(events: DataFrame) -> DataFrame:
     weekday, else the same side of the weekend, else any day. Only earlier days are used.
     """
 
-    def earlier_mean(*alike):
+    def earlier_mean(*alike: Column) -> Column:
         earlier = Window.partitionBy(LINE, *alike).orderBy("event_date")
         return F.avg(DOWN).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
 
@@ -45,7 +45,9 @@ def day_features(events: DataFrame) -> DataFrame:
         F.when(first_of_kind & ~weekend, baseline),
     ]
     values = F.array(*[F.coalesce(feature, F.lit(0.0)) / DAY for feature in features])
-    return days.select(LINE, "event_date", DOWN, baseline.alias("baseline"), values.alias("features"))
+    return days.select(
+        LINE, "event_date", DOWN, baseline.alias("baseline"), values.alias("features")
+    )
 
 
 def forecast_downtime(events: DataFrame, cutoff: datetime) -> DataFrame:

@@ -18,17 +18,18 @@ SHIFT_REACH_HOURS = 2
 def working_schedule(events: DataFrame) -> DataFrame:
     """For each line and observed hour of the week, whether the line is meant to run then.
 
-    With a few weeks of history, one hour of the week is seen too rarely to be judged alone. It is
+    With a few weeks of history, one hour of the week is seen too rarely to be decided alone. It is
     ``scheduled`` if two things hold: the line works that hour of the day at least half as often as
     its busiest hour, and on that weekday it was at work near that hour in at least half the weeks.
     """
     worked = (F.col(UP) >= WORKED_SECONDS).cast("int")
     in_order = Window.partitionBy(LINE).orderBy(period_number("period_start", HOUR))
+    nearby = in_order.rangeBetween(-SHIFT_REACH_HOURS, SHIFT_REACH_HOURS)
     hours = period_totals(events, HOUR).withColumns(
         {
             "weekday": weekday("period_start"),
             "hour": slot_of_day("period_start", HOUR),
-            "_near": F.max(worked).over(in_order.rangeBetween(-SHIFT_REACH_HOURS, SHIFT_REACH_HOURS)),
+            "_near": F.max(worked).over(nearby),
         }
     )
     week = hours.groupBy(LINE, "weekday", "hour").agg(
@@ -50,8 +51,8 @@ def working_schedule(events: DataFrame) -> DataFrame:
 def split_downtime(events: DataFrame) -> DataFrame:
     """Split each line's downtime into planned idle time and outages within its schedule.
 
-    ``scheduled_availability`` is the share of the scheduled time in which the line ran. Unlike plain
-    availability, it can be compared between a line on one shift and a line that never rests.
+    ``scheduled_availability`` is the share of the scheduled time in which the line ran. Unlike
+    plain availability, it can be compared between a line on one shift and one that never rests.
     """
     scheduled = F.col("scheduled")
     lines = (

@@ -15,8 +15,9 @@ UNUSUAL_SCORE = 3.5
 MIN_COMPARABLE_DAYS = 5
 _MIN_SAME_WEEKDAYS = 3
 
-# Scales a median absolute deviation to the standard deviation of a normal distribution.
-_MAD_TO_SIGMA = 1.4826
+# Three quarters of a normal distribution lie within this many standard deviations of its centre.
+# The more usual median deviation would be 0 for a line that works only now and then.
+_SPREAD_QUANTILE, _SPREAD_SIGMAS = 0.75, 1.1503
 
 
 def _least_spreads() -> dict[str, Column]:
@@ -45,6 +46,8 @@ def unusual_days(events: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFra
     weekday has been seen too rarely. Medians keep the odd days from shifting the norm. ``score`` is
     the largest robust z-score among the measures, and ``reason`` names that measure on an unusual
     day. A day with too few comparable ones has no score and is not flagged.
+
+    The windows run over one row per day, so their size does not depend on how busy a line is.
     """
     measures = _least_spreads()
     same_weekday = Window.partitionBy(LINE, weekday("event_date"))
@@ -57,7 +60,8 @@ def unusual_days(events: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFra
 
     def departure(name: str) -> Column:
         deviation = F.abs(F.col(name) - F.col(f"usual_{name}"))
-        spread = F.greatest(_MAD_TO_SIGMA * F.median(deviation).over(same_kind), measures[name])
+        observed = F.percentile(deviation, _SPREAD_QUANTILE).over(same_kind) / _SPREAD_SIGMAS
+        spread = F.greatest(observed, measures[name])
         return F.struct((deviation / spread).alias("score"), F.lit(name).alias("measure"))
 
     days = daily_rhythm(events).withColumns({f"usual_{name}": usual(name) for name in measures})

@@ -88,7 +88,8 @@ def rolling_availability(events: DataFrame, days: int = 7) -> DataFrame:
     rolling = (
         daily_totals(events)
         .withColumn("_day", F.unix_date("event_date"))
-        .withColumns({"observed_seconds": observed, "availability": F.sum(UP).over(recent) / observed})
+        .withColumn("observed_seconds", observed)
+        .withColumn("availability", F.sum(UP).over(recent) / F.col("observed_seconds"))
     )
     previous = F.max("availability").over(by_date.rangeBetween(-days, -days))
     return rolling.select(
@@ -144,19 +145,19 @@ def running_lines(events: DataFrame) -> DataFrame:
     around = along_lines(
         events, previous={"_ran": is_up().cast("int")}, following={"_goes_on": F.lit(1)}
     )
-    runs_on = is_up().cast("int") * zero_if_null("_goes_on")
+    change = is_up().cast("int") * zero_if_null("_goes_on") - zero_if_null("_ran")
     changes = (
-        around.select(F.col(TIME).alias("change_time"), (runs_on - zero_if_null("_ran")).alias("by"))
-        .where(F.col("by") != 0)
+        around.select(F.col(TIME).alias("change_time"), change.alias("change"))
+        .where(F.col("change") != 0)
         .groupBy("change_time")
-        .agg(F.sum("by").alias("by"))
-        .where(F.col("by") != 0)
+        .agg(F.sum("change").alias("change"))
+        .where(F.col("change") != 0)
     )
     levels = along_seconds(
         changes,
         epoch_seconds("change_time"),
         following={"_until": F.col("change_time")},
-        running={"running_lines": F.col("by")},
+        running={"running_lines": F.col("change")},
     )
     held = seconds_between("change_time", "_until")
     return levels.select("change_time", "running_lines", held.alias("held_seconds"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linestate.functions.lines import is_overlong
 from linestate.functions.measures import sum_where
+from linestate.functions.status import is_stop
 from linestate.functions.text import reasons
 from linestate.functions.times import round_to_second
 from linestate.schema import FACT_COLUMNS, KEY, LINE, STATUS, TIME
@@ -100,6 +101,18 @@ def audit_constraints(facts: DataFrame, lines: DataFrame, statuses: DataFrame) -
     return reduce(DataFrame.union, findings)
 
 
+def facts_per_line(facts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Control totals for every line of the dimension, to check a load or to compare two stores."""
+    totals = facts.groupBy(LINE).agg(
+        F.count("*").alias("fact_rows"),
+        F.count_if(is_stop()).alias("stop_rows"),
+        F.count_distinct(KEY).alias("distinct_keys"),
+        F.min(TIME).alias("first_event_time"),
+        F.max(TIME).alias("last_event_time"),
+    )
+    return lines.join(totals, LINE, "left").fillna(0)
+
+
 def reconcile(facts: DataFrame, copy: DataFrame) -> DataFrame:
     """Count per line and day the seconds on which the facts and another store's copy agree or not.
 

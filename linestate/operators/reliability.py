@@ -65,9 +65,10 @@ def cycle_duration_stats(events: DataFrame) -> DataFrame:
 
 
 def cycle_outliers(events: DataFrame, factor: float = 3) -> DataFrame:
-    """START-to-STOP cycles more than ``factor`` times shorter or longer than their line's median."""
+    """START-to-STOP cycles over ``factor`` times shorter or longer than their line's median."""
     cycles = materialize(cycle_durations(events, strict=True).drop("stop_timestamp"), "cycles")
-    medians = duration_histogram(cycles).groupBy(LINE).agg(exact_percentile(50).alias("median_seconds"))
+    histogram = duration_histogram(cycles)
+    medians = histogram.groupBy(LINE).agg(exact_percentile(50).alias("median_seconds"))
     duration, median = F.col("duration_seconds"), F.col("median_seconds")
     kind = F.when(duration * factor < median, "short").when(duration > median * factor, "long")
     return (

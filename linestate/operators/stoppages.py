@@ -143,7 +143,8 @@ def cascade_roots(events: DataFrame, within_seconds: int = JOINT_STOP_SECONDS) -
     latest, other = F.col("latest"), F.col("other")
     nearest = F.when(latest[LINE] != F.col(LINE), latest).otherwise(other)
     parent = F.when(F.col("second") - nearest["second"] <= within_seconds, nearest)
-    forest = stops.join(_parent_candidates(stops, within_seconds), ["hall", "second"], "left").select(
+    candidates = _parent_candidates(stops, within_seconds)
+    forest = stops.join(candidates, ["hall", "second"], "left").select(
         F.struct(LINE, "second").alias("node"), parent.alias("parent")
     )
     return find_roots(forest).select(

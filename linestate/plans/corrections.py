@@ -35,13 +35,13 @@ def merge_late_events(
 
 
 def _usable_corrections(warehouse: Warehouse, rows: DataFrame, rejects: str) -> DataFrame:
-    """One status per line and second. Rows that break a constraint are written to ``rejects``."""
+    """One status per line and second. Rows that break a constraint are added to ``rejects``."""
     checks = {name: F.col(name) for name in ("unknown_line", "unknown_status")} | column_checks()
     flagged = flag_orphans(rows.select(*FACT_COLUMNS), warehouse.lines(), warehouse.statuses())
-    judged = flagged.select(*FACT_COLUMNS, reasons(checks).alias(REASON))
-    judged.where(F.col(REASON).isNotNull()).write.parquet(rejects, mode="overwrite")
+    checked = flagged.select(*FACT_COLUMNS, reasons(checks).alias(REASON))
+    checked.where(F.col(REASON).isNotNull()).write.parquet(rejects, mode="append")
     return (
-        judged.where(F.col(REASON).isNull())
+        checked.where(F.col(REASON).isNull())
         .groupBy(LINE, round_to_second(TIME).alias(TIME))
         .agg(F.max(F.struct(KEY, STATUS))[STATUS].cast("tinyint").alias(STATUS))
     )
@@ -67,8 +67,8 @@ def apply_corrections(warehouse: Warehouse, rows: DataFrame, rejects: str) -> Da
 
     updates = changes.where(F.col("outcome") == "updated").withColumnRenamed(STATUS, "_corrected")
     months = months_of(updates)
-    corrected = warehouse.facts(months).join(updates, [LINE, TIME], "left")
-    rewrite_months(warehouse, months, corrected.withColumn(STATUS, F.coalesce("_corrected", STATUS)))
+    matched = warehouse.facts(months).join(updates, [LINE, TIME], "left")
+    rewrite_months(warehouse, months, matched.withColumn(STATUS, F.coalesce("_corrected", STATUS)))
     stage_events(warehouse, changes.where(F.col("outcome") == "inserted")).commit()
     return changes
 

@@ -1,17 +1,26 @@
 """Stored results that are kept current without going through all history again."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linestate.functions.status import is_boundary
-from linestate.functions.times import moment
+from linestate.functions.times import moment, month_number
 from linestate.operators.cleaning import is_after, unstored_events
 from linestate.operators.timeline import cycle_changes, latest_events
 from linestate.operators.totals import extend_totals
+from linestate.plans.warehouse import months_of
 from linestate.schema import LINE, STATUS, TIME
 from linestate.sources.scratch import materialize
 from linestate.sources.snapshots import SnapshotTable
 
+_STOP_MONTH = "stop_month"
+_CYCLE_SCHEMA = (
+    f"{LINE} STRING, start_timestamp TIMESTAMP_NTZ, stop_timestamp TIMESTAMP_NTZ, "
+    f"duration_seconds BIGINT, {_STOP_MONTH} INT"
+)
+
 # A sketch of 2 ** 14 buckets takes at most 16 KB and has a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -27,11 +36,26 @@ def refresh_totals(table: SnapshotTable, events: DataFrame) -> None:
     table.publish(extend_totals(totals, events.where(is_after(mark))))
 
 
-def correct_cycles(table: SnapshotTable, facts: DataFrame, events: DataFrame) -> DataFrame:
-    """Update the stored ``cycle_durations`` of ``facts`` for loadable events merged into them.
+def store_cycles(cycles: DataFrame, folder: str) -> None:
+    """Write cycles by the month of their STOP, replacing the months they cover and no others."""
+    writer = cycles.withColumn(_STOP_MONTH, month_number("stop_timestamp")).write
+    writer.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", _STOP_MONTH)
+
+
+def stored_cycles(spark: SparkSession, folder: str, months: list[int] | None = None) -> DataFrame:
+    """The cycles that ``store_cycles`` wrote, of all months or of the given ones."""
+    cycles = spark.read.schema(_CYCLE_SCHEMA).parquet(folder)
+    if months is not None:
+        cycles = cycles.where(F.col(_STOP_MONTH).isin(months))
+    return cycles.drop(_STOP_MONTH)
 
-    Of the history before the earliest event, only each line's last START or STOP takes part.
-    Returns the cycles that were ``added`` and ``removed``. Applying them again changes nothing.
+
+def correct_cycles(folder: str, facts: DataFrame, events: DataFrame) -> DataFrame:
+    """Update the stored cycles of ``facts`` for loadable events that are merged into them.
+
+    Of the history before the earliest event, only each line's last START or STOP takes part, and
+    only months with a change are rewritten. No month can become empty, as a STOP that closed a
+    cycle always closes one. Returns the cycles that were ``added`` and ``removed``.
     """
     offered = materialize(events.where(is_boundary()), "boundaries")
     earliest = offered.agg(F.min(TIME)).first()[0] or datetime.max
@@ -40,8 +64,12 @@ def correct_cycles(table: SnapshotTable, facts: DataFrame, events: DataFrame) ->
         stored.where(~is_old).select(LINE, STATUS, TIME)
     )
     changes = materialize(cycle_changes(context, unstored_events(offered, facts)), "cycle-changes")
-    untouched = table.read().join(changes, [LINE, "start_timestamp"], "left_anti")
-    table.publish(untouched.unionByName(changes.where(F.col("outcome") == "added").drop("outcome")))
+
+    months = months_of(changes, "stop_timestamp")
+    earlier = stored_cycles(facts.sparkSession, folder, months)
+    untouched = earlier.join(changes, [LINE, "start_timestamp"], "left_anti")
+    added = changes.where(F.col("outcome") == "added").drop("outcome")
+    store_cycles(untouched.unionByName(added), folder)
     return changes
 
 

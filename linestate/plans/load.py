@@ -84,7 +84,7 @@ def _quarantine(validated: DataFrame, folder: str, **also_count: Column) -> dict
 
 
 def validate_feed(feed: DataFrame, quarantine: str) -> LoadCounts:
-    """Judge a feed and write its quarantine, without touching any warehouse."""
+    """Check a feed and write its quarantine, without touching any warehouse."""
     return LoadCounts(**_quarantine(validate(feed), quarantine))
 
 

@@ -18,6 +18,7 @@ from linestate.operators.kpi import DOWNTIME, UPTIME, floor_time, process_cycles
 from linestate.operators.ordered import along_seconds
 from linestate.operators.totals import line_totals
 from linestate.schema import LINE
+from linestate.sources.folders import Folder
 from linestate.sources.scratch import materialize
 from linestate.sources.tables import literal_table
 
@@ -126,6 +127,7 @@ def write_report(
     The part files, taken in name order, are the report. All lines are computed before the earlier
     report is touched, so it survives a question that fails.
     """
+    Folder(answers.cycles.sparkSession, folder).require_replaceable()
     tables = materialize(table_lines(answers), "report")
     headings = literal_table(
         tables.sparkSession,

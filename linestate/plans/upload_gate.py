@@ -37,7 +37,7 @@ def _verdicts(headers: DataFrame, validated: DataFrame) -> DataFrame:
 
 
 def gate_uploads(uploads: DataFrame, staging: str) -> DataFrame:
-    """Judge each file alone, write the clean records of accepted ones, and return the verdicts.
+    """Check each file alone, stage the clean records of accepted ones, and return the verdicts.
 
     A missing column, an over-long line id or two events of a line in one second refuse a file.
     Invalid records do not; they are only counted.
@@ -46,5 +46,5 @@ def gate_uploads(uploads: DataFrame, staging: str) -> DataFrame:
     verdicts = materialize(_verdicts(check_headers(uploads), validated), "verdicts")
     refused = verdicts.where(F.col("verdict") != ACCEPTED)
     accepted = clean_rows(validated).join(refused, "file_id", "left_anti")
-    accepted.write.parquet(staging, mode="overwrite")
+    accepted.write.parquet(staging, mode="append")
     return verdicts

@@ -1,5 +1,6 @@
 """The star schema as a database of Parquet tables in Spark's catalog."""
 
+import json
 import re
 from collections.abc import Collection
 from datetime import datetime
@@ -14,7 +15,6 @@ from linestate.plans.views import VIEW_NAMES, view_definitions
 from linestate.schema import (
     FACT_COLUMNS,
     FACT_TABLE,
-    LINE,
     LINE_TABLE,
     STATUS_IDS,
     STATUS_TABLE,
@@ -27,9 +27,9 @@ from linestate.sources.tables import literal_table
 MONTH = "event_month"
 
 
-def months_of(events: DataFrame) -> list[int]:
-    """The fact partitions that these events fall into: twelve numbers per year of data."""
-    return sorted(row[0] for row in events.select(month_number(TIME)).distinct().collect())
+def months_of(rows: DataFrame, time: str = TIME) -> list[int]:
+    """The months that these rows fall into, which are at most twelve numbers per year of data."""
+    return sorted(row[0] for row in rows.select(month_number(time)).distinct().collect())
 
 
 class Warehouse:
@@ -54,6 +54,7 @@ class Warehouse:
         """Create whatever is absent. Stored rows are kept unless ``reset_tables`` is set."""
         if create_database:
             self.create_database()
+        self._require_own_location()
         if reset_tables:
             self._reset_tables()
         for table in TABLE_SCHEMAS:
@@ -76,6 +77,15 @@ class Warehouse:
         for name, query in view_definitions(self.database).items():
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
+    def _require_own_location(self) -> None:
+        """Refuse a database name that the catalog already has for a warehouse somewhere else."""
+        facts = self.qualified(FACT_TABLE)
+        if not self.spark.catalog.tableExists(facts):
+            return
+        details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {facts} AS JSON").first()[0])
+        if Folder(self.spark, details["location"]).uri() != (self.folder / FACT_TABLE).uri():
+            raise ValueError(f"{facts} is kept in {details['location']}, not in {self.folder.path}")
+
     def _create_table(self, table: str) -> None:
         if self.spark.catalog.tableExists(self.qualified(table)):
             return
@@ -93,14 +103,14 @@ class Warehouse:
 
     def _reset_tables(self) -> None:
         self.journal.start_over()
-        for table in TABLE_SCHEMAS:
+        for table in reversed(TABLE_SCHEMAS):
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
             self._create_table(table)
             # Dropping a table that has its own location leaves its rows there.
             self._no_rows(table).write.insertInto(self.qualified(table), overwrite=True)
 
     def _no_rows(self, table: str) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.table(table).schema]
+        nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.table(table).dtypes]
         return self.spark.range(0, numPartitions=1).select(*nulls)
 
     def qualified(self, relation: str) -> str:

@@ -1,13 +1,11 @@
-"""Loading the feed into the warehouse: first loads, increments, restarts and dry runs."""
+"""Loading the feed into the warehouse: first loads, increments and dry runs."""
 
-from contextlib import suppress
 from dataclasses import astuple, fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linestate.functions.status import is_stop
 from linestate.operators.cleaning import REASON, clean_events, fitting_events, validate
 from linestate.plans.load import (
     LoadCounts,
@@ -17,10 +15,9 @@ from linestate.plans.load import (
     load_feed,
     validate_feed,
 )
-from linestate.plans.warehouse import Warehouse
 from linestate.queries.shared_sql import FEED, INCREMENT, NEXT_KEY, timeline_ctes
 from linestate.queries.workspace import empty_warehouse, stored_warehouse, two_loads
-from linestate.schema import KEY, LINE, LINE_TABLE, REJECT_TABLE, TIME
+from linestate.schema import LINE, LINE_TABLE, REJECT_TABLE, TIME
 from linestate.sources.scratch import scratch_folder, split_into_batches
 from linestate.sources.tables import literal_table, read_facts, read_feed, read_lines
 
@@ -40,7 +37,7 @@ SELECT row_number() OVER (ORDER BY event_time, production_line_id) AS event_key,
 
 
 def incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The fact table after the feed is loaded twice onto the stored one; the repeat adds nothing."""
+    """The stored facts after the feed is loaded twice; the second load adds nothing."""
     warehouse = stored_warehouse(spark, sf_dir)
     feed, quarantine = read_feed(spark, sf_dir), scratch_folder(spark, "quarantine")
     load_feed(warehouse, feed, quarantine)
@@ -79,7 +76,7 @@ BY_DELIVERY = f"""{FEED}, marks AS (
         FROM checked
         GROUP BY delivery_no
     )
-), judged AS (
+), fates AS (
     SELECT *, CASE WHEN error_reason IS NOT NULL THEN 'quarantined'
                    WHEN length(production_line_id) > 10 THEN 'overlong'
                    WHEN event_time <= mark THEN 'late'
@@ -89,7 +86,7 @@ BY_DELIVERY = f"""{FEED}, marks AS (
 
 DELIVERY_LOAD_COUNTS_SQL = f"""{BY_DELIVERY}, first_seen AS (
     SELECT min(delivery_no) AS first_delivery
-    FROM judged ANTI JOIN dim_production_line USING (production_line_id)
+    FROM fates ANTI JOIN dim_production_line USING (production_line_id)
     WHERE fate IN ('late', 'new')
     GROUP BY production_line_id
 )
@@ -101,53 +98,11 @@ SELECT delivery_no, count(*) AS raw_rows,
        count(*) FILTER (fate = 'new') - loaded_rows AS duplicate_rows,
        (SELECT count(*) FROM first_seen WHERE first_delivery = delivery_no) AS new_lines,
        mark_after
-FROM judged
+FROM fates
 GROUP BY delivery_no, mark_after
 """
 
 
-class _LoadInterrupted(Exception):
-    """Stands for the death of a job in the restart drill."""
-
-
-class _DyingWarehouse(Warehouse):
-    """Stores only the later half of a batch, the worst case: the mark then hides the rest."""
-
-    def append_facts(self, facts: DataFrame) -> None:
-        middle = facts.agg(F.avg(KEY)).first()[0]
-        super().append_facts(facts.where(F.col(KEY) > middle))
-        raise _LoadInterrupted
-
-
-def load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A restart drill: each line's facts after a load died halfway and was run again."""
-    first = stored_warehouse(spark, sf_dir)
-    feed, quarantine = read_feed(spark, sf_dir), scratch_folder(spark, "quarantine")
-    with suppress(_LoadInterrupted):
-        load_feed(_DyingWarehouse(spark, first.database, first.folder.path), feed, quarantine)
-
-    warehouse = Warehouse(spark, first.database, first.folder.path)
-    load_feed(warehouse, feed, quarantine)
-    per_line = warehouse.facts().groupBy(LINE)
-    stored = per_line.agg(
-        F.count("*").alias("fact_rows"),
-        F.count_if(is_stop()).alias("stop_rows"),
-        F.count_distinct(KEY).alias("distinct_keys"),
-        F.max(TIME).alias("last_event_time"),
-    )
-    return warehouse.lines().join(stored, LINE, "left").fillna(0)
-
-
-LOAD_RESTART_SQL = f"""{INCREMENT}
-SELECT production_line_id, count(event_time) AS fact_rows,
-       count(*) FILTER (status_id = 3) AS stop_rows, count(event_time) AS distinct_keys,
-       max(event_time) AS last_event_time
-FROM (SELECT * FROM dim_production_line UNION SELECT production_line_id FROM loadable)
-LEFT JOIN after_load USING (production_line_id)
-GROUP BY production_line_id
-"""
-
-
 def validate_only_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Validate and quarantine the feed with loading off; counts of it and of the stored tables."""
     counts = validate_feed(read_feed(spark, sf_dir), scratch_folder(spark, "quarantine"))
@@ -215,7 +170,8 @@ def sequence_checked_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 SEQUENCE_CHECKED_LOAD_SQL = f"""{INCREMENT}, {timeline_ctes("after_load")}
 SELECT production_line_id, event_time, status_name,
-       lower(status_name) || '_after_' || ['start', 'on', 'stop'][previous_status_id] AS error_reason
+       lower(status_name) || '_after_'
+           || ['start', 'on', 'stop'][previous_status_id] AS error_reason
 FROM steps SEMI JOIN appended USING (production_line_id, event_time)
 WHERE error_reason IN ('start_after_start', 'start_after_on', 'on_after_stop', 'stop_after_stop')
 """

@@ -15,6 +15,7 @@ from linestate.plans.derived_tables import (
     daily_line_sketches,
     refresh_totals,
     reporting_lines,
+    store_cycles,
 )
 from linestate.queries.shared_sql import FEED, INCREMENT, NEXT_KEY, TIMELINE, timeline_ctes
 from linestate.queries.timeline import CYCLE_DURATIONS_SQL
@@ -88,10 +89,9 @@ SELECT * EXCLUDE (fact_rows) FROM totals
 
 def late_cycle_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the cycles, correct them for the feed's events, and list those added and removed."""
-    facts = read_facts(spark, sf_dir)
-    cycles = SnapshotTable(spark, scratch_folder(spark, "cycles"))
-    cycles.publish(cycle_durations(facts))
-    return correct_cycles(cycles, facts, loadable_events(clean_events(read_feed(spark, sf_dir))))
+    facts, folder = read_facts(spark, sf_dir), scratch_folder(spark, "cycles")
+    store_cycles(cycle_durations(facts), folder)
+    return correct_cycles(folder, facts, loadable_events(clean_events(read_feed(spark, sf_dir))))
 
 
 LATE_CYCLE_CORRECTIONS_SQL = f"""

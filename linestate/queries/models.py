@@ -34,7 +34,7 @@ def outage_duration_model(spark: SparkSession, sf_dir: str, cutoff: datetime = C
 def daily_downtime_forecast(
     spark: SparkSession, sf_dir: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """For each line and complete day from the cutoff on, its downtime as forecast the day before."""
+    """For each line and complete day from the cutoff on, its downtime forecast a day ahead."""
     return forecast_downtime(read_facts(spark, sf_dir), cutoff)
 
 

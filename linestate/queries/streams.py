@@ -53,7 +53,7 @@ STREAM_INCREMENTAL_LOAD_SQL = f"""{BY_DELIVERY}
 SELECT {NEXT_KEY} AS event_key, *
 FROM (
     SELECT production_line_id, arg_min(status_id, record_id) AS status_id, event_time
-    FROM judged
+    FROM fates
     WHERE fate = 'new'
     GROUP BY ALL
 )

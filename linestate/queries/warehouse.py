@@ -108,7 +108,8 @@ def analytics_views_sql(spark: SparkSession, sf_dir: str) -> DataFrame:
             SELECT production_line_id, count(*) AS pair_rows
             FROM {warehouse.database}.cycle_pairs GROUP BY production_line_id
         ), cycles AS (
-            SELECT production_line_id, count(*) AS cycle_rows, sum(duration_seconds) AS cycle_seconds
+            SELECT production_line_id, count(*) AS cycle_rows,
+                   sum(duration_seconds) AS cycle_seconds
             FROM {warehouse.database}.cycle_durations GROUP BY production_line_id
         )
         SELECT production_line_id, total_uptime_seconds, floor_downtime_seconds, sequence_rows,

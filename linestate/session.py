@@ -14,7 +14,9 @@ STATE_ON_DISK = {
 }
 
 
-def build_session(name: str = "linestate", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "linestate", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create a session. Master, memory and partitions are left to ``spark-submit``.
 
     No result depends on a setting, the session's time zone included, so any other session with

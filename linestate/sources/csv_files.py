@@ -27,6 +27,7 @@ NULL_WORDS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -51,7 +52,8 @@ def read_feed_csv(spark: SparkSession, path: str, multiline: bool = False) -> Da
     """
     rows = spark.read.csv(path, enforceSchema=False, multiLine=multiline, **_DIALECT)
     require_columns(rows, REQUIRED_HEADERS)
-    fields = {name: _null_if_missing(F.col(f"`{name.replace('`', '``')}`")) for name in rows.columns}
+    quoted = {name: "`" + name.replace("`", "``") + "`" for name in rows.columns}
+    fields = {name: _null_if_missing(F.col(quoted[name])) for name in rows.columns}
     return rows.withColumns(fields).withColumnsRenamed(dict(zip(REQUIRED_HEADERS, FEED_COLUMNS)))
 
 
@@ -149,6 +151,7 @@ def parse_uploads(uploads: DataFrame, extra_columns: Sequence[str] = ("note",))
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write rows as CSV with a header, in place of what an earlier run wrote there."""
+    Folder(rows.sparkSession, folder).require_replaceable()
     rows.write.csv(folder, mode="overwrite", lineSep="\n", **_DIALECT)
 
 

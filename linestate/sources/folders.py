@@ -46,6 +46,12 @@ class Folder:
         """The entries whose name is a number, highest first."""
         return sorted((int(name) for name in self.children() if name.isdigit()), reverse=True)
 
+    def require_replaceable(self) -> None:
+        """Refuse a folder that holds anything but the output of an earlier Spark write."""
+        for name in self.children():
+            if not name.lstrip(".").startswith(("part-", "_SUCCESS", "_temporary")):
+                raise FileExistsError(f"will not replace {self.path}, which holds {name}")
+
     def move_to(self, target: "Folder") -> None:
         if not self._file_system.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")

@@ -43,6 +43,6 @@ def split_into_batches(rows: DataFrame, batch_no: Column) -> dict[int, Folder]:
     spark = rows.sparkSession
     root = Folder(spark, scratch_folder(spark, "batches")) / "rows"
     rows.withColumn(_BATCH, batch_no).write.parquet(root.path, partitionBy=_BATCH)
-    prefix = f"{_BATCH}="
-    numbers = [int(name.removeprefix(prefix)) for name in root.children() if name.startswith(prefix)]
-    return {number: root / f"{prefix}{number}" for number in sorted(numbers)}
+    names = [name for name in root.children() if name.startswith(_BATCH)]
+    folders = {int(name.partition("=")[2]): root / name for name in names}
+    return {number: folders[number] for number in sorted(folders)}

@@ -38,7 +38,7 @@ class SnapshotTable:
         return self._folder.spark.read.schema(schemas[version]).parquet(self._slot(version).path)
 
     def publish(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store the next version. A stream passes its batch number, so that a replay is harmless."""
+        """Store the next version. A stream passes its batch number, making a replay harmless."""
         version = max(self._schemas(), default=-1) + 1 if version is None else version
         slot = self._slot(version)
         rows.write.parquet(slot.path, mode="overwrite")

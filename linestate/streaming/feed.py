@@ -111,6 +111,7 @@ def running_totals(feed: DataFrame, totals: SnapshotTable, checkpoint: str) -> D
     """Keep ``line_totals`` current, with a high-water mark for each line.
 
     The published totals are also the stream's state: each batch extends those of the batch before.
+    Copies collapse before the join with the marks, where adaptive execution splits a busy line.
     """
 
     def extend(batch: DataFrame, batch_no: int) -> None:

@@ -11,7 +11,7 @@ from linestate.sources.snapshots import SnapshotTable
 def each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str
 ) -> DataStreamWriter:
-    """Call ``handle`` with each batch and its number. After a stop it may see the last one again."""
+    """Call ``handle`` with each batch and its number. After a stop, the last may come again."""
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
 
 

@@ -73,7 +73,8 @@ BAD_TIMES = [
 BAD_STATUSES = [None, "", "on", " ON", "Stop ", "\tON", "IDLE", "2", "ΟΝ", "ſtop"]
 NOTES = [
     *(None, "", " ", " padded ", "a,b", '"', '""', '"quoted"', "back\\", '\\"', "#hash", "null"),
-    *("two\nlines", "dos\r\nlines", "mac\rlines", "\n", "\r", "\ufeffmark", "点検🔧", "x" * 30_000),
+    *("two\nlines", "dos\r\nlines", "mac\rlines", "\n", "\r", "\ufeffmark", "点検🔧"),
+    *("\0", 'nul\0"quote', "x" * 30_000),
 ]
 
 _HEADER = "production_line_id,status,timestamp"
@@ -116,6 +117,10 @@ def _facts(rng):
     return rows
 
 
+def _spoil(rng, values, faults, share):
+    return [rng.choice(bad) if rng.random() < share else ok for ok, bad in zip(values, faults)]
+
+
 def _time_text(rng, time):
     text = time.isoformat(rng.choice("T "))
     fractions = ["", "", ".5", ".49", ".499999999", ".999999999"]
@@ -133,7 +138,7 @@ def _feed(rng, facts):
             _, line, _, time = rng.choice(facts)
         fields = [line, status, _time_text(rng, time)]
         faults = [[None, "", "eleven-long", "😀" * 11], BAD_STATUSES, BAD_TIMES]
-        fields = [rng.choice(bad) if rng.random() < 0.12 else ok for ok, bad in zip(fields, faults)]
+        fields = _spoil(rng, fields, faults, 0.12)
         rows.append((record_id, delivery, received, *fields, rng.choice(NOTES)))
     rows.append((6000, 3, MARK, "only-late", "START", "1969-12-31T23:59:59.4", None))
     rows.append((6001, 7, MARK, "all-bad", "IDLE", "never", None))
@@ -146,7 +151,7 @@ def _imports(rng, facts):
         shift = timedelta(microseconds=rng.choice([0, 0, 0, -500_000, 499_999, 500_000]))
         good = (rng.randint(-5, 200), line, rng.randint(1, 3), time + shift)
         faults = ([None], [None, "", "unknown", "eleven-long"], [None, 0, -128, 127], [None])
-        rows.append([rng.choice(bad) if rng.random() < 0.1 else ok for ok, bad in zip(good, faults)])
+        rows.append(_spoil(rng, good, faults, 0.1))
     rows.append((1, "no-facts", 1, datetime(1969, 12, 31, 23, 59, 58, 500_000)))
     return rows + rng.sample(rows, 30)
 

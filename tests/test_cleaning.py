@@ -51,7 +51,9 @@ def test_required_columns(spark, column):
         cleaning.validate(feed_of(spark, a="ON@0").withColumnRenamed(column, column.upper()))
 
 
-@pytest.mark.parametrize(("precedence", "winner"), [("record_id", 3), ("delivery_no", 1), (None, 1)])
+@pytest.mark.parametrize(
+    ("precedence", "winner"), [("record_id", 3), ("delivery_no", 1), (None, 1)]
+)
 def test_precedence_then_status_decides_a_repeated_second(spark, precedence, winner):
     clean = cleaning.clean_events(feed_of(spark, a="STOP@0.4 START@0 ON@-0.5"))
     assert rows_of(cleaning.loadable_events(clean, precedence)) == [("a", at(0), winner)]

@@ -122,9 +122,7 @@ def test_clusters_are_tight_and_distances_exact(spark, medium_dir):
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
-@pytest.mark.parametrize(
-    "query", [models.line_behaviour_clusters, models.planned_downtime_split], ids=lambda q: q.__name__
-)
+@pytest.mark.parametrize("query", [models.line_behaviour_clusters, models.planned_downtime_split])
 def test_every_line_with_two_events_is_described(spark, request, tables, query):
     folder = request.getfixturevalue(tables)
     sql = f"{TIMELINE} SELECT production_line_id FROM totals WHERE fact_rows > 1"
@@ -132,11 +130,12 @@ def test_every_line_with_two_events_is_described(spark, request, tables, query):
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
-def test_every_complete_day_is_judged_and_few_are_unusual(spark, request, tables):
+def test_every_complete_day_is_scored_and_few_are_unusual(spark, request, tables):
     folder = request.getfixturevalue(tables)
     days = models.unusual_line_days(spark, folder).collect()
-    assert sorted(day[:2] for day in days) == sorted(row[:2] for row in run_sql(folder, DAYS_SQL)[1])
-    assert sum(day.is_unusual for day in days) <= 0.25 * len(days)
+    complete = run_sql(folder, DAYS_SQL)[1]
+    assert sorted(day[:2] for day in days) == sorted(row[:2] for row in complete)
+    assert sum(day.is_unusual for day in days) <= 0.15 * len(days)
 
 
 BREAKDOWN, JAMMED, MUTE = date(2024, 1, 10), date(2024, 1, 18), date(2024, 1, 23)

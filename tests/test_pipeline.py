@@ -119,7 +119,7 @@ def test_command_line_finds_its_warehouse_again(spark, morning_csv, tmp_path, ca
     assert report.endswith("56.6667 minutes |\n| gr-np-08           | 0.0 minutes |\n")
 
 
-def test_with_loading_off_a_feed_is_only_judged(spark, warehouse, tmp_path):
+def test_with_loading_off_a_feed_is_only_validated(spark, warehouse, tmp_path):
     feed = feed_of(spark, a="START@0 IDLE@5")
     result = run_pipeline(warehouse, feed, str(tmp_path), line_id="a", load_data=False)
     assert (result.counts.clean_rows, result.counts.quarantined_rows) == (1, 1)

@@ -9,7 +9,12 @@ from linestate.errors import ConstraintError
 from linestate.operators import timeline, totals
 from linestate.operators.cleaning import clean_events, loadable_events
 from linestate.plans.corrections import apply_corrections, compact_heartbeats, merge_late_events
-from linestate.plans.derived_tables import correct_cycles, refresh_totals
+from linestate.plans.derived_tables import (
+    correct_cycles,
+    refresh_totals,
+    store_cycles,
+    stored_cycles,
+)
 from linestate.plans.fact_changes import finish_interrupted, stage_events
 from linestate.plans.load import LoadCounts, LoadRules, load_feed
 from linestate.plans.warehouse import Warehouse
@@ -81,6 +86,20 @@ def test_a_clean_feed_empties_the_quarantine(spark, warehouse, tmp_path):
     assert rows_of(warehouse.table(REJECT_TABLE), "reject_key", "status_name") == [(1, "IDLE")]
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, warehouse, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        load_feed(warehouse, feed_of(spark, a="ON@1"), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists() and warehouse.facts().isEmpty()
+
+
+def test_one_name_cannot_stand_for_two_locations(spark, tmp_path):
+    for _ in range(2):
+        Warehouse(spark, "taken", str(tmp_path / "100% né here")).set_up(define_views=False)
+    with pytest.raises(ValueError, match="is kept in"):
+        Warehouse(spark, "taken", str(tmp_path / "there")).set_up(reset_tables=True)
+
+
 @pytest.mark.parametrize("timelines", [{"a": "ON@0 ON@0.2"}, {"a": "ON@0", "elevenchars": "ON@1"}])
 def test_a_strict_load_refuses_the_whole_batch(spark, warehouse, tmp_path, timelines):
     with pytest.raises(ConstraintError):
@@ -106,7 +125,8 @@ def test_staging_enforces_the_constraints(spark, warehouse, row, violation):
 
 def test_a_half_written_load_is_finished_before_the_next(spark, warehouse, tmp_path):
     fill(warehouse, a="START@0")
-    feed, rules = feed_of(spark, a=f"START@5 STOP@{APRIL}", b="ON@7"), LoadRules(check_sequence=True)
+    feed = feed_of(spark, a=f"START@5 STOP@{APRIL}", b="ON@7")
+    rules = LoadRules(check_sequence=True)
     with pytest.raises(Crash):
         load_feed(crashing(warehouse), feed, str(tmp_path), rules)
     assert warehouse.facts().count() == 2
@@ -209,11 +229,11 @@ def test_corrected_cycles_equal_cycles_from_scratch(spark, awkward_dir, tmp_path
     facts = read_facts(spark, awkward_dir).drop(KEY)
     events = loadable_events(clean_events(read_feed(spark, awkward_dir)))
     merged = facts.unionByName(events.join(facts, [LINE, TIME], "left_anti"))
-    table = SnapshotTable(spark, str(tmp_path))
-    table.publish(timeline.cycle_durations(facts))
+    folder = str(tmp_path)
+    store_cycles(timeline.cycle_durations(facts), folder)
     for _ in range(2):
-        correct_cycles(table, facts, events)
-        assert rows_of(table.read()) == rows_of(timeline.cycle_durations(merged))
+        correct_cycles(folder, facts, events)
+        assert rows_of(stored_cycles(spark, folder)) == rows_of(timeline.cycle_durations(merged))
 
 
 def test_a_failed_snapshot_leaves_the_earlier_one(spark, tmp_path):
@@ -230,6 +250,6 @@ def test_rewriting_one_date_leaves_the_others(spark, tmp_path):
     (first_day,) = Path(tmp_path, "event_date=2021-03-01").glob("part-*")
     export_by_date(facts_of(spark, c="STOP@90001"), str(tmp_path))
 
-    in_file = [tuple(row) for row in spark.read.parquet(str(first_day)).select(LINE, TIME).collect()]
+    in_file = spark.read.parquet(str(first_day)).select(LINE, TIME).collect()
     assert in_file == [("a", at(2)), ("a", at(5)), ("b", at(1)), ("b", at(9))]
     assert rows_of(read_export(spark, str(tmp_path)), LINE, TIME) == [*in_file, ("c", at(90001))]
