@@ -70,7 +70,7 @@ steps AS (
            date_diff('second', start_time, end_time) AS duration_seconds,
            count(*) AS event_count, max(event_time) AS last_event_time
     FROM (
-        SELECT *, count(*) FILTER (up <> (previous_status_id < 3))
+        SELECT *, sum(if(up <> (previous_status_id < 3), 1, 0))
                   OVER (PARTITION BY production_line_id ORDER BY event_time) AS stretch_no
         FROM steps
     )

@@ -131,8 +131,8 @@ SELECT event_key, production_line_id, run_no, run_start,
        date_diff('second', run_start, event_time) AS seconds_since_start,
        run_no > 0 AND coalesce(earlier_stop < run_start, true) AS in_run
 FROM (
-    SELECT *, count(*) FILTER (status_id = 1) OVER w AS run_no,
-           max(event_time) FILTER (status_id = 1) OVER w AS run_start,
+    SELECT *, count(if(status_id = 1, 1, NULL)) OVER w AS run_no,
+           max(if(status_id = 1, event_time, NULL)) OVER w AS run_start,
            lag(if(status_id = 3, event_time, NULL) IGNORE NULLS) OVER w AS earlier_stop
     FROM fact_process_events
     WINDOW w AS (PARTITION BY production_line_id ORDER BY event_time)
