@@ -11,6 +11,7 @@ from linestate.plans.pipeline import extract_uploads, run_pipeline
 from linestate.plans.warehouse import Warehouse
 from linestate.session import build_session
 from linestate.sources.csv_files import read_feed_csv
+from linestate.sources.database import Database
 from linestate.sources.scratch import materialize
 
 
@@ -19,8 +20,10 @@ def _parser() -> argparse.ArgumentParser:
         prog="linestate", description="Set up the warehouse, load a feed and write the report."
     )
     add = parser.add_argument
-    add("--warehouse", required=True, help="folder that holds the warehouse's tables")
-    add("--database", default="production_floor", help="its name in Spark's catalog")
+    target = parser.add_mutually_exclusive_group(required=True)
+    target.add_argument("--warehouse", help="folder that holds the warehouse's tables")
+    target.add_argument("--jdbc-url", help="a relational database that holds them instead")
+    add("--database", default="production_floor", help="the warehouse's name in Spark's catalog")
     add("--output", required=True, help="folder for the report and the quarantine")
     add("--input", help="file or folder with the feed")
     add(
@@ -69,8 +72,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session()
     feed = _read_feed(spark, options)
+    if options.jdbc_url:
+        warehouse = Database(spark, options.jdbc_url)
+    else:
+        warehouse = Warehouse(spark, options.database, options.warehouse)
     result = run_pipeline(
-        Warehouse(spark, options.database, options.warehouse),
+        warehouse,
         feed,
         options.output,
         line_id=options.line,

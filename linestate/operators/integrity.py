@@ -9,7 +9,7 @@ from linestate.functions.lines import is_overlong
 from linestate.functions.measures import sum_where
 from linestate.functions.status import is_stop
 from linestate.functions.text import reasons
-from linestate.functions.times import round_to_second
+from linestate.functions.times import round_to_second, truncate_to_second
 from linestate.schema import FACT_COLUMNS, KEY, LINE, STATUS, TIME
 
 
@@ -23,6 +23,11 @@ def column_checks() -> dict[str, Column]:
     }
 
 
+def has_fraction() -> Column:
+    """Whether an event's time is finer than the whole seconds that the fact table stores."""
+    return F.col(TIME) != truncate_to_second(TIME)
+
+
 def column_violations(rows: DataFrame) -> DataFrame:
     """Fact-shaped rows that break a not-null or length constraint, with all that they break."""
     checks = {"null_event_key": F.col(KEY).isNull(), **column_checks()}
@@ -84,7 +89,7 @@ def audit_constraints(facts: DataFrame, lines: DataFrame, statuses: DataFrame) -
     checks = {
         "null_event_key": F.col(KEY).isNull(),
         **column_checks(),
-        "fractional_time": F.col(TIME) != round_to_second(TIME),
+        "fractional_time": has_fraction(),
         "unknown_line": F.col("unknown_line"),
         "unknown_status": F.col("unknown_status"),
     }

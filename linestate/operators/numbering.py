@@ -10,6 +10,7 @@ rows are therefore always written to storage before their ranges are counted.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,31 +30,27 @@ def place_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.withColumn(PLACE, F.monotonically_increasing_id())
 
 
-def _join_ranges(placed: DataFrame, amount: Column) -> DataFrame:
-    """Add ``_range``, the rows and the amount in all earlier ranges, and the ``grand_total``."""
-    ranged = placed.withColumn("_range", F.shiftright(PLACE, _INDEX_BITS))
-    sums = ranged.groupBy("_range").agg(F.count("*").alias("rows"), F.sum(amount).alias("amount"))
-    so_far = Window.orderBy("_range")
-    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranges = sums.select(
-        "_range",
-        (F.sum("rows").over(so_far) - F.col("rows")).alias("_earlier_rows"),
-        (F.sum("amount").over(so_far) - F.col("amount")).alias("_earlier_amount"),
-        F.sum("amount").over(overall).alias("grand_total"),
-    )
-    # One row per task of the job that placed the rows, however many rows those tasks held.
-    return ranged.join(F.broadcast(ranges), "_range")
+def _range() -> Column:
+    return F.shiftright(PLACE, _INDEX_BITS).cast("int")
+
+
+def _sums_before_ranges(placed: DataFrame, amount: Column) -> np.ndarray:
+    """The amount in all ranges before each range, followed by the amount in all of them.
+
+    There is one range per task of the job that placed the rows, however many rows those held.
+    """
+    sums = dict(placed.groupBy(_range()).agg(F.sum(amount)).collect())
+    return np.cumsum([0, *(sums.get(index, 0) for index in range(max(sums, default=0) + 1))])
 
 
-def _number(after: int) -> Column:
-    index = F.col(PLACE).bitwiseAND(2**_INDEX_BITS - 1)
-    return F.col("_earlier_rows") + index + (after + 1)
+def _number(placed: DataFrame, after: int) -> Column:
+    earlier_rows = F.lit(_sums_before_ranges(placed, F.lit(1)))[_range()]
+    return earlier_rows + F.col(PLACE).bitwiseAND(2**_INDEX_BITS - 1) + (after + 1)
 
 
 def number_placed(placed: DataFrame, name: str, after: int = 0) -> DataFrame:
     """Number the stored output of ``place_rows`` from ``after + 1``, without gaps."""
-    columns = placed.drop(PLACE).columns
-    return _join_ranges(placed, F.lit(0)).select(_number(after).alias(name), *columns)
+    return placed.select(_number(placed, after).alias(name), "*").drop(PLACE)
 
 
 def number_rows(
@@ -64,14 +61,15 @@ def number_rows(
 
 
 def rank_and_accumulate(rows: DataFrame, order: Sequence[Column | str], amount: str) -> DataFrame:
-    """Add each row's ``rank`` from 1, and the ``running_total`` and ``grand_total`` of a column."""
+    """Add each row's ``rank`` from 1, and an integer's ``running_total`` and ``grand_total``."""
     placed = materialize(place_rows(rows, order), "ranking")
-    within_range = F.sum(amount).over(Window.partitionBy("_range").orderBy(PLACE))
-    return _join_ranges(placed, F.col(amount)).select(
+    earlier = _sums_before_ranges(placed, F.col(amount))
+    within_range = F.sum(amount).over(Window.partitionBy(_range()).orderBy(PLACE))
+    return placed.select(
         *rows.columns,
-        _number(0).alias("rank"),
-        (F.col("_earlier_amount") + within_range).alias("running_total"),
-        "grand_total",
+        _number(placed, 0).alias("rank"),
+        (F.lit(earlier)[_range()] + within_range).alias("running_total"),
+        F.lit(earlier[-1]).alias("grand_total"),
     )
 
 

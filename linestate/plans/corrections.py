@@ -10,7 +10,7 @@ from linestate.functions.times import moment, month_number, round_to_second
 from linestate.operators.cleaning import REASON, clean_events, loadable_events, unstored_events
 from linestate.operators.integrity import column_checks, flag_orphans
 from linestate.operators.timeline import flag_redundant_heartbeats
-from linestate.plans.fact_changes import finish_interrupted, rewrite_months, stage_events
+from linestate.plans.fact_changes import appending, finish_interrupted, rewrite_months
 from linestate.plans.load import load_dimension
 from linestate.plans.warehouse import MONTH, Warehouse, months_of
 from linestate.schema import FACT_COLUMNS, KEY, LINE, LINE_TABLE, STATUS, TIME
@@ -18,6 +18,12 @@ from linestate.sources.folders import Folder
 from linestate.sources.scratch import materialize
 
 
+def _insert(warehouse: Warehouse, events: DataFrame) -> range:
+    with appending(warehouse, events) as staged:
+        load_dimension(warehouse, staged.events, LINE, LINE_TABLE)
+    return staged.keys
+
+
 def merge_late_events(
     warehouse: Warehouse, feed: DataFrame, precedence: str | None = "record_id"
 ) -> range:
@@ -28,10 +34,7 @@ def merge_late_events(
     """
     events = materialize(loadable_events(clean_events(feed), precedence), "loadable")
     finish_interrupted(warehouse)
-    staged = stage_events(warehouse, unstored_events(events, warehouse.facts(months_of(events))))
-    load_dimension(warehouse, staged.events(), LINE, LINE_TABLE)
-    staged.commit()
-    return staged.keys
+    return _insert(warehouse, unstored_events(events, warehouse.facts(months_of(events))))
 
 
 def _usable_corrections(warehouse: Warehouse, rows: DataFrame, rejects: str) -> DataFrame:
@@ -69,7 +72,7 @@ def apply_corrections(warehouse: Warehouse, rows: DataFrame, rejects: str) -> Da
     months = months_of(updates)
     matched = warehouse.facts(months).join(updates, [LINE, TIME], "left")
     rewrite_months(warehouse, months, matched.withColumn(STATUS, F.coalesce("_corrected", STATUS)))
-    stage_events(warehouse, changes.where(F.col("outcome") == "inserted")).commit()
+    _insert(warehouse, changes.where(F.col("outcome") == "inserted"))
     return changes
 
 

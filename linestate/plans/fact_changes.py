@@ -6,17 +6,28 @@ written in full to the journal and only then applied, in a way that can be repea
 changes facts begins with ``finish_interrupted``.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from linestate.errors import ConstraintError
-from linestate.operators.integrity import column_checks
+from linestate.operators.integrity import column_checks, has_fraction
 from linestate.operators.numbering import PLACE, number_placed, place_rows
 from linestate.plans.journal import Entry
 from linestate.plans.warehouse import Warehouse
-from linestate.schema import FACT_COLUMNS, FACT_TABLE, KEY, LINE, STATUS, TABLE_SCHEMAS, TIME
+from linestate.schema import (
+    FACT_COLUMNS,
+    FACT_TABLE,
+    KEY,
+    LINE,
+    STATUS,
+    STATUS_IDS,
+    TABLE_SCHEMAS,
+    TIME,
+)
 from linestate.sources.folders import OwnFolder
 
 _ROWS = "rows"
@@ -25,31 +36,10 @@ _PLACED_SCHEMA = f"{LINE} STRING, {STATUS} TINYINT, {TIME} TIMESTAMP_NTZ, {PLACE
 
 @dataclass(frozen=True)
 class StagedFacts:
-    """New facts that have passed the constraints and wait in the journal."""
+    """Events that have passed the constraints, and the keys that they will be stored under."""
 
-    warehouse: Warehouse
-    entry: Entry
-    files: OwnFolder
-    count: int
-
-    @property
-    def keys(self) -> range:
-        return range(self.entry.highest_key + 1, self.entry.highest_key + 1 + self.count)
-
-    def events(self) -> DataFrame:
-        """Their lines, statuses and times."""
-        return self.warehouse.spark.read.schema(_PLACED_SCHEMA).parquet(self.files.path).drop(PLACE)
-
-    def commit(self) -> None:
-        """Append them to the fact table. Their lines must be in the dimension by now."""
-        self.entry.begin()
-        if self.count:
-            self.warehouse.append_facts(_staged_rows(self.warehouse, self.entry))
-        self.entry.finish()
-        self.discard()
-
-    def discard(self) -> None:
-        self.files.remove()
+    events: DataFrame
+    keys: range
 
 
 def highest_key(warehouse: Warehouse) -> int:
@@ -65,16 +55,40 @@ def highest_key(warehouse: Warehouse) -> int:
     return facts.agg(F.coalesce(F.max(KEY), F.lit(reached or 0))).first()[0]
 
 
-def stage_events(warehouse: Warehouse, events: DataFrame) -> StagedFacts:
-    """Check events that are not stored yet and give them the next keys, in time order.
+@contextmanager
+def appending(warehouse: Warehouse, events: DataFrame) -> Iterator[StagedFacts]:
+    """Append events that are not stored yet, under the next keys in time order.
 
-    Raises ``ConstraintError`` for a null, an over-long line id or two events of a line in one
-    second. The checks ride on the sort that the keys need anyway.
+    They are checked and staged on entry, and reach the fact table when the block ends without an
+    error. The block is the place to add their lines to the dimension.
     """
     entry = Entry(warehouse.journal.next_folder(), highest_key(warehouse))
     files = OwnFolder.make(entry.folder, _ROWS)
+    try:
+        count = _write_checked(events, files.path)
+        staged = warehouse.spark.read.schema(_PLACED_SCHEMA).parquet(files.path).drop(PLACE)
+        yield StagedFacts(staged, range(entry.highest_key + 1, entry.highest_key + 1 + count))
+    except Exception:
+        files.remove()
+        raise
+    if count:
+        entry.begin()
+        warehouse.append_facts(_staged_rows(warehouse, entry))
+        entry.finish()
+    files.remove()
+
+
+def _write_checked(events: DataFrame, path: str) -> int:
+    """Write events in key order and count them. The checks ride on the sort that the keys need.
 
-    checks = {**column_checks(), "duplicate_key": F.col("_copy") > 1}
+    Raises ``ConstraintError`` if the fact table could not take one of them.
+    """
+    checks = {
+        **column_checks(),
+        "unknown_status": ~F.col(STATUS).isin(*STATUS_IDS.values()),
+        "fractional_time": has_fraction(),
+        "duplicate_key": F.col("_copy") > 1,
+    }
     seen = Observation()
     (
         place_rows(events.select(LINE, STATUS, TIME), [TIME, LINE])
@@ -85,13 +99,12 @@ def stage_events(warehouse: Warehouse, events: DataFrame) -> StagedFacts:
             *[F.count_if(broken).alias(name) for name, broken in checks.items()],
         )
         .drop("_copy")
-        .write.parquet(files.path, mode="append")
+        .write.parquet(path, mode="append")
     )
     counts = seen.get
     if violations := {name: counts[name] for name in checks if counts[name]}:
-        files.remove()
         raise ConstraintError(f"batch refused; rows per broken constraint: {violations}")
-    return StagedFacts(warehouse, entry, files, counts["rows"])
+    return counts["rows"]
 
 
 def rewrite_months(warehouse: Warehouse, months: list[int], facts: DataFrame) -> None:

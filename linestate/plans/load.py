@@ -1,6 +1,6 @@
 """Loading a raw feed: quarantine first, then the line dimension, then the facts."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -11,7 +11,6 @@ from linestate.functions.lines import is_overlong
 from linestate.functions.times import moment
 from linestate.operators.cleaning import (
     REASON,
-    clean_events,
     invalid_rows,
     is_after,
     is_clean,
@@ -21,7 +20,7 @@ from linestate.operators.cleaning import (
 )
 from linestate.operators.numbering import number_rows
 from linestate.operators.timeline import latest_events, sequence_violations
-from linestate.plans.fact_changes import finish_interrupted, stage_events
+from linestate.plans.fact_changes import appending, finish_interrupted
 from linestate.plans.warehouse import Warehouse
 from linestate.schema import (
     KEY,
@@ -74,18 +73,18 @@ class LoadCounts:
         return self.raw_rows - self.quarantined_rows
 
 
-def _quarantine(validated: DataFrame, folder: str, **also_count: Column) -> dict[str, int]:
+def _quarantine(validated: DataFrame, folder: str, **also_count: Column) -> LoadCounts:
     """Replace the quarantine with the invalid rows, counting all rows in the same pass."""
     conditions = {"raw_rows": F.lit(True), "quarantined_rows": ~is_clean(), **also_count}
     seen = Observation()
     counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
     write_csv(invalid_rows(validated.observe(seen, *counts)), folder)
-    return seen.get
+    return LoadCounts(**seen.get)
 
 
 def validate_feed(feed: DataFrame, quarantine: str) -> LoadCounts:
     """Check a feed and write its quarantine, without touching any warehouse."""
-    return LoadCounts(**_quarantine(validate(feed), quarantine))
+    return _quarantine(validate(feed), quarantine)
 
 
 def load_dimension(warehouse: Warehouse, rows: DataFrame, column: str, table: str) -> int:
@@ -121,6 +120,37 @@ def _record_out_of_order(warehouse: Warehouse, new: DataFrame, run_time: datetim
     append_rejects(warehouse, unrecorded, run_time)
 
 
+def _screen(
+    validated: DataFrame, mark: datetime | None, quarantine: str
+) -> tuple[LoadCounts, DataFrame, DataFrame]:
+    """Quarantine a batch, and return its counts, its late events and its new ones.
+
+    Until ``_settle`` has seen how many of the new rows are repeats, all of them count as loaded.
+    """
+    fits = is_clean() & ~is_overlong()
+    counts = _quarantine(
+        validated,
+        quarantine,
+        overlong_rows=is_clean() & is_overlong(),
+        late_rows=fits & ~is_after(mark),
+        loaded_rows=fits & is_after(mark),
+    )
+    late, new = split_at_mark(validated, mark)
+    # A side that is known to be empty costs no further scan of the feed.
+    return counts, late.where(F.lit(counts.late_rows > 0)), new.where(F.lit(counts.loaded_rows > 0))
+
+
+def _settle(counts: LoadCounts, distinct_rows: int, strict: bool) -> LoadCounts:
+    """Count the repeats among the new rows; a strict load ends here if any row was set aside."""
+    repeats = counts.loaded_rows - distinct_rows
+    if strict and (counts.overlong_rows or repeats):
+        raise ConstraintError(
+            f"batch refused: {counts.overlong_rows} rows have an over-long line id "
+            f"and {repeats} repeat a line and second"
+        )
+    return replace(counts, loaded_rows=distinct_rows, duplicate_rows=repeats)
+
+
 def load_feed(
     warehouse: Warehouse,
     feed: DataFrame,
@@ -136,47 +166,32 @@ def load_feed(
     """
     validated = validate(feed)
     finish_interrupted(warehouse)
-    mark = warehouse.high_water_mark()
-
-    fits = is_clean() & ~is_overlong()
-    counts = _quarantine(
-        validated,
-        quarantine,
-        overlong_rows=is_clean() & is_overlong(),
-        late_rows=fits & ~is_after(mark),
-        new_rows=fits & is_after(mark),
-    )
-    new_rows = counts.pop("new_rows")
-    late, new = split_at_mark(validated, mark)
-    # A side that is known to be empty costs no further scan of the feed.
-    late, new = late.where(F.lit(counts["late_rows"] > 0)), new.where(F.lit(new_rows > 0))
-
-    staged = stage_events(warehouse, loadable_events(new, rules.precedence))
-    duplicate_rows = new_rows - staged.count
-    if rules.strict and (counts["overlong_rows"] or duplicate_rows):
-        staged.discard()
-        raise ConstraintError(
-            f"batch refused: {counts['overlong_rows']} rows have an over-long line id "
-            f"and {duplicate_rows} repeat a line and second"
-        )
+    counts, late, new = _screen(validated, warehouse.high_water_mark(), quarantine)
 
-    lines = staged.events().select(LINE).union(late.select(LINE))
-    new_lines = load_dimension(warehouse, lines, LINE, LINE_TABLE)
-    if rules.record_rejects:
-        append_rejects(warehouse, validated, run_time)
-    if rules.check_sequence and staged.count:
-        _record_out_of_order(warehouse, staged.events(), run_time)
-    staged.commit()
-    return LoadCounts(
-        **counts, loaded_rows=staged.count, duplicate_rows=duplicate_rows, new_lines=new_lines
-    )
+    with appending(warehouse, loadable_events(new, rules.precedence)) as staged:
+        counts = _settle(counts, len(staged.keys), rules.strict)
+        lines = staged.events.select(LINE).union(late.select(LINE))
+        new_lines = load_dimension(warehouse, lines, LINE, LINE_TABLE)
+        if rules.record_rejects:
+            append_rejects(warehouse, validated, run_time)
+        if rules.check_sequence and staged.keys:
+            _record_out_of_order(warehouse, staged.events, run_time)
+    return replace(counts, new_lines=new_lines)
 
 
 def load_into_database(
-    database: Database, feed: DataFrame, precedence: str | None = "record_id"
-) -> None:
-    """The same incremental load, into a star schema that lives in a relational database."""
-    events = materialize(loadable_events(clean_events(feed), precedence), "loadable")
-    database.append_lines(events.select(LINE).distinct().join(database.lines(), LINE, "left_anti"))
-    new_events = events.where(is_after(database.high_water_mark()))
-    database.append_facts(number_rows(new_events, KEY, [TIME, LINE], database.highest_key()))
+    database: Database, feed: DataFrame, quarantine: str, rules: LoadRules = LoadRules()
+) -> LoadCounts:
+    """The same load into a star schema in a relational database, which has no reject table."""
+    if rules.check_sequence or rules.record_rejects:
+        raise ValueError("a relational database has no reject table to record rows in")
+    counts, late, new = _screen(validate(feed), database.high_water_mark(), quarantine)
+    events = loadable_events(new, rules.precedence)
+    facts = number_rows(events, KEY, [TIME, LINE], after=database.highest_key())
+    counts = _settle(counts, facts.count(), rules.strict)
+
+    lines = facts.select(LINE).union(late.select(LINE)).distinct()
+    new_lines = materialize(lines.join(database.lines(), LINE, "left_anti"), "lines")
+    database.append_lines(new_lines)
+    database.append_facts(facts)
+    return replace(counts, new_lines=new_lines.count())

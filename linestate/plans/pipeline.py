@@ -2,17 +2,19 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linestate.operators.cleaning import require_columns
 from linestate.plans.fact_changes import finish_interrupted
-from linestate.plans.load import LoadCounts, LoadRules, load_feed, validate_feed
+from linestate.plans.load import LoadCounts, LoadRules, load_feed, load_into_database, validate_feed
 from linestate.plans.report import Answers, answer_questions, write_report
 from linestate.plans.warehouse import Warehouse
 from linestate.schema import FEED_COLUMNS
 from linestate.sources.csv_files import check_headers, parse_uploads, read_uploads, write_csv
+from linestate.sources.database import Database
 from linestate.sources.scratch import materialize
 
 
@@ -36,7 +38,7 @@ def extract_uploads(spark: SparkSession, folder: str, output: str) -> DataFrame:
 
 
 def run_pipeline(
-    warehouse: Warehouse,
+    warehouse: Warehouse | Database,
     feed: DataFrame | None,
     output: str,
     *,
@@ -52,6 +54,8 @@ def run_pipeline(
     """Run setup, load and report. A stage that fails raises, and no new report is written.
 
     Args:
+        warehouse: Parquet tables in Spark's catalog, or a relational database. The latter must
+            exist already, and gets tables but no views.
         feed: Raw events. May be None if ``load_data`` is off.
         output: Receives the subfolders ``quarantine`` and ``report``, replacing earlier ones.
         line_id: The line whose cycles the report lists.
@@ -68,12 +72,17 @@ def run_pipeline(
     elif load_data:
         raise ValueError("there is no feed to load")
 
-    warehouse.set_up(create_database, reset_tables, define_views)
-    finish_interrupted(warehouse)
+    if isinstance(warehouse, Database):
+        warehouse.create_tables(reset=reset_tables)
+        load = load_into_database
+    else:
+        warehouse.set_up(create_database, reset_tables, define_views)
+        finish_interrupted(warehouse)
+        load = partial(load_feed, run_time=run_time)
 
     quarantine = f"{output}/quarantine"
     if load_data:
-        counts = load_feed(warehouse, feed, quarantine, rules, run_time)
+        counts = load(warehouse, feed, quarantine, rules)
     else:
         counts = None if feed is None else validate_feed(feed, quarantine)
 

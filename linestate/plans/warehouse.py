@@ -77,6 +77,12 @@ class Warehouse:
         for name, query in view_definitions(self.database).items():
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
+    def use_views(self) -> None:
+        """Let this session query the four views by their bare names."""
+        for name in VIEW_NAMES:
+            query = f"SELECT * FROM {self.qualified(name)}"
+            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+
     def _require_own_location(self) -> None:
         """Refuse a database name that the catalog already has for a warehouse somewhere else."""
         facts = self.qualified(FACT_TABLE)

@@ -100,22 +100,23 @@ def analytics_views_sql(spark: SparkSession, sf_dir: str) -> DataFrame:
     for table in (FACT_TABLE, STATUS_TABLE):
         register_table(spark, sf_dir, table, warehouse.database)
     warehouse.define_views()
-    return spark.sql(f"""
+    warehouse.use_views()
+    return spark.sql("""
         WITH sequences AS (
             SELECT production_line_id, count(*) AS sequence_rows
-            FROM {warehouse.database}.event_sequences GROUP BY production_line_id
+            FROM event_sequences GROUP BY production_line_id
         ), pairs AS (
             SELECT production_line_id, count(*) AS pair_rows
-            FROM {warehouse.database}.cycle_pairs GROUP BY production_line_id
+            FROM cycle_pairs GROUP BY production_line_id
         ), cycles AS (
             SELECT production_line_id, count(*) AS cycle_rows,
                    sum(duration_seconds) AS cycle_seconds
-            FROM {warehouse.database}.cycle_durations GROUP BY production_line_id
+            FROM cycle_durations GROUP BY production_line_id
         )
         SELECT production_line_id, total_uptime_seconds, floor_downtime_seconds, sequence_rows,
                coalesce(pair_rows, 0) AS pair_rows, coalesce(cycle_rows, 0) AS cycle_rows,
                cycle_seconds
-        FROM {warehouse.database}.line_uptime_downtime
+        FROM line_uptime_downtime
         JOIN sequences USING (production_line_id)
         LEFT JOIN pairs USING (production_line_id)
         LEFT JOIN cycles USING (production_line_id)

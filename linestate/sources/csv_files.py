@@ -40,11 +40,13 @@ _DATA_RECORD = rf"(?<=\n)(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _FIELD_AFTER_COMMA = rf',((?:{_IN_QUOTES}"?)?+[^,]*+)'
 
 
-def _null_if_missing(value: Column) -> Column:
-    return F.when(~value.isin(*NULL_WORDS), value)
+def _null_if_missing(value: Column, null_words: Sequence[str] = NULL_WORDS) -> Column:
+    return F.when(~value.isin(list(null_words)), value)
 
 
-def read_feed_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_feed_csv(
+    spark: SparkSession, path: str, multiline: bool = False, null_words: Sequence[str] = NULL_WORDS
+) -> DataFrame:
     """Read CSV files that share one header as a raw feed, every field as text.
 
     A missing path or required column is an error, as is a file with another header. Large files are
@@ -53,7 +55,7 @@ def read_feed_csv(spark: SparkSession, path: str, multiline: bool = False) -> Da
     rows = spark.read.csv(path, enforceSchema=False, multiLine=multiline, **_DIALECT)
     require_columns(rows, REQUIRED_HEADERS)
     quoted = {name: "`" + name.replace("`", "``") + "`" for name in rows.columns}
-    fields = {name: _null_if_missing(F.col(quoted[name])) for name in rows.columns}
+    fields = {name: _null_if_missing(F.col(quoted[name]), null_words) for name in rows.columns}
     return rows.withColumns(fields).withColumnsRenamed(dict(zip(REQUIRED_HEADERS, FEED_COLUMNS)))
 
 

@@ -15,7 +15,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def register_table(spark: SparkSession, folder: str, name: str, database: str) -> None:
     """Make a table of the folder known to the catalog, without copying it."""
-    path = Folder(spark, folder).absolute() / f"{name}.parquet"
+    path = Folder(spark, f"{folder}/{name}.parquet").absolute()
     spark.catalog.createTable(f"{database}.{name}", path.path, source="parquet")
 
 

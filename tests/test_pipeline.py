@@ -13,6 +13,7 @@ from linestate.plans.pipeline import extract_uploads, run_pipeline
 from linestate.plans.report import Answers, answer_questions, figures, write_report
 from linestate.queries.workspace import unused_warehouse
 from linestate.sources.csv_files import read_feed_csv
+from linestate.sources.database import embedded_database
 from tests.support import facts_of, feed_of, read_text, rows_of
 
 RUN_TIME = datetime(2020, 10, 7, 7)
@@ -119,6 +120,15 @@ def test_command_line_finds_its_warehouse_again(spark, morning_csv, tmp_path, ca
     assert report.endswith("56.6667 minutes |\n| gr-np-08           | 0.0 minutes |\n")
 
 
+def test_command_line_with_a_relational_database(spark, morning_csv, tmp_path, capsys):
+    options = ["--jdbc-url", embedded_database(spark).url, "--input", morning_csv, "--strict"]
+    options += ["--line", "gr-np-47", "--output", str(tmp_path / "out")]
+    for extra, loaded in (([], 70), ([], 0), (["--reset-tables"], 70)):
+        main(options + extra)
+        assert f"loaded_rows={loaded}," in capsys.readouterr().out
+        assert read_text(tmp_path / "out" / "report").endswith(REPORT[REPORT.index("--- Q1") :])
+
+
 def test_with_loading_off_a_feed_is_only_validated(spark, warehouse, tmp_path):
     feed = feed_of(spark, a="START@0 IDLE@5")
     result = run_pipeline(warehouse, feed, str(tmp_path), line_id="a", load_data=False)

@@ -15,7 +15,7 @@ from linestate.plans.derived_tables import (
     store_cycles,
     stored_cycles,
 )
-from linestate.plans.fact_changes import finish_interrupted, stage_events
+from linestate.plans.fact_changes import appending, finish_interrupted
 from linestate.plans.load import LoadCounts, LoadRules, load_feed
 from linestate.plans.warehouse import Warehouse
 from linestate.queries.workspace import stored_warehouse
@@ -115,12 +115,16 @@ def test_a_strict_load_refuses_the_whole_batch(spark, warehouse, tmp_path, timel
         ((0, "elevenchars", 1, at(1)), "line_id_too_long"),
         ((0, "a", None, at(1)), "null_status_id"),
         ((0, "a", 1, None), "null_event_time"),
+        ((0, "a", 4, at(1)), "unknown_status"),
+        ((0, "a", 1, at(1.5)), "fractional_time"),
         ((0, "a", 3, at(0)), "duplicate_key"),
     ],
 )
 def test_staging_enforces_the_constraints(spark, warehouse, row, violation):
-    with pytest.raises(ConstraintError, match=violation):
-        stage_events(warehouse, frame(spark, "fact_process_events", [(0, "a", 1, at(0)), row]))
+    events = frame(spark, "fact_process_events", [(0, "a", 1, at(0)), row])
+    with pytest.raises(ConstraintError, match=violation), appending(warehouse, events):
+        pytest.fail("the batch was staged")
+    assert warehouse.facts().isEmpty()
 
 
 def test_a_half_written_load_is_finished_before_the_next(spark, warehouse, tmp_path):
