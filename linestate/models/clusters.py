@@ -5,14 +5,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linestate.functions.measures import availability
+from linestate.functions.measures import availability, zero_if_null
 from linestate.functions.times import HOUR, slot_of_day
 from linestate.operators.totals import DOWN, UP, period_totals
 from linestate.schema import LINE
 from linestate.sources.scratch import materialize
 
 _HOURS = range(24)
-_SEEDS = range(5)
+_ATTEMPTS = 4
 
 
 def hourly_profiles(events: DataFrame) -> DataFrame:
@@ -22,16 +22,16 @@ def hourly_profiles(events: DataFrame) -> DataFrame:
         .groupBy(LINE, slot_of_day("period_start", HOUR).alias("hour"))
         .agg(F.sum(UP).alias(UP), F.sum(DOWN).alias(DOWN))
     )
-    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", availability())))
-    profile = F.transform(F.lit(list(_HOURS)), lambda hour: F.coalesce(by_hour[hour], F.lit(0.0)))
-    return hours.groupBy(LINE).agg(profile.alias("profile"))
+    shares = [zero_if_null(F.max(F.when(F.col("hour") == hour, availability()))) for hour in _HOURS]
+    return hours.groupBy(LINE).agg(F.array(*shares).alias("profile"))
 
 
 def _fit(points: DataFrame, clusters: int) -> KMeansModel:
-    """K-means, started again from another seed in the rare case that a cluster ends up empty."""
-    for seed in _SEEDS:
-        model = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_id").fit(points)
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+    """K-means, seeded again more thoroughly in the rare case that a cluster stays empty."""
+    for attempt in range(_ATTEMPTS):
+        k_means = KMeans(k=clusters, seed=attempt, initSteps=2 + attempt, maxIter=50)
+        model = k_means.setPredictionCol("cluster_id").fit(points)
+        if all(model.summary.clusterSizes):
             break
     return model
 
@@ -39,7 +39,8 @@ def _fit(points: DataFrame, clusters: int) -> KMeansModel:
 def behaviour_clusters(events: DataFrame, clusters: int = 4) -> DataFrame:
     """Each line's cluster, and the squared distance from its profile to that cluster's mean."""
     profiles = materialize(hourly_profiles(events), "profiles")
-    if profiles.isEmpty():
+    # K-means fails unless at least two points differ.
+    if profiles.select("profile").distinct().count() < 2:
         return profiles.select(LINE, F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
 
     points = profiles.withColumn("features", array_to_vector("profile"))

@@ -86,11 +86,11 @@ def write_uploads(uploads: DataFrame, folder: str) -> None:
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file in a folder: ``file_name``, ``file_id`` and ``csv_text``.
 
-    The id is the number that the name begins with, or else a hash of the name. A missing folder is
-    an error. Each file must fit in a task's memory; use ``read_feed_csv`` for very large ones.
+    The id of ``17.csv`` is 17; any other kind of name is hashed. A missing folder is an error. Each
+    file must fit in a task's memory; use ``read_feed_csv`` for very large ones.
     """
     name = F.col("_metadata.file_name")
-    number = F.regexp_extract(name, r"^-?\d+", 0).try_cast("bigint")
+    number = F.regexp_extract(name, r"^(-?\d+)\.\w+$", 1).try_cast("bigint")
     return spark.read.text(folder, wholetext=True).select(
         name.alias("file_name"),
         F.coalesce(number, F.xxhash64(name)).alias("file_id"),

@@ -12,11 +12,11 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, which no result may depend on."""
+    """A session that retries failed tasks, in a time zone that no result may depend on."""
     session = build_session(
         "linestate-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/New_York",

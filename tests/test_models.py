@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linestate.functions.times import moment
+from linestate.models.clusters import behaviour_clusters
 from linestate.models.downtime_forecast import forecast_downtime
 from linestate.models.outage_duration import predict_outage_durations
 from linestate.models.schedules import split_downtime, working_schedule
@@ -21,7 +22,7 @@ from linestate.queries.shared_sql import TIMELINE, period_cte
 from linestate.schema import LINE, TIME
 from linestate.sources.tables import read_facts
 from tests import awkward_tables
-from tests.support import frame, rows_of, run_sql
+from tests.support import facts_of, frame, rows_of, run_sql
 
 HEARTBEATS_SQL = f"""
     SELECT production_line_id, event_time, EXISTS (
@@ -121,6 +122,11 @@ def test_clusters_are_tight_and_distances_exact(spark, medium_dir):
     assert found.distance.sum() < 0.5 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_identical_lines_share_one_cluster(spark):
+    twins = facts_of(spark, a="START@0 STOP@60", b="START@0 STOP@60")
+    assert rows_of(behaviour_clusters(twins)) == [("a", 0, 0.0), ("b", 0, 0.0)]
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", [models.line_behaviour_clusters, models.planned_downtime_split])
 def test_every_line_with_two_events_is_described(spark, request, tables, query):

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from linestate.errors import ConstraintError
@@ -127,6 +128,22 @@ def test_staging_enforces_the_constraints(spark, warehouse, row, violation):
     assert warehouse.facts().isEmpty()
 
 
+def test_tasks_that_fail_halfway_change_neither_counts_nor_facts(spark, awkward_dir, tmp_path):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    feed, rules = read_feed(spark, awkward_dir), LoadRules(record_rejects=True)
+    outcomes = []
+    for rows in (feed, feed.repartition(3).mapInArrow(fail_on_first_attempt, feed.schema)):
+        warehouse = stored_warehouse(spark, awkward_dir)
+        counts = load_feed(warehouse, rows, str(tmp_path), rules)
+        reject_keys = rows_of(warehouse.table(REJECT_TABLE), "reject_key")
+        outcomes.append((counts, rows_of(warehouse.facts()), reject_keys))
+    assert outcomes[0] == outcomes[1]
+
+
 def test_a_half_written_load_is_finished_before_the_next(spark, warehouse, tmp_path):
     fill(warehouse, a="START@0")
     feed = feed_of(spark, a=f"START@5 STOP@{APRIL}", b="ON@7")
