@@ -29,7 +29,8 @@ def hourly_profiles(events: DataFrame) -> DataFrame:
 def _fit(points: DataFrame, clusters: int) -> KMeansModel:
     """K-means, seeded again more thoroughly in the rare case that a cluster stays empty."""
     for attempt in range(_ATTEMPTS):
-        k_means = KMeans(k=clusters, seed=attempt, initSteps=2 + attempt, maxIter=50)
+        # Unlike the default solver, this one copes if seeding finds too few centres.
+        k_means = KMeans(k=clusters, seed=attempt, initSteps=2 + attempt, maxIter=50, solver="row")
         model = k_means.setPredictionCol("cluster_id").fit(points)
         if all(model.summary.clusterSizes):
             break
@@ -39,8 +40,8 @@ def _fit(points: DataFrame, clusters: int) -> KMeansModel:
 def behaviour_clusters(events: DataFrame, clusters: int = 4) -> DataFrame:
     """Each line's cluster, and the squared distance from its profile to that cluster's mean."""
     profiles = materialize(hourly_profiles(events), "profiles")
-    # K-means fails unless at least two points differ.
-    if profiles.select("profile").distinct().count() < 2:
+    clusters = min(clusters, profiles.select("profile").distinct().count())
+    if clusters < 2:
         return profiles.select(LINE, F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
 
     points = profiles.withColumn("features", array_to_vector("profile"))

@@ -122,9 +122,10 @@ def test_clusters_are_tight_and_distances_exact(spark, medium_dir):
     assert found.distance.sum() < 0.5 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
-def test_identical_lines_share_one_cluster(spark):
-    twins = facts_of(spark, a="START@0 STOP@60", b="START@0 STOP@60")
-    assert rows_of(behaviour_clusters(twins)) == [("a", 0, 0.0), ("b", 0, 0.0)]
+@pytest.mark.parametrize(("third", "clusters"), [("START@0 STOP@60", 1), ("STOP@0 START@60", 2)])
+def test_fewer_kinds_of_line_than_clusters(spark, third, clusters):
+    found = behaviour_clusters(facts_of(spark, a="START@0 STOP@60", b="ON@0 ON@60", c=third))
+    assert set(rows_of(found, "cluster_id", "distance")) == {(n, 0.0) for n in range(clusters)}
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
