@@ -13,22 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linestate.functions.measures import zero_if_null
-from linestate.functions.times import (
-    HOUR,
-    MINUTE,
-    WEEK,
-    moment,
-    period_number,
-    slot_of_day,
-    weekday,
-)
+from linestate.functions.times import MINUTE, WEEK, moment, period_number, slot_of_day, weekday
 from linestate.operators.grouping import salted_lookup
+from linestate.operators.reliability import OUTAGE_BANDS
 from linestate.operators.timeline import outages
 from linestate.schema import LINE
 from linestate.sources.scratch import materialize
 
-BREAK_SECONDS = 4 * HOUR
-
 # The floor's figure weighs as much as this many outages of the line itself.
 _FLOOR_WEIGHT = 1.0
 
@@ -59,7 +50,7 @@ def predict_outage_durations(events: DataFrame, cutoff: datetime) -> DataFrame:
     )
     training = history.where(F.col("end_time") < moment(cutoff)).withColumns(
         {
-            "is_break": (F.col("duration_seconds") >= BREAK_SECONDS).cast("int"),
+            "is_break": (F.col("duration_seconds") >= OUTAGE_BANDS["break"]).cast("int"),
             "log_seconds": F.log("duration_seconds"),
         }
     )

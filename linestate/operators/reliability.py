@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linestate.functions.lines import site
 from linestate.functions.measures import sum_where
 from linestate.functions.status import is_boundary, is_start, is_stop, is_up, status_name
-from linestate.functions.times import MINUTE, WEEK, period_number, seconds_between
+from linestate.functions.times import HOUR, MINUTE, WEEK, period_number, seconds_between
 from linestate.operators.grouping import roll_up, salted_lookup
 from linestate.operators.ordered import along_lines, along_seconds
 from linestate.operators.quantiles import duration_histogram, estimated_quantiles, exact_percentile
@@ -17,6 +17,9 @@ from linestate.sources.scratch import materialize
 # A line is silent once its heartbeat is five minutes overdue.
 HEARTBEAT_TIMEOUT = HEARTBEAT_SECONDS + 5 * MINUTE
 
+# Kinds of outage by their least length, longest first. Each calls for a different remedy.
+OUTAGE_BANDS = {"break": 4 * HOUR, "breakdown": 30 * MINUTE, "fault": 5 * MINUTE, "micro_stop": 0}
+
 
 def line_reliability(events: DataFrame) -> DataFrame:
     """Each line's mean running time between stops and mean time to resume."""
@@ -47,6 +50,17 @@ def longest_outages(events: DataFrame, top_n: int = 3) -> DataFrame:
     )
 
 
+def outage_bands(events: DataFrame) -> DataFrame:
+    """Per line and band of ``OUTAGE_BANDS``: its ended outages and the time that they took."""
+    duration = F.col("duration_seconds")
+    band = F.coalesce(*[F.when(duration >= least, name) for name, least in OUTAGE_BANDS.items()])
+    return (
+        outages(events)
+        .groupBy(LINE, band.alias("band"))
+        .agg(F.count("*").alias("outages"), F.sum(duration).alias("downtime_seconds"))
+    )
+
+
 def cycle_duration_stats(events: DataFrame) -> DataFrame:
     """Count, range, mean, spread and exact percentiles of each line's START-to-STOP cycles."""
     duration, weight = F.col("duration_seconds"), F.col("spans")

@@ -154,3 +154,17 @@ def cascade_roots(events: DataFrame, within_seconds: int = JOINT_STOP_SECONDS) -
         from_epoch_seconds("root.second").alias("root_time"),
         "depth",
     )
+
+
+def cascade_culprits(traced: DataFrame) -> DataFrame:
+    """From ``cascade_roots``, per line: the cascades it began and the stops that followed them."""
+    cascades = (
+        traced.where(F.col("depth") > 0)
+        .groupBy("root_line_id", "root_time")
+        .agg(F.count("*").alias("stops"))
+    )
+    return cascades.groupBy(F.col("root_line_id").alias(LINE)).agg(
+        F.count("*").alias("cascades"),
+        F.sum("stops").alias("following_stops"),
+        F.max("stops").alias("most_following_stops"),
+    )

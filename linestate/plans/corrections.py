@@ -15,7 +15,7 @@ from linestate.plans.load import load_dimension
 from linestate.plans.warehouse import MONTH, Warehouse, months_of
 from linestate.schema import FACT_COLUMNS, KEY, LINE, LINE_TABLE, STATUS, TIME
 from linestate.sources.folders import Folder
-from linestate.sources.scratch import materialize
+from linestate.sources.scratch import materialize, scratch_scope
 
 
 def _insert(warehouse: Warehouse, events: DataFrame) -> range:
@@ -24,6 +24,7 @@ def _insert(warehouse: Warehouse, events: DataFrame) -> range:
     return staged.keys
 
 
+@scratch_scope()
 def merge_late_events(
     warehouse: Warehouse, feed: DataFrame, precedence: str | None = "record_id"
 ) -> range:
@@ -76,6 +77,7 @@ def apply_corrections(warehouse: Warehouse, rows: DataFrame, rejects: str) -> Da
     return changes
 
 
+@scratch_scope()
 def compact_heartbeats(warehouse: Warehouse, cutoff: datetime, archive: str) -> None:
     """Move the heartbeats before the cutoff that no figure depends on to an archive folder.
 

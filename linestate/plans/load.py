@@ -33,7 +33,7 @@ from linestate.schema import (
 )
 from linestate.sources.csv_files import write_csv
 from linestate.sources.database import Database
-from linestate.sources.scratch import materialize
+from linestate.sources.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -96,6 +96,7 @@ def load_dimension(warehouse: Warehouse, rows: DataFrame, column: str, table: st
     return seen.get["rows"]
 
 
+@scratch_scope()
 def append_rejects(warehouse: Warehouse, rows: DataFrame, run_time: datetime | None = None) -> None:
     """Append rows that have an ``error_reason`` to the reject table, under the next free keys."""
     rejects = rows.where(F.col(REASON).isNotNull()).select(
@@ -179,6 +180,7 @@ def load_feed(
     return replace(counts, new_lines=new_lines)
 
 
+@scratch_scope()
 def load_into_database(
     database: Database, feed: DataFrame, quarantine: str, rules: LoadRules = LoadRules()
 ) -> LoadCounts:

@@ -60,6 +60,24 @@ QUALIFY outage_rank <= 3
 """
 
 
+def outage_length_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each line's outages and downtime by length: micro stops, faults, breakdowns and breaks."""
+    return reliability.outage_bands(read_facts(spark, sf_dir))
+
+
+OUTAGE_LENGTH_BANDS_SQL = f"""{TIMELINE}
+SELECT production_line_id,
+       CASE WHEN duration_seconds < 300 THEN 'micro_stop'
+            WHEN duration_seconds < 1800 THEN 'fault'
+            WHEN duration_seconds < 14400 THEN 'breakdown'
+            ELSE 'break' END AS band,
+       count(*) AS outages, sum(duration_seconds)::BIGINT AS downtime_seconds
+FROM stretches
+WHERE NOT up AND end_time IS NOT NULL
+GROUP BY ALL
+"""
+
+
 def cycle_duration_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count, range, mean, spread and exact percentiles of each line's START-to-STOP cycles."""
     return reliability.cycle_duration_stats(read_facts(spark, sf_dir))
@@ -225,3 +243,19 @@ STOP_CASCADE_ROOTS_SQL = f"""{_JOINT_STOPS}, parents AS (
 )
 SELECT * RENAME (line AS production_line_id) FROM traced
 """
+
+
+def cascade_culprits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lines that begin cascades of stops, to show where a repair would help a whole hall."""
+    return stoppages.cascade_culprits(stoppages.cascade_roots(read_facts(spark, sf_dir)))
+
+
+CASCADE_CULPRITS_SQL = f"""
+SELECT root_line_id AS production_line_id, count(*) AS cascades, sum(n)::BIGINT AS following_stops,
+       max(n) AS most_following_stops
+FROM (
+    SELECT root_line_id, root_time, count(*) - 1 AS n FROM ({STOP_CASCADE_ROOTS_SQL}) GROUP BY ALL
+)
+WHERE n > 0
+GROUP BY root_line_id
+"""

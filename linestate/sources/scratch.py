@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from linestate.sources.folders import Folder, OwnFolder
 
 _BATCH = "arrival"
 
+_made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> Folder:
     context = spark.sparkContext
@@ -20,10 +25,26 @@ def _shared_root(spark: SparkSession) -> Folder:
     return Folder(spark, f"file://{tempfile.gettempdir()}")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside when it ends; for jobs that return no DataFrame."""
+    made: list[OwnFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Create an empty shared folder that lasts until the application ends."""
+    """Create an empty shared folder that lasts until its scope, or else the application, ends."""
     folder = OwnFolder.make(_shared_root(spark), f"linestate-{purpose}-{uuid.uuid4().hex}")
-    folder.remove_at_exit()
+    if (made := _made_in_scope.get()) is None:
+        folder.remove_at_exit()
+    else:
+        made.append(folder)
     return folder.path
 
 

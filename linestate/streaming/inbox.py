@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from linestate.sources.folders import Folder
-from linestate.sources.scratch import scratch_folder, split_into_batches
+from linestate.sources.scratch import scratch_folder, scratch_scope, split_into_batches
 
 # Called with the stream and, by keyword, its ``checkpoint`` folder.
 Job = Callable[..., DataStreamWriter | Sequence[DataStreamWriter]]
@@ -40,6 +40,7 @@ def even_batches(rows: DataFrame, order: Column, batches: int) -> Column:
     return sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
 
 
+@scratch_scope()
 def replay(rows: DataFrame, batch_no: Column, job: Job) -> None:
     """Feed a whole table to a streaming job, batch by batch, as for a backfill.
 
