@@ -13,7 +13,7 @@ from linestate.plans.pipeline import extract_uploads, run_pipeline
 from linestate.plans.report import Answers, answer_questions, figures, write_report
 from linestate.queries.workspace import unused_warehouse
 from linestate.sources.csv_files import read_feed_csv
-from linestate.sources.database import embedded_database
+from linestate.sources.embedded import embedded_database
 from tests.support import facts_of, feed_of, read_text, rows_of
 
 RUN_TIME = datetime(2020, 10, 7, 7)
