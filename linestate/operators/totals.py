@@ -20,6 +20,7 @@ from linestate.functions.times import (
     period_number,
     seconds_between,
 )
+from linestate.operators.grouping import salted_lookup
 from linestate.operators.ordered import SLICE_SECONDS
 from linestate.schema import LINE, STATUS, TIME
 
@@ -91,6 +92,19 @@ def line_totals(events: DataFrame) -> DataFrame:
     return merge_summaries(summarise(events))
 
 
+def uncounted_events(totals: DataFrame, events: DataFrame) -> DataFrame:
+    """The events that are later than the last one in their own line's totals.
+
+    The join is salted by slice. Joined by line alone, the events would stay partitioned by line
+    for ``summarise``, and a busy line would end up in one task after all.
+    """
+    mark = F.col("last_event_time")
+    marked = salted_lookup(
+        events, totals.select(LINE, mark), LINE, salt=period_number(TIME, SLICE_SECONDS)
+    )
+    return marked.where(mark.isNull() | (F.col(TIME) > mark)).select(*events.columns)
+
+
 def extend_totals(totals: DataFrame, later_events: DataFrame) -> DataFrame:
     """Add to ``line_totals`` events that are all later than their line's last counted one."""
     return merge_summaries(totals.unionByName(summarise(later_events)))

@@ -18,10 +18,11 @@ from linestate.operators.cleaning import (
     validate,
 )
 from linestate.operators.timeline import time_if
-from linestate.operators.totals import extend_totals, line_totals
+from linestate.operators.totals import extend_totals, line_totals, uncounted_events
 from linestate.plans.load import LoadRules, load_feed
 from linestate.plans.warehouse import Warehouse
 from linestate.schema import LINE, STATUS, TIME
+from linestate.sources.scratch import materialize, scratch_scope
 from linestate.sources.snapshots import SnapshotTable
 from linestate.streaming.sinks import append_to_folder, each_batch, publish_whole
 
@@ -111,19 +112,17 @@ def running_totals(feed: DataFrame, totals: SnapshotTable, checkpoint: str) -> D
     """Keep ``line_totals`` current, with a high-water mark for each line.
 
     The published totals are also the stream's state: each batch extends those of the batch before.
-    Copies collapse before the join with the marks, where adaptive execution splits a busy line.
     """
 
+    @scratch_scope()
     def extend(batch: DataFrame, batch_no: int) -> None:
-        events = loadable_events(clean_events(batch))
+        events = loadable_events(batch)
         if batch_no == 0:
             totals.publish(line_totals(events), batch_no)
             return
         so_far = totals.read(batch_no - 1)
-        mark = F.col("last_event_time")
-        accepted = events.join(so_far.select(LINE, mark), LINE, "left").where(
-            mark.isNull() | (F.col(TIME) > mark)
-        )
+        accepted = uncounted_events(so_far, materialize(events, "loadable"))
         totals.publish(extend_totals(so_far, accepted), batch_no)
 
-    return each_batch(feed, extend, checkpoint)
+    clean = clean_events(feed).select("record_id", LINE, STATUS, TIME)
+    return each_batch(clean, extend, checkpoint)

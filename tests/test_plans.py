@@ -1,13 +1,17 @@
 """The shape of the physical plans that scale depends on."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from linestate.functions.times import WEEK, from_epoch_seconds
+from linestate.operators.integrity import orphans
 from linestate.operators.timeline import with_next_event
+from linestate.operators.totals import line_totals, summarise, uncounted_events
 from linestate.queries import availability, feed, reliability, timeline, uploads
+from linestate.sources.tables import read_lines, read_statuses
 
 
 def plan(result):
@@ -61,12 +65,32 @@ def test_top_lists_are_cut_before_their_shuffle(spark, small_dir, query):
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan(query(spark, small_dir)))
 
 
-def test_one_busy_line_is_shared_among_tasks(spark, many_partitions):
+def _summarise_after_a_join(events):
+    totals = line_totals(events.limit(1))
+    return summarise(uncounted_events(totals, events))
+
+
+@pytest.mark.parametrize("operator", [with_next_event, summarise, _summarise_after_a_join])
+def test_one_busy_line_is_shared_among_tasks(spark, many_partitions, operator):
     events = spark.range(20_000).select(
-        F.lit("busy").alias("production_line_id"),
+        F.when(F.col("id") >= 0, "busy").alias("production_line_id"),
         F.lit(2).alias("status_id"),
         from_epoch_seconds(F.col("id") * (WEEK // 200)).alias("event_time"),
     )
-    tasks = with_next_event(events).groupBy(F.spark_partition_id()).agg(F.count("next_time"))
-    sizes = [size for _, size in tasks.collect()]
-    assert sum(sizes) == 19_999 and max(sizes) < 6000
+    rows = operator(events).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in rows).values()) < 0.3 * len(rows)
+
+
+def test_a_busy_line_is_split_in_the_join_with_the_dimension(spark, small_dir, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(50_000, numPartitions=4).selectExpr(
+        "id AS event_key",
+        "if(id < 100, CAST(id AS STRING), 'busy') AS production_line_id",
+        "2Y AS status_id",
+        "NULL AS event_time",
+    )
+    found = orphans(rows, read_lines(spark, small_dir), read_statuses(spark, small_dir))
+    found.collect()
+    assert "skew=true" in plan(found)
