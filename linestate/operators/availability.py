@@ -156,6 +156,7 @@ def running_lines(events: DataFrame) -> DataFrame:
     levels = along_seconds(
         changes,
         epoch_seconds("change_time"),
+        slice_seconds=DAY,
         following={"_until": F.col("change_time")},
         running={"running_lines": F.col("change")},
     )

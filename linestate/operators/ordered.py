@@ -33,6 +33,7 @@ def along_seconds(
     position: Column,
     *,
     by: Sequence[str] = (),
+    slice_seconds: int = SLICE_SECONDS,
     previous: Values | None = None,
     following: Values | None = None,
     running: Values | None = None,
@@ -42,6 +43,7 @@ def along_seconds(
     Args:
         position: Where a row lies on its timeline, in whole seconds; distinct within a timeline.
         by: The columns that name the timeline.
+        slice_seconds: Shorter slices spread a short, dense timeline over more tasks.
         previous: New columns holding the expression's nearest earlier value that is not null.
         following: New columns holding the expression's nearest later value that is not null.
         running: New columns holding the expression's sum up to and including the row.
@@ -60,7 +62,7 @@ def along_seconds(
         return F.when(F.col(name).isNotNull(), F.col("_position"))
 
     sliced = rows.withColumns({"_position": position, **previous, **following, **running})
-    sliced = sliced.withColumn("_slice", F.floor(F.col("_position") / SLICE_SECONDS))
+    sliced = sliced.withColumn("_slice", F.floor(F.col("_position") / slice_seconds))
     summaries = sliced.groupBy(*by, "_slice").agg(
         *[F.max_by(name, position_of(name)).alias(name) for name in previous],
         *[F.min_by(name, position_of(name)).alias(name) for name in following],

@@ -1,5 +1,7 @@
 """How long lines run, how long they stand, and how far their reports can be trusted."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -180,8 +182,9 @@ def run_survival_curve(events: DataFrame) -> DataFrame:
         "run-lengths",
     )
     seconds, stopped, at_risk = F.col("run_seconds"), F.col("stopped"), F.col("at_risk")
-    risks = along_seconds(lengths, -seconds, running={"at_risk": F.col("runs")}).where(stopped > 0)
+    along_lengths = partial(along_seconds, slice_seconds=HOUR)
+    risks = along_lengths(lengths, -seconds, running={"at_risk": F.col("runs")}).where(stopped > 0)
     # The product is a sum of logarithms. Only the longest length can end every remaining run.
-    curve = along_seconds(risks, seconds, running={"_log": F.log1p(-stopped / at_risk)})
+    curve = along_lengths(risks, seconds, running={"_log": F.log1p(-stopped / at_risk)})
     survival = F.when(stopped == at_risk, 0.0).otherwise(F.exp("_log"))
     return curve.select(seconds, at_risk, stopped, survival.alias("survival"))

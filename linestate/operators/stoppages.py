@@ -92,7 +92,8 @@ def stoppage_groups(
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     first_lines = (
         events.select(LINE)
-        .subtract(members.select(LINE))
+        .distinct()
+        .join(members, LINE, "left_anti")
         .withColumn("group_id", F.col(LINE))
         .join(sizes, "group_id", "left")
         .fillna({"group_size": 1})

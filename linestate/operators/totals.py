@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linestate.functions.measures import sum_where
 from linestate.functions.status import is_boundary, is_stop, is_up
 from linestate.functions.times import (
+    DAY,
     epoch_seconds,
     from_epoch_seconds,
     period_number,
@@ -26,6 +27,9 @@ from linestate.schema import LINE, STATUS, TIME
 
 UP, DOWN = "uptime_seconds", "downtime_seconds"
 
+# A batch spans only days, so slices of a week would not divide it.
+BATCH_SLICE_SECONDS = DAY
+
 
 def summarise(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """One summary per line and slice of time that has events, in one scan and one shuffle.
@@ -87,9 +91,9 @@ def merge_summaries(summaries: DataFrame) -> DataFrame:
     )
 
 
-def line_totals(events: DataFrame) -> DataFrame:
+def line_totals(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """One summary per line over all its events."""
-    return merge_summaries(summarise(events))
+    return merge_summaries(summarise(events, slice_seconds))
 
 
 def uncounted_events(totals: DataFrame, events: DataFrame) -> DataFrame:
@@ -100,14 +104,14 @@ def uncounted_events(totals: DataFrame, events: DataFrame) -> DataFrame:
     """
     mark = F.col("last_event_time")
     marked = salted_lookup(
-        events, totals.select(LINE, mark), LINE, salt=period_number(TIME, SLICE_SECONDS)
+        events, totals.select(LINE, mark), LINE, salt=period_number(TIME, BATCH_SLICE_SECONDS)
     )
     return marked.where(mark.isNull() | (F.col(TIME) > mark)).select(*events.columns)
 
 
 def extend_totals(totals: DataFrame, later_events: DataFrame) -> DataFrame:
     """Add to ``line_totals`` events that are all later than their line's last counted one."""
-    return merge_summaries(totals.unionByName(summarise(later_events)))
+    return merge_summaries(totals.unionByName(summarise(later_events, BATCH_SLICE_SECONDS)))
 
 
 def as_reported(totals: DataFrame, *extra_columns: Column | str) -> DataFrame:

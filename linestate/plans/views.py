@@ -54,7 +54,7 @@ def view_definitions(database: str) -> dict[str, str]:
     """
     event_sequences = f"""
         {_STEPS.format(events=facts)}
-        SELECT production_line_id, event_time AS event_start_time,
+        SELECT /*+ BROADCAST({STATUS_TABLE}) */ production_line_id, event_time AS event_start_time,
                status_name AS event_start_status, next_time AS event_next_time,
                next_status_id AS event_next_status_id,
                CAST(next_time - event_time AS BIGINT) AS gap_seconds

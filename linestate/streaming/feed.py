@@ -18,7 +18,12 @@ from linestate.operators.cleaning import (
     validate,
 )
 from linestate.operators.timeline import time_if
-from linestate.operators.totals import extend_totals, line_totals, uncounted_events
+from linestate.operators.totals import (
+    BATCH_SLICE_SECONDS,
+    extend_totals,
+    line_totals,
+    uncounted_events,
+)
 from linestate.plans.load import LoadRules, load_feed
 from linestate.plans.warehouse import Warehouse
 from linestate.schema import LINE, STATUS, TIME
@@ -118,7 +123,7 @@ def running_totals(feed: DataFrame, totals: SnapshotTable, checkpoint: str) -> D
     def extend(batch: DataFrame, batch_no: int) -> None:
         events = loadable_events(batch)
         if batch_no == 0:
-            totals.publish(line_totals(events), batch_no)
+            totals.publish(line_totals(events, BATCH_SLICE_SECONDS), batch_no)
             return
         so_far = totals.read(batch_no - 1)
         accepted = uncounted_events(so_far, materialize(events, "loadable"))

@@ -10,7 +10,7 @@ from linestate.functions.times import WEEK, from_epoch_seconds
 from linestate.operators.integrity import orphans
 from linestate.operators.timeline import with_next_event
 from linestate.operators.totals import line_totals, summarise, uncounted_events
-from linestate.queries import availability, feed, reliability, timeline, uploads
+from linestate.queries import availability, feed, reliability, timeline, uploads, warehouse
 from linestate.sources.tables import read_lines, read_statuses
 
 
@@ -65,6 +65,11 @@ def test_top_lists_are_cut_before_their_shuffle(spark, small_dir, query):
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan(query(spark, small_dir)))
 
 
+def test_the_views_never_shuffle_events_by_status(spark, small_dir, many_partitions):
+    text = plan(warehouse.analytics_views_sql(spark, small_dir))
+    assert not re.search(r"hashpartitioning\((cast\()?status_id", text)
+
+
 def _summarise_after_a_join(events):
     totals = line_totals(events.limit(1))
     return summarise(uncounted_events(totals, events))
