@@ -44,14 +44,15 @@ def _band(seconds: Column) -> Column:
     return zero_if_null(F.signum(seconds) * F.round(F.log2(F.abs(seconds) + 1))).cast("int")
 
 
-def _one_hot_indexes() -> tuple[list[Column], int]:
-    """For each feature, where its value lies in the one-hot vector; and that vector's size."""
-    indexes, size = [], 0
-    for name, levels in _LEVELS.items():
-        level = F.least(F.greatest(name, F.lit(levels[0])), F.lit(levels[-1]))
-        indexes.append(level + (size - levels[0]))
-        size += len(levels)
-    return indexes, size
+def _level_index(name: str) -> Column:
+    """Which of its levels a feature has, from 0; a value beyond them takes the nearest."""
+    levels = _LEVELS[name]
+    return F.least(F.greatest(name, F.lit(levels[0])), F.lit(levels[-1])) - levels[0]
+
+
+def _one_hot(name: str) -> Column:
+    zeros = F.array_repeat(F.lit(0.0), len(_LEVELS[name]) - 1)
+    return F.array_insert(zeros, _level_index(name) + 1, 1.0)
 
 
 def heartbeat_features(events: DataFrame, horizon_seconds: int = HORIZON_SECONDS) -> DataFrame:
@@ -107,14 +108,14 @@ def fit_risk(beats: DataFrame) -> Column:
     if len(outcomes) < 2:
         return F.lit((outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2))
 
-    indexes, size = _one_hot_indexes()
-    one_hot = F.transform(
-        F.sequence(F.lit(0), F.lit(size - 1)), lambda index: index.isin(*indexes).cast("double")
-    )
+    features = array_to_vector(F.concat(*map(_one_hot, _LEVELS)))
     regression = LogisticRegression(weightCol="count", regParam=1e-2, maxIter=30, tol=1e-4)
-    model = regression.fit(examples.withColumn("features", array_to_vector(one_hot)))
-    weights = F.lit(model.coefficients.toArray())
-    log_odds = sum((weights[index] for index in indexes), F.lit(model.intercept))
+    model = regression.fit(examples.withColumn("features", features))
+
+    log_odds, weights = F.lit(model.intercept), model.coefficients.toArray()
+    for name, levels in _LEVELS.items():
+        own, weights = weights[: len(levels)], weights[len(levels) :]
+        log_odds += F.lit(own)[_level_index(name)]
     return 1 / (1 + F.exp(-log_odds))
 
 
