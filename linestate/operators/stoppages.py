@@ -51,8 +51,13 @@ def joint_stops(
 
     lag, first, second = F.col("lag_seconds"), F.col("earlier_line"), F.col("later_line")
     counted_once = F.when(lag == 0, first < second).otherwise(first != second)
+    # A crowded cell is few bytes but much work. Spark goes by bytes, and left to itself would
+    # broadcast or coalesce the blocks back into one task.
+    keys = ["hall", "cell", "block"]
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        earlier.join(later, ["hall", "cell", "block"])
+        earlier.repartition(partitions, *keys)
+        .join(later.repartition(partitions, *keys).hint("merge"), keys)
         .select(first, second, (F.col("second") - F.col("earlier_second")).alias("lag_seconds"))
         .where(lag.between(0, within_seconds) & counted_once)
     )
