@@ -16,6 +16,8 @@ from linestate.schema import FEED_COLUMNS, LINE, STATUS, STATUS_IDS, TIME
 
 REASON = "error_reason"
 
+_LAST_RANK = 2**63 - 1
+
 
 def require_columns(rows: DataFrame, required: Sequence[str]) -> None:
     """Raise for the first required column that is absent. Names compare exactly."""
@@ -95,11 +97,12 @@ def split_at_mark(validated: DataFrame, mark: datetime | None) -> tuple[DataFram
 def loadable_events(clean: DataFrame, precedence: str | None = "record_id") -> DataFrame:
     """One event per line and second, among the clean rows whose line id fits the warehouse.
 
-    The row with the lowest number in the ``precedence`` column wins, if there is such a column,
-    and then the lowest status. This is an aggregation, so a flood of copies of one event collapses
-    before it is shuffled.
+    The row with the lowest number in the ``precedence`` column wins, nulls last, and then the
+    lowest status. This is an aggregation, so a flood of copies of one event collapses before it is
+    shuffled.
     """
-    rank = F.col(precedence) if precedence else F.lit(0)
+    require_columns(clean, [precedence] if precedence else [])
+    rank = F.coalesce(precedence, F.lit(_LAST_RANK)) if precedence else F.lit(0)
     # A minimum per status keeps this a hash aggregation; the minimum of a struct would need a sort.
     best = {code: F.min(F.when(F.col(STATUS) == code, rank)) for code in STATUS_IDS.values()}
     winners = [F.when(lowest == F.least(*best.values()), code) for code, lowest in best.items()]

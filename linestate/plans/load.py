@@ -47,7 +47,8 @@ class LoadRules:
             setting those rows aside.
         check_sequence: Record in the reject table the new events that break the order START, ON,
             STOP. They are loaded all the same, so that no figure depends on this switch.
-        record_rejects: Record invalid rows in the reject table as well as in the quarantine.
+        record_rejects: Record invalid rows in the reject table as well as in the quarantine. They
+            have no identity, so a feed that is loaded again records them again.
     """
 
     precedence: str | None = "record_id"

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from linestate.errors import MissingColumnError
 from linestate.operators import cleaning
@@ -59,6 +60,22 @@ def test_precedence_then_status_decides_a_repeated_second(spark, precedence, win
     assert rows_of(cleaning.loadable_events(clean, precedence)) == [("a", at(0), winner)]
 
 
+def test_a_row_without_precedence_loses_but_is_loadable(spark):
+    clean = cleaning.clean_events(feed_of(spark, a="START@0 STOP@0 ON@1"))
+    numbered = clean.withColumn("number", F.when(F.col("status_name") == "STOP", 5))
+    winners = rows_of(cleaning.loadable_events(numbered, "number"))
+    assert winners == [("a", at(0), 3), ("a", at(1), 2)]
+
+
+def test_the_mark_divides_by_rounded_time_however_it_is_written(spark):
+    late = ["2021-02-28T23:59:59.5", "2021-03-01", "2021-03-01 00:00", "2021-03-01T00:00:00.4"]
+    new = ["2021-03-01 00:00:00.5", "2021-03-01T23:59:59.9", "2021-03-02"]
+    validated = cleaning.validate(raw_feed(spark, [("a", "ON", text) for text in late + new]))
+    sides = cleaning.split_at_mark(validated, datetime(2021, 3, 1))
+    numbers = [[number for (number,) in rows_of(side, "record_id")] for side in sides]
+    assert numbers == [[1, 2, 3, 4], [5, 6, 7]]
+
+
 def test_repair_leaves_what_it_cannot_mend_unchanged(spark):
     rows = [("a", " stop ", " 2021-03-01 08:00 "), ("a", " ſtop", " 2021-03-01"), ("", "on", "x ")]
     invalid = cleaning.invalid_rows(cleaning.validate(raw_feed(spark, rows)))
