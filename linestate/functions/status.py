@@ -13,6 +13,7 @@ def status_id(name: str) -> Column:
 
 
 def status_name(status: str = STATUS) -> Column:
+    """START, ON or STOP for the code in the given column."""
     return F.coalesce(*[F.when(F.col(status) == code, text) for text, code in STATUS_IDS.items()])
 
 

@@ -41,6 +41,7 @@ def add_seconds(time: Column | str, seconds: Column | int) -> Column:
 
 
 def epoch_seconds(time: Column | str) -> Column:
+    """Seconds since 1970-01-01 00:00 on the same zoneless clock."""
     return seconds_between(moment(datetime(1970, 1, 1)), time)
 
 
@@ -54,6 +55,7 @@ def period_number(time: Column | str, period_seconds: int) -> Column:
 
 
 def period_start(time: Column | str, period_seconds: int) -> Column:
+    """The beginning of the period, such as the quarter hour or the day, that holds ``time``."""
     return from_epoch_seconds(period_number(time, period_seconds) * period_seconds)
 
 

@@ -28,6 +28,7 @@ def complete_days(events: DataFrame) -> DataFrame:
 
 
 def daily_availability(events: DataFrame) -> DataFrame:
+    """Each line's uptime, downtime and the share that it was up, per calendar day."""
     return daily_totals(events).withColumn("availability", availability())
 
 

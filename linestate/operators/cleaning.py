@@ -69,6 +69,7 @@ def invalid_rows(validated: DataFrame) -> DataFrame:
 
 
 def clean_events(feed: DataFrame) -> DataFrame:
+    """The valid rows of a raw feed as typed events, repeats included."""
     return clean_rows(validate(feed))
 
 

@@ -38,6 +38,8 @@ class Entry:
 
 
 class Journal:
+    """The changes to one warehouse's facts, in the order in which they were begun."""
+
     def __init__(self, folder: Folder):
         self._folder = folder
 

@@ -19,12 +19,14 @@ def unused_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
+    """A new warehouse with its four tables."""
     warehouse = unused_warehouse(spark)
     warehouse.set_up(define_views=False)
     return warehouse
 
 
 def copy_stored_tables(warehouse: Warehouse, sf_dir: str) -> None:
+    """Fill a warehouse with the folder's lines and facts, keys included."""
     warehouse.append(LINE_TABLE, read_lines(warehouse.spark, sf_dir))
     warehouse.append_facts(read_facts(warehouse.spark, sf_dir))
 

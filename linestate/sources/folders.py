@@ -28,6 +28,7 @@ class Folder:
         return Folder(self.spark, self._file_system.makeQualified(self._location).toString())
 
     def uri(self) -> str:
+        """The absolute location as a percent-encoded URI."""
         return self._file_system.makeQualified(self._location).toUri().toASCIIString()
 
     def exists(self) -> bool:
