@@ -26,8 +26,11 @@ def _width(header: str) -> int:
 
 def table_row(cells: Mapping[str, Column]) -> Column:
     """One table row from cells keyed by their header. Cells are padded, but never cut."""
-    layout = " | ".join(f"%-{_width(header)}s" for header in cells)
-    return F.format_string(f"| {layout} |", *cells.values())
+    padded = [
+        F.rpad(cell, F.greatest(F.length(cell), F.lit(_width(header))), " ")
+        for header, cell in cells.items()
+    ]
+    return F.concat(F.lit("| "), F.concat_ws(" | ", *padded), F.lit(" |"))
 
 
 def table_head(headers: Sequence[str]) -> Column:

@@ -10,7 +10,7 @@ from linestate.cli import main
 from linestate.errors import MissingColumnError
 from linestate.plans.load import LoadRules
 from linestate.plans.pipeline import extract_uploads, run_pipeline
-from linestate.plans.report import Answers, answer_questions, figures, write_report
+from linestate.plans.report import Answers, answer_questions, figures, table_lines, write_report
 from linestate.queries.workspace import unused_warehouse
 from linestate.sources.csv_files import read_feed_csv
 from linestate.sources.embedded import embedded_database
@@ -167,6 +167,11 @@ def test_a_failing_question_leaves_the_earlier_report(spark, tmp_path):
     assert read_text(tmp_path) == earlier
 
 
+def test_cells_are_padded_by_characters(spark):
+    answers = answer_questions(facts_of(spark, **{"é😀": "STOP@0 START@60"}), "a")
+    assert rows_of(table_lines(answers))[-1] == (3, 3, f"| {'é😀':18} | 1.0 minutes |")
+
+
 def test_a_report_in_many_parts_is_in_order(spark, many_partitions, tmp_path):
     timeline = " ".join(f"START@{n * 200_000} STOP@{n * 200_000 + 60}" for n in range(40))
     write_report(answer_questions(facts_of(spark, a=timeline), "a"), str(tmp_path), loaded=False)
