@@ -22,6 +22,25 @@ def salted_lookup(rows: DataFrame, table: DataFrame, *keys: str, salt: Column) -
     return salted.join(repeated, [*keys, "_salt"], "left").drop("_salt")
 
 
+def with_group_totals(
+    rows: DataFrame, key: str, totals: Mapping[str, Column], spread_by: str, having: str = "true"
+) -> DataFrame:
+    """Add aggregates of each row's group, keeping the groups for which ``having`` holds.
+
+    Unlike a window, this never gathers a group in one task. The aggregates are combined before
+    the shuffle, and are joined back once for each of the 64 salts that occur in the group.
+    ``rows`` is read twice; rows with a null key are left out.
+    """
+    salted = rows.withColumn("_salt", hash_salt(spread_by, 64).cast("int"))
+    groups = salted.groupBy(key).agg(
+        *[total.alias(name) for name, total in totals.items()],
+        F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts"),
+    )
+    salts = F.filter(F.lit(list(range(64))), lambda salt: F.bit_get("_salts", salt) == 1)
+    repeated = groups.where(having).select(key, *totals, F.explode(salts).alias("_salt"))
+    return salted.join(repeated, [key, "_salt"]).drop("_salt")
+
+
 def roll_up(rows: DataFrame, levels: Mapping[str, Column], *measures: Column) -> DataFrame:
     """Aggregate over the whole floor and over nested groups of lines, given widest first.
 

@@ -68,12 +68,12 @@ class Folder:
         finally:
             stream.close()
 
-    def write_note(self, name: str, text: str) -> None:
+    def write_note(self, name: str, content: str | bytes) -> None:
         """Add a small file to this folder. It appears whole or not at all."""
         draft = self / f"_{name}.draft"
         stream = self._file_system.create(draft._location)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         draft.move_to(self / name)

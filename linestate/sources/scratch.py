@@ -38,14 +38,23 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    return OwnFolder.make(_shared_root(spark), f"linestate-{purpose}-{uuid.uuid4().hex}")
+
+
+def application_folder(spark: SparkSession, purpose: str) -> Folder:
+    """Create an empty shared folder that lasts until the application ends."""
+    folder = _new_folder(spark, purpose)
+    folder.remove_at_exit()
+    return folder
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create an empty shared folder that lasts until its scope, or else the application, ends."""
-    folder = OwnFolder.make(_shared_root(spark), f"linestate-{purpose}-{uuid.uuid4().hex}")
     if (made := _made_in_scope.get()) is None:
-        folder.remove_at_exit()
-    else:
-        made.append(folder)
-    return folder.path
+        return application_folder(spark, purpose).path
+    made.append(_new_folder(spark, purpose))
+    return made[-1].path
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
