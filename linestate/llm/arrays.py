@@ -77,7 +77,7 @@ def whole_groups(
             end = np.searchsorted(keys, keys[size - 1], side="right")
             yield held[:end]
             held, keys = held[end:], keys[end:]
-    if held is not None:
+    if held:
         yield held
 
 

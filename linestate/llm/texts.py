@@ -19,23 +19,27 @@ def whole_text(column: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
-def one_row_per_id(rows: DataFrame, id_column: str) -> DataFrame:
-    """Leave out rows without an id; of rows that share one, keep the greatest, column by column.
+def one_row_per_id(rows: DataFrame, id_column: str, order: Column | None = None) -> DataFrame:
+    """Leave out rows without an id; of rows that share one, keep the greatest by ``order``.
 
-    Only the ids are shuffled unless some of them repeat.
+    The default order goes column by column. Only the ids are shuffled unless some of them repeat.
     """
     rows = rows.where(F.col(id_column).isNotNull())
     if rows.groupBy(id_column).count().where("count > 1").isEmpty():
         return rows
-    others = F.struct(*rows.drop(id_column).columns)
-    chosen = rows.groupBy(id_column).agg(F.max(others).alias("chosen"))
-    return store(chosen.select(id_column, "chosen.*"), "unique-rows")
+    greatest = F.max_by(F.struct("*"), F.struct("*") if order is None else order)
+    chosen = rows.groupBy(id_column).agg(greatest.alias("chosen"))
+    return store(chosen.select("chosen.*"), "unique-rows")
+
+
+def unique_documents(docs: DataFrame) -> DataFrame:
+    """One whole row for every ``doc_id``: the one with the greatest text."""
+    return one_row_per_id(docs, "doc_id", whole_text())
 
 
 def unique_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and whole ``text`` of every document, by the rule of ``one_row_per_id``."""
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return one_row_per_id(texts, "doc_id")
+    """Only the ``doc_id`` and the whole ``text`` of ``unique_documents``."""
+    return unique_documents(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
 
 
 def byte_kinds(separators: str, apart: str = "") -> bytes:
