@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 
 from linestate.llm import maxscore, packing, quality_rules, token_store, warc
 from linestate.llm.byte_bpe import ByteBpe
+from linestate.llm.near_duplicates import near_duplicate_groups
+from linestate.llm.quality_classifier import MIN_GOOD_SCORE, QualityClassifier
+from linestate.llm.repeated_passages import remove_repeated_passages
 from linestate.llm.token_ids import token_count
 from linestate.llm.tokenizing import DocumentEncoder
+from linestate.llm.toxicity import ToxicityModel
+from linestate.llm.training import is_held_out
 from linestate.sources.scratch import scratch_folder
 from linestate.sources.tables import read_table
 
@@ -34,6 +39,14 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
     )
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for quality, having learnt from the labels that are not held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = QualityClassifier.fit(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
+    predicted = (F.col("score") >= MIN_GOOD_SCORE).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def token_store_round_trip(
     spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -95,3 +108,31 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     scan = warc.scan_archives(spark, f"{folder}/archives").drop("payload")
     records = warc.quarantine_gaps(scan, f"{folder}/gaps")
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def passage_removals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove 100-byte strings that occur earlier; report what each document loses and keeps."""
+    cleaned = remove_repeated_passages(read_table(spark, sf_dir, "documents"), window=100)
+    removed = F.aggregate(
+        "removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
+    )
+    return cleaned.select(
+        "doc_id",
+        (F.octet_length("kept_bytes") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Grade every document's toxicity, having learnt from the labels that are not held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
+    return model.score(docs).select("doc_id", "severity", "toxic_probability", "is_toxic")
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents whose sets of four-word shingles are at least 80% alike."""
+    docs = read_table(spark, sf_dir, "documents")
+    return near_duplicate_groups(docs, shingle_words=4, threshold=0.8)
