@@ -21,7 +21,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _ONE_MATCH = r"(?s).+"
 
 # Unicode's White_Space characters, which are what \s means in the split pattern.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD_END = re.compile(f"[^{_SPACE}](?=[{_SPACE}])")
 _LONG_BLANK_MATCH = re.compile(f"(?<![{_SPACE}])([{_SPACE}]{{1000,}})(?![^{_SPACE}])")
 

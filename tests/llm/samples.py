@@ -2,6 +2,8 @@
 
 import random
 
+from hypothesis import strategies as st
+
 DOCS = "doc_id long, text string"
 
 # Columns named like those that the operators use inside or return.
@@ -16,10 +18,13 @@ ODD_TEXTS = [
     " \t\n\r\n ",
     "a",
     "It's 12,345.6 o'clock!\r\n\r\n  we'LL   see <|endoftext|> <|startoftext|>",
-    "Ünïcödé naïve é ΟΔΟΣ İ ß à b   c　　d\x85  x ≮ ",
-    "日本語のテキスト。😀👩‍👩‍👧 \x00\x1c\x1f ﻿�",
+    "Ünïcödé naïve e\u0301 ΟΔΟΣ İ ß",
+    "à\u00a0b \u2003 c\u3000\u3000d\x85 \u2028x <\u0338 ",
+    "日本語のテキスト。😀👩\u200d👩\u200d👧 \x00\x1c\x1f \ufeff\ufffd",
 ]
 
+TRICKY_TEXT = st.text("ast'lL1.éèßİ語\u0301\x1c \n\t\xa0\u2028\u202f\u3000", max_size=40)
+
 _SYLLABLES = "ka lo mi ren tu sha vel on is dra pe gor".split()
 _COMMON = "the of and to a in is that".split()
 
