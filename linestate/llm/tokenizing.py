@@ -13,7 +13,9 @@ from linestate.llm.arrays import binary_rows, flat_bytes, offsets_of
 from linestate.llm.texts import BLANKS
 from linestate.llm.token_ids import ID_TYPE
 
-_REMEMBERED_WORDS = 500_000
+_VISIBLE, _LETTER, _NEVER = 1, 2, 3
+
+_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 4096
 
@@ -21,27 +23,33 @@ _WORDS_PER_CALL = 4096
 _PROBE = "It's x1, e.g. a-b.\nWe'll see:\n\n\t(Über)  naïve 12 345 of the  end!\r\nhttp://a.b/c_d "
 
 
-def _cut_table() -> np.ndarray:
-    """For each pair of bytes, whether a word surely ends between them."""
-    ascii_chars = [chr(byte) for byte in range(128)]
-    letter = np.array([char.isalpha() for char in ascii_chars])
-    visible = np.array(["!" <= char <= "~" for char in ascii_chars])
-    blank = np.array([char in BLANKS for char in ascii_chars])
-    table = np.zeros((256, 256), bool)
-    table[:128, :128] = np.outer(letter, ~letter) | np.outer(visible, blank)
-    # Bytes that end some character of several bytes, but no white-space character.
-    other_endings = np.setdiff1d(np.arange(0x8B, 0xC0), [0x9F, 0xA0, 0xA8, 0xA9])
-    table[other_endings, :128] = blank
+def _endings() -> np.ndarray:
+    """For each pair of bytes, what surely ends with it: a letter, something visible, or neither."""
+    table = np.zeros((256, 256), np.uint8)
+    # These bytes end some character of several bytes, but no white-space character.
+    table[:, np.setdiff1d(np.arange(0x8B, 0xC0), [0x9F, 0xA0, 0xA8, 0xA9, 0xAF])] = _VISIBLE
+    table[:, ord("!") : ord("~") + 1] = _VISIBLE
+    for char in map(chr, range(0x800)):
+        if char.lower().isalpha():
+            table[(..., *char.encode())] = _LETTER
     return table.T.ravel()
 
 
-_ENDS_WORD = _cut_table()
+def _ending_needed(char: str) -> int:
+    """What must end before this byte for a word to end there."""
+    if char in BLANKS:
+        return _VISIBLE
+    return _LETTER if char.isascii() and not char.isalpha() else _NEVER
+
+
+_ENDINGS = _endings()
+_ENDING_NEEDED = bytes(_ending_needed(chr(byte)) for byte in range(256))
 
 
 def _word_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    is_cut = np.zeros(len(data) + 1, bool)
-    if len(data) > 1:
-        is_cut[1:-1] = _ENDS_WORD[np.ndarray(len(data) - 1, "<u2", data, strides=1)]
+    padded = b"".join([b"  ", data, b" "])
+    ending = _ENDINGS.take(np.ndarray(len(data) + 1, "<u2", padded, strides=1))
+    is_cut = ending >= np.frombuffer(padded.translate(_ENDING_NEEDED), np.uint8, offset=2)
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 
@@ -49,7 +57,7 @@ def _word_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class WordwiseTokenizer:
     """Encodes each distinct word once, which saves most of the library's work on natural text.
 
-    This is exact for tokenizers that split where an ASCII letter meets another kind of character
+    This is exact for tokenizers that split where a letter meets an ASCII character of another kind
     and where white space begins, as the GPT-2 and CLIP families do. A tokenizer that encodes a
     probe text differently word by word is given whole texts instead.
     """
