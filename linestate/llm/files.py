@@ -4,6 +4,7 @@ Locations are URIs on a file system that PyArrow can open and that all executors
 """
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,6 +18,10 @@ from linestate.sources.folders import Folder
 _FILES_PER_TASK = 8
 
 
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def new_output_folder(spark: SparkSession, path: str) -> str:
     """Create the folder and return its URI. One that already holds something is refused."""
     folder = Folder(spark, path)
@@ -32,7 +37,7 @@ def publish(uri: str) -> Iterator[pa.NativeFile]:
 
     A lost task thus leaves nothing that readers see, and a repeated one replaces its own file.
     """
-    file_system, path = fs.FileSystem.from_uri(uri)
+    file_system, path = _locate(uri)
     draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
     try:
         with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as sink:
@@ -46,7 +51,7 @@ def publish(uri: str) -> Iterator[pa.NativeFile]:
 
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for random access. A mounted file is mapped, so only the parts used are read."""
-    file_system, path = fs.FileSystem.from_uri(uri)
+    file_system, path = _locate(uri)
     if isinstance(file_system, fs.LocalFileSystem):
         return pa.memory_map(path)
     return file_system.open_input_file(path)
@@ -55,7 +60,7 @@ def open_file(uri: str) -> pa.NativeFile:
 @contextmanager
 def work_folder(parent_uri: str) -> Iterator[fs.FileSystem]:
     """A new folder for one attempt of one task, as a file system; it is removed afterwards."""
-    file_system, parent = fs.FileSystem.from_uri(parent_uri)
+    file_system, parent = _locate(parent_uri)
     path = posixpath.join(parent, uuid.uuid4().hex)
     file_system.create_dir(path)
     try:

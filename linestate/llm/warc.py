@@ -169,7 +169,7 @@ def scan_archives(spark: SparkSession, path: str, max_record_bytes: int = 1 << 2
 
     def scan_files(batches: Batches) -> Batches:
         rows, held = [], 0
-        for archive in (name for batch in batches for name in batch["path"].to_pylist()):
+        for archive in (name for batch in batches for name in batch["file_path"].to_pylist()):
             with open_file(archive) as source:
                 for item in SalvageReader(source, max_record_bytes):
                     row = _describe(item)
@@ -183,7 +183,7 @@ def scan_archives(spark: SparkSession, path: str, max_record_bytes: int = 1 << 2
     listing = spark.read.format("binaryFile").options(
         pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
-    files = deal_files(listing.load(path).select("path"))
+    files = deal_files(listing.load(path).select("_metadata.file_path"))
     return map_partitions(files, scan_files, from_arrow_schema(_SCAN).toDDL())
 
 

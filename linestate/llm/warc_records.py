@@ -14,7 +14,7 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _POSSIBLE_START = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
-_START_BYTES = len(b"WARC/1.1\r\n")
+_VERSION_BYTES = len(b"WARC/1.1\r\n")
 _FIELD = re.compile(r"([!#-'*+.0-9A-Z^-z|~-]+):([^\x00-\x08\x0a-\x1f]*)")
 _FOLD = re.compile(r"\r\n[ \t]+")
 
@@ -76,7 +76,7 @@ def _check_digest(fields: dict[str, str], name: str, content: bytes) -> None:
 
 def _parse_fields(header: bytes) -> dict[str, str]:
     lines = _FOLD.sub(" ", header.decode(errors="replace")).split("\r\n")
-    matches = [_FIELD.fullmatch(line) for line in lines[1:]]
+    matches = [_FIELD.fullmatch(line) for line in lines]
     if not all(matches):
         raise _Damaged("malformed header line")
     names = [match[1].lower() for match in matches]
@@ -111,7 +111,7 @@ class SalvageReader:
 
     def _next_start(self, position: int) -> int:
         for start in range(position, self._size, _STEP_BYTES):
-            if found := _POSSIBLE_START.search(self._read(start, _STEP_BYTES + _START_BYTES)):
+            if found := _POSSIBLE_START.search(self._read(start, _STEP_BYTES + _VERSION_BYTES)):
                 return start + found.start()
         return self._size
 
@@ -121,7 +121,7 @@ class SalvageReader:
             raise _Damaged("no version line")
         if not (blank := re.search(_BLANK_LINE, head)):
             raise _Damaged("the header does not end")
-        fields = _parse_fields(bytes(head[: blank.start()]))
+        fields = _parse_fields(bytes(head[_VERSION_BYTES : blank.start()]))
         if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
             raise _Damaged("content-length is not a number")
         block_start, length = start + blank.end(), int(fields["content-length"])
