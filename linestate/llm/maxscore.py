@@ -19,8 +19,8 @@ from linestate.operators.grouping import hash_salt
 
 _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
-# The share of a query's terms that is traversed to find a first threshold.
-_SEED_SHARE = 0.35
+# One in so many of a query's terms is traversed to find the threshold.
+_SEED_DIVISOR = 3
 
 
 def quantize(embeddings: DataFrame, scale: int = 64) -> DataFrame:
@@ -100,7 +100,7 @@ class ShardIndex:
         query, reach = self._plan(terms, weights)
         k = min(k, len(self._ids))
         scores = np.zeros(len(self._ids), np.int64)
-        done = int(np.ceil(_SEED_SHARE * len(query)))
+        done = -(-len(query) // _SEED_DIVISOR)
         for postings, weight in query[:done]:
             self._traverse(postings, weight, scores)
 

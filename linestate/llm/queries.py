@@ -72,9 +72,9 @@ def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
 
 NEAREST_EMBEDDINGS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS weights
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS weights
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scored AS (
     SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.weights, v.weights)::BIGINT AS score
     FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
