@@ -50,6 +50,14 @@ def junk(seed: int, words: int) -> str:
     ][seed % 4]
 
 
+def abusive(seed: int, words: int, insults: int) -> str:
+    """Prose with words of the stem "grawl", which stand for insults."""
+    rng, plain = random.Random(seed), prose(seed, words).split(" ")
+    for _ in range(insults):
+        plain.insert(rng.randrange(len(plain)), f"Grawl{rng.choice(_SYLLABLES)}!")
+    return " ".join(plain)
+
+
 def documents(spark, texts):
     """The texts with their positions as ids."""
     return spark.createDataFrame(list(enumerate(texts)), DOCS)
