@@ -36,7 +36,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out strings of 100 bytes that occur earlier, and recount ``n_chars``. No document goes."""
+    """Cut out 100-byte strings that occur earlier, and recount ``n_chars``. No document goes."""
     cleaned = remove_repeated_passages(docs, window=100, details=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 

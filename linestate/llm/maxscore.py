@@ -8,9 +8,9 @@ embeddings into this form, with one term per dimension.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from linestate.llm.arrays import run_offsets
 from linestate.llm.runtime import prepare_workers, store
@@ -174,7 +174,8 @@ def top_k_search(
         index, hits = ShardIndex(shard), [np.empty((3, 0), np.int64)]
         query_ids = block["vec_id"].to_numpy()
         for query_id, terms, weights in zip(query_ids, block["terms"], block["weights"]):
-            found = index.search(terms.values.to_numpy(), weights.values.to_numpy(), k + exclude_self)
+            query = terms.values.to_numpy(), weights.values.to_numpy()
+            found = index.search(*query, k + exclude_self)
             hits.append(np.stack([np.full_like(found[0], query_id), *found]))
         return pa.table(list(np.hstack(hits)), schema=_HITS)
 
@@ -190,7 +191,7 @@ def top_k_search(
     indexed, asked = (
         side.repartition(tasks, "shard", "block").groupBy("shard", "block") for side in sides
     )
-    hits = indexed.cogroup(asked).applyInArrow(search_shard, "query_id long, vec_id long, score long")
+    hits = indexed.cogroup(asked).applyInArrow(search_shard, from_arrow_schema(_HITS))
     if exclude_self:
         hits = hits.where(F.col("query_id") != F.col("vec_id"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -88,7 +88,7 @@ class MinHash:
         return (low.reshape(len(low), -1, per_word) << shifts).sum(axis=2)
 
     def estimate(self, signature: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """The similarity to each other set: the share of equal fields, less those equal by chance."""
+        """The similarity to each other set: the share of equal fields, corrected for chance."""
         unequal = signature ^ others
         for step in range(self.bits.bit_length() - 1):
             unequal |= unequal >> (1 << step)

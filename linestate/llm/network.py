@@ -81,7 +81,7 @@ class Network:
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, hidden_units: int = 24) -> "Network":
-        """Train on four fifths of the rows and calibrate on the rest. No rows give 0.5 throughout."""
+        """Train on four fifths of the rows and calibrate on the rest. Untrained, it gives 0.5."""
         random, size = np.random.default_rng(0), features.shape[1]
         untrained = cls(
             centre=np.zeros(size),

@@ -50,7 +50,7 @@ def _gradient(
     lower, upper = edges[ranks] - latent, edges[ranks + 1] - latent
     apart = 1 / np.expm1(upper - lower)
     by_lower, by_upper = sigmoid(lower) + apart, -sigmoid(-upper) - apart
-    by_edge = np.bincount(ranks, by_lower, len(edges)) + np.bincount(ranks + 1, by_upper, len(edges))
+    by_edge = np.bincount(np.append(ranks, ranks + 1), np.append(by_lower, by_upper))
     return np.concatenate([features.transposed_times(-by_lower - by_upper), by_edge[1:-1]])
 
 

@@ -1,4 +1,4 @@
-"""Bin packing on a histogram of lengths, by linear grouping (Fernandez de la Vega and Lueker, 1981).
+"""Bin packing on a histogram, by linear grouping (Fernandez de la Vega and Lueker, 1981).
 
 Sequences with the same contents are handled together, so the work and the size of a plan depend on
 the capacity and the number of groups, not on the number of pieces.

@@ -54,9 +54,9 @@ class QualityClassifier:
         return pa.array(self.network.probabilities(self.vectors.pool(texts)))
 
     def _score(self, docs: DataFrame) -> Column:
-        spark = docs.sparkSession
+        spark, text = docs.sparkSession, whole_text()
         model = spark.sparkContext.broadcast(self)
-        return map_column(spark, whole_text(), lambda rows: model.value.probabilities(rows), "double")
+        return map_column(spark, text, lambda texts: model.value.probabilities(texts), "double")
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``score``, the probability that the whole ``text`` is good.

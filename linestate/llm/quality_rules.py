@@ -35,7 +35,7 @@ STOP_WORDS = (
 
 
 class Rule(NamedTuple):
-    """SQL conditions on the columns of ``text_statistics``. Where neither holds, a rule abstains."""
+    """SQL conditions on ``text_statistics``. Where neither holds, the rule abstains."""
 
     name: str
     good_if: str
@@ -156,7 +156,7 @@ class LabelModel(NamedTuple):
 
 
 def _accuracies(documents: Mapping[tuple[int, ...], float], truth: int, rules: int) -> list[float]:
-    """The share of each rule's votes that name ``truth``, after four right and one wrong to start."""
+    """The share of each rule's votes that name ``truth``, counting on from four in five."""
     right, cast = [4.0] * rules, [5.0] * rules
     for votes, count in documents.items():
         for rule, vote in enumerate(votes):

@@ -127,7 +127,7 @@ def _covered_spans(documents: pa.RecordBatch, window: int) -> pa.RecordBatch:
     begins, ends = begins[opens], ends[np.roll(opens, -1)]
     spans = pa.StructArray.from_arrays([begins & 0xFFFFFFFF, ends & 0xFFFFFFFF], ["start", "end"])
     offsets = np.searchsorted(begins >> 32, np.arange(len(documents) + 1))
-    return pa.record_batch({"doc_id": documents["doc_id"], "spans": arrays.list_rows(spans, offsets)})
+    return documents.select(["doc_id"]).append_column("spans", arrays.list_rows(spans, offsets))
 
 
 def find_repeated_spans(
@@ -145,9 +145,7 @@ def find_repeated_spans(
     """
     if not 1 <= window <= MAX_WINDOW_BYTES:
         raise ValueError(f"a window has from 1 to {MAX_WINDOW_BYTES} bytes")
-    pieces = unique_texts(docs).select(
-        "doc_id", F.lit(0).cast("long").alias("start"), F.col("text").cast("binary").alias("content")
-    )
+    pieces = unique_texts(docs).selectExpr("doc_id", "0L AS start", "binary(text) AS content")
     runs = _repeated_windows(pieces, window, max(1, window * 32 // 100), block_stretches)
     by_document = runs.groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "windows")).alias("runs")
@@ -171,8 +169,11 @@ def _remaining_bytes(documents: pa.StructArray) -> pa.Array:
 
 def _remaining_text(documents: pa.StructArray) -> pa.Array:
     """Each part is decoded on its own, lest the halves of two characters form a third."""
-    decoded = ([part.decode(errors="ignore") for part in row] for row in _remaining_parts(documents))
-    return pa.array(["".join(parts) for parts in decoded], pa.string())
+    texts = [
+        "".join(part.decode(errors="ignore") for part in parts)
+        for parts in _remaining_parts(documents)
+    ]
+    return pa.array(texts, pa.string())
 
 
 def remove_repeated_passages(

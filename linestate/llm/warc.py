@@ -1,4 +1,4 @@
-"""Web archives: a writer that stores each payload once, and a reader that salvages damaged files."""
+"""Web archives: a writer that stores each payload once, and a salvage reader."""
 
 import re
 import uuid
@@ -22,7 +22,9 @@ from linestate.operators.grouping import with_group_totals
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _HTTP_LENGTH = re.compile(rb"^content-length: *([0-9]{1,18})\r?$", re.IGNORECASE | re.MULTILINE)
 
 _BATCH_BYTES = 1 << 22

@@ -23,7 +23,9 @@ def packed(ids):
 def tiktoken_encoding(rank_file):
     lines = map(bytes.split, rank_file.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def document_ids(tokenizer_file, texts):
@@ -55,7 +57,8 @@ def without_repeats(texts, window):
             if content[start : start + window] in seen:
                 removed[start : start + window] = [True] * window
             seen.add(content[start : start + window])
-        runs = [list(run) for gone, run in groupby(range(len(content)), removed.__getitem__) if gone]
+        alike = groupby(range(len(content)), removed.__getitem__)
+        runs = [list(run) for gone, run in alike if gone]
         kept = bytes(byte for byte, gone in zip(content, removed) if not gone)
         results.append(([(run[0], run[-1] + 1) for run in runs], kept))
     return results

@@ -40,13 +40,14 @@ def test_every_row_gets_tiktokens_ids_and_its_bytes_back(spark, plain, bpe):
 
 def test_a_blank_too_long_for_the_regex_engine_round_trips(spark, bpe):
     text = "a" + " " * 1_500_000 + "b"
-    assert documents(spark, [text]).select(bpe.decode(bpe.encode("text"))).first()[0] == text.encode()
+    decoded = documents(spark, [text]).select(bpe.decode(bpe.encode("text")))
+    assert decoded.first()[0] == text.encode()
 
 
 def test_ids_that_end_inside_a_character_decode_to_raw_bytes(spark, plain, bpe):
     first = plain.encode_ordinary("😀")[:1]
-    rows = spark.createDataFrame([(packed(first),), (None,)], "ids binary").select(bpe.decode("ids"))
-    assert [row[0] for row in rows.collect()] == ["😀".encode()[:3], b""]
+    rows = spark.createDataFrame([(packed(first),), (None,)], "ids binary")
+    assert rows.select(bpe.decode("ids")).collect() == [("😀".encode()[:3],), (b"",)]
 
 
 def test_no_documents_give_no_rows(spark, bpe):

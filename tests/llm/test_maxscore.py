@@ -41,7 +41,7 @@ def test_pruning_loses_nothing_with_ties_negative_weights_and_absent_terms(vecto
 
 
 def test_the_long_lists_of_weak_terms_are_hardly_read():
-    vectors = [{0: 1 + n % 3, 1: 1} | ({2: 50 + n % 7} if n % 100 == 0 else {}) for n in range(5000)]
+    vectors = [{0: 1 + n % 3, 1: 1} | ({} if n % 100 else {2: 50 + n % 7}) for n in range(5000)]
     index, query = index_of(vectors), {0: 1, 1: 1, 2: 1}
     assert search(index, query, 5) == best(enumerate(vectors), query, 5)
     assert index.postings_read < 200

@@ -25,7 +25,8 @@ def edited(text, edits, seed):
 @pytest.mark.parametrize("size", [1, 4, 5])
 def test_hashed_sets_have_the_sizes_and_overlaps_of_the_real_ones(size):
     texts = [text or "" for text in ODD_TEXTS]
-    texts += ["A b", "a\tB", "b a", "É", "é", "a b c d e a b c d e", "x" * 40, "x" * 39 + "y", "a\0"]
+    texts += ["A b", "a\tB", "b a", "É", "é", "a b c d e a b c d e"]
+    texts += ["x" * 40, "x" * 39 + "y", "a\0"]
     hashed = shingle_sets(pa.array(texts), size)
     real = [brute_force.shingles_of(text, size) for text in texts]
     overlaps = [len(np.intersect1d(one, other)) for one in hashed for other in hashed]
@@ -36,7 +37,7 @@ def test_hashed_sets_have_the_sizes_and_overlaps_of_the_real_ones(size):
 @pytest.mark.parametrize(("shift", "similarity"), [(0, 1), (10, 0.8), (30, 0.5), (90, 0)])
 def test_estimates_are_corrected_for_chance_collisions(bits, shift, similarity):
     minhash = MinHash(bits=bits)
-    texts = [numbered(start, start + 90, f"p{pair}w") for pair in range(100) for start in (0, shift)]
+    texts = [numbered(at, at + 90, f"p{pair}w") for pair in range(100) for at in (0, shift)]
     signatures = minhash.signatures(minhash.minima(shingle_sets(pa.array(texts), 1)))
     estimates = minhash.estimate(signatures[0::2], signatures[1::2])
     assert estimates.mean() == pytest.approx(similarity, abs=0.02)

@@ -61,9 +61,10 @@ def test_sequences_hold_the_pieces_of_an_untidy_corpus(spark, many_partitions, t
     placed = pack_pieces(pieces.selectExpr("*", "-1 AS offset", "'extra' AS rank"), capacity=64)
 
     expected = {
-        (doc_id, start // 64): (start, len(ids[start : start + 64]), packed(ids[start : start + 64]))
+        (doc_id, start // 64): (start, len(piece), packed(piece))
         for doc_id, ids in enumerate(document_ids(tokenizer_file, texts))
         for start in range(0, len(ids), 64)
+        for piece in [ids[start : start + 64]]
     }
     assert rows_of(placed, *pieces.columns) == [(*key, *piece) for key, piece in expected.items()]
     sequences = assemble_sequences(placed).collect()

@@ -59,8 +59,9 @@ def test_unlabelled_documents_are_told_apart_and_every_untidy_row_is_scored(spar
 def test_the_training_sample_is_bounded_and_stable(spark):
     docs = documents(spark, ["text"] * 50)
     labels = spark.range(100).selectExpr("id AS doc_id", "1 AS quality")
-    one, other = (rows_of(training_sample(d, labels, "quality", 9)) for d in (docs, docs.coalesce(1)))
-    assert len(one) == 9 and one == other
+    sample = rows_of(training_sample(docs, labels, "quality", 9))
+    assert len(sample) == 9
+    assert rows_of(training_sample(docs.coalesce(1), labels, "quality", 9)) == sample
 
 
 @pytest.mark.parametrize("texts", [[], ["some text", None]])

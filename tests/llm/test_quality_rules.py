@@ -13,7 +13,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 def test_counts_and_base_rules_equal_brute_force_on_every_untidy_row(spark):
     rng, parts = random.Random(0), ["a", "b", "ab", "#", "😀", "\xa0", " ", " ", "\n", "\r", "\v"]
-    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b a b", "x\n \n \nx\nx\r", prose(0, 49), prose(0, 50)]
+    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b a b", "x\n \n \nx\nx\r"]
+    texts += [prose(0, 49), prose(0, 50)]
     texts += [" ".join(map(str, range(30))) + " r" * repeats for repeats in (30, 31)]
     texts += ["".join(rng.choices(parts, k=rng.randrange(200))) for _ in range(100)]
     docs = untidy(spark, [prose(1, 60_000), "la " * 60_000, *texts])

@@ -50,7 +50,8 @@ def test_token_store_round_trip(spark, small_dir, tokenizer_dir, docs):
     starts = accumulate(map(len, encoded), initial=0)
     expected = [(start, len(ids), zlib.crc32(packed(ids))) for start, ids in zip(starts, encoded)]
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
-    assert_result(queries.token_store_round_trip(spark, small_dir), schema, docs["doc_id"], expected)
+    result = queries.token_store_round_trip(spark, small_dir)
+    assert_result(result, schema, docs["doc_id"], expected)
 
 
 def test_packed_pieces(spark, small_dir, tokenizer_dir, docs):

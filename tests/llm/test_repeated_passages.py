@@ -85,7 +85,8 @@ def test_removal_equals_brute_force_on_an_untidy_corpus(spark):
 def test_an_anchor_with_more_contexts_than_fit_a_block_is_split_exactly(spark, many_partitions):
     rng = random.Random(0)
     texts = ["".join(rng.choices(["a", "b", "a phrase"], k=30)) for _ in range(60)]
-    assert_exact(remove_repeated_passages(documents(spark, texts), 16, block_stretches=8), texts, 16)
+    cleaned = remove_repeated_passages(documents(spark, texts), 16, block_stretches=8)
+    assert_exact(cleaned, texts, 16)
 
 
 def test_no_documents_give_no_rows(spark):

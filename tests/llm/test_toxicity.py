@@ -17,7 +17,8 @@ LABELS = "doc_id long, toxic int"
 def test_shared_weights_and_ordered_thresholds_are_recovered():
     rng, weights, thresholds = np.random.default_rng(0), np.array([2.0, 1.0, 0.0]), [0.5, 1.5, 3.0]
     dense = (rng.random((6000, 3)) < 0.4).astype(float)
-    grades = np.array([0, 1, 2, 5])[np.digitize(dense @ weights + rng.logistic(size=6000), thresholds)]
+    latent = dense @ weights + rng.logistic(size=len(dense))
+    grades = np.array([0, 1, 2, 5])[np.digitize(latent, thresholds)]
     features = SparseRows(*dense.nonzero(), dense[dense > 0], dense.shape)
     model = fit_ordinal(features, grades, ridge=0.01)
     assert model.weights == pytest.approx(weights, abs=0.15)

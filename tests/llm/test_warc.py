@@ -18,7 +18,7 @@ PAGES = "page_id long, url string, html string"
 
 
 def record(number, compress=False, block=None):
-    fields = {"WARC-Type": "resource", "WARC-Record-ID": f"<urn:test:{number}>", "WARC-Date": "2024"}
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": f"<urn:x:{number}>", "WARC-Date": "2024"}
     return format_record(fields, block or prose(number, 40).encode(), compress)
 
 
@@ -70,12 +70,13 @@ def test_other_writers_conventions_are_read():
     ) % (digest.encode(), len(record(0)))
     outer, last = salvage(gzip.compress(foreign + record(0) + b"\r\n\r\n" + record(1)))
     assert (outer.fields["note"], outer.payload) == ("folded line", record(0))
-    assert last.fields["warc-record-id"] == "<urn:test:1>"
+    assert last.fields["warc-record-id"] == "<urn:x:1>"
 
 
 @pytest.mark.parametrize(("compress", "min_bytes"), [(True, 0), (False, 2)])
 def test_untidy_pages_round_trip_with_revisits(spark, tmp_path, compress, min_bytes):
-    bodies = [*ODD_TEXTS, "a", prose(0, 99_000), record(0).decode(), *[prose(1, 20)] * 99, "\r\n\r\n"]
+    bodies = [*ODD_TEXTS, "a", prose(0, 99_000), record(0).decode(), "\r\n\r\n"]
+    bodies += [prose(1, 20)] * 99
     urls = [None, "", "http://example.com/ü b\r\nWARC-Type: x"]
     rows = [(n, urls[n % 3], body) for n, body in enumerate(bodies)]
     pages = spark.createDataFrame([*rows, rows[3], (4, "u", None), (None, "u", "no id")], PAGES)
