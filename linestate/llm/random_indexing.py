@@ -16,7 +16,6 @@ from linestate.llm.runtime import Batches, map_partitions
 from linestate.llm.texts import PUNCTUATION_APART, find_words, whole_text
 
 _INDEX_ENTRIES = 4
-_SLOTS_PER_ROW = 64
 _WORDS_AT_ONCE = 4096
 
 
@@ -45,11 +44,6 @@ def _add_contexts(sums: np.ndarray, texts: pa.Array) -> None:
         np.add.at(flat, rows[1:] + dimension[:-1], adjacent[1:-1] * sign[:-1])
 
 
-def _add_up(key: tuple[pa.Scalar], partial: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(part.as_buffer(), np.int64) for part in partial["sums"])
-    return pa.table({"first_slot": [key[0].as_py()], "sums": [total.tobytes()]})
-
-
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=-1, keepdims=True), 1e-6)
 
@@ -66,21 +60,20 @@ class WordVectors:
 
         A task adds up all its texts before the shuffle and emits one table, whatever it has read.
         """
+        names = [f"sum_{dimension}" for dimension in range(dimensions)]
 
         def sum_contexts(batches: Batches) -> Batches:
             sums = np.zeros((slots, dimensions), np.int64)
             for batch in batches:
                 _add_contexts(sums, batch["text"])
-            firsts = np.arange(0, slots, _SLOTS_PER_ROW)
-            rows = arrays.binary_rows(sums.ravel(), np.append(firsts, slots) * dimensions)
-            yield pa.record_batch({"first_slot": firsts, "sums": rows})
+            used = np.flatnonzero(sums.any(axis=1))
+            yield pa.record_batch([used, *sums[used].T], names=["slot", *names])
 
-        schema = "first_slot long, sums binary"
+        schema = ", ".join(f"{name} long" for name in ("slot", *names))
         partial = map_partitions(docs.select(whole_text().alias("text")), sum_contexts, schema)
+        used, *sums = map(np.asarray, partial.groupBy("slot").sum(*names).toArrow().columns)
         contexts = np.zeros((slots, dimensions))
-        for first, sums in partial.groupBy("first_slot").applyInArrow(_add_up, schema).collect():
-            block = np.frombuffer(sums, np.int64).reshape(-1, dimensions)
-            contexts[first : first + len(block)] = block
+        contexts[used] = np.transpose(sums)
         # Every word stands next to the commonest words, so their direction tells nothing.
         common = _unit_rows(contexts.sum(axis=0))
         contexts -= np.outer((contexts * common).sum(axis=1), common)
