@@ -33,8 +33,9 @@ def one_row_per_id(rows: DataFrame, id_column: str, order: Column | None = None)
 
 
 def unique_documents(docs: DataFrame) -> DataFrame:
-    """One whole row for every ``doc_id``: the one with the greatest text."""
-    return one_row_per_id(docs, "doc_id", whole_text())
+    """One whole row for every ``doc_id``: the greatest by its text, and then as it prints."""
+    order = F.struct(whole_text().alias("text"), F.struct("*").cast("string").alias("printed"))
+    return one_row_per_id(docs, "doc_id", order)
 
 
 def unique_texts(docs: DataFrame) -> DataFrame:
