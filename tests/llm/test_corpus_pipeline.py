@@ -20,7 +20,7 @@ def write_tables(spark, folder, docs, labels):
 def test_each_stage_removes_what_was_planted_for_it(spark, tokenizer_dir, tmp_path):
     texts = {n: prose(n, 60 + n) for n in range(150)}
     texts |= {n: junk(n, 160) for n in range(150, 210)}
-    texts |= {n: abusive(n, 100, 2 + n % 5) for n in range(210, 250)}
+    texts |= {n: abusive(n, 100, 2 + n % 4) for n in range(210, 250)}
     labels = [(n, int(not 150 <= n < 210), int(n >= 210)) for n in texts if n % 5]
     passage = prose(300, 60)
     texts |= {250: texts[7], 251: texts[149] + " indeed"}
