@@ -2,8 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,10 +10,11 @@ from linestate.functions.times import DAY, is_weekend, moment, weekday
 from linestate.operators.availability import complete_days
 from linestate.operators.totals import DOWN
 from linestate.schema import LINE, TIME
-from linestate.sources.scratch import materialize
 
-# With fewer days than this, a regression would fit noise, and the baseline is used as it is.
-MIN_TRAINING_DAYS = 50
+# The pull of every coefficient towards 0. With few training days it keeps the forecast near the
+# baseline, and with many it fades.
+_RIDGE = 0.5
+_FEATURES = 6
 
 
 def day_features(events: DataFrame) -> DataFrame:
@@ -38,6 +38,7 @@ def day_features(events: DataFrame) -> DataFrame:
     baseline = F.coalesce("same_weekday", "same_kind", "any_day", F.lit(DAY / 2))
     weekend, first_of_kind = is_weekend("event_date"), F.col("same_kind").isNull()
     features = [
+        F.lit(DAY),
         F.col("same_kind") - baseline,
         F.col("any_day") - baseline,
         F.when(first_of_kind & weekend, DAY - baseline),
@@ -50,26 +51,25 @@ def day_features(events: DataFrame) -> DataFrame:
     )
 
 
+def _fit_ridge(days: DataFrame) -> list[float]:
+    """Solve the normal equations, whose sums take one pass and have a fixed size."""
+    inputs = [F.col("features")[index] for index in range(_FEATURES)]
+    error = (F.col(DOWN) - F.col("baseline")) / DAY
+    products = [F.coalesce(F.sum(a * b), F.lit(0.0)) for a in inputs for b in (*inputs, error)]
+    sums = np.reshape(days.agg(F.array(*products)).first()[0], (_FEATURES, -1))
+    return np.linalg.solve(sums[:, :-1] + _RIDGE * np.eye(_FEATURES), sums[:, -1]).tolist()
+
+
 def forecast_downtime(events: DataFrame, cutoff: datetime) -> DataFrame:
     """Forecast every complete day from the cutoff on, next to the downtime that it really had.
 
     A ridge regression, fitted on the events before the cutoff, corrects the baseline's errors.
     """
-
-    def as_examples(days: DataFrame) -> DataFrame:
-        error = (F.col(DOWN) - F.col("baseline")) / DAY
-        return days.withColumns({"features": array_to_vector("features"), "label": error})
-
-    training = materialize(day_features(events.where(F.col(TIME) < moment(cutoff))), "days")
+    weights = _fit_ridge(day_features(events.where(F.col(TIME) < moment(cutoff))))
+    correction = sum(weight * F.col("features")[index] for index, weight in enumerate(weights))
+    forecast = F.col("baseline") + correction * DAY
     later = day_features(events).where(F.col("event_date") >= moment(cutoff))
-    if training.count() < MIN_TRAINING_DAYS:
-        corrected = later.withColumn("prediction", F.lit(0.0))
-    else:
-        model = LinearRegression(regParam=1e-3, solver="normal").fit(as_examples(training))
-        corrected = model.transform(as_examples(later))
-
-    forecast = F.col("baseline") + F.col("prediction") * DAY
-    return corrected.select(
+    return later.select(
         LINE,
         "event_date",
         F.col(DOWN).alias("actual_seconds"),

@@ -7,6 +7,7 @@ from linestate.functions.measures import availability, sum_where
 from linestate.functions.times import HOUR, MINUTE, period_number, slot_of_day, weekday
 from linestate.operators.totals import DOWN, UP, period_totals
 from linestate.schema import LINE
+from linestate.sources.scratch import materialize
 
 # An hour counts as worked from this much uptime; less is a shift starting early or ending late.
 WORKED_SECONDS = 20 * MINUTE
@@ -14,14 +15,19 @@ WORKED_SECONDS = 20 * MINUTE
 # A standstill with work at most this many hours away is taken to lie inside a shift.
 SHIFT_REACH_HOURS = 2
 
+# Earlier hours belong to the night shift of the day before, so the weekend ends on Monday then.
+FIRST_HOUR_OF_DAY = 6
 
-def working_schedule(events: DataFrame) -> DataFrame:
-    """For each line and observed hour of the week, whether the line is meant to run then.
+# What is expected of an hour weighs as much as this many weeks in which it was seen.
+_PRIOR_WEEKS = 2
 
-    With a few weeks of history, one hour of the week is seen too rarely to be decided alone. It is
-    ``scheduled`` if two things hold: the line works that hour of the day at least half as often as
-    its busiest hour, and on that weekday it was at work near that hour in at least half the weeks.
-    """
+# Without word from other lines, a weekday is taken to be like the other four, while one day of a
+# weekend says little about the other.
+_WEEKDAY_LIKENESS, _WEEKEND_LIKENESS = 1.0, 0.5
+
+
+def _hours_of_week(events: DataFrame) -> DataFrame:
+    """Per line and observed hour of the week, its totals and the weeks with work ``_near`` it."""
     worked = (F.col(UP) >= WORKED_SECONDS).cast("int")
     in_order = Window.partitionBy(LINE).orderBy(period_number("period_start", HOUR))
     nearby = in_order.rangeBetween(-SHIFT_REACH_HOURS, SHIFT_REACH_HOURS)
@@ -32,19 +38,54 @@ def working_schedule(events: DataFrame) -> DataFrame:
             "_near": F.max(worked).over(nearby),
         }
     )
-    week = hours.groupBy(LINE, "weekday", "hour").agg(
+    return hours.groupBy(LINE, "weekday", "hour").agg(
         F.count("*").alias("weeks_observed"),
         F.sum(worked).alias("weeks_worked"),
         F.sum(UP).alias(UP),
         F.sum(DOWN).alias(DOWN),
-        F.avg("_near").alias("_near"),
+        F.sum("_near").alias("_near"),
     )
+
+
+def _with_expectation(week: DataFrame) -> DataFrame:
+    """Add ``_expected``: the chance of work near an hour, from all but the line's record of it.
+
+    That is how often the line works then on its other days on that side of the weekend, times how
+    well the other lines of the floor live up to their own such figure on this weekday.
+    """
+    work_day = F.pmod(F.col("weekday") - (F.col("hour") < FIRST_HOUR_OF_DAY).cast("int"), F.lit(7))
+    alike = Window.partitionBy(LINE, "hour", work_day >= 5)
+    near, seen = F.col("_near"), F.col("weeks_observed")
+    other_days = F.try_divide(F.sum(near).over(alike) - near, F.sum(seen).over(alike) - seen)
+    week = materialize(week.withColumn("_habit", F.coalesce(other_days, near / seen)), "week")
+
+    kept, due = F.col("_habit") * near, F.col("_habit") ** 2 * seen
+    sums = F.sum(kept).alias("_kept"), F.sum(due).alias("_due")
+    floor = week.groupBy("weekday", "hour").agg(*sums)
+    likeness = F.when(work_day >= 5, _WEEKEND_LIKENESS).otherwise(_WEEKDAY_LIKENESS)
+    on_floor = F.least((F.col("_kept") - kept + likeness) / (F.col("_due") - due + 1), F.lit(1.0))
+    joined = week.join(F.broadcast(floor), ["weekday", "hour"])
+    expected = F.round(F.col("_habit") * on_floor, 9).alias("_expected")
+    return joined.select(*week.drop("_habit").columns, expected)
+
+
+def working_schedule(events: DataFrame) -> DataFrame:
+    """For each line and observed hour of the week, whether the line is meant to run then.
+
+    An hour is ``scheduled`` if the line works that hour of the day at least half as often as its
+    busiest hour, and if it is likely to be at work near that hour on that weekday. Work in half the
+    weeks settles the latter. Idleness does not, since an outage would then excuse itself: it is
+    weighed against the line's other days and the floor's weekly pattern, which has 168 rows.
+    """
+    near, seen = F.col("_near"), F.col("weeks_observed")
+    blended = (near + _PRIOR_WEEKS * F.col("_expected")) / (seen + _PRIOR_WEEKS)
     days_worked = F.sum("weeks_worked").over(Window.partitionBy(LINE, "hour"))
     usual_hour = F.col("_days") * 2 >= F.max("_days").over(Window.partitionBy(LINE))
     return (
-        week.withColumn("_days", days_worked)
-        .withColumn("scheduled", usual_hour & (F.col("_near") >= 0.5))
-        .drop("_days", "_near")
+        _with_expectation(_hours_of_week(events))
+        .withColumn("_days", days_worked)
+        .withColumn("scheduled", usual_hour & ((2 * near >= seen) | (blended > 0.5)))
+        .drop("_days", "_near", "_expected")
     )
 
 

@@ -1,6 +1,6 @@
 """Days on which a line departs from its own rhythm of runs, stops and heartbeats."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linestate.functions.status import is_heartbeat, is_stop
@@ -8,12 +8,13 @@ from linestate.functions.times import MINUTE, is_weekend, weekday
 from linestate.operators.availability import complete_days
 from linestate.operators.totals import UP
 from linestate.schema import HEARTBEAT_SECONDS, LINE, TIME
+from linestate.sources.scratch import materialize
 
 # The usual cut-off for robust z-scores (Iglewicz and Hoaglin, 1993).
 UNUSUAL_SCORE = 3.5
 
-MIN_COMPARABLE_DAYS = 5
-_MIN_SAME_WEEKDAYS = 3
+# A wider norm weighs as much as this many days of a narrower one. Lines differ a lot, so it is low.
+_PRIOR_DAYS = 0.25
 
 # Three quarters of a normal distribution lie within this many standard deviations of its centre.
 # The more usual median deviation would be 0 for a line that works only now and then.
@@ -39,37 +40,63 @@ def daily_rhythm(events: DataFrame) -> DataFrame:
     return days.select(LINE, "event_date", UP, "stops", missed.alias("missed_heartbeats"))
 
 
+def _shrink(own: Column, wider: Column, days: WindowSpec, discounted_days: int) -> Column:
+    """Blend a figure of some days with a wider norm, trusting it more the more days there are.
+
+    A day cannot vouch for itself, and it takes two others to outvote it: those are discounted.
+    """
+    evidence = F.greatest(F.count("*").over(days) - discounted_days, F.lit(0))
+    return (evidence * own + _PRIOR_DAYS * wider) / (evidence + _PRIOR_DAYS)
+
+
+def _floor_norms(days: DataFrame, measures: list[str]) -> DataFrame:
+    """Two rows, for weekdays and weekends, with each measure's middle and spread over all lines."""
+    tail = (1 - _SPREAD_QUANTILE) / 2
+    norms = []
+    for name in measures:
+        # The measures are whole numbers within a day's seconds, which bounds the state of this.
+        quantiles = F.percentile(name, [tail, 0.5, 1 - tail])
+        spread = (quantiles[2] - quantiles[0]) / (2 * _SPREAD_SIGMAS)
+        norms += [quantiles[1].alias(f"floor_{name}"), spread.alias(f"floor_spread_{name}")]
+    return days.groupBy("_weekend").agg(*norms)
+
+
 def unusual_days(events: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
-    """Score every complete day of every line against that line's comparable days.
+    """Score every complete day of every line, by one formula however short its history is.
 
-    What is usual is the median of the same weekday, or of the same side of the weekend while that
-    weekday has been seen too rarely. Medians keep the odd days from shifting the norm. ``score`` is
-    the largest robust z-score among the measures, and ``reason`` names that measure on an unusual
-    day. A day with too few comparable ones has no score and is not flagged.
+    What is usual is the line's median on that weekday, shrunk towards its median on that side of
+    the weekend, which is in turn shrunk towards the floor's. The spread is shrunk likewise. Medians
+    keep the odd days from shifting the norm. ``score`` is the largest robust z-score among the
+    measures, and ``reason`` names that measure on an unusual day.
 
     The windows run over one row per day, so their size does not depend on how busy a line is.
     """
     measures = _least_spreads()
-    same_weekday = Window.partitionBy(LINE, weekday("event_date"))
-    same_kind = Window.partitionBy(LINE, is_weekend("event_date"))
+    same_weekday = Window.partitionBy(LINE, "_weekend", weekday("event_date"))
+    same_kind = Window.partitionBy(LINE, "_weekend")
 
     def usual(name: str) -> Column:
-        seen_often = F.count("*").over(same_weekday) >= _MIN_SAME_WEEKDAYS
-        median = F.median(name)
-        return F.when(seen_often, median.over(same_weekday)).otherwise(median.over(same_kind))
+        of_kind = _shrink(F.median(name).over(same_kind), F.col(f"floor_{name}"), same_kind, 1)
+        return _shrink(F.median(name).over(same_weekday), of_kind, same_weekday, 2)
 
     def departure(name: str) -> Column:
         deviation = F.abs(F.col(name) - F.col(f"usual_{name}"))
         observed = F.percentile(deviation, _SPREAD_QUANTILE).over(same_kind) / _SPREAD_SIGMAS
-        spread = F.greatest(observed, measures[name])
-        return F.struct((deviation / spread).alias("score"), F.lit(name).alias("measure"))
-
-    days = daily_rhythm(events).withColumns({f"usual_{name}": usual(name) for name in measures})
-    comparable = F.count("*").over(same_kind) >= MIN_COMPARABLE_DAYS
-    scored = days.withColumn("_worst", F.when(comparable, F.greatest(*map(departure, measures))))
-    unusual = F.coalesce(F.col("_worst.score") > threshold, F.lit(False))
+        spread = _shrink(observed, F.col(f"floor_spread_{name}"), same_kind, 1)
+        score = deviation / F.greatest(spread, measures[name])
+        return F.struct(score.alias("score"), F.lit(name).alias("measure"))
+
+    rhythm = materialize(daily_rhythm(events), "days")
+    days = rhythm.withColumn("_weekend", is_weekend("event_date"))
+    scored = (
+        days.join(F.broadcast(_floor_norms(days, list(measures))), "_weekend")
+        .withColumns({f"usual_{name}": usual(name) for name in measures})
+        .withColumn("_worst", F.greatest(*map(departure, measures)))
+    )
+    unusual = F.col("_worst.score") > threshold
     return scored.select(
-        *days.columns,
+        *rhythm.columns,
+        *[f"usual_{name}" for name in measures],
         "_worst.score",
         unusual.alias("is_unusual"),
         F.when(unusual, F.col("_worst.measure")).alias("reason"),

@@ -142,6 +142,7 @@ def test_every_complete_day_is_scored_and_few_are_unusual(spark, request, tables
     days = models.unusual_line_days(spark, folder).collect()
     complete = run_sql(folder, DAYS_SQL)[1]
     assert sorted(day[:2] for day in days) == sorted(row[:2] for row in complete)
+    assert all(day.score >= 0 for day in days)
     assert sum(day.is_unusual for day in days) <= 0.15 * len(days)
 
 
@@ -197,3 +198,37 @@ def test_only_stops_within_a_shift_are_unplanned(planted):
     for row in split.values():
         assert row.planned_seconds + row.unplanned_seconds == row.downtime_seconds
         assert row.scheduled_hours_per_week == 40
+
+
+def _days(facts, first, last):
+    return facts.where(F.col(TIME).cast("date").between(first, last))
+
+
+def test_an_odd_day_is_flagged_in_a_history_of_one_week(planted):
+    week = _days(planted, date(2024, 1, 8), date(2024, 1, 15))
+    days = unusual_days(week.where(F.col(LINE) == "day"))
+    assert rows_of(days.where("is_unusual"), "event_date") == [(BREAKDOWN,)]
+
+
+def test_a_forecast_learns_from_a_handful_of_days(spark):
+    rising = " ".join(f"STOP@{day * 86_400} START@{day * 90_000 + 60}" for day in range(6))
+    forecast = forecast_downtime(facts_of(spark, a=rising), datetime(2021, 3, 5))
+    ((actual, predicted),) = rows_of(forecast, "actual_seconds", "predicted_seconds")
+    mean_so_far = 2 * 3600 + 60
+    assert actual == 4 * 3600 + 60 and 0 <= predicted != mean_so_far
+
+
+@pytest.mark.parametrize("last_day", [date(2024, 1, 8), date(2024, 1, 15)])
+def test_a_lost_shift_is_unplanned_in_a_short_history(planted, last_day):
+    lost_shift = (F.col(LINE) == "day") & (F.col(TIME).cast("date") == date(2024, 1, 3))
+    facts = _days(planted, date(2024, 1, 1), last_day).where(~lost_shift)
+    split = {row[LINE]: row for row in split_downtime(facts).collect()}
+    breakdown = 10_800 if last_day > BREAKDOWN else 0
+    assert 0 < split["day"].unplanned_seconds - 28_800 - breakdown <= 10 * 60
+    assert split["night"].unplanned_seconds <= 11 * 60
+    assert {row.scheduled_hours_per_week for row in split.values()} == {40}
+
+
+def test_a_day_long_stop_of_a_line_that_never_rests_is_unplanned(spark):
+    facts = facts_of(spark, a=f"START@0 STOP@{2 * 86_400} START@{3 * 86_400} ON@{8 * 86_400}")
+    assert rows_of(split_downtime(facts), "planned_seconds", "unplanned_seconds") == [(0, 86_400)]
