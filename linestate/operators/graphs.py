@@ -56,8 +56,8 @@ def find_roots(forest: DataFrame) -> DataFrame:
     """The ``root`` and ``depth`` of every ``node``, given its ``parent``, which is null for a root.
 
     In each pass a node takes over its ancestor's ancestor, doubling the distance it has covered.
-    Only nodes that have not reached their root are written again. Both sides of the join are plain
-    tables, so adaptive execution can split the partition of an ancestor with many descendants.
+    Only nodes that have not reached their root are written again. The lookup is salted, so the
+    descendants of one ancestor do not meet in one task. A node whose parent is absent is left out.
     """
     is_root = F.col("parent").isNull()
     known = materialize(
@@ -71,14 +71,14 @@ def find_roots(forest: DataFrame) -> DataFrame:
     )
     settled, pending = known.where("settled"), known.where("NOT settled")
     while not pending.isEmpty():
-        above = settled.unionByName(pending).alias("above")
+        steps = settled.unionByName(pending).select(
+            F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "settled").alias("above")
+        )
         jumped = materialize(
-            pending.alias("below")
-            .join(above, F.col("below.ancestor") == F.col("above.node"))
-            .select(
-                "below.node",
+            salted_lookup(pending, steps, "ancestor", salt=hash_salt("node")).select(
+                "node",
                 "above.ancestor",
-                (F.col("below.depth") + F.col("above.depth")).alias("depth"),
+                (F.col("depth") + F.col("above.depth")).alias("depth"),
                 "above.settled",
             ),
             "ancestors",

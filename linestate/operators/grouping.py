@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def hash_salt(column: str, salts: int = 1024) -> Column:
+def hash_salt(column: Column | str, salts: int = 1024) -> Column:
     """A salt that is the same on every attempt of a task, unlike a random one."""
     return F.pmod(F.xxhash64(column), F.lit(salts))
 

@@ -17,50 +17,88 @@ MIN_JOINT_STOPS = 3
 # A hall with more stops than this in one time cell has that cell shared among several tasks.
 STOPS_PER_BLOCK = 500
 
+_SALTS = 64
+
 
 def _stops(events: DataFrame) -> DataFrame:
     stops = events.where(is_stop())
     return stops.select(hall().alias("hall"), LINE, epoch_seconds(TIME).alias("second"))
 
 
-def joint_stops(
-    events: DataFrame, within_seconds: int = JOINT_STOP_SECONDS, block_size: int = STOPS_PER_BLOCK
-) -> DataFrame:
-    """Every two stops of different lines in one hall that are at most ``within_seconds`` apart.
+def _in_cells(events: DataFrame, within_seconds: int) -> DataFrame:
+    return _stops(events).withColumn("cell", F.floor(F.col("second") / within_seconds))
 
-    Time is cut into cells of that length, and a stop meets only the stops of its own cell and the
-    one before, so the work follows the number of joint stops and not the size of the hall. A
-    crowded cell, as after a power cut, is split into blocks that are joined in parallel.
+
+def _stops_across_groups(stops: DataFrame, within_seconds: int, block_size: int) -> DataFrame:
+    """The joint stops of lines whose ``group`` differs.
+
+    A stop meets only the stops of its own cell of time and the one before, so the work follows the
+    number of joint stops and not the size of the hall. A crowded cell, as after a power cut, is
+    split into blocks that are joined in parallel. Its largest group has blocks of its own, which
+    the stops of that group never visit.
     """
-    stops = _stops(events).withColumn("cell", F.floor(F.col("second") / within_seconds))
-    sizes = stops.groupBy("hall", "cell").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    sizes = (
+        stops.groupBy("hall", "cell", "group")
+        .count()
+        .groupBy("hall", "cell")
+        .agg(
+            F.ceil(F.sum("count") / block_size).alias("blocks"),
+            F.max(F.struct("count", "group"))["group"].alias("largest"),
+        )
+    )
     crowded = materialize(sizes.where(F.col("blocks") > 1), "crowded-cells")
-    blocks = F.coalesce("blocks", F.lit(1))
+    crowded = crowded.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
+    salted = stops.withColumn("_salt", hash_salt(LINE, _SALTS))
+    blocks, is_largest = F.coalesce("blocks", F.lit(1)), F.col("group") == F.col("largest")
 
-    later = (
-        stops.join(crowded, ["hall", "cell"], "left")
-        .withColumn("block", F.pmod(F.xxhash64(LINE, "second"), blocks))
-        .select("hall", "cell", "block", F.col(LINE).alias("later_line"), "second")
-    )
+    own_block = F.pmod(F.xxhash64(LINE, "second"), blocks) + F.when(is_largest, blocks).otherwise(0)
+    later = salted.join(crowded, ["hall", "cell", "_salt"], "left").withColumn("block", own_block)
+    visited = F.sequence(F.lit(0), F.when(~is_largest, 2 * blocks).otherwise(blocks) - 1)
     earlier = (
-        stops.withColumn("cell", F.explode(F.array("cell", F.col("cell") + 1)))
-        .join(crowded, ["hall", "cell"], "left")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumnsRenamed({LINE: "earlier_line", "second": "earlier_second"})
+        salted.withColumn("cell", F.explode(F.array("cell", F.col("cell") + 1)))
+        .join(crowded, ["hall", "cell", "_salt"], "left")
+        .withColumn("block", F.explode(visited))
     )
 
-    lag, first, second = F.col("lag_seconds"), F.col("earlier_line"), F.col("later_line")
-    counted_once = F.when(lag == 0, first < second).otherwise(first != second)
     # A crowded cell is few bytes but much work. Spark goes by bytes, and left to itself would
     # broadcast or coalesce the blocks back into one task.
     keys = ["hall", "cell", "block"]
-    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(stops.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        stop = F.struct(F.col(LINE).alias("line"), "second", "group").alias(name)
+        return rows.select(*keys, stop).repartition(partitions, *keys)
+
+    lag = F.col("later.second") - F.col("earlier.second")
+    first, second = F.col("earlier.group"), F.col("later.group")
+    counted_once = F.when(lag == 0, first < second).otherwise(first != second)
     return (
-        earlier.repartition(partitions, *keys)
-        .join(later.repartition(partitions, *keys).hint("merge"), keys)
-        .select(first, second, (F.col("second") - F.col("earlier_second")).alias("lag_seconds"))
+        side(earlier, "earlier")
+        .join(side(later, "later").hint("merge"), keys)
         .where(lag.between(0, within_seconds) & counted_once)
+        .select("earlier.line", "later.line", lag)
+        .toDF("earlier_line", "later_line", "lag_seconds")
+    )
+
+
+def joint_stops(
+    events: DataFrame, within_seconds: int = JOINT_STOP_SECONDS, block_size: int = STOPS_PER_BLOCK
+) -> DataFrame:
+    """Every two stops of different lines in one hall that are at most ``within_seconds`` apart."""
+    stops = _in_cells(events, within_seconds).withColumn("group", F.col(LINE))
+    return _stops_across_groups(stops, within_seconds, block_size)
+
+
+def _linked_lines(joint: DataFrame, min_joint_stops: int) -> DataFrame:
+    first, second = F.col("earlier_line"), F.col("later_line")
+    apart = F.col("lag_seconds") > 0
+    pair = F.least(first, second).alias("line_a"), F.greatest(first, second).alias("line_b")
+    counts = joint.groupBy(*pair).agg(
+        F.count("*").alias("joint_stops"),
+        F.count_if(apart & (first < second)).alias("a_first"),
+        F.count_if(apart & (first > second)).alias("b_first"),
     )
+    return counts.where(F.col("joint_stops") >= min_joint_stops)
 
 
 def co_stopping_lines(
@@ -69,17 +107,22 @@ def co_stopping_lines(
     min_joint_stops: int = MIN_JOINT_STOPS,
 ) -> DataFrame:
     """Pairs of lines that keep stopping together, and how often each of the two stopped first."""
-    first, second = F.col("earlier_line"), F.col("later_line")
-    apart = F.col("lag_seconds") > 0
+    return _linked_lines(joint_stops(events, within_seconds), min_joint_stops)
+
+
+def _links_to_hubs(stops: DataFrame, within_seconds: int, min_joint_stops: int) -> DataFrame:
+    """Links that are proved by the joint stops with each cell's hub: the stop of its first line.
+
+    A stop meets three hubs at most, yet lines that keep stopping in a crowd all become connected.
+    """
+    hubs = stops.groupBy("hall", "cell").agg(F.min(F.struct(LINE, "second")).alias("hub"))
+    in_reach = hubs.withColumn("cell", F.explode(F.sequence(F.col("cell") - 1, F.col("cell") + 1)))
     return (
-        joint_stops(events, within_seconds)
-        .groupBy(F.least(first, second).alias("line_a"), F.greatest(first, second).alias("line_b"))
-        .agg(
-            F.count("*").alias("joint_stops"),
-            F.count_if(apart & (first < second)).alias("a_first"),
-            F.count_if(apart & (first > second)).alias("b_first"),
-        )
-        .where(F.col("joint_stops") >= min_joint_stops)
+        salted_lookup(stops, in_reach, "hall", "cell", salt=hash_salt(LINE, _SALTS))
+        .where(F.abs(F.col("second") - F.col("hub.second")) <= within_seconds)
+        .groupBy(F.col("hub")[LINE].alias("line_a"), F.col(LINE).alias("line_b"))
+        .count()
+        .where(F.col("count") >= min_joint_stops)
     )
 
 
@@ -87,12 +130,22 @@ def stoppage_groups(
     events: DataFrame,
     within_seconds: int = JOINT_STOP_SECONDS,
     min_joint_stops: int = MIN_JOINT_STOPS,
+    block_size: int = STOPS_PER_BLOCK,
 ) -> DataFrame:
     """Group the lines that repeated joint stops link, directly or through other lines.
 
-    A group is named after its first line; a line without links is a group of one.
+    A group is named after its first line; a line without links is a group of one. Links to hubs
+    give provisional groups in linear time. Only the joint stops between different ones are then
+    counted, which finds every link that could still change the result.
     """
-    links = co_stopping_lines(events, within_seconds, min_joint_stops)
+    stops = materialize(_in_cells(events, within_seconds), "stops")
+    hub_links = _links_to_hubs(stops, within_seconds, min_joint_stops)
+    provisional = connected_components(hub_links, "line_a", "line_b").toDF(LINE, "group")
+    grouped = salted_lookup(stops, provisional, LINE, salt=hash_salt("second", _SALTS))
+    grouped = materialize(grouped.withColumn("group", F.coalesce("group", LINE)), "grouped-stops")
+
+    across = _stops_across_groups(grouped, within_seconds, block_size)
+    links = _linked_lines(across, min_joint_stops).select("line_a", "line_b").union(provisional)
     members = connected_components(links, "line_a", "line_b").toDF(LINE, "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     first_lines = (
@@ -150,7 +203,7 @@ def cascade_roots(events: DataFrame, within_seconds: int = JOINT_STOP_SECONDS) -
     nearest = F.when(latest[LINE] != F.col(LINE), latest).otherwise(other)
     parent = F.when(F.col("second") - nearest["second"] <= within_seconds, nearest)
     candidates = _parent_candidates(stops, within_seconds)
-    forest = stops.join(candidates, ["hall", "second"], "left").select(
+    forest = salted_lookup(stops, candidates, "hall", "second", salt=hash_salt(LINE)).select(
         F.struct(LINE, "second").alias("node"), parent.alias("parent")
     )
     return find_roots(forest).select(

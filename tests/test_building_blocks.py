@@ -12,7 +12,7 @@ from linestate.operators import stoppages
 from linestate.operators.graphs import connected_components, find_roots
 from linestate.operators.numbering import PLACE, number_rows, place_rows, rank_and_accumulate
 from linestate.operators.ordered import SLICE_SECONDS, along_seconds
-from linestate.queries.reliability import STOP_CASCADE_ROOTS_SQL
+from linestate.queries.reliability import STOP_CASCADE_ROOTS_SQL, STOPPAGE_GROUPS_SQL
 from linestate.sources.tables import read_facts
 from tests import awkward_tables
 from tests.support import assert_same_rows, at, frame, rows_of, run_sql
@@ -110,3 +110,10 @@ def test_cascades_look_past_a_lines_own_stops(spark, tmp_path, lines, count):
     folder = awkward_tables.write(tmp_path, {"fact_process_events": stops})
     found = stoppages.cascade_roots(read_facts(spark, folder))
     assert_same_rows(found.collect(), run_sql(folder, STOP_CASCADE_ROOTS_SQL)[1])
+
+
+def test_groups_are_exact_where_hubs_prove_only_some_links(spark, tmp_path):
+    stops = _stops_around_midnight(range(60), 110)
+    folder = awkward_tables.write(tmp_path, {"fact_process_events": stops})
+    found = stoppages.stoppage_groups(read_facts(spark, folder), block_size=3)
+    assert_same_rows(found.collect(), run_sql(folder, STOPPAGE_GROUPS_SQL)[1])
