@@ -75,15 +75,17 @@ def fast_clocks(feed: DataFrame, tolerance_seconds: int = MINUTE) -> DataFrame:
     """Per delivery, the lines that sent events dated later than their own arrival.
 
     One such event moves the high-water mark into the future, and every line's events are then
-    dropped as late until real time has caught up.
+    dropped as late until real time has caught up. ``future_rows`` counts them all, from one second
+    ahead; ``rows_beyond_tolerance`` counts those that ordinary clock drift does not explain.
     """
     return (
         with_arrival_delay(feed)
-        .where(F.col("delay_seconds") < -tolerance_seconds)
+        .where(F.col("delay_seconds") < 0)
         .groupBy("delivery_no", LINE)
         .agg(
             F.count("*").alias("future_rows"),
             (-F.min("delay_seconds")).alias("max_seconds_ahead"),
             F.max(TIME).alias("latest_event_time"),
+            F.count_if(F.col("delay_seconds") < -tolerance_seconds).alias("rows_beyond_tolerance"),
         )
     )

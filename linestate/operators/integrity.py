@@ -10,7 +10,8 @@ from linestate.functions.measures import sum_where
 from linestate.functions.status import is_stop
 from linestate.functions.text import reasons
 from linestate.functions.times import round_to_second, truncate_to_second
-from linestate.schema import FACT_COLUMNS, KEY, LINE, STATUS, TIME
+from linestate.operators.grouping import hash_salt, salted_lookup
+from linestate.schema import FACT_COLUMNS, KEY, LINE, MAX_STATUS_LENGTH, STATUS, TIME
 
 
 def column_checks() -> dict[str, Column]:
@@ -58,13 +59,15 @@ def duplicate_keys(rows: DataFrame) -> DataFrame:
 def flag_orphans(rows: DataFrame, lines: DataFrame, statuses: DataFrame) -> DataFrame:
     """Add ``unknown_line`` and ``unknown_status``. As with a foreign key, null is not unknown.
 
-    The line dimension grows with the data, so it carries no hint: Spark broadcasts it while it is
-    small, and otherwise splits the partitions of busy lines at run time.
+    The lookup of lines is salted, so a busy line stays spread over tasks whatever follows. At most
+    256 status ids fit the fact table's column, so those are broadcast. A key that a dimension
+    holds twice counts once.
     """
-    known_lines = lines.select(LINE, F.lit(True).alias("_line_found"))
-    known_statuses = statuses.select(STATUS, F.lit(True).alias("_status_found"))
-    looked_up = rows.join(known_lines, LINE, "left").join(
-        F.broadcast(known_statuses), STATUS, "left"
+    known_lines = lines.select(LINE, F.lit(True).alias("_line_found")).distinct()
+    status_ids = statuses.select(F.col(STATUS).try_cast("tinyint").alias(STATUS)).distinct()
+    salt = hash_salt(F.struct(*rows.columns), 256)
+    looked_up = salted_lookup(rows, known_lines, LINE, salt=salt).join(
+        F.broadcast(status_ids.withColumn("_status_found", F.lit(True))), STATUS, "left"
     )
     return looked_up.select(
         *rows.columns,
@@ -86,17 +89,31 @@ def audit_constraints(facts: DataFrame, lines: DataFrame, statuses: DataFrame) -
         groups = rows.dropna(subset=key).groupBy(*key).count()
         return groups.select(F.lit(name), sum_where(F.col("count") > 1, "count"))
 
-    checks = {
-        "null_event_key": F.col(KEY).isNull(),
-        **column_checks(),
-        "fractional_time": has_fraction(),
-        "unknown_line": F.col("unknown_line"),
-        "unknown_status": F.col("unknown_status"),
-    }
-    counts = [F.count_if(broken).alias(name) for name, broken in checks.items()]
-    by_row = flag_orphans(facts, lines, statuses).agg(*counts)
+    def breaking(rows: DataFrame, **checks: Column) -> DataFrame:
+        counts = rows.agg(*[F.count_if(broken).alias(name) for name, broken in checks.items()])
+        return counts.unpivot([], None, "violation", "row_count")
+
     findings = [
-        by_row.unpivot([], None, "violation", "row_count"),
+        breaking(
+            flag_orphans(facts, lines, statuses),
+            null_event_key=F.col(KEY).isNull(),
+            **column_checks(),
+            fractional_time=has_fraction(),
+            unknown_line=F.col("unknown_line"),
+            unknown_status=F.col("unknown_status"),
+        ),
+        breaking(
+            lines,
+            null_dimension_line_id=F.col(LINE).isNull(),
+            dimension_line_id_too_long=is_overlong(),
+        ),
+        breaking(
+            statuses,
+            null_dimension_status_id=F.col(STATUS).isNull(),
+            dimension_status_id_out_of_range=~F.col(STATUS).between(-128, 127),
+            null_status_name=F.col("status_name").isNull(),
+            status_name_too_long=F.length("status_name") > MAX_STATUS_LENGTH,
+        ),
         sharing(facts, "duplicate_event_key", KEY),
         sharing(facts, "duplicate_line_and_time", LINE, TIME),
         sharing(lines, "duplicate_line", LINE),

@@ -30,6 +30,8 @@ UP, DOWN = "uptime_seconds", "downtime_seconds"
 # A batch spans only days, so slices of a week would not divide it.
 BATCH_SLICE_SECONDS = DAY
 
+_PERIODS_PER_ARRAY = 8192
+
 
 def summarise(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """One summary per line and slice of time that has events, in one scan and one shuffle.
@@ -139,7 +141,8 @@ def period_totals(events: DataFrame, period_seconds: int) -> DataFrame:
     """Uptime and downtime per line and period, such as a day or an hour, with any counted second.
 
     Gaps inside a period are summed first. Only the one gap that leaves each period is then spread
-    over the periods it touches, which may have no events of their own.
+    over the periods it touches, which may have no events of their own. A gap of centuries, from a
+    wrong clock, is spread in two steps, so that no row holds all its periods.
     """
     in_order = Window.partitionBy(LINE).orderBy("first_event_time")
     next_event = F.coalesce(F.lead("first_event_time").over(in_order), "last_event_time")
@@ -148,9 +151,12 @@ def period_totals(events: DataFrame, period_seconds: int) -> DataFrame:
     )
 
     own_period = F.floor(F.col("_from") / period_seconds) * period_seconds
-    touched = F.sequence(own_period, F.col("_to"), F.lit(period_seconds))
+    stride = period_seconds * _PERIODS_PER_ARRAY
+    strides = leaving.withColumn("_first", F.explode(F.sequence(own_period, "_to", F.lit(stride))))
+    stride_end = F.least("_to", F.col("_first") + (stride - 1))
+    touched = F.sequence("_first", stride_end, F.lit(period_seconds))
     overlap = F.least("_to", F.col("_period") + period_seconds) - F.greatest("_from", "_period")
-    pieces = leaving.withColumn("_period", F.explode(touched)).withColumn("_overlap", overlap)
+    pieces = strides.withColumn("_period", F.explode(touched)).withColumn("_overlap", overlap)
 
     def total(measure: str, state: Column) -> Column:
         inner = sum_where(F.col("_period") == own_period, measure)

@@ -118,9 +118,9 @@ def fast_clock_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 FAST_CLOCK_AUDIT_SQL = f"""{FEED}
 SELECT delivery_no, production_line_id, count(*) AS future_rows, max(ahead) AS max_seconds_ahead,
-       max(event_time) AS latest_event_time
+       max(event_time) AS latest_event_time, count(*) FILTER (ahead > 60) AS rows_beyond_tolerance
 FROM (SELECT *, date_diff('second', received_at, event_time) AS ahead FROM clean)
-WHERE ahead > 60
+WHERE ahead > 0
 GROUP BY ALL
 """
 

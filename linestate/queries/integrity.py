@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linestate.operators import integrity
 from linestate.operators.numbering import rebuild_event_keys
-from linestate.sources.tables import read_facts, read_imports, read_lines, read_statuses
+from linestate.sources.tables import read_facts, read_imports, read_lines, read_statuses, read_table
 
-_LOOKED_UP = """WITH looked_up AS (
+
+def _looked_up(lines: str, statuses: str) -> str:
+    return f"""WITH looked_up AS (
     SELECT i.*,
            i.production_line_id IS NOT NULL AND l.production_line_id IS NULL AS unknown_line,
            i.status_id IS NOT NULL AND s.status_id IS NULL AS unknown_status
     FROM import_process_events i
-    LEFT JOIN dim_production_line l ON l.production_line_id = i.production_line_id
-    LEFT JOIN dim_status s ON s.status_id = i.status_id
+    LEFT JOIN (SELECT DISTINCT * FROM {lines}) l ON l.production_line_id = i.production_line_id
+    LEFT JOIN (SELECT DISTINCT status_id FROM {statuses}) s ON s.status_id = i.status_id
 )"""
 
 
@@ -38,7 +40,9 @@ def orphan_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-ORPHAN_EVENTS_SQL = f"{_LOOKED_UP} SELECT * FROM looked_up WHERE unknown_line OR unknown_status"
+ORPHAN_EVENTS_SQL = f"""{_looked_up("dim_production_line", "dim_status")}
+SELECT * FROM looked_up WHERE unknown_line OR unknown_status
+"""
 
 
 def column_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,13 +63,18 @@ WHERE violations <> ''
 
 
 def constraint_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every constraint of the star schema, how many of the other store's rows break it."""
+    """For every constraint of the star schema, how many of the other store's rows break it.
+
+    That store's facts are audited together with its own two dimensions.
+    """
     return integrity.audit_constraints(
-        read_imports(spark, sf_dir), read_lines(spark, sf_dir), read_statuses(spark, sf_dir)
+        read_imports(spark, sf_dir),
+        read_table(spark, sf_dir, "import_production_lines"),
+        read_table(spark, sf_dir, "import_statuses"),
     )
 
 
-CONSTRAINT_AUDIT_SQL = f"""{_LOOKED_UP}, counted AS (
+CONSTRAINT_AUDIT_SQL = f"""{_looked_up("import_production_lines", "import_statuses")}, counted AS (
     SELECT *, count(event_key) OVER (PARTITION BY event_key) AS same_key,
            count(production_line_id || event_time)
                OVER (PARTITION BY production_line_id, event_time) AS same_slot
@@ -80,11 +89,31 @@ CONSTRAINT_AUDIT_SQL = f"""{_LOOKED_UP}, counted AS (
            count(*) FILTER (unknown_line) AS unknown_line,
            count(*) FILTER (unknown_status) AS unknown_status,
            count(*) FILTER (same_key > 1) AS duplicate_event_key,
-           count(*) FILTER (same_slot > 1) AS duplicate_line_and_time,
-           0 AS duplicate_line, 0 AS duplicate_status_id, 0 AS duplicate_status_name
+           count(*) FILTER (same_slot > 1) AS duplicate_line_and_time
     FROM counted
+), line_findings AS (
+    SELECT count(*) FILTER (production_line_id IS NULL) AS null_dimension_line_id,
+           count(*) FILTER (length(production_line_id) > 10) AS dimension_line_id_too_long,
+           count(*) FILTER (same_line > 1) AS duplicate_line
+    FROM (
+        SELECT *, count(production_line_id) OVER (PARTITION BY production_line_id) AS same_line
+        FROM import_production_lines
+    )
+), status_findings AS (
+    SELECT count(*) FILTER (status_id IS NULL) AS null_dimension_status_id,
+           count(*) FILTER (status_id NOT BETWEEN -128 AND 127) AS dimension_status_id_out_of_range,
+           count(*) FILTER (status_name IS NULL) AS null_status_name,
+           count(*) FILTER (length(status_name) > 6) AS status_name_too_long,
+           count(*) FILTER (same_id > 1) AS duplicate_status_id,
+           count(*) FILTER (same_name > 1) AS duplicate_status_name
+    FROM (
+        SELECT *, count(status_id) OVER (PARTITION BY status_id) AS same_id,
+               count(status_name) OVER (PARTITION BY status_name) AS same_name
+        FROM import_statuses
+    )
 )
-UNPIVOT findings ON COLUMNS(*) INTO NAME violation VALUE row_count
+UNPIVOT (FROM findings POSITIONAL JOIN line_findings POSITIONAL JOIN status_findings)
+ON COLUMNS(*) INTO NAME violation VALUE row_count
 """
 
 

@@ -18,11 +18,15 @@ _FACT = pa.schema(
         "event_time": _TIME,
     }
 )
+_LINES = pa.schema({"production_line_id": pa.string()})
+_STATUSES = pa.schema({"status_id": pa.int64(), "status_name": pa.string()})
 SCHEMAS = {
     "fact_process_events": _FACT,
     "import_process_events": _FACT,
-    "dim_production_line": pa.schema({"production_line_id": pa.string()}),
-    "dim_status": pa.schema({"status_id": pa.int64(), "status_name": pa.string()}),
+    "dim_production_line": _LINES,
+    "import_production_lines": _LINES,
+    "dim_status": _STATUSES,
+    "import_statuses": _STATUSES,
     "raw_status_events": pa.schema(
         {
             "record_id": pa.int64(),
@@ -164,6 +168,8 @@ def build(seed=7):
         "dim_production_line": sorted({(line,) for _, line, _, _ in facts} | {("no-facts",)}),
         "raw_status_events": _feed(rng, facts),
         "import_process_events": _imports(rng, facts),
+        "import_production_lines": [(line,) for line in (*LINES[2:], "a", None, None, "x" * 15)],
+        "import_statuses": [(1, "START"), (1, "ON"), (3, "ON"), (None, "STOPPED"), (258, None)],
         "csv_exports": [(n, "export.csv", text) for n, text in enumerate(CSV_TEXTS, start=-8)],
     }
 

@@ -82,8 +82,8 @@ def assert_same_rows(actual, expected):
 def run_sql(folder, sql):
     """Column names and rows of a DuckDB query over a folder of tables."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for table in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
