@@ -6,13 +6,14 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linestate.plans.fact_changes import undo_last_load
 from linestate.plans.load import LoadRules
-from linestate.plans.pipeline import extract_uploads, run_pipeline
-from linestate.plans.warehouse import Warehouse
+from linestate.plans.pipeline import extract_csv, extract_uploads, run_pipeline
+from linestate.plans.warehouse import BY_DAY, BY_MONTH, Warehouse
 from linestate.session import build_session
-from linestate.sources.csv_files import read_feed_csv
 from linestate.sources.database import Database
-from linestate.sources.scratch import materialize
+
+_PARTITIONINGS = {"day": BY_DAY, "month": BY_MONTH}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -24,6 +25,7 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--warehouse", help="folder that holds the warehouse's tables")
     target.add_argument("--jdbc-url", help="a relational database that holds them instead")
     add("--database", default="production_floor", help="the warehouse's name in Spark's catalog")
+    add("--partition-by", choices=_PARTITIONINGS, default="day", help="layout of a new fact table")
     add("--output", required=True, help="folder for the report and the quarantine")
     add("--input", help="file or folder with the feed")
     add(
@@ -40,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--reset-tables", action="store_true", help="drop all stored rows first")
     add("--define-views", action=switch, default=True, help="define or replace the four views")
     add("--load-data", action=switch, default=True, help="if off, only validate the input")
+    add("--undo-last-load", action="store_true", help="first take the latest load back out")
 
     add("--strict", action="store_true", help="refuse a feed with repeated keys or over-long ids")
     add("--check-sequence", action="store_true", help="record events that are out of order")
@@ -54,8 +57,7 @@ def _read_feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
         return spark.read.parquet(options.input)
     if options.format == "uploads":
         return extract_uploads(spark, options.input, options.output)
-    rows = read_feed_csv(spark, options.input, multiline=options.format == "multiline-csv")
-    return materialize(rows, "feed")
+    return extract_csv(spark, options.input, multiline=options.format == "multiline-csv")
 
 
 def _precedence(feed: DataFrame | None) -> str | None:
@@ -69,13 +71,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     if options.load_data and options.input is None:
         parser.error("give --input, or --no-load-data to report on what is stored")
+    if options.undo_last_load and options.jdbc_url:
+        parser.error("--undo-last-load needs the journal of a --warehouse")
 
     spark = build_session()
     feed = _read_feed(spark, options)
     if options.jdbc_url:
         warehouse = Database(spark, options.jdbc_url)
     else:
-        warehouse = Warehouse(spark, options.database, options.warehouse)
+        partitioning = _PARTITIONINGS[options.partition_by]
+        warehouse = Warehouse(spark, options.database, options.warehouse, partitioning)
+    if options.undo_last_load:
+        warehouse.set_up(options.create_database, define_views=False)
+        undo_last_load(warehouse)
     result = run_pipeline(
         warehouse,
         feed,

@@ -1,9 +1,24 @@
 """Errors that refuse a batch before anything of it is stored."""
 
+from collections.abc import Mapping
+
+# The constraints that valid rows of a feed can still break.
+LINE_TOO_LONG, DUPLICATE_KEY = "line_too_long", "duplicate_key"
+
 
 class MissingColumnError(ValueError):
     """The input lacks a required column."""
 
 
 class ConstraintError(ValueError):
-    """Rows break a constraint of the fact table."""
+    """Rows break constraints of the fact table; ``violations`` counts them by constraint."""
+
+    def __init__(self, violations: Mapping[str, int]):
+        super().__init__(f"batch refused; rows per broken constraint: {dict(violations)}")
+        self.violations = dict(violations)
+
+
+def refuse_violations(rows_by_constraint: Mapping[str, int]) -> None:
+    """Raise ``ConstraintError`` unless every count is 0."""
+    if violations := {name: rows for name, rows in rows_by_constraint.items() if rows}:
+        raise ConstraintError(violations)

@@ -5,7 +5,7 @@ session's time zone, which shifts results around daylight-saving changes. Everyt
 interval arithmetic instead and gives the same answer in every zone.
 """
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,8 +22,8 @@ _ISO_TIME = (
 )
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def _column(value: Column | str | int) -> Column:
+    return F.col(value) if isinstance(value, str) else F.lit(value)
 
 
 def moment(value: datetime) -> Column:
@@ -45,10 +45,16 @@ def epoch_seconds(time: Column | str) -> Column:
     return seconds_between(moment(datetime(1970, 1, 1)), time)
 
 
-def from_epoch_seconds(seconds: Column | str) -> Column:
+def from_epoch_seconds(seconds: Column | str | int) -> Column:
     return add_seconds(moment(datetime(1970, 1, 1)), _column(seconds))
 
 
+def date_of_second(second: int) -> date:
+    """The date of an epoch second, or the last one that Python has if it lies beyond that."""
+    epoch = date(1970, 1, 1)
+    return epoch + min(timedelta(days=second // DAY), date.max - epoch)
+
+
 def period_number(time: Column | str, period_seconds: int) -> Column:
     """Number of the period that holds ``time``; period 0 begins at 1970-01-01 00:00."""
     return F.floor(epoch_seconds(time) / period_seconds)
@@ -79,6 +85,11 @@ def month_number(time: Column | str) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
+def day_number(time: Column | str) -> Column:
+    """The day as an integer like 20240320."""
+    return month_number(time) * 100 + F.dayofmonth(_column(time).cast("date"))
+
+
 def truncate_to_second(time: Column | str) -> Column:
     # Whole seconds are cut towards zero, so they are counted from before any real time.
     origin = moment(datetime.min)

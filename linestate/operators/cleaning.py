@@ -1,7 +1,6 @@
 """From the raw text feed to typed events, and to the rows that may be loaded."""
 
 from collections.abc import Sequence
-from datetime import datetime
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,12 @@ from linestate.errors import MissingColumnError
 from linestate.functions.lines import is_overlong
 from linestate.functions.status import status_id
 from linestate.functions.text import reasons
-from linestate.functions.times import moment, parse_event_time
+from linestate.functions.times import (
+    date_of_second,
+    epoch_seconds,
+    from_epoch_seconds,
+    parse_event_time,
+)
 from linestate.schema import FEED_COLUMNS, LINE, STATUS, STATUS_IDS, TIME
 
 REASON = "error_reason"
@@ -73,9 +77,22 @@ def clean_events(feed: DataFrame) -> DataFrame:
     return clean_rows(validate(feed))
 
 
-def is_after(mark: datetime | None) -> Column:
+def earliest_second(events: DataFrame) -> int | None:
+    """The first event time in epoch seconds; None without events."""
+    return events.agg(epoch_seconds(F.min(TIME))).first()[0]
+
+
+def latest_second(rows: DataFrame, time: str = TIME) -> int | None:
+    """The last time in epoch seconds, as high-water marks are given; None without rows.
+
+    A ``datetime`` would not do: the last second of the year 9999 can round up beyond its range.
+    """
+    return rows.agg(epoch_seconds(F.max(time))).first()[0]
+
+
+def is_after(mark: int | None) -> Column:
     """Whether an event is strictly later than a high-water mark. Without a mark, all are."""
-    return F.lit(True) if mark is None else F.col(TIME) > moment(mark)
+    return F.lit(True) if mark is None else F.col(TIME) > from_epoch_seconds(mark)
 
 
 def fitting_events(clean: DataFrame) -> DataFrame:
@@ -83,16 +100,15 @@ def fitting_events(clean: DataFrame) -> DataFrame:
     return clean.where(~is_overlong())
 
 
-def split_at_mark(validated: DataFrame, mark: datetime | None) -> tuple[DataFrame, DataFrame]:
-    """The fitting events at or before a high-water mark, and those after it.
+def events_after(validated: DataFrame, mark: int | None) -> DataFrame:
+    """The fitting events that are later than a high-water mark.
 
-    ISO times sort as text. Comparing the raw text with the mark's date first spares most rows of
-    the other side the parse, and lets Parquet statistics skip them altogether.
+    ISO times sort as text. Comparing the raw text with the mark's date first spares most earlier
+    rows the parse, and lets Parquet statistics skip them altogether.
     """
-    text, date = F.col("raw_timestamp"), mark.date().isoformat() if mark else ""
-    late = validated.where((text < f"{date}~") & ~is_after(mark))
-    new = validated.where((text >= date) & is_after(mark))
-    return fitting_events(clean_rows(late)), fitting_events(clean_rows(new))
+    first_text = "" if mark is None else date_of_second(mark).isoformat()
+    new = validated.where((F.col("raw_timestamp") >= first_text) & is_after(mark))
+    return fitting_events(clean_rows(new))
 
 
 def loadable_events(clean: DataFrame, precedence: str | None = "record_id") -> DataFrame:
@@ -116,9 +132,10 @@ def unstored_events(events: DataFrame, facts: DataFrame) -> DataFrame:
 
     A feed overlaps the stored history by days at most, and only that overlap is joined.
     """
-    earliest = events.agg(F.min(TIME)).first()[0]
-    recent = facts.where(F.col(TIME) >= moment(earliest or datetime.max))
-    is_new = is_after(recent.agg(F.max(TIME)).first()[0])
+    if (earliest := earliest_second(events)) is None:
+        return events
+    recent = facts.where(is_after(earliest - 1))
+    is_new = is_after(latest_second(recent))
     missed = events.where(~is_new).join(recent, [LINE, TIME], "left_anti")
     return events.where(is_new).unionByName(missed)
 

@@ -2,25 +2,25 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linestate.functions.text import reasons
-from linestate.functions.times import moment, month_number, round_to_second
+from linestate.functions.times import moment, round_to_second
 from linestate.operators.cleaning import REASON, clean_events, loadable_events, unstored_events
 from linestate.operators.integrity import column_checks, flag_orphans
-from linestate.operators.timeline import flag_redundant_heartbeats
-from linestate.plans.fact_changes import appending, finish_interrupted, rewrite_months
-from linestate.plans.load import load_dimension
-from linestate.plans.warehouse import MONTH, Warehouse, months_of
-from linestate.schema import FACT_COLUMNS, KEY, LINE, LINE_TABLE, STATUS, TIME
+from linestate.operators.timeline import flag_redundant_heartbeats, latest_events
+from linestate.plans.fact_changes import appending, finish_interrupted, rewrite_partitions
+from linestate.plans.summaries import FactSummary
+from linestate.plans.warehouse import BY_MONTH, Warehouse
+from linestate.schema import FACT_COLUMNS, KEY, LINE, STATUS, TIME
 from linestate.sources.folders import Folder
 from linestate.sources.scratch import materialize, scratch_scope
 
 
 def _insert(warehouse: Warehouse, events: DataFrame) -> range:
     with appending(warehouse, events) as staged:
-        load_dimension(warehouse, staged.events, LINE, LINE_TABLE)
+        staged.add_lines(staged.events.select(LINE))
     return staged.keys
 
 
@@ -30,12 +30,13 @@ def merge_late_events(
 ) -> range:
     """Insert every loadable event whose line and second is not stored, however old it is.
 
-    Stored facts never change, and only the months that the feed touches are read. Returns the keys
-    given to the inserted facts.
+    Stored facts never change, and only the partitions that the feed touches are read. Returns the
+    keys given to the inserted facts.
     """
     events = materialize(loadable_events(clean_events(feed), precedence), "loadable")
     finish_interrupted(warehouse)
-    return _insert(warehouse, unstored_events(events, warehouse.facts(months_of(events))))
+    stored = warehouse.facts(warehouse.partitioning.of(events))
+    return _insert(warehouse, unstored_events(events, stored))
 
 
 def _usable_corrections(warehouse: Warehouse, rows: DataFrame, rejects: str) -> DataFrame:
@@ -55,12 +56,13 @@ def apply_corrections(warehouse: Warehouse, rows: DataFrame, rejects: str) -> Da
     """Update and insert facts from another store's rows. Nothing is deleted, and no key changes.
 
     Per line and second the row that was written last wins: the one with the highest ``event_key``,
-    then the highest status. Only months in which a status changes are rewritten. Returns the line,
-    time, status and ``outcome`` of each fact that was ``updated`` or ``inserted``.
+    then the highest status. Only partitions in which a status changes are rewritten. Returns the
+    line, time, status and ``outcome`` of each fact that was ``updated`` or ``inserted``.
     """
     finish_interrupted(warehouse)
     winners = materialize(_usable_corrections(warehouse, rows, rejects), "corrections")
-    stored = warehouse.facts(months_of(winners)).select(LINE, TIME, F.col(STATUS).alias("_stored"))
+    stored = warehouse.facts(warehouse.partitioning.of(winners))
+    stored = stored.select(LINE, TIME, F.col(STATUS).alias("_stored"))
     outcome = F.when(F.col("_stored").isNull(), "inserted").otherwise("updated")
     changes = materialize(
         winners.join(stored, [LINE, TIME], "left")
@@ -70,32 +72,61 @@ def apply_corrections(warehouse: Warehouse, rows: DataFrame, rejects: str) -> Da
     )
 
     updates = changes.where(F.col("outcome") == "updated").withColumnRenamed(STATUS, "_corrected")
-    months = months_of(updates)
-    matched = warehouse.facts(months).join(updates, [LINE, TIME], "left")
-    rewrite_months(warehouse, months, matched.withColumn(STATUS, F.coalesce("_corrected", STATUS)))
+    partitions = warehouse.partitioning.of(updates)
+    matched = warehouse.facts(partitions).join(updates, [LINE, TIME], "left")
+    corrected = matched.withColumn(STATUS, F.coalesce("_corrected", STATUS))
+    rewrite_partitions(warehouse, partitions, corrected)
     _insert(warehouse, changes.where(F.col("outcome") == "inserted"))
     return changes
 
 
+def _archive(redundant: DataFrame, archive: str) -> None:
+    spark, rows = redundant.sparkSession, BY_MONTH.add_to(redundant)
+    Folder(spark, archive).create()
+    archived = spark.read.schema(rows.schema).parquet(archive)
+    archived = archived.where(F.col(BY_MONTH.column).isin(BY_MONTH.of(redundant)))
+    rows.join(archived, KEY, "left_anti").write.parquet(archive, "append", BY_MONTH.column)
+
+
+def _last_two_events(events: DataFrame) -> DataFrame:
+    """Each line's last event, and the one before it, on which it depends if that one may go."""
+    from_end = F.row_number().over(Window.partitionBy(LINE).orderBy(F.desc(TIME)))
+    return events.withColumn("_from_end", from_end).where("_from_end <= 2").drop("_from_end")
+
+
 @scratch_scope()
 def compact_heartbeats(warehouse: Warehouse, cutoff: datetime, archive: str) -> None:
     """Move the heartbeats before the cutoff that no figure depends on to an archive folder.
 
     Cycles, uptime and downtime stay exactly as they were. The archive is written first and skips
     what it already holds, so the job can be run again after a stop at any point.
+
+    Partitions that lie wholly before the cutoff are then settled: as long as they stay unchanged,
+    later runs take each line's last two events from a summary and do not read them. One is touched
+    again only if it ends a line with a heartbeat and that line has since resumed.
     """
     finish_interrupted(warehouse)
-    flagged = materialize(
-        flag_redundant_heartbeats(warehouse.facts(), cutoff)
-        .withColumn(MONTH, month_number(TIME))
-        .where(F.col(MONTH) <= month_number(moment(cutoff))),
-        "heartbeats",
-    )
-    redundant = flagged.where("is_redundant").drop("is_redundant")
-    months = months_of(redundant)
-    in_months = F.col(MONTH).isin(months)
-
-    Folder(warehouse.spark, archive).create()
-    archived = warehouse.spark.read.schema(redundant.schema).parquet(archive).where(in_months)
-    redundant.join(archived, KEY, "left_anti").write.parquet(archive, "append", partitionBy=MONTH)
-    rewrite_months(warehouse, months, flagged.where(in_months & ~F.col("is_redundant")))
+    summary, layout = FactSummary(warehouse, "compaction"), warehouse.partitioning
+    settled, current = summary.versions(), warehouse.partition_versions()
+    if settled and settled == {key: current[key] for key in current if key <= max(settled)}:
+        edges = summary.read()
+    else:
+        settled, edges = {}, warehouse.facts([])
+
+    last = warehouse.spark.range(1).select(layout.number(moment(cutoff))).first()[0]
+    unsettled = current.keys() - settled.keys()
+    events = edges.unionByName(warehouse.facts([key for key in unsettled if key <= last]))
+    later = latest_events(warehouse.facts([key for key in unsettled if key > last]))
+    flagged = flag_redundant_heartbeats(events.unionByName(later, allowMissingColumns=True), cutoff)
+    redundant = materialize(flagged.where("is_redundant").select(*FACT_COLUMNS), "heartbeats")
+
+    _archive(redundant, archive)
+    partitions = layout.of(redundant)
+    remaining = warehouse.facts(partitions).join(redundant, KEY, "left_anti")
+    rewrite_partitions(warehouse, partitions, remaining)
+
+    current = warehouse.partition_versions()
+    now_settled = {key: current[key] for key in current if key < last or key in settled}
+    kept = warehouse.facts(now_settled.keys() - settled.keys())
+    kept = kept.unionByName(edges.join(redundant, KEY, "left_anti"))
+    summary.publish(_last_two_events(kept), now_settled)

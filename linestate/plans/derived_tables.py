@@ -1,16 +1,15 @@
 """Stored results that are kept current without going through all history again."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linestate.functions.status import is_boundary
-from linestate.functions.times import moment, month_number
-from linestate.operators.cleaning import is_after, unstored_events
-from linestate.operators.timeline import cycle_changes, latest_events
+from linestate.functions.times import from_epoch_seconds, month_number
+from linestate.operators.cleaning import earliest_second, is_after, latest_second, unstored_events
+from linestate.operators.grouping import hash_salt, salted_lookup
+from linestate.operators.timeline import cycle_changes, cycle_durations, latest_events
 from linestate.operators.totals import extend_totals
-from linestate.plans.warehouse import months_of
+from linestate.plans.warehouse import BY_MONTH
 from linestate.schema import LINE, STATUS, TIME
 from linestate.sources.scratch import materialize
 from linestate.sources.snapshots import SnapshotTable
@@ -20,6 +19,8 @@ _CYCLE_SCHEMA = (
     f"{LINE} STRING, start_timestamp TIMESTAMP_NTZ, stop_timestamp TIMESTAMP_NTZ, "
     f"duration_seconds BIGINT, {_STOP_MONTH} INT"
 )
+_MONTH = BY_MONTH.column
+_BOUNDARY_SCHEMA = f"{LINE} STRING, {STATUS} TINYINT, {TIME} TIMESTAMP_NTZ, {_MONTH} INT"
 
 # A sketch of 2 ** 14 buckets takes at most 16 KB and has a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -32,19 +33,35 @@ def refresh_totals(table: SnapshotTable, events: DataFrame) -> None:
     that is offered twice counts once. The fact table is not read.
     """
     totals = table.read()
-    mark = totals.agg(F.max("last_event_time")).first()[0]
+    mark = latest_second(totals, "last_event_time")
     table.publish(extend_totals(totals, events.where(is_after(mark))))
 
 
-def store_cycles(cycles: DataFrame, folder: str) -> None:
-    """Write cycles by the month of their STOP, replacing the months they cover and no others."""
-    writer = cycles.withColumn(_STOP_MONTH, month_number("stop_timestamp")).write
-    writer.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", _STOP_MONTH)
+def _replace_months(rows: DataFrame, folder: str, month: str) -> None:
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", month)
+
+
+def _write_cycles(cycles: DataFrame, folder: str) -> None:
+    by_month = cycles.withColumn(_STOP_MONTH, month_number("stop_timestamp"))
+    _replace_months(by_month, f"{folder}/cycles", _STOP_MONTH)
+
+
+def _write_last_boundaries(boundaries: DataFrame, folder: str) -> None:
+    last = boundaries.groupBy(LINE, month_number(TIME).alias(_MONTH)).agg(
+        F.max_by(STATUS, TIME).cast("tinyint").alias(STATUS), F.max(TIME).alias(TIME)
+    )
+    _replace_months(last, f"{folder}/last_boundaries", _MONTH)
+
+
+def store_cycles(facts: DataFrame, folder: str) -> None:
+    """Write the cycles by the month of their STOP, and each line's last START or STOP per month."""
+    _write_cycles(cycle_durations(facts), folder)
+    _write_last_boundaries(facts.where(is_boundary()), folder)
 
 
 def stored_cycles(spark: SparkSession, folder: str, months: list[int] | None = None) -> DataFrame:
     """The cycles that ``store_cycles`` wrote, of all months or of the given ones."""
-    cycles = spark.read.schema(_CYCLE_SCHEMA).parquet(folder)
+    cycles = spark.read.schema(_CYCLE_SCHEMA).parquet(f"{folder}/cycles")
     if months is not None:
         cycles = cycles.where(F.col(_STOP_MONTH).isin(months))
     return cycles.drop(_STOP_MONTH)
@@ -53,23 +70,32 @@ def stored_cycles(spark: SparkSession, folder: str, months: list[int] | None = N
 def correct_cycles(folder: str, facts: DataFrame, events: DataFrame) -> DataFrame:
     """Update the stored cycles of ``facts`` for loadable events that are merged into them.
 
-    Of the history before the earliest event, only each line's last START or STOP takes part, and
-    only months with a change are rewritten. No month can become empty, as a STOP that closed a
-    cycle always closes one. Returns the cycles that were ``added`` and ``removed``.
+    Only the lines of those events take part, and only their facts from the month of the earliest
+    one on; ``facts`` need not hold any older ones. All that matters of the months before is each
+    line's last START or STOP, which is stored. Only months with a change are rewritten, and none
+    can become empty, as a STOP that closed a cycle always closes one. Returns the cycles that were
+    ``added`` and ``removed``.
     """
-    offered = materialize(events.where(is_boundary()), "boundaries")
-    earliest = offered.agg(F.min(TIME)).first()[0] or datetime.max
-    stored, is_old = facts.where(is_boundary()), F.col(TIME) < moment(earliest)
-    context = latest_events(stored.where(is_old)).unionByName(
-        stored.where(~is_old).select(LINE, STATUS, TIME)
-    )
-    changes = materialize(cycle_changes(context, unstored_events(offered, facts)), "cycle-changes")
-
-    months = months_of(changes, "stop_timestamp")
-    earlier = stored_cycles(facts.sparkSession, folder, months)
+    spark = facts.sparkSession
+    offered = materialize(events.where(is_boundary()).select(LINE, STATUS, TIME), "boundaries")
+    earliest = F.lit(earliest_second(offered)).cast("long")
+    border = F.trunc(from_epoch_seconds(earliest).cast("date"), "month").cast("timestamp_ntz")
+    recent = facts.where(F.col(TIME) >= border).select(LINE, STATUS, TIME)
+    inserted = materialize(unstored_events(offered, recent), "inserted")
+
+    summaries = spark.read.schema(_BOUNDARY_SCHEMA).parquet(f"{folder}/last_boundaries")
+    before = latest_events(summaries.where(F.col(_MONTH) < month_number(border)))
+    lines = inserted.select(LINE, F.lit(True).alias("_affected")).distinct()
+    known = before.unionByName(recent.where(is_boundary()))
+    context = salted_lookup(known, lines, LINE, salt=hash_salt(TIME, 64)).where("_affected")
+    changes = materialize(cycle_changes(materialize(context, "context"), inserted), "cycle-changes")
+
+    earlier = stored_cycles(spark, folder, BY_MONTH.of(changes, "stop_timestamp"))
     untouched = earlier.join(changes, [LINE, "start_timestamp"], "left_anti")
     added = changes.where(F.col("outcome") == "added").drop("outcome")
-    store_cycles(untouched.unionByName(added), folder)
+    _write_cycles(untouched.unionByName(added), folder)
+    outdated = summaries.where(F.col(_MONTH).isin(BY_MONTH.of(inserted))).drop(_MONTH)
+    _write_last_boundaries(outdated.unionByName(inserted), folder)
     return changes
 
 

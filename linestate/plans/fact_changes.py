@@ -6,23 +6,26 @@ written in full to the journal and only then applied, in a way that can be repea
 changes facts begins with ``finish_interrupted``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from linestate.errors import ConstraintError
+from linestate.errors import DUPLICATE_KEY, refuse_violations
 from linestate.operators.integrity import column_checks, has_fraction
 from linestate.operators.numbering import PLACE, number_placed, place_rows
 from linestate.plans.journal import Entry
+from linestate.plans.summaries import changed_partitions
 from linestate.plans.warehouse import Warehouse
 from linestate.schema import (
     FACT_COLUMNS,
     FACT_TABLE,
     KEY,
     LINE,
+    LINE_TABLE,
     STATUS,
     STATUS_IDS,
     TABLE_SCHEMAS,
@@ -30,51 +33,68 @@ from linestate.schema import (
 )
 from linestate.sources.folders import OwnFolder
 
-_ROWS = "rows"
+_ROWS, _LINES = "rows", "lines"
 _PLACED_SCHEMA = f"{LINE} STRING, {STATUS} TINYINT, {TIME} TIMESTAMP_NTZ, {PLACE} BIGINT"
 
 
 @dataclass(frozen=True)
 class StagedFacts:
-    """Events that have passed the constraints, and the keys that they will be stored under."""
+    """Events that have passed the constraints, and the keys that they will be stored under.
+
+    ``add_lines`` takes a column of line ids, once, and returns how many were new to the dimension.
+    """
 
     events: DataFrame
     keys: range
+    add_lines: Callable[[DataFrame], int]
 
 
 def highest_key(warehouse: Warehouse) -> int:
-    """The highest event key so far, 0 if there is none.
+    """The highest event key given out so far, 0 if there is none.
 
-    The journal knows a key that was reached before, so Parquet statistics skip all older files.
+    The journal knows it as of the last change, so only partitions written since then are read.
     """
     last = warehouse.journal.last_entry()
-    reached = last.highest_key if last else None
-    facts = warehouse.facts()
-    if reached is not None:
-        facts = facts.where(F.col(KEY) > reached)
-    return facts.agg(F.coalesce(F.max(KEY), F.lit(reached or 0))).first()[0]
+    reached, known = (last.keys.stop - 1, last.partition_versions()) if last else (0, {})
+    if not (written := changed_partitions(known, warehouse.partition_versions())):
+        return reached
+    stored = warehouse.facts(written).agg(F.max(KEY)).first()[0] or 0
+    return max(stored, reached) if last else stored
+
+
+def _add_lines(warehouse: Warehouse, entry: Entry, lines: DataFrame) -> int:
+    """Add the lines that the dimension lacks, noting them in the journal for an undo."""
+    unseen = lines.distinct().join(warehouse.lines(), LINE, "left_anti")
+    seen = Observation()
+    unseen.observe(seen, F.count("*").alias("rows")).write.parquet((entry.folder / _LINES).path)
+    if count := seen.get["rows"]:
+        warehouse.append(LINE_TABLE, _noted_lines(warehouse, entry))
+    return count
 
 
 @contextmanager
-def appending(warehouse: Warehouse, events: DataFrame) -> Iterator[StagedFacts]:
+def appending(
+    warehouse: Warehouse, events: DataFrame, is_load: bool = False
+) -> Iterator[StagedFacts]:
     """Append events that are not stored yet, under the next keys in time order.
 
     They are checked and staged on entry, and reach the fact table when the block ends without an
     error. The block is the place to add their lines to the dimension.
     """
-    entry = Entry(warehouse.journal.next_folder(), highest_key(warehouse))
+    entry = Entry(warehouse.journal.next_folder(), highest_key(warehouse), is_load=is_load)
     files = OwnFolder.make(entry.folder, _ROWS)
     try:
-        count = _write_checked(events, files.path)
+        entry = replace(entry, appended=_write_checked(events, files.path))
         staged = warehouse.spark.read.schema(_PLACED_SCHEMA).parquet(files.path).drop(PLACE)
-        yield StagedFacts(staged, range(entry.highest_key + 1, entry.highest_key + 1 + count))
+        yield StagedFacts(staged, entry.keys, partial(_add_lines, warehouse, entry))
     except Exception:
         files.remove()
         raise
-    if count:
+    if entry.appended or is_load:
         entry.begin()
-        warehouse.append_facts(_staged_rows(warehouse, entry))
-        entry.finish()
+        if entry.appended:
+            warehouse.append_facts(_staged_rows(warehouse, entry))
+        entry.finish(warehouse.partition_versions())
     files.remove()
 
 
@@ -87,7 +107,7 @@ def _write_checked(events: DataFrame, path: str) -> int:
         **column_checks(),
         "unknown_status": ~F.col(STATUS).isin(*STATUS_IDS.values()),
         "fractional_time": has_fraction(),
-        "duplicate_key": F.col("_copy") > 1,
+        DUPLICATE_KEY: F.col("_copy") > 1,
     }
     seen = Observation()
     (
@@ -102,42 +122,83 @@ def _write_checked(events: DataFrame, path: str) -> int:
         .write.parquet(path, mode="append")
     )
     counts = seen.get
-    if violations := {name: counts[name] for name in checks if counts[name]}:
-        raise ConstraintError(f"batch refused; rows per broken constraint: {violations}")
+    refuse_violations({name: counts[name] for name in checks})
     return counts["rows"]
 
 
-def rewrite_months(warehouse: Warehouse, months: list[int], facts: DataFrame) -> None:
-    """Replace whole months of the fact table by ``facts``, which may be derived from them."""
-    if not months:
-        return
-    entry = Entry(warehouse.journal.next_folder(), highest_key(warehouse), months)
+def _replace(warehouse: Warehouse, entry: Entry) -> None:
+    warehouse.replace_facts(entry.partitions, _staged_rows(warehouse, entry))
+    if entry.is_undo:
+        warehouse.replace(LINE_TABLE, _noted_lines(warehouse, entry))
+    entry.finish(warehouse.partition_versions())
+
+
+def _stage_and_replace(warehouse: Warehouse, entry: Entry, facts: DataFrame) -> None:
     files = OwnFolder.make(entry.folder, _ROWS)
     facts.select(*FACT_COLUMNS).write.parquet(files.path, mode="append")
     entry.begin()
-    warehouse.replace_facts(months, _staged_rows(warehouse, entry))
-    entry.finish()
+    _replace(warehouse, entry)
     files.remove()
 
 
+def rewrite_partitions(warehouse: Warehouse, partitions: list[int], facts: DataFrame) -> None:
+    """Replace whole partitions of the fact table by ``facts``, which may be derived from them."""
+    if partitions:
+        entry = Entry(warehouse.journal.next_folder(), highest_key(warehouse), partitions)
+        # Without the rebalance, every task would write a file to every partition.
+        layout = warehouse.partitioning
+        _stage_and_replace(warehouse, entry, layout.add_to(facts).hint("rebalance", layout.column))
+
+
+def undo_last_load(warehouse: Warehouse) -> bool:
+    """Remove the facts, and then the lines, that the latest load added, as the journal has them.
+
+    The high-water mark falls back, so the feed can be loaded again; its keys are not reused.
+    Returns False, changing nothing, if that load is undone already. Raises ``ValueError`` if there
+    is no load, or if another job has changed the facts since and may rely on what it added.
+    """
+    finish_interrupted(warehouse)
+    load = warehouse.journal.last_entry()
+    if load and load.is_undo:
+        return False
+    if not (load and load.is_load) or load.partition_versions() != warehouse.partition_versions():
+        raise ValueError("the latest change to the warehouse is not a load")
+
+    was_loaded = F.col(KEY).between(load.keys.start, load.keys.stop - 1)
+    partitions = warehouse.partitioning.of(warehouse.facts().where(was_loaded))
+    undo = Entry(warehouse.journal.next_folder(), highest_key(warehouse), partitions, is_undo=True)
+    earlier_lines = warehouse.lines().join(_noted_lines(warehouse, load), LINE, "left_anti")
+    earlier_lines.write.parquet((undo.folder / _LINES).path)
+    _stage_and_replace(warehouse, undo, warehouse.facts(partitions).where(~was_loaded))
+    return True
+
+
 def finish_interrupted(warehouse: Warehouse) -> bool:
-    """Complete the change that an earlier job left half done, and say whether there was one."""
+    """Complete the change that an earlier job left half done, and say whether there was one.
+
+    Its staged rows stay in the journal, because a job removes only what it has written itself.
+    """
     entry = warehouse.journal.last_entry()
     if entry is None or entry.is_finished():
         return False
-    warehouse.find_months()
-    rows = _staged_rows(warehouse, entry)
-    if entry.months is None:
-        arrived = warehouse.facts().where(F.col(KEY) > entry.highest_key)
-        warehouse.append_facts(rows.join(arrived, KEY, "left_anti"))
-    else:
-        warehouse.replace_facts(entry.months, rows)
-    entry.finish()
+    warehouse.find_partitions()
+    if entry.partitions is not None:
+        _replace(warehouse, entry)
+        return True
+    arrived = warehouse.facts().where(F.col(KEY) > entry.highest_key)
+    warehouse.append_facts(_staged_rows(warehouse, entry).join(arrived, KEY, "left_anti"))
+    entry.finish(warehouse.partition_versions())
     return True
 
 
 def _staged_rows(warehouse: Warehouse, entry: Entry) -> DataFrame:
     read, path = warehouse.spark.read, (entry.folder / _ROWS).path
-    if entry.months is None:
+    if entry.partitions is None:
         return number_placed(read.schema(_PLACED_SCHEMA).parquet(path), KEY, entry.highest_key)
     return read.schema(TABLE_SCHEMAS[FACT_TABLE]).parquet(path)
+
+
+def _noted_lines(warehouse: Warehouse, entry: Entry) -> DataFrame:
+    """The lines that an append added, or those that remain after an undo."""
+    reader = warehouse.spark.read.schema(TABLE_SCHEMAS[LINE_TABLE])
+    return reader.parquet((entry.folder / _LINES).path)

@@ -1,4 +1,4 @@
-"""The record of changes to the fact table, which lets an interrupted one be finished.
+"""The record of changes to the warehouse, by which one can be finished, or a load undone.
 
 Each change has a numbered folder. Its rows are written there first, then ``plan.json`` says what to
 do with them, and ``done`` says that it has been done. A folder without a plan belongs to a job that
@@ -19,23 +19,38 @@ class Entry:
 
     Attributes:
         highest_key: The highest event key given out before it; None if nothing is known.
-        months: The months that its rows replace, or None if they are appended.
+        partitions: The partitions that its rows replace, or None if they are appended.
+        appended: How many facts it appends, under the keys that follow ``highest_key``.
+        is_load: It is the load of a feed, and has noted the lines that it added.
+        is_undo: It takes back the load before it, and replaces the line dimension as well.
     """
 
     folder: Folder
     highest_key: int | None
-    months: list[int] | None = None
+    partitions: list[int] | None = None
+    appended: int = 0
+    is_load: bool = False
+    is_undo: bool = False
+
+    @property
+    def keys(self) -> range:
+        first = (self.highest_key or 0) + 1
+        return range(first, first + self.appended)
 
     def begin(self) -> None:
-        plan = {"highest_key": self.highest_key, "months": self.months}
+        plan = {name: value for name, value in vars(self).items() if name != "folder"}
         self.folder.write_note(_PLAN, json.dumps(plan))
 
-    def finish(self) -> None:
-        self.folder.write_note(_DONE, "")
+    def finish(self, partition_versions: dict[int, str]) -> None:
+        self.folder.write_note(_DONE, json.dumps(list(partition_versions.items())))
 
     def is_finished(self) -> bool:
         return (self.folder / _DONE).exists()
 
+    def partition_versions(self) -> dict[int, str]:
+        """The state in which it left the fact table; empty if it is not finished."""
+        return dict(json.loads(self.folder.read_note(_DONE) or "[]"))
+
 
 class Journal:
     """The changes to one warehouse's facts, in the order in which they were begun."""
@@ -51,11 +66,11 @@ class Journal:
         """The latest change that was begun. All before it are finished."""
         for number in self._folder.numbered_children():
             if plan := (self._folder / number).read_note(_PLAN):
-                return Entry(self._folder / number, **json.loads(plan))
+                return Entry(self._folder / number, *json.loads(plan).values())
         return None
 
     def start_over(self) -> None:
         """Call off any unfinished change and forget which keys were given out."""
         entry = Entry(self.next_folder(), highest_key=None)
-        entry.finish()
+        entry.finish({})
         entry.begin()

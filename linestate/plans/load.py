@@ -2,35 +2,29 @@
 
 from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from linestate.errors import ConstraintError
+from linestate.errors import DUPLICATE_KEY, LINE_TOO_LONG, refuse_violations
 from linestate.functions.lines import is_overlong
 from linestate.functions.times import moment
 from linestate.operators.cleaning import (
     REASON,
+    events_after,
     invalid_rows,
     is_after,
     is_clean,
     loadable_events,
-    split_at_mark,
     validate,
 )
 from linestate.operators.numbering import number_rows
-from linestate.operators.timeline import latest_events, sequence_violations
+from linestate.operators.timeline import sequence_violations
 from linestate.plans.fact_changes import appending, finish_interrupted
+from linestate.plans.summaries import latest_stored_events
 from linestate.plans.warehouse import Warehouse
-from linestate.schema import (
-    KEY,
-    LINE,
-    LINE_TABLE,
-    MAX_LINE_ID_LENGTH,
-    MAX_STATUS_LENGTH,
-    REJECT_TABLE,
-    TIME,
-)
+from linestate.schema import KEY, LINE, MAX_LINE_ID_LENGTH, MAX_STATUS_LENGTH, REJECT_TABLE, TIME
 from linestate.sources.csv_files import write_csv
 from linestate.sources.database import Database
 from linestate.sources.scratch import materialize, scratch_scope
@@ -48,7 +42,8 @@ class LoadRules:
         check_sequence: Record in the reject table the new events that break the order START, ON,
             STOP. They are loaded all the same, so that no figure depends on this switch.
         record_rejects: Record invalid rows in the reject table as well as in the quarantine. They
-            have no identity, so a feed that is loaded again records them again.
+            have no identity, so a feed that is loaded again records them again, unless both loads
+            give the same ``batch_id``.
     """
 
     precedence: str | None = "record_id"
@@ -74,18 +69,17 @@ class LoadCounts:
         return self.raw_rows - self.quarantined_rows
 
 
-def _quarantine(validated: DataFrame, folder: str, **also_count: Column) -> LoadCounts:
-    """Replace the quarantine with the invalid rows, counting all rows in the same pass."""
+def _counting(validated: DataFrame, seen: Observation, **also_count: Column) -> DataFrame:
     conditions = {"raw_rows": F.lit(True), "quarantined_rows": ~is_clean(), **also_count}
-    seen = Observation()
     counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    write_csv(invalid_rows(validated.observe(seen, *counts)), folder)
-    return LoadCounts(**seen.get)
+    return validated.observe(seen, *counts)
 
 
 def validate_feed(feed: DataFrame, quarantine: str) -> LoadCounts:
-    """Check a feed and write its quarantine, without touching any warehouse."""
-    return _quarantine(validate(feed), quarantine)
+    """Check a feed and replace the quarantine by its invalid rows, without touching a warehouse."""
+    seen = Observation()
+    write_csv(invalid_rows(_counting(validate(feed), seen)), quarantine)
+    return LoadCounts(**seen.get)
 
 
 def load_dimension(warehouse: Warehouse, rows: DataFrame, column: str, table: str) -> int:
@@ -98,8 +92,16 @@ def load_dimension(warehouse: Warehouse, rows: DataFrame, column: str, table: st
 
 
 @scratch_scope()
-def append_rejects(warehouse: Warehouse, rows: DataFrame, run_time: datetime | None = None) -> None:
-    """Append rows that have an ``error_reason`` to the reject table, under the next free keys."""
+def append_rejects(
+    warehouse: Warehouse,
+    rows: DataFrame,
+    run_time: datetime | None = None,
+    batch_id: str | None = None,
+) -> None:
+    """Append rows that have an ``error_reason`` to the reject table, under the next free keys.
+
+    A batch with an id gets the same keys whenever it is offered, and only missing ones are added.
+    """
     rejects = rows.where(F.col(REASON).isNotNull()).select(
         F.substring(LINE, 1, MAX_LINE_ID_LENGTH).alias(LINE),
         F.substring("status_name", 1, MAX_STATUS_LENGTH).alias("status_name"),
@@ -107,13 +109,23 @@ def append_rejects(warehouse: Warehouse, rows: DataFrame, run_time: datetime | N
         REASON,
         moment((run_time or datetime.now()).replace(microsecond=0)).alias("rejection_timestamp"),
     )
-    last_key = warehouse.table(REJECT_TABLE).agg(F.max("reject_key")).first()[0] or 0
-    warehouse.append(REJECT_TABLE, number_rows(rejects, "reject_key", after=last_key))
+    stored_keys = warehouse.table(REJECT_TABLE).select("reject_key")
+    last_key = stored_keys.agg(F.max("reject_key")).first()[0] or 0
+    if batch_id is None:
+        warehouse.append(REJECT_TABLE, number_rows(rejects, "reject_key", after=last_key))
+        return
+    batches = warehouse.folder / "_reject_batches"
+    if batches.read_note(batch_id) is None:
+        batches.write_note(batch_id, str(last_key))
+    before_batch = int(batches.read_note(batch_id))
+    numbered = number_rows(rejects, "reject_key", [TIME, LINE, "status_name", REASON], before_batch)
+    arrived = stored_keys.where(F.col("reject_key") > before_batch)
+    warehouse.append(REJECT_TABLE, numbered.join(arrived, "reject_key", "left_anti"))
 
 
 def _record_out_of_order(warehouse: Warehouse, new: DataFrame, run_time: datetime | None) -> None:
     """Record the new events that break the order; each line goes on from its last stored event."""
-    breaches = sequence_violations(latest_events(warehouse.facts()).unionByName(new))
+    breaches = sequence_violations(latest_stored_events(warehouse).unionByName(new))
     reason = F.lower(F.concat_ws("_after_", "status_name", "previous_status"))
     # An attempt that stopped before its commit may have recorded them already.
     unrecorded = breaches.withColumn(REASON, reason).join(
@@ -122,62 +134,81 @@ def _record_out_of_order(warehouse: Warehouse, new: DataFrame, run_time: datetim
     append_rejects(warehouse, unrecorded, run_time)
 
 
+class _Batch(NamedTuple):
+    counts: LoadCounts
+    invalid: DataFrame
+    late_lines: DataFrame
+    new: DataFrame
+
+
 def _screen(
-    validated: DataFrame, mark: datetime | None, quarantine: str
-) -> tuple[LoadCounts, DataFrame, DataFrame]:
-    """Quarantine a batch, and return its counts, its late events and its new ones.
+    validated: DataFrame, mark: int | None, quarantine: str, keep_invalid: bool = False
+) -> _Batch:
+    """Quarantine a feed, and sort its rows by what is to become of them.
 
-    Until ``_settle`` has seen how many of the new rows are repeats, all of them count as loaded.
+    One pass over the feed counts its rows and sets aside those that cannot become facts. Reading
+    the new events takes a second, unless there are none. Until ``_settle`` has seen how many of
+    them are repeats, all of them count as loaded.
     """
-    fits = is_clean() & ~is_overlong()
-    counts = _quarantine(
+    fits, seen = is_clean() & ~is_overlong(), Observation()
+    is_late = fits & ~is_after(mark)
+    counted = _counting(
         validated,
-        quarantine,
+        seen,
         overlong_rows=is_clean() & is_overlong(),
-        late_rows=fits & ~is_after(mark),
+        late_rows=is_late,
         loaded_rows=fits & is_after(mark),
     )
-    late, new = split_at_mark(validated, mark)
-    # A side that is known to be empty costs no further scan of the feed.
-    return counts, late.where(F.lit(counts.late_rows > 0)), new.where(F.lit(counts.loaded_rows > 0))
+    if mark is None and not keep_invalid:
+        invalid, late_lines = counted.where(~is_clean()), validated.select(LINE).limit(0)
+    else:
+        if_invalid = F.when(~is_clean(), F.struct("*")).alias("row")
+        aside = materialize(counted.where(is_late | ~is_clean()).select(LINE, if_invalid), "aside")
+        invalid = aside.where("row IS NOT NULL").select("row.*")
+        late_lines = aside.where("row IS NULL").select(LINE)
+    write_csv(invalid_rows(invalid), quarantine)
+    counts = LoadCounts(**seen.get)
+    new = events_after(validated, mark).where(F.lit(counts.loaded_rows > 0))
+    return _Batch(counts, invalid, late_lines, new)
 
 
 def _settle(counts: LoadCounts, distinct_rows: int, strict: bool) -> LoadCounts:
     """Count the repeats among the new rows; a strict load ends here if any row was set aside."""
     repeats = counts.loaded_rows - distinct_rows
-    if strict and (counts.overlong_rows or repeats):
-        raise ConstraintError(
-            f"batch refused: {counts.overlong_rows} rows have an over-long line id "
-            f"and {repeats} repeat a line and second"
-        )
+    if strict:
+        refuse_violations({LINE_TOO_LONG: counts.overlong_rows, DUPLICATE_KEY: repeats})
     return replace(counts, loaded_rows=distinct_rows, duplicate_rows=repeats)
 
 
+@scratch_scope()
 def load_feed(
     warehouse: Warehouse,
     feed: DataFrame,
     quarantine: str,
     rules: LoadRules = LoadRules(),
     run_time: datetime | None = None,
+    batch_id: str | None = None,
 ) -> LoadCounts:
     """Append the events of a feed that are later than everything stored.
 
     The high-water mark is one for all lines, so loading a feed again changes nothing, and an event
     at or before the mark is counted as late and left out. Its line still joins the dimension. To
-    keep such events, use ``corrections.merge_late_events``.
+    keep such events, use ``corrections.merge_late_events``. The feed is read twice at most.
     """
     validated = validate(feed)
     finish_interrupted(warehouse)
-    counts, late, new = _screen(validated, warehouse.high_water_mark(), quarantine)
+    batch = _screen(validated, warehouse.high_water_mark(), quarantine, rules.record_rejects)
 
-    with appending(warehouse, loadable_events(new, rules.precedence)) as staged:
-        counts = _settle(counts, len(staged.keys), rules.strict)
-        lines = staged.events.select(LINE).union(late.select(LINE))
-        new_lines = load_dimension(warehouse, lines, LINE, LINE_TABLE)
+    with appending(warehouse, loadable_events(batch.new, rules.precedence), is_load=True) as staged:
+        counts = _settle(batch.counts, len(staged.keys), rules.strict)
+        new_lines = staged.add_lines(staged.events.select(LINE).union(batch.late_lines))
         if rules.record_rejects:
-            append_rejects(warehouse, validated, run_time)
+            append_rejects(warehouse, batch.invalid, run_time, batch_id)
         if rules.check_sequence and staged.keys:
             _record_out_of_order(warehouse, staged.events, run_time)
+    if rules.check_sequence and staged.keys:
+        # Brought up to date now, it spares the next batch the partitions that this one wrote.
+        latest_stored_events(warehouse)
     return replace(counts, new_lines=new_lines)
 
 
@@ -188,12 +219,12 @@ def load_into_database(
     """The same load into a star schema in a relational database, which has no reject table."""
     if rules.check_sequence or rules.record_rejects:
         raise ValueError("a relational database has no reject table to record rows in")
-    counts, late, new = _screen(validate(feed), database.high_water_mark(), quarantine)
-    events = loadable_events(new, rules.precedence)
+    batch = _screen(validate(feed), database.high_water_mark(), quarantine)
+    events = loadable_events(batch.new, rules.precedence)
     facts = number_rows(events, KEY, [TIME, LINE], after=database.highest_key())
-    counts = _settle(counts, facts.count(), rules.strict)
+    counts = _settle(batch.counts, facts.count(), rules.strict)
 
-    lines = facts.select(LINE).union(late.select(LINE)).distinct()
+    lines = facts.select(LINE).union(batch.late_lines).distinct()
     new_lines = materialize(lines.join(database.lines(), LINE, "left_anti"), "lines")
     database.append_lines(new_lines)
     database.append_facts(facts)

@@ -13,7 +13,14 @@ from linestate.plans.load import LoadCounts, LoadRules, load_feed, load_into_dat
 from linestate.plans.report import Answers, answer_questions, write_report
 from linestate.plans.warehouse import Warehouse
 from linestate.schema import FEED_COLUMNS
-from linestate.sources.csv_files import check_headers, parse_uploads, read_uploads, write_csv
+from linestate.sources.csv_files import (
+    REQUIRED_HEADERS,
+    read_feed_csv,
+    read_uploads,
+    records_or_refusals,
+    upload_names,
+    write_csv,
+)
 from linestate.sources.database import Database
 from linestate.sources.scratch import materialize
 
@@ -26,15 +33,30 @@ class RunResult:
     answers: Answers
 
 
+def extract_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Read CSV files that share one header as a feed, parsed once for the passes of a load.
+
+    A ``record_id`` is read as a number, so that it can decide among repeats; other text is null.
+    """
+    feed = read_feed_csv(spark, path, multiline)
+    if "record_id" in feed.columns:
+        feed = feed.withColumn("record_id", F.col("record_id").try_cast("bigint"))
+    return materialize(feed, "feed")
+
+
 def extract_uploads(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Read a folder of CSV uploads as one feed, parsed once for the several passes of a load.
 
-    Files that lack a required column are left out and listed in ``<output>/refused_files``.
+    Files that lack a required column, as empty ones do, are left out and listed in
+    ``<output>/refused_files``.
     """
     uploads = read_uploads(spark, folder)
-    refused = check_headers(uploads).where(F.col("first_missing").isNotNull())
-    write_csv(refused.select("file_name", "first_missing"), f"{output}/refused_files")
-    return materialize(parse_uploads(uploads), "feed")
+    parsed = materialize(records_or_refusals(uploads), "feed")
+    files = parsed.select("file_name", "first_missing").distinct()
+    empty = upload_names(uploads).join(files, "file_name", "left_anti")
+    refused = files.dropna().union(empty.withColumn("first_missing", F.lit(REQUIRED_HEADERS[0])))
+    write_csv(refused, f"{output}/refused_files")
+    return parsed.where("is_record").drop("file_name", "first_missing", "is_record")
 
 
 def run_pipeline(

@@ -3,29 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linestate.errors import DUPLICATE_KEY, LINE_TOO_LONG
 from linestate.functions.lines import is_overlong
 from linestate.functions.measures import sum_where, zero_if_null
 from linestate.operators.cleaning import clean_rows, is_clean, validate
+from linestate.plans.strict_load import ACCEPTED
 from linestate.schema import LINE, TIME
 from linestate.sources.csv_files import check_headers, parse_uploads
 from linestate.sources.scratch import materialize
 
-ACCEPTED = "accepted"
-
 
 def _verdicts(headers: DataFrame, validated: DataFrame) -> DataFrame:
     clean = F.col("clean")
     slots = validated.groupBy("file_id", LINE, TIME, is_clean().alias("clean")).count()
     findings = slots.groupBy("file_id").agg(
-        F.bool_or(clean & is_overlong()).alias("line_too_long"),
-        F.bool_or(clean & (F.col("count") > 1)).alias("duplicate_key"),
+        F.bool_or(clean & is_overlong()).alias(LINE_TOO_LONG),
+        F.bool_or(clean & (F.col("count") > 1)).alias(DUPLICATE_KEY),
         sum_where(clean, "count").alias("clean_rows"),
         sum_where(~clean, "count").alias("quarantined_rows"),
     )
     verdict = (
         F.when(F.col("first_missing").isNotNull(), "missing_column")
-        .when(F.col("line_too_long"), "line_too_long")
-        .when(F.col("duplicate_key"), "duplicate_key")
+        .when(F.col(LINE_TOO_LONG), LINE_TOO_LONG)
+        .when(F.col(DUPLICATE_KEY), DUPLICATE_KEY)
         .otherwise(ACCEPTED)
     )
     return headers.join(findings, "file_id", "left").select(

@@ -4,6 +4,10 @@ They give the same rows as the functions of the same names in ``operators``. A c
 as text, which is why they are written out here.
 """
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
 from linestate.schema import FACT_TABLE, START, STATUS_TABLE, STOP
 
 # Every event with its line's next one. The window covers one week of one line, so that a busy line
@@ -37,9 +41,9 @@ WITH weekly AS (
 VIEW_NAMES = ("cycle_pairs", "cycle_durations", "event_sequences", "line_uptime_downtime")
 
 
-def view_definitions(database: str) -> dict[str, str]:
-    """The query of each view over the tables of a database, each after the views it builds on."""
-    facts = f"{database}.{FACT_TABLE}"
+def view_definitions(qualified: Callable[[str], str]) -> dict[str, str]:
+    """The query of each view, after those it builds on. ``qualified`` completes a name."""
+    facts = qualified(FACT_TABLE)
     cycle_pairs = f"""
         {_STEPS.format(events=f"{facts} WHERE status_id IN ({START}, {STOP})")}
         SELECT production_line_id, event_time AS start_timestamp,
@@ -49,7 +53,7 @@ def view_definitions(database: str) -> dict[str, str]:
     cycle_durations = f"""
         SELECT production_line_id, start_timestamp, next_event_timestamp AS stop_timestamp,
                CAST(next_event_timestamp - start_timestamp AS BIGINT) AS duration_seconds
-        FROM {database}.cycle_pairs
+        FROM {qualified("cycle_pairs")}
         WHERE next_event_status_id = {STOP}
     """
     event_sequences = f"""
@@ -58,14 +62,22 @@ def view_definitions(database: str) -> dict[str, str]:
                status_name AS event_start_status, next_time AS event_next_time,
                next_status_id AS event_next_status_id,
                CAST(next_time - event_time AS BIGINT) AS gap_seconds
-        FROM steps JOIN {database}.{STATUS_TABLE} USING (status_id)
+        FROM steps JOIN {qualified(STATUS_TABLE)} USING (status_id)
     """
     line_uptime_downtime = f"""
         SELECT production_line_id,
                sum(if(event_start_status = 'STOP', 0, gap_seconds)) AS total_uptime_seconds,
                sum(if(event_start_status = 'STOP', gap_seconds, 0)) AS floor_downtime_seconds
-        FROM {database}.event_sequences
+        FROM {qualified("event_sequences")}
         GROUP BY production_line_id
     """
     queries = (cycle_pairs, cycle_durations, event_sequences, line_uptime_downtime)
     return dict(zip(VIEW_NAMES, queries))
+
+
+def define_session_views(facts: DataFrame, statuses: DataFrame) -> None:
+    """Define or replace the two tables and the four views by their bare names, in one session."""
+    facts.createOrReplaceTempView(FACT_TABLE)
+    statuses.createOrReplaceTempView(STATUS_TABLE)
+    for name, query in view_definitions(lambda relation: relation).items():
+        facts.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")

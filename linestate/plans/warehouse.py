@@ -1,15 +1,18 @@
 """The star schema as a database of Parquet tables in Spark's catalog."""
 
+import hashlib
 import json
 import re
-from collections.abc import Collection
-from datetime import datetime
+from collections import defaultdict
+from collections.abc import Callable, Collection
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linestate.functions.times import month_number
+from linestate.functions.times import day_number, month_number
+from linestate.operators.cleaning import latest_second
 from linestate.plans.journal import Journal
 from linestate.plans.views import VIEW_NAMES, view_definitions
 from linestate.schema import (
@@ -24,29 +27,51 @@ from linestate.schema import (
 from linestate.sources.folders import Folder
 from linestate.sources.tables import literal_table
 
-MONTH = "event_month"
 
+class Partitioning(NamedTuple):
+    """How facts are divided: a partition ``column``, and the ``number`` a time has in it."""
 
-def months_of(rows: DataFrame, time: str = TIME) -> list[int]:
-    """The months that these rows fall into, which are at most twelve numbers per year of data."""
-    return sorted(row[0] for row in rows.select(month_number(time)).distinct().collect())
+    column: str
+    number: Callable[[Column | str], Column]
+
+    def of(self, rows: DataFrame, time: str = TIME) -> list[int]:
+        """The partitions that these rows fall into, which are at most 366 numbers per year."""
+        return sorted(row[0] for row in rows.select(self.number(time)).distinct().collect())
+
+    def add_to(self, facts: DataFrame) -> DataFrame:
+        return facts.select(*FACT_COLUMNS, self.number(TIME).alias(self.column))
+
+
+BY_DAY = Partitioning("event_day", day_number)
+BY_MONTH = Partitioning("event_month", month_number)
 
 
 class Warehouse:
     """Four tables and four views in one database, with one writer at a time.
 
     The tables keep their files under ``location``, so ``set_up`` finds them again even if the
-    catalog does not outlive the application. Facts are partitioned by month, so that corrections
-    and late events touch only the months they concern.
+    catalog does not outlive the application. A correction rewrites only the partitions of the facts
+    that it changes, so days suit a large floor, and months one whose days would make tiny files.
+    Facts that are stored already keep their partitioning.
     """
 
-    def __init__(self, spark: SparkSession, database: str, location: str):
+    def __init__(
+        self, spark: SparkSession, database: str, location: str, partitioning: Partitioning = BY_DAY
+    ):
         if not re.fullmatch(r"[A-Za-z_]\w*", database, re.ASCII):
             raise ValueError(f"not a valid database name: {database!r}")
         self.spark = spark
         self.database = database
         self.folder = Folder(spark, location).absolute()
         self.journal = Journal(self.folder / "_journal")
+        self.partitioning = self._stored_partitioning() or partitioning
+
+    def _stored_partitioning(self) -> Partitioning | None:
+        if self.spark.catalog.tableExists(self.qualified(FACT_TABLE)):
+            columns = self.table(FACT_TABLE).columns
+        else:
+            columns = [name.partition("=")[0] for name in (self.folder / FACT_TABLE).children()]
+        return next((known for known in (BY_DAY, BY_MONTH) if known.column in columns), None)
 
     def set_up(
         self, create_database: bool = True, reset_tables: bool = False, define_views: bool = True
@@ -74,15 +99,9 @@ class Warehouse:
 
     def define_views(self) -> None:
         """Define or replace the four analytical views. No data changes."""
-        for name, query in view_definitions(self.database).items():
+        for name, query in view_definitions(self.qualified).items():
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
-    def use_views(self) -> None:
-        """Let this session query the four views by their bare names."""
-        for name in VIEW_NAMES:
-            query = f"SELECT * FROM {self.qualified(name)}"
-            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
-
     def _require_own_location(self) -> None:
         """Refuse a database name that the catalog already has for a warehouse somewhere else."""
         facts = self.qualified(FACT_TABLE)
@@ -98,14 +117,14 @@ class Warehouse:
         folder = self.folder / table
         found_again = folder.exists()
         folder.create()
-        partitioning = f"PARTITIONED BY ({MONTH} INT)" if table == FACT_TABLE else ""
+        layout = f"PARTITIONED BY ({self.partitioning.column} INT)" if table == FACT_TABLE else ""
         self.spark.sql(
             f"CREATE TABLE {self.qualified(table)} ({TABLE_SCHEMAS[table]}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'static') {partitioning} LOCATION {{path}}",
+            f"OPTIONS (partitionOverwriteMode 'static') {layout} LOCATION {{path}}",
             path=folder.path,
         )
-        if found_again and partitioning:
-            self.find_months()
+        if found_again and layout:
+            self.find_partitions()
 
     def _reset_tables(self) -> None:
         self.journal.start_over()
@@ -113,7 +132,7 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
             self._create_table(table)
             # Dropping a table that has its own location leaves its rows there.
-            self._no_rows(table).write.insertInto(self.qualified(table), overwrite=True)
+            self.replace(table, self._no_rows(table))
 
     def _no_rows(self, table: str) -> DataFrame:
         nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.table(table).dtypes]
@@ -132,22 +151,36 @@ class Warehouse:
     def lines(self) -> DataFrame:
         return self.table(LINE_TABLE)
 
-    def facts(self, months: Collection[int] | None = None) -> DataFrame:
-        """The stored events, of all months or of the given ones."""
-        stored = self.table(FACT_TABLE)
-        if months is not None:
-            stored = stored.where(F.col(MONTH).isin(list(months)))
+    def facts(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The events stored now, in all partitions or in the given ones; no others are listed."""
+        root = self.folder / FACT_TABLE
+        paths = [root.path]
+        if partitions is not None:
+            present = sorted(set(partitions) & set(self.partitions()))
+            paths = [(root / f"{self.partitioning.column}={number}").path for number in present]
+        stored = self.spark.read.schema(TABLE_SCHEMAS[FACT_TABLE]).parquet(*paths)
         return stored.select(*FACT_COLUMNS)
 
-    def months(self) -> list[int]:
+    def partitions(self) -> list[int]:
         """The partitions of the fact table, oldest first."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.qualified(FACT_TABLE)}").collect()
-        return sorted(int(row[0].removeprefix(f"{MONTH}=")) for row in partitions)
-
-    def high_water_mark(self) -> datetime | None:
-        """The latest stored event time over all lines. Only the newest month is read."""
-        for month in reversed(self.months()):
-            if mark := self.facts([month]).agg(F.max(TIME)).first()[0]:
+        prefix, names = f"{self.partitioning.column}=", (self.folder / FACT_TABLE).children()
+        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
+    def partition_versions(self) -> dict[int, str]:
+        """A digest of each partition's file names, which every write to it changes."""
+        names = defaultdict(list)
+        for path in sorted(self.facts().inputFiles()):
+            folder, name = path.split("/")[-2:]
+            names[int(folder.partition("=")[2])].append(name)
+        return {
+            number: hashlib.sha256(" ".join(files).encode()).hexdigest()[:16]
+            for number, files in names.items()
+        }
+
+    def high_water_mark(self) -> int | None:
+        """The latest stored time over all lines, in epoch seconds, from the newest partition."""
+        for partition in reversed(self.partitions()):
+            if (mark := latest_second(self.facts([partition]))) is not None:
                 return mark
         return None
 
@@ -159,30 +192,36 @@ class Warehouse:
         ]
         return dict(reduce(DataFrame.union, counts).collect())
 
+    def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
+        rows.select(*self.table(table).columns).write.insertInto(self.qualified(table), overwrite)
+        # A stream's batch belongs to a session of its own, whose writes this one does not notice.
+        self.spark.catalog.refreshTable(self.qualified(table))
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Append rows as they are, matching columns by name."""
-        rows.select(*self.table(table).columns).write.insertInto(self.qualified(table))
+        self._insert(table, rows, overwrite=False)
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Make these rows, which must not be read from it, the whole content of a table."""
+        self._insert(table, rows, overwrite=True)
 
     def append_facts(self, facts: DataFrame) -> None:
         """Append facts that have their keys and are known to be valid."""
-        self.append(FACT_TABLE, _with_month(facts))
-
-    def replace_facts(self, months: Collection[int], facts: DataFrame) -> None:
-        """Make ``facts`` the whole content of the given months, and leave the others alone."""
-        writer = _with_month(facts).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet((self.folder / FACT_TABLE).path, mode="overwrite", partitionBy=MONTH)
-        for emptied in set(months) - set(months_of(facts)):
+        self.append(FACT_TABLE, self.partitioning.add_to(facts))
+
+    def replace_facts(self, partitions: Collection[int], facts: DataFrame) -> None:
+        """Make ``facts`` the whole content of the given partitions, and leave the others alone."""
+        column = self.partitioning.column
+        writer = self.partitioning.add_to(facts).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet((self.folder / FACT_TABLE).path, mode="overwrite", partitionBy=column)
+        self.find_partitions()
+        for emptied in set(partitions) - set(self.partitioning.of(facts)):
             self.spark.sql(
-                f"INSERT OVERWRITE {self.qualified(FACT_TABLE)} PARTITION ({MONTH} = {emptied}) "
+                f"INSERT OVERWRITE {self.qualified(FACT_TABLE)} PARTITION ({column} = {emptied}) "
                 "SELECT * FROM {no_rows}",
-                no_rows=self._no_rows(FACT_TABLE).drop(MONTH),
+                no_rows=self._no_rows(FACT_TABLE).drop(column),
             )
-        self.find_months()
 
-    def find_months(self) -> None:
+    def find_partitions(self) -> None:
         """Tell the catalog about partitions and files that were written without it."""
         self.spark.catalog.recoverPartitions(self.qualified(FACT_TABLE))
-
-
-def _with_month(facts: DataFrame) -> DataFrame:
-    return facts.select(*FACT_COLUMNS, month_number(TIME).alias(MONTH))

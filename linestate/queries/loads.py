@@ -1,4 +1,4 @@
-"""Loading the feed into the warehouse: first loads, increments and dry runs."""
+"""Loading the feed into the warehouse: first loads, increments, dry runs, refusals and undos."""
 
 from dataclasses import astuple, fields
 from datetime import datetime
@@ -6,24 +6,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linestate.functions.status import is_stop
+from linestate.functions.times import epoch_seconds, from_epoch_seconds
 from linestate.operators.cleaning import REASON, clean_events, fitting_events, validate
-from linestate.plans.load import (
-    LoadCounts,
-    LoadRules,
-    append_rejects,
-    load_dimension,
-    load_feed,
-    validate_feed,
-)
+from linestate.operators.integrity import facts_per_line
+from linestate.plans.fact_changes import undo_last_load
+from linestate.plans.load import LoadCounts, LoadRules, append_rejects, load_dimension, load_feed
+from linestate.plans.pipeline import run_pipeline
+from linestate.plans.strict_load import load_until_accepted
 from linestate.queries.shared_sql import FEED, INCREMENT, NEXT_KEY, timeline_ctes
-from linestate.queries.workspace import empty_warehouse, stored_warehouse, two_loads
+from linestate.queries.timeline import REPORT_LINE
+from linestate.queries.workspace import catalog_scope, empty_warehouse, stored_warehouse, two_loads
 from linestate.schema import LINE, LINE_TABLE, REJECT_TABLE, TIME
-from linestate.sources.scratch import scratch_folder, split_into_batches
-from linestate.sources.tables import literal_table, read_facts, read_feed, read_lines
+from linestate.sources.scratch import materialize, scratch_folder, split_into_batches
+from linestate.sources.tables import literal_table, read_feed, read_lines
 
 RUN_TIMES = (datetime(2024, 4, 1, 6), datetime(2024, 4, 11, 6))
 
 
+@catalog_scope()
 def initial_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact table after the feed is loaded into an empty warehouse."""
     warehouse = empty_warehouse(spark)
@@ -36,6 +37,7 @@ SELECT row_number() OVER (ORDER BY event_time, production_line_id) AS event_key,
 """
 
 
+@catalog_scope()
 def incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored facts after the feed is loaded twice; the second load adds nothing."""
     warehouse = stored_warehouse(spark, sf_dir)
@@ -50,6 +52,7 @@ SELECT * FROM fact_process_events UNION ALL SELECT {NEXT_KEY}, * FROM appended
 """
 
 
+@catalog_scope()
 def delivery_load_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the deliveries one after another, and account for every row of each."""
     warehouse = stored_warehouse(spark, sf_dir)
@@ -60,7 +63,8 @@ def delivery_load_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
         counts = load_feed(warehouse, delivery, f"{quarantine}/delivery={number}")
         rows.append((number, *astuple(counts), warehouse.high_water_mark()))
     counted = ", ".join(f"{field.name} BIGINT" for field in fields(LoadCounts))
-    return literal_table(spark, rows, f"delivery_no INT, {counted}, mark_after TIMESTAMP_NTZ")
+    deliveries = literal_table(spark, rows, f"delivery_no INT, {counted}, mark_after BIGINT")
+    return deliveries.withColumn("mark_after", from_epoch_seconds("mark_after"))
 
 
 # Every row with the high-water mark before and after its delivery.
@@ -103,15 +107,18 @@ GROUP BY delivery_no, mark_after
 """
 
 
+@catalog_scope()
 def validate_only_run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Validate and quarantine the feed with loading off; counts of it and of the stored tables."""
-    counts = validate_feed(read_feed(spark, sf_dir), scratch_folder(spark, "quarantine"))
+    """Run the whole job with loading off; counts of the feed, and of the warehouse afterwards."""
+    warehouse, output = stored_warehouse(spark, sf_dir), scratch_folder(spark, "output")
+    feed = read_feed(spark, sf_dir)
+    counts = run_pipeline(warehouse, feed, output, line_id=REPORT_LINE, load_data=False).counts
     row = {
         "raw_rows": counts.raw_rows,
         "clean_rows": counts.clean_rows,
         "quarantined_rows": counts.quarantined_rows,
-        "fact_rows": read_facts(spark, sf_dir).count(),
-        "line_rows": read_lines(spark, sf_dir).count(),
+        "fact_rows": warehouse.facts().count(),
+        "line_rows": warehouse.lines().count(),
     }
     return literal_table(spark, [tuple(row.values())], ", ".join(f"{name} BIGINT" for name in row))
 
@@ -125,6 +132,7 @@ FROM checked
 """
 
 
+@catalog_scope()
 def reject_table_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The reject table after two loads have each appended their invalid rows."""
     warehouse = empty_warehouse(spark)
@@ -143,6 +151,7 @@ WHERE error_reason IS NOT NULL
 """
 
 
+@catalog_scope()
 def dimension_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The line dimension after the feed's lines are added twice, with the new ones marked."""
     warehouse, known = empty_warehouse(spark), read_lines(spark, sf_dir)
@@ -160,6 +169,7 @@ FROM (SELECT * FROM dim_production_line UNION SELECT production_line_id FROM loa
 """
 
 
+@catalog_scope()
 def sequence_checked_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the feed, and return the new events that were recorded as breaking the status order."""
     warehouse = stored_warehouse(spark, sf_dir)
@@ -175,3 +185,98 @@ SELECT production_line_id, event_time, status_name,
 FROM steps SEMI JOIN appended USING (production_line_id, event_time)
 WHERE error_reason IN ('start_after_start', 'start_after_on', 'on_after_stop', 'stop_after_stop')
 """
+
+
+@catalog_scope()
+def strict_batch_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Offer the feed without repair until it passes; each verdict, and the warehouse after it."""
+    warehouse, quarantine = stored_warehouse(spark, sf_dir), scratch_folder(spark, "quarantine")
+    measures = F.count("*"), F.count_if(is_stop()), epoch_seconds(F.max(TIME))
+    verdicts = load_until_accepted(warehouse, read_feed(spark, sf_dir), quarantine)
+    rows = [
+        (attempt, *verdict, warehouse.lines().count(), *warehouse.facts().agg(*measures).first())
+        for attempt, verdict in enumerate(verdicts, start=1)
+    ]
+    numbers = ("offending_rows", "line_rows", "fact_rows", "stop_rows", "mark_after")
+    schema = "attempt INT, verdict STRING, " + ", ".join(f"{name} BIGINT" for name in numbers)
+    attempts = literal_table(spark, rows, schema)
+    return attempts.withColumn("mark_after", from_epoch_seconds("mark_after"))
+
+
+STRICT_BATCH_LOAD_SQL = f"""{INCREMENT}, verdicts (step, verdict, offending_rows) AS (
+    SELECT 1, 'line_too_long', count(*) FROM clean WHERE length(production_line_id) > 10
+    UNION ALL
+    SELECT 2, 'duplicate_key', count(*) - count(DISTINCT (production_line_id, event_time))
+    FROM clean SEMI JOIN appended USING (production_line_id, event_time)
+    UNION ALL
+    SELECT 3, 'accepted', 0
+), states (accepted, line_rows, fact_rows, stop_rows, mark_after) AS (
+    SELECT false, (SELECT count(*) FROM dim_production_line),
+           count(*), count(*) FILTER (status_id = 3), max(event_time)
+    FROM fact_process_events
+    UNION ALL
+    SELECT true, (
+               SELECT count(*)
+               FROM (FROM dim_production_line UNION SELECT production_line_id FROM loadable)
+           ),
+           count(*), count(*) FILTER (status_id = 3), max(event_time)
+    FROM after_load
+)
+SELECT row_number() OVER (ORDER BY step) AS attempt, * EXCLUDE (step, accepted)
+FROM verdicts JOIN states ON accepted = (step = 3)
+WHERE accepted OR offending_rows > 0
+"""
+
+
+@catalog_scope()
+def delivery_rollback(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the last delivery after the others and undo it; what each line lost and has left."""
+    warehouse, feed = stored_warehouse(spark, sf_dir), read_feed(spark, sf_dir)
+    last_delivery = feed.agg(F.max("delivery_no")).first()[0] or 0
+    for batch in two_loads(feed, last_delivery - 1):
+        load_feed(warehouse, batch, scratch_folder(spark, "quarantine"))
+
+    loaded = facts_per_line(warehouse.facts(), warehouse.lines())
+    before = materialize(loaded.select(LINE, F.col("fact_rows").alias("rows_before")), "loaded")
+    undo_last_load(warehouse)
+    after = before.join(facts_per_line(warehouse.facts(), warehouse.lines()), LINE, "left")
+    remaining = F.coalesce("fact_rows", F.lit(0))
+    return after.select(
+        LINE,
+        F.col("fact_rows").isNull().alias("line_removed"),
+        (F.col("rows_before") - remaining).alias("removed_facts"),
+        remaining.alias("fact_rows"),
+        "last_event_time",
+    )
+
+
+DELIVERY_ROLLBACK_SQL = f"""{FEED}, offered AS (
+    SELECT DISTINCT production_line_id, event_time,
+           delivery_no = (SELECT max(delivery_no) FROM raw_status_events) AS is_last
+    FROM clean
+    WHERE length(production_line_id) <= 10
+), remaining AS (
+    SELECT production_line_id, event_time FROM fact_process_events
+    UNION ALL
+    SELECT production_line_id, event_time FROM offered
+    WHERE NOT is_last
+      AND event_time > (SELECT coalesce(max(event_time), '-infinity') FROM fact_process_events)
+), removed AS (
+    SELECT production_line_id, count(*) AS removed_facts FROM offered
+    WHERE is_last AND event_time > (SELECT coalesce(max(event_time), '-infinity') FROM remaining)
+    GROUP BY ALL
+), lines AS (
+    SELECT production_line_id, bool_and(is_last) AS line_removed
+    FROM (
+        SELECT production_line_id, is_last FROM offered
+        UNION ALL SELECT *, false FROM dim_production_line
+    )
+    GROUP BY ALL
+)
+SELECT production_line_id, line_removed, coalesce(removed.removed_facts, 0) AS removed_facts,
+       count(event_time) AS fact_rows, max(event_time) AS last_event_time
+FROM lines
+LEFT JOIN removed USING (production_line_id)
+LEFT JOIN remaining USING (production_line_id)
+GROUP BY ALL
+"""

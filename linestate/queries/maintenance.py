@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from linestate.functions.status import is_stop
 from linestate.operators.cleaning import clean_events, loadable_events
-from linestate.operators.timeline import cycle_durations
 from linestate.operators.totals import as_reported, line_totals
 from linestate.plans.corrections import apply_corrections, compact_heartbeats, merge_late_events
 from linestate.plans.derived_tables import (
@@ -17,9 +16,10 @@ from linestate.plans.derived_tables import (
     reporting_lines,
     store_cycles,
 )
+from linestate.plans.warehouse import BY_DAY
 from linestate.queries.shared_sql import FEED, INCREMENT, NEXT_KEY, TIMELINE, timeline_ctes
 from linestate.queries.timeline import CYCLE_DURATIONS_SQL
-from linestate.queries.workspace import empty_warehouse, stored_warehouse
+from linestate.queries.workspace import catalog_scope, empty_warehouse, stored_warehouse
 from linestate.schema import FACT_COLUMNS, KEY, LINE, STATUS, TIME
 from linestate.sources.daily_files import DATE, export_by_date, read_export
 from linestate.sources.scratch import materialize, scratch_folder
@@ -33,6 +33,7 @@ _MISSING = f"""{FEED}, missing AS (
 )"""
 
 
+@catalog_scope()
 def late_event_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact table after the feed is merged into it by line and time, late events included."""
     warehouse = stored_warehouse(spark, sf_dir)
@@ -45,9 +46,10 @@ SELECT *, false AS is_new FROM fact_process_events UNION ALL SELECT {NEXT_KEY},
 """
 
 
+@catalog_scope()
 def status_correction_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact table after another store's corrected and missing events are applied to it."""
-    warehouse = stored_warehouse(spark, sf_dir)
+    warehouse = stored_warehouse(spark, sf_dir, BY_DAY)
     rejects = scratch_folder(spark, "rejects")
     changes = apply_corrections(warehouse, read_imports(spark, sf_dir), rejects).drop(STATUS)
     labelled = warehouse.facts().join(changes, [LINE, TIME], "left")
@@ -90,7 +92,7 @@ SELECT * EXCLUDE (fact_rows) FROM totals
 def late_cycle_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the cycles, correct them for the feed's events, and list those added and removed."""
     facts, folder = read_facts(spark, sf_dir), scratch_folder(spark, "cycles")
-    store_cycles(cycle_durations(facts), folder)
+    store_cycles(facts, folder)
     return correct_cycles(folder, facts, loadable_events(clean_events(read_feed(spark, sf_dir))))
 
 
@@ -133,6 +135,7 @@ GROUP BY ALL
 """
 
 
+@catalog_scope()
 def heartbeat_compaction(
     spark: SparkSession, sf_dir: str, cutoff: datetime = COMPACTION_CUTOFF
 ) -> DataFrame:

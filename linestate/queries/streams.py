@@ -14,7 +14,7 @@ from linestate.operators.totals import DOWN, UP
 from linestate.plans.fact_changes import highest_key
 from linestate.queries.loads import BY_DELIVERY
 from linestate.queries.shared_sql import FEED, NEXT_KEY, TIMELINE, timeline_ctes
-from linestate.queries.workspace import stored_warehouse
+from linestate.queries.workspace import catalog_scope, stored_warehouse
 from linestate.schema import KEY, LINE, TIME
 from linestate.session import STATE_ON_DISK, default_settings
 from linestate.sources.scratch import scratch_folder
@@ -40,6 +40,7 @@ def _replay_facts(spark: SparkSession, sf_dir: str, job: Job) -> None:
     replay(facts, even_batches(facts, epoch_seconds(TIME), 3), job)
 
 
+@catalog_scope()
 def stream_incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The facts that are appended when each delivery is loaded as it arrives."""
     warehouse, quarantine = stored_warehouse(spark, sf_dir), scratch_folder(spark, "quarantine")
@@ -93,7 +94,8 @@ SELECT DISTINCT production_line_id, event_time, status_id FROM clean
 def stream_line_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live board with every line's current status, once the whole feed has arrived."""
     board = SnapshotTable(spark, scratch_folder(spark, "board"))
-    _replay_feed_in_halves(spark, sf_dir, partial(feed.status_board, board=board))
+    with default_settings(spark, STATE_ON_DISK):
+        _replay_feed_in_halves(spark, sf_dir, partial(feed.status_board, board=board))
     return board.read()
 
 

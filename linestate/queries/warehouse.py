@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linestate.plans.load import LoadRules
 from linestate.plans.pipeline import extract_uploads, run_pipeline
 from linestate.plans.report import answer_questions, figures, write_report
+from linestate.plans.views import define_session_views
 from linestate.queries.shared_sql import INCREMENT, TIMELINE, timeline_ctes
 from linestate.queries.timeline import (
     FLOOR_TIME_SQL,
@@ -13,12 +14,18 @@ from linestate.queries.timeline import (
     TOP_DOWNTIME_LINE_SQL,
 )
 from linestate.queries.uploads import unpack_exports
-from linestate.queries.workspace import copy_stored_tables, stored_warehouse, unused_warehouse
-from linestate.schema import FACT_TABLE, STATUS_TABLE
+from linestate.queries.workspace import (
+    catalog_scope,
+    copy_stored_tables,
+    stored_warehouse,
+    unused_warehouse,
+)
+from linestate.schema import STOP
 from linestate.sources.scratch import scratch_folder
-from linestate.sources.tables import literal_table, read_facts, read_feed, register_table
+from linestate.sources.tables import literal_table, read_facts, read_feed, read_statuses
 
 
+@catalog_scope()
 def warehouse_full_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report's figures after the whole job has run from CSV files into a new warehouse."""
     output = scratch_folder(spark, "output")
@@ -33,6 +40,7 @@ def warehouse_full_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return figures(result.answers)
 
 
+@catalog_scope()
 def warehouse_incremental_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report's figures after the whole job has added the feed to the stored warehouse."""
     result = run_pipeline(
@@ -61,6 +69,7 @@ FROM (
 """
 
 
+@catalog_scope()
 def warehouse_setup_reset(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows in each table and view after a setup, a fill, a second setup and a reset."""
     warehouse = unused_warehouse(spark)
@@ -94,32 +103,29 @@ FROM (SELECT *, unnest(['created', 'loaded', 'rerun', 'reset']) AS phase FROM fi
 
 
 def analytics_views_sql(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish the four views over the stored files, and sum up each line from them in plain SQL."""
-    warehouse = unused_warehouse(spark)
-    warehouse.create_database()
-    for table in (FACT_TABLE, STATUS_TABLE):
-        register_table(spark, sf_dir, table, warehouse.database)
-    warehouse.define_views()
-    warehouse.use_views()
-    return spark.sql("""
+    """Publish the four views over the stored files, and sum up each line from them in plain SQL.
+
+    The other two views only filter or sum the two that are read here, so one pass over each of
+    these gives the figures of all four.
+    """
+    define_session_views(read_facts(spark, sf_dir), read_statuses(spark, sf_dir))
+    return spark.sql(f"""
         WITH sequences AS (
-            SELECT production_line_id, count(*) AS sequence_rows
+            SELECT production_line_id,
+                   sum(if(event_start_status = 'STOP', 0, gap_seconds)) AS total_uptime_seconds,
+                   sum(if(event_start_status = 'STOP', gap_seconds, 0)) AS floor_downtime_seconds,
+                   count(*) AS sequence_rows
             FROM event_sequences GROUP BY production_line_id
         ), pairs AS (
-            SELECT production_line_id, count(*) AS pair_rows
+            SELECT production_line_id, count(*) AS pair_rows,
+                   count_if(next_event_status_id = {STOP}) AS cycle_rows,
+                   sum(CAST(next_event_timestamp - start_timestamp AS BIGINT))
+                       FILTER (WHERE next_event_status_id = {STOP}) AS cycle_seconds
             FROM cycle_pairs GROUP BY production_line_id
-        ), cycles AS (
-            SELECT production_line_id, count(*) AS cycle_rows,
-                   sum(duration_seconds) AS cycle_seconds
-            FROM cycle_durations GROUP BY production_line_id
         )
-        SELECT production_line_id, total_uptime_seconds, floor_downtime_seconds, sequence_rows,
-               coalesce(pair_rows, 0) AS pair_rows, coalesce(cycle_rows, 0) AS cycle_rows,
-               cycle_seconds
-        FROM line_uptime_downtime
-        JOIN sequences USING (production_line_id)
-        LEFT JOIN pairs USING (production_line_id)
-        LEFT JOIN cycles USING (production_line_id)
+        SELECT sequences.*, coalesce(pair_rows, 0) AS pair_rows,
+               coalesce(cycle_rows, 0) AS cycle_rows, cycle_seconds
+        FROM sequences LEFT JOIN pairs USING (production_line_id)
     """)
 
 

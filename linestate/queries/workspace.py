@@ -1,26 +1,55 @@
-"""Warehouses in scratch space, so that a query can load and correct without changing its input."""
+"""Warehouses in scratch space, so that a query can load and correct without changing its input.
+
+They are written once and thrown away, so unless a query asks for days they are partitioned by
+month, which makes fewer files.
+"""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linestate.plans.warehouse import Warehouse
+from linestate.plans.warehouse import BY_MONTH, Partitioning, Warehouse
 from linestate.schema import LINE_TABLE
 from linestate.sources.scratch import scratch_folder
 from linestate.sources.tables import read_facts, read_lines
 
 LAST_DELIVERY_OF_FIRST_LOAD = 3
 
+_named_in_scope: ContextVar[list[Warehouse] | None] = ContextVar("named_in_scope", default=None)
+
+
+@contextmanager
+def catalog_scope() -> Iterator[None]:
+    """Take the warehouses made inside out of the catalog again when it ends.
 
-def unused_warehouse(spark: SparkSession) -> Warehouse:
+    Their files stay in scratch space, so DataFrames that were read from them remain usable.
+    """
+    named: list[Warehouse] = []
+    token = _named_in_scope.set(named)
+    try:
+        yield
+    finally:
+        _named_in_scope.reset(token)
+        for warehouse in named:
+            warehouse.spark.sql(f"DROP DATABASE IF EXISTS {warehouse.database} CASCADE")
+
+
+def unused_warehouse(spark: SparkSession, partitioning: Partitioning = BY_MONTH) -> Warehouse:
     """A name and a location that nothing uses yet; the warehouse is not set up."""
-    return Warehouse(spark, f"floor_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
+    location = scratch_folder(spark, "warehouse")
+    warehouse = Warehouse(spark, f"floor_{uuid.uuid4().hex}", location, partitioning)
+    if (named := _named_in_scope.get()) is not None:
+        named.append(warehouse)
+    return warehouse
 
 
-def empty_warehouse(spark: SparkSession) -> Warehouse:
+def empty_warehouse(spark: SparkSession, partitioning: Partitioning = BY_MONTH) -> Warehouse:
     """A new warehouse with its four tables."""
-    warehouse = unused_warehouse(spark)
+    warehouse = unused_warehouse(spark, partitioning)
     warehouse.set_up(define_views=False)
     return warehouse
 
@@ -31,14 +60,18 @@ def copy_stored_tables(warehouse: Warehouse, sf_dir: str) -> None:
     warehouse.append_facts(read_facts(warehouse.spark, sf_dir))
 
 
-def stored_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
+def stored_warehouse(
+    spark: SparkSession, sf_dir: str, partitioning: Partitioning = BY_MONTH
+) -> Warehouse:
     """A warehouse that holds a copy of the folder's lines and facts."""
-    warehouse = empty_warehouse(spark)
+    warehouse = empty_warehouse(spark, partitioning)
     copy_stored_tables(warehouse, sf_dir)
     return warehouse
 
 
-def two_loads(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def two_loads(
+    feed: DataFrame, last_of_first: int = LAST_DELIVERY_OF_FIRST_LOAD
+) -> tuple[DataFrame, DataFrame]:
     """The whole feed as an earlier and a later batch of deliveries."""
-    is_early = F.col("delivery_no") <= LAST_DELIVERY_OF_FIRST_LOAD
+    is_early = F.col("delivery_no") <= last_of_first
     return feed.where(is_early), feed.where(~is_early)

@@ -1,15 +1,15 @@
 """CSV in and out.
 
-There are two ways in. ``read_feed_csv`` uses Spark's reader, for files of any size that share one
-header. That reader binds every file to the header of the first, so it cannot take uploads whose
-senders each choose their own columns and line endings. Those go through ``read_uploads`` and
-``parse_uploads``, which treat each file as one row and bind its columns by its own header, in a
-single pass without a shuffle.
+There are two ways in. ``read_feed_csv`` takes files of any size that share one header, and splits
+them among tasks. It cannot take uploads whose senders each choose their own columns. Those go
+through ``read_uploads`` and ``parse_uploads``, which treat each file as one row and bind its
+columns by its own header, in a single pass without a shuffle.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,22 +38,93 @@ _BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:{_IN_QUOTES}")?+{_BARE}'
 _DATA_RECORD = rf"(?<=\n)(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _FIELD_AFTER_COMMA = rf',((?:{_IN_QUOTES}"?)?+[^,]*+)'
+_WELL_QUOTED = rf'(?:{_IN_QUOTES}"|[^,"]*+)'
+_OPENS_FIELD = rf"\A(?:{_WELL_QUOTED},)*+{_IN_QUOTES}\z"
+_CLOSES_FIELD = rf'\A(?:[^"]++|"")*+"(?:,{_WELL_QUOTED})*+\r?\z'
+_QUOTED_RETURN = r'\A(?:[^"]*+"[^"\r]*+")*+[^"]*+"[^"\r]*+\r'
 
 
 def _null_if_missing(value: Column, null_words: Sequence[str] = NULL_WORDS) -> Column:
     return F.when(~value.isin(list(null_words)), value)
 
 
+def _has_odd_quotes() -> Column:
+    return F.regexp_count("value", F.lit('"')) % 2 == 1
+
+
+def _fail_unless(condition: Column, problem: str) -> Column:
+    """A filter that keeps every row, and ends the job on one that breaks the condition."""
+    return F.assert_true(condition, F.concat("file", F.lit(f": {problem}"))).isNull()
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Join the lines that a quoted field spans, although tasks each see a part of a file.
+
+    A line with an odd number of quotes opens such a record, and the next one closes it. Counting
+    these lines, first per part and then within it, tells each line the record that it belongs to.
+    """
+    placed = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("place"),
+        _has_odd_quotes().cast("long").alias("odd"),
+        "value",
+    )
+    parts = placed.groupBy("file", "part").agg(F.sum("odd").alias("odd"))
+    in_earlier_parts = F.sum("odd").over(Window.partitionBy("file").orderBy("part")) - F.col("odd")
+    in_part = Window.partitionBy("file", "part").orderBy("place")
+    counted = placed.join(
+        parts.select("file", "part", in_earlier_parts.alias("before")), ["file", "part"]
+    ).withColumns(
+        {
+            "before": F.col("before") + F.sum("odd").over(in_part) - F.col("odd"),
+            "is_header": (F.col("part") == 0) & (F.row_number().over(in_part) == 1),
+        }
+    )
+
+    is_inside, is_even, text = F.col("before") % 2 == 1, F.col("odd") == 0, F.col("value")
+    in_place = F.when(is_inside, text.rlike(_CLOSES_FIELD)).otherwise(text.rlike(_OPENS_FIELD))
+    advice = "a quote is unbalanced; if it is ordinary text, use the format multiline-csv"
+    in_order = F.sort_array(F.collect_list(F.struct("part", "place", "value")))
+    joined = (
+        counted.where(is_inside | ~is_even)
+        .where(_fail_unless(is_even | in_place, advice))
+        .groupBy("file", F.expr("before div 2"))
+        .agg(
+            F.array_join(in_order["value"], "\n").alias("value"),
+            F.bool_or("is_header").alias("is_header"),
+            F.sum("odd").alias("odd"),
+        )
+        .where(_fail_unless(F.col("odd") == 2, advice))
+    )
+    columns = ["file", "is_header", F.regexp_replace("value", r"\r\z", "").alias("record")]
+    return counted.where(is_even & ~is_inside).select(columns).union(joined.select(columns))
+
+
+def _read_across_lines(lines: DataFrame, header: list[str]) -> DataFrame:
+    record, is_header = F.col("record"), F.col("is_header")
+    names = _split_fields(F.regexp_replace(record, "^\ufeff", ""))
+    is_data = F.when(is_header, ~_fail_unless(names == F.lit(header), "the header differs"))
+    records = _whole_records(lines).where(is_data.otherwise(record != ""))
+    fields = records.select(_split_fields(record).alias("fields"))
+    return fields.select([F.get("fields", index).alias(name) for index, name in enumerate(header)])
+
+
 def read_feed_csv(
     spark: SparkSession, path: str, multiline: bool = False, null_words: Sequence[str] = NULL_WORDS
 ) -> DataFrame:
     """Read CSV files that share one header as a raw feed, every field as text.
 
     A missing path or required column is an error, as is a file with another header. Large files are
-    split among tasks unless ``multiline`` allows line breaks inside quotes.
+    split among tasks, also if quoted fields hold line breaks. That takes balanced quotes, and a
+    stray one is an error. ``multiline`` tolerates it, at the price of one task per file.
     """
     rows = spark.read.csv(path, enforceSchema=False, multiLine=multiline, **_DIALECT)
     require_columns(rows, REQUIRED_HEADERS)
+    lines, text = spark.read.text(path, lineSep="\n"), F.col("value")
+    spans_lines = text.contains('"') & (_has_odd_quotes() | text.rlike(_QUOTED_RETURN))
+    if not multiline and not lines.where(spans_lines).isEmpty():
+        rows = _read_across_lines(lines, rows.columns)
     quoted = {name: "`" + name.replace("`", "``") + "`" for name in rows.columns}
     fields = {name: _null_if_missing(F.col(quoted[name]), null_words) for name in rows.columns}
     return rows.withColumns(fields).withColumnsRenamed(dict(zip(REQUIRED_HEADERS, FEED_COLUMNS)))
@@ -98,6 +169,12 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def upload_names(uploads: DataFrame) -> DataFrame:
+    """The ``file_name`` of every file behind ``read_uploads``, which gives empty ones no row."""
+    names = pa.array([path.rpartition("/")[2] for path in uploads.inputFiles()], pa.string())
+    return uploads.sparkSession.createDataFrame(pa.table({"file_name": names}))
+
+
 def _split_fields(record: Column) -> Column:
     def unquote(field: Column) -> Column:
         enclosed = field.startswith('"') & field.endswith('"')
@@ -117,38 +194,50 @@ def _with_header(uploads: DataFrame) -> DataFrame:
     return uploads.withColumn("header", without_mark).withColumn("header", names)
 
 
+def _first_missing() -> Column:
+    missing = [F.when(~F.array_contains("header", name), name) for name in REQUIRED_HEADERS]
+    return F.coalesce(*missing).alias("first_missing")
+
+
 def check_headers(uploads: DataFrame) -> DataFrame:
     """Replace each file's text by ``column_count``, ``first_missing`` and ``extra_columns``."""
-    missing = [F.when(~F.array_contains("header", name), name) for name in REQUIRED_HEADERS]
     extras = F.filter("header", lambda name: ~name.isin(*REQUIRED_HEADERS))
     return _with_header(uploads).select(
         *uploads.drop("csv_text").columns,
         F.size("header").alias("column_count"),
-        F.coalesce(*missing).alias("first_missing"),
+        _first_missing(),
         F.size(extras).alias("extra_columns"),
     )
 
 
-def parse_uploads(uploads: DataFrame, extra_columns: Sequence[str] = ("note",)) -> DataFrame:
-    """The records of all files as one raw feed. A file that lacks a required column gives none.
+def records_or_refusals(uploads: DataFrame, extra_columns: Sequence[str] = ("note",)) -> DataFrame:
+    """Replace each file's text by its records and its ``first_missing`` column, in one pass.
 
-    Missing trailing fields and absent extra columns are null; surplus fields are ignored.
+    A file that has no records, or lacks a required column, gives one row that is not ``is_record``.
     """
     columns = dict(zip((*FEED_COLUMNS, *extra_columns), (*REQUIRED_HEADERS, *extra_columns)))
-    complete = F.size(F.array_except(F.lit(list(REQUIRED_HEADERS)), "header")) == 0
     indexes = [F.array_position("header", name).cast("int") - 1 for name in columns.values()]
     files = _with_header(uploads).select(
-        "file_id",
-        F.when(complete, F.col("csv_text")).alias("csv_text"),
-        F.array(*indexes).alias("indexes"),
+        *uploads.columns, _first_missing(), F.array(*indexes).alias("indexes")
     )
-    texts = F.regexp_extract_all("csv_text", F.lit(_DATA_RECORD), 0)
-    records = files.withColumn("fields", F.explode(F.transform(texts, _split_fields)))
+    complete = F.when(F.col("first_missing").isNull(), F.col("csv_text"))
+    texts = F.regexp_extract_all(complete, F.lit(_DATA_RECORD), 0)
+    records = files.withColumn("fields", F.explode_outer(F.transform(texts, _split_fields)))
     values = [
         _null_if_missing(F.get("fields", F.col("indexes")[i])).alias(name)
         for i, name in enumerate(columns)
     ]
-    return records.select("file_id", *values)
+    is_record = F.col("fields").isNotNull().alias("is_record")
+    return records.select(*uploads.drop("csv_text").columns, "first_missing", is_record, *values)
+
+
+def parse_uploads(uploads: DataFrame, extra_columns: Sequence[str] = ("note",)) -> DataFrame:
+    """The records of all files as one raw feed. A file that lacks a required column gives none.
+
+    Missing trailing fields and absent extra columns are null; surplus fields are ignored.
+    """
+    records = records_or_refusals(uploads, extra_columns).where("is_record")
+    return records.select("file_id", *FEED_COLUMNS, *extra_columns)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach, for the few steps that are not table I/O."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -57,6 +58,14 @@ class Folder:
         if not self._file_system.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def append_files(self, files: Sequence["Folder"]) -> None:
+        """Move files onto the end of this one without copying, where the file system can: HDFS."""
+        paths = self.spark.sparkContext._gateway.new_array(
+            self.spark._jvm.org.apache.hadoop.fs.Path, len(files)
+        )
+        paths[:] = [file._location for file in files]
+        self._file_system.concat(self._location, paths)
+
     def read_note(self, name: str) -> str | None:
         """The text of a small file in this folder, or None if there is no such file."""
         note = self / name

@@ -24,22 +24,28 @@ class SnapshotTable:
     def _slot(self, version: int) -> Folder:
         return self._folder / f"slot-{version % _SLOTS}"
 
-    def _schemas(self) -> dict[int, StructType]:
+    def _notes(self) -> dict[int, dict]:
         texts = [self._slot(slot).read_note(_NOTE) for slot in range(_SLOTS)]
-        notes = [json.loads(text) for text in texts if text]
-        return {note["version"]: StructType.fromJson(note["schema"]) for note in notes}
+        return {note["version"]: note for note in map(json.loads, filter(None, texts))}
 
     def read(self, version: int | None = None) -> DataFrame:
         """The latest version, or a given one among the last three."""
-        schemas = self._schemas()
-        version = max(schemas, default=0) if version is None else version
-        if version not in schemas:
+        notes = self._notes()
+        version = max(notes, default=0) if version is None else version
+        if version not in notes:
             raise FileNotFoundError(f"{self._folder.path} holds no version {version}")
-        return self._folder.spark.read.schema(schemas[version]).parquet(self._slot(version).path)
+        schema = StructType.fromJson(notes[version]["schema"])
+        return self._folder.spark.read.schema(schema).parquet(self._slot(version).path)
 
-    def publish(self, rows: DataFrame, version: int | None = None) -> None:
+    def remark(self) -> object:
+        """What was published along with the latest version; None if there is no version."""
+        notes = self._notes()
+        return notes[max(notes)].get("remark") if notes else None
+
+    def publish(self, rows: DataFrame, version: int | None = None, remark: object = None) -> None:
         """Store the next version. A stream passes its batch number, making a replay harmless."""
-        version = max(self._schemas(), default=-1) + 1 if version is None else version
+        version = max(self._notes(), default=-1) + 1 if version is None else version
         slot = self._slot(version)
         rows.write.parquet(slot.path, mode="overwrite")
-        slot.write_note(_NOTE, json.dumps({"version": version, "schema": rows.schema.jsonValue()}))
+        note = {"version": version, "schema": rows.schema.jsonValue(), "remark": remark}
+        slot.write_note(_NOTE, json.dumps(note))

@@ -6,19 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linestate.schema import FACT_TABLE, LINE_TABLE, STATUS_TABLE
-from linestate.sources.folders import Folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def register_table(spark: SparkSession, folder: str, name: str, database: str) -> None:
-    """Make a table of the folder known to the catalog, without copying it."""
-    path = Folder(spark, f"{folder}/{name}.parquet").absolute()
-    spark.catalog.createTable(f"{database}.{name}", path.path, source="parquet")
-
-
 def read_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The stored events: no nulls, whole seconds, one event per line and second."""
     return read_table(spark, folder, FACT_TABLE)

@@ -29,7 +29,13 @@ from linestate.plans.warehouse import Warehouse
 from linestate.schema import LINE, STATUS, TIME
 from linestate.sources.scratch import materialize, scratch_scope
 from linestate.sources.snapshots import SnapshotTable
-from linestate.streaming.sinks import append_to_folder, each_batch, publish_whole
+from linestate.streaming.sinks import (
+    append_to_folder,
+    batch_identity,
+    each_batch,
+    merge_changes,
+    publish_whole,
+)
 
 
 def load_continuously(
@@ -42,11 +48,12 @@ def load_continuously(
     """Run the incremental load on every batch, keeping each batch's quarantine in a subfolder.
 
     A batch that Spark offers again is stored once: the load first finishes what was interrupted,
-    and the high-water mark then holds back all of its rows.
+    the high-water mark then holds back its events, and its rejects keep the keys that they had.
     """
 
     def load(batch: DataFrame, batch_no: int) -> None:
-        load_feed(warehouse, batch, f"{quarantine}/batch={batch_no}", rules)
+        batch_id = batch_identity(warehouse.spark, checkpoint, batch_no)
+        load_feed(warehouse, batch, f"{quarantine}/batch={batch_no}", rules, batch_id=batch_id)
 
     return each_batch(feed, load, checkpoint)
 
@@ -75,7 +82,8 @@ def deduplicate(feed: DataFrame, output: str, checkpoint: str) -> DataStreamWrit
 def status_board(feed: DataFrame, board: SnapshotTable, checkpoint: str) -> DataStreamWriter:
     """Keep one row per line with its latest status, which a late event never sets back.
 
-    Among several reports for the latest second, the lowest ``record_id`` wins.
+    Among several reports for the latest second, the lowest ``record_id`` wins. The state has one
+    row per line; start the stream under ``session.STATE_ON_DISK`` to keep it off the heap.
     """
     newest = F.max(F.struct(TIME, F.bitwise_not("record_id").alias("precedence"), STATUS))
     lines = (
@@ -94,7 +102,7 @@ def status_board(feed: DataFrame, board: SnapshotTable, checkpoint: str) -> Data
         "last_start_time",
         "last_stop_time",
     )
-    return publish_whole(current, board, checkpoint)
+    return merge_changes(current, board, LINE, checkpoint)
 
 
 def status_windows(

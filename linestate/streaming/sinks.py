@@ -1,10 +1,13 @@
 """Ways for a stream to store its results exactly once."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from linestate.sources.folders import Folder
+from linestate.sources.scratch import materialize, scratch_scope
 from linestate.sources.snapshots import SnapshotTable
 
 
@@ -15,16 +18,37 @@ def each_batch(
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
 
 
+def batch_identity(spark: SparkSession, checkpoint: str, batch_no: int) -> str:
+    """A name that a batch keeps when it is offered again, and that no other stream's batch has."""
+    stream_id = json.loads(Folder(spark, checkpoint).read_note("metadata"))["id"]
+    return f"{stream_id}-{batch_no}"
+
+
 def append_to_folder(stream: DataFrame, folder: str, checkpoint: str) -> DataStreamWriter:
     """Append to a Parquet folder, whose commit log hides the files of unfinished batches."""
     return stream.writeStream.format("parquet").options(path=folder, checkpointLocation=checkpoint)
 
 
 def publish_whole(aggregate: DataFrame, table: SnapshotTable, checkpoint: str) -> DataStreamWriter:
-    """Publish the full result of a streaming aggregation after each batch."""
+    """Publish the full result of a streaming aggregation with few groups after each batch."""
     return each_batch(aggregate, table.publish, checkpoint).outputMode("complete")
 
 
+def merge_changes(
+    aggregate: DataFrame, table: SnapshotTable, key: str, checkpoint: str
+) -> DataStreamWriter:
+    """Keep a table equal to a streaming aggregation, which emits only its changed groups."""
+
+    @scratch_scope()
+    def merge(changed: DataFrame, batch_no: int) -> None:
+        if batch_no:
+            changed = materialize(changed, "changed-groups")
+            changed = table.read(batch_no - 1).join(changed, key, "left_anti").unionByName(changed)
+        table.publish(changed, batch_no)
+
+    return each_batch(aggregate, merge, checkpoint).outputMode("update")
+
+
 def write_batch(rows: DataFrame, folder: str, batch_no: int) -> None:
     """Add one batch's rows as a subfolder, which a replay of that batch replaces."""
     rows.write.parquet(f"{folder}/batch={batch_no}", mode="overwrite")

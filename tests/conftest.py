@@ -3,12 +3,16 @@ from pathlib import Path
 
 import pytest
 
+from linestate.plans.warehouse import BY_DAY
 from linestate.queries.workspace import empty_warehouse
 from linestate.session import build_session
 from tests import awkward_tables
 
 pytest.register_assert_rewrite("tests.support")
 
+# Jobs over a few rows end before the JVM's optimising compiler would pay off.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +22,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": _QUICK_COMPILER,
+            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -55,17 +61,23 @@ def many_partitions(settings):
 
 @pytest.fixture
 def warehouse(spark):
-    return empty_warehouse(spark)
+    return empty_warehouse(spark, BY_DAY)
+
+
+def _given_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of tables")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

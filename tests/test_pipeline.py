@@ -185,6 +185,9 @@ def test_uploads_without_a_required_column_are_listed(spark, tmp_path):
     inbox.mkdir()
     (inbox / "good.csv").write_text("status,timestamp,production_line_id\nON,2021-03-01,a\n")
     (inbox / "bad.csv").write_text("production_line_id,timestamp\nb,2021-03-01\n")
+    (inbox / "empty.csv").touch()
+    (inbox / "no records.csv").write_text("status,timestamp,production_line_id\n")
     feed = extract_uploads(spark, str(inbox), str(tmp_path))
     assert rows_of(feed, "production_line_id", "status") == [("a", "ON")]
-    assert "bad.csv,status" in read_text(tmp_path / "refused_files")
+    refused = spark.read.csv(str(tmp_path / "refused_files"), header=True)
+    assert rows_of(refused) == [("bad.csv", "status"), ("empty.csv", "production_line_id")]

@@ -7,10 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from linestate.functions.times import WEEK, from_epoch_seconds
-from linestate.operators.integrity import orphans
+from linestate.operators import graphs
+from linestate.operators.grouping import with_group_totals
+from linestate.operators.integrity import flag_orphans
+from linestate.operators.stoppages import cascade_roots
 from linestate.operators.timeline import with_next_event
 from linestate.operators.totals import line_totals, summarise, uncounted_events
+from linestate.plans.views import VIEW_NAMES
 from linestate.queries import availability, feed, reliability, timeline, uploads, warehouse
+from linestate.sources.scratch import materialize
 from linestate.sources.tables import read_lines, read_statuses
 
 
@@ -18,6 +23,11 @@ def plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_spread(result):
+    rows = result.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in rows).values()) < 0.3 * len(rows)
+
+
 @pytest.fixture(autouse=True)
 def whole_plans(settings):
     settings("spark.sql.maxMetadataStringLength", "1000")
@@ -82,20 +92,43 @@ def test_one_busy_line_is_shared_among_tasks(spark, many_partitions, operator):
         F.lit(2).alias("status_id"),
         from_epoch_seconds(F.col("id") * (WEEK // 200)).alias("event_time"),
     )
-    rows = operator(events).withColumn("task", F.spark_partition_id()).collect()
-    assert max(Counter(row.task for row in rows).values()) < 0.3 * len(rows)
+    assert_spread(operator(events))
 
 
-def test_a_busy_line_is_split_in_the_join_with_the_dimension(spark, small_dir, settings):
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
-    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = spark.range(50_000, numPartitions=4).selectExpr(
-        "id AS event_key",
-        "if(id < 100, CAST(id AS STRING), 'busy') AS production_line_id",
-        "2Y AS status_id",
-        "NULL AS event_time",
+def test_corrections_of_a_busy_line_are_shared_among_tasks(spark, awkward_dir, many_partitions):
+    rows = spark.range(20_000).select(
+        F.col("id").alias("event_key"),
+        F.when(F.col("id") >= 0, "zy-ax-01").alias("production_line_id"),
+        F.lit(2).alias("status_id"),
+        from_epoch_seconds("id").alias("event_time"),
     )
-    found = orphans(rows, read_lines(spark, small_dir), read_statuses(spark, small_dir))
-    found.collect()
-    assert "skew=true" in plan(found)
+    flagged = flag_orphans(rows, read_lines(spark, awkward_dir), read_statuses(spark, awkward_dir))
+    assert_spread(flagged)
+    assert_spread(flagged.groupBy("production_line_id", "event_time").agg(F.max("unknown_line")))
+
+
+def test_stops_with_one_parent_are_shared_among_tasks(spark, many_partitions, monkeypatch):
+    def spread_materialize(rows, purpose):
+        assert_spread(rows)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(graphs, "materialize", spread_materialize)
+    stops = spark.range(5000).select(
+        F.format_string("bb-bj-%04d", "id").alias("production_line_id"),
+        F.lit(3).alias("status_id"),
+        from_epoch_seconds(F.least("id", F.lit(1))).alias("event_time"),
+    )
+    assert cascade_roots(stops).where("root_line_id = 'bb-bj-0000'").count() == 5000
+
+
+def test_totals_reach_the_rows_of_a_large_group_in_many_tasks(spark, many_partitions):
+    rows = spark.range(6000).withColumn("group", F.least("id", F.lit(3)))
+    found = with_group_totals(rows, "group", {"rows": F.count("*")}, "id", having="rows > 1")
+    assert_spread(found)
+    assert found.groupBy("group", "rows").count().collect() == [(3, 5997, 5997)]
+
+
+def test_the_summary_of_the_views_scans_the_facts_four_times(spark, awkward_dir):
+    text = plan(warehouse.analytics_views_sql(spark, awkward_dir))
+    assert len(re.findall(r"FileScan .*/fact_process_events", text)) == 4
+    assert all(spark.catalog.tableExists(view) for view in VIEW_NAMES)

@@ -1,6 +1,7 @@
 """Every query that has a SQL definition gives its rows, on typical, awkward and empty tables."""
 
 from importlib import import_module
+from pathlib import Path
 from pkgutil import iter_modules
 
 import pytest
@@ -23,6 +24,8 @@ def _defined_in_sql():
 
 
 CASES = [pytest.param(query, sql, id=query.__name__) for query, sql in _defined_in_sql()]
+_SCHEMA_LINES = Path(__file__).with_name("result_schemas.txt").read_text("utf-8").splitlines()
+SCHEMAS = dict(line.split(": ") for line in _SCHEMA_LINES)
 FOLDERS = ["small_dir", "awkward_dir", "empty_dir"]
 
 
@@ -33,6 +36,7 @@ def test_query_matches_sql(spark, request, query, sql, tables):
     columns, expected = run_sql(folder, sql)
     result = query(spark, folder)
     assert result.columns == columns
+    assert ", ".join(map(" ".join, result.dtypes)) == SCHEMAS[query.__name__]
     assert_same_rows(result.collect(), expected)
 
 

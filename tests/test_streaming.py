@@ -5,9 +5,11 @@ from functools import partial
 import pytest
 
 from linestate.operators.totals import DOWN, UP
-from linestate.schema import KEY, LINE, TIME
+from linestate.plans.load import LoadRules
+from linestate.schema import KEY, LINE, REJECT_TABLE, TIME
+from linestate.sources.scratch import materialize
 from linestate.sources.snapshots import SnapshotTable
-from linestate.streaming import events, feed
+from linestate.streaming import events, feed, sinks
 from linestate.streaming.inbox import catch_up, read_inbox
 from linestate.streaming.sinks import read_batches
 from tests.support import at, facts_of, feed_of, read_text, rows_of
@@ -51,6 +53,15 @@ def test_load(spark, deliver, warehouse, output):
     assert read_text(f"{output}/batch=1").count("BUSY") == 1
 
 
+def test_rejects_get_each_key_once(spark, deliver, warehouse, output):
+    rules = LoadRules(record_rejects=True)
+    job = partial(feed.load_continuously, warehouse=warehouse, quarantine=output, rules=rules)
+    for timeline in ("START@0 IDLE@1 IDLE@1", "BUSY@2", "STOP@9 OFF@3"):
+        deliver(job, feed_of(spark, a=timeline))
+    rejects = rows_of(warehouse.table(REJECT_TABLE), "reject_key", "status_name")
+    assert rejects == [(1, "IDLE"), (2, "IDLE"), (3, "BUSY"), (4, "OFF")]
+
+
 def test_routing(spark, deliver, output):
     job = partial(feed.route_by_validity, clean=f"{output}/ok", quarantine=f"{output}/bad")
     deliver(job, feed_of(spark, a="START@0 START@0 IDLE@1"))
@@ -75,6 +86,22 @@ def test_a_late_event_does_not_set_the_board_back(spark, deliver, output):
     assert rows_of(board.read()) == [("a", "STOP", at(50), at(0), at(50))]
 
 
+def test_the_board_is_sent_only_the_lines_that_changed(spark, deliver, output, monkeypatch):
+    board, sent = SnapshotTable(spark, output), set()
+
+    def noting_materialize(rows, purpose):
+        stored = materialize(rows, purpose)
+        sent.update(rows_of(stored, LINE))
+        return stored
+
+    job = partial(feed.status_board, board=board)
+    deliver(job, feed_of(spark, a="ON@0", b="ON@0"))
+    monkeypatch.setattr(sinks, "materialize", noting_materialize)
+    deliver(job, feed_of(spark, b="STOP@5"))
+    assert sent == {("b",)}
+    assert rows_of(board.read(), LINE, "status_name") == [("a", "ON"), ("b", "STOP")]
+
+
 def test_a_late_row_corrects_its_window(spark, deliver, output):
     counts = SnapshotTable(spark, output)
     job = partial(feed.status_windows, counts=counts)

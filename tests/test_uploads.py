@@ -10,6 +10,7 @@ from hypothesis import HealthCheck, given
 from hypothesis import settings as example_settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql.functions import spark_partition_id
 
 from linestate.errors import MissingColumnError
 from linestate.plans.upload_gate import gate_uploads
@@ -155,6 +156,33 @@ def test_plain_csv_binds_by_name_and_keeps_extra_columns(spark, tmp_path):
     assert_same_rows(feed.collect(), expected)
 
 
+def test_one_large_file_is_read_by_several_tasks(spark, settings, tmp_path):
+    settings("spark.sql.files.maxPartitionBytes", "30k")
+    records = "".join(f"line-{number},ON,2021-03-01\n" for number in range(5000))
+    (tmp_path / "feed.csv").write_text("production_line_id,status,timestamp\n" + records)
+    feed = csv_files.read_feed_csv(spark, str(tmp_path))
+    shares = [count for _, count in feed.groupBy(spark_partition_id()).count().collect()]
+    assert sum(shares) == 5000 and max(shares) < 1500
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_quoted_line_breaks_survive_the_splitting_of_a_file(spark, settings, tmp_path, ending):
+    settings("spark.sql.files.maxPartitionBytes", "300")
+    notes = ["plain", "a\nb", "\n", '"\n"', "x\r\n\r\ny,z", "lone\r", "ON,a\n" * 200, '""']
+    records = [(f"l{n}", notes[n % 8], "2021-03-01", notes[n % 5]) for n in range(24)]
+    with open(tmp_path / "feed.csv", "w", encoding="utf-8-sig", newline="") as file:
+        writer = csv.writer(file, lineterminator=ending, quoting=csv.QUOTE_ALL)
+        writer.writerows([(*REQUIRED_HEADERS, "note"), *records])
+    assert rows_of(csv_files.read_feed_csv(spark, str(tmp_path))) == sorted(records)
+
+
+@pytest.mark.parametrize("records", ['a,ON,1"\nb,ON,2"\n', 'a,ON,"never closed\nb,ON,2\n'])
+def test_unbalanced_quotes_are_an_error(spark, tmp_path, records):
+    (tmp_path / "feed.csv").write_text("production_line_id,status,timestamp\n" + records)
+    with pytest.raises(Exception, match="multiline-csv"):
+        csv_files.read_feed_csv(spark, str(tmp_path)).collect()
+
+
 def test_plain_csv_needs_its_columns(spark, tmp_path):
     (tmp_path / "feed.csv").write_text("production_line_id,Status,timestamp\n")
     with pytest.raises(MissingColumnError, match="'status'"):

@@ -16,15 +16,26 @@ from linestate.plans.derived_tables import (
     store_cycles,
     stored_cycles,
 )
-from linestate.plans.fact_changes import appending, finish_interrupted
+from linestate.plans.fact_changes import appending, finish_interrupted, undo_last_load
 from linestate.plans.load import LoadCounts, LoadRules, load_feed
-from linestate.plans.warehouse import Warehouse
-from linestate.queries.workspace import stored_warehouse
+from linestate.plans.strict_load import load_until_accepted
+from linestate.plans.warehouse import BY_DAY, BY_MONTH, Warehouse
+from linestate.queries import loads
+from linestate.queries.workspace import empty_warehouse, stored_warehouse
 from linestate.schema import KEY, LINE, LINE_TABLE, REJECT_TABLE, STATUS, TIME
 from linestate.sources.daily_files import export_by_date, read_export
 from linestate.sources.snapshots import SnapshotTable
 from linestate.sources.tables import read_facts, read_feed, read_statuses
-from tests.support import assert_same_rows, at, facts_of, feed_of, frame, read_text, rows_of
+from tests.support import (
+    assert_same_rows,
+    at,
+    facts_of,
+    feed_of,
+    frame,
+    raw_feed,
+    read_text,
+    rows_of,
+)
 
 APRIL, MAY, JUNE = 3_000_000, 6_000_000, 9_000_000
 
@@ -40,8 +51,8 @@ class CrashingWarehouse(Warehouse):
         super().append_facts(facts.where("status_id = 3"))
         raise Crash
 
-    def replace_facts(self, months, facts):
-        super().replace_facts(months, facts.where("status_id = 3"))
+    def replace_facts(self, partitions, facts):
+        super().replace_facts(partitions, facts.where("status_id = 3"))
         raise Crash
 
 
@@ -198,19 +209,30 @@ def test_merging_keeps_late_events_once_and_changes_no_stored_one(spark, warehou
     assert rows_of(warehouse.lines()) == [("a",), ("b",)]
 
 
-def test_corrections_rewrite_only_their_months(spark, warehouse, tmp_path):
+@pytest.mark.parametrize(("layout", "first"), [(BY_MONTH, 202103), (BY_DAY, 20210301)])
+def test_corrections_rewrite_only_their_partitions(spark, tmp_path, layout, first):
+    warehouse = empty_warehouse(spark, layout)
     fill(warehouse, a=f"START@0 ON@{APRIL}")
-    march_files = warehouse.facts([202103]).select(F.input_file_name()).collect()
+    (first_file,) = warehouse.facts([first]).inputFiles()
     corrections = facts_of(spark, a=f"START@0 STOP@{APRIL} ON@{MAY}", unknown="ON@0")
 
     changes = apply_corrections(warehouse, corrections, str(tmp_path))
     assert rows_of(changes, TIME, "outcome") == [(at(APRIL), "updated"), (at(MAY), "inserted")]
     assert rows_of(warehouse.facts(), KEY, STATUS) == [(1, 1), (2, 3), (3, 2)]
-    assert warehouse.facts([202103]).select(F.input_file_name()).collect() == march_files
+    assert warehouse.facts([first]).inputFiles() == [first_file]
+    assert reopened(warehouse).partitioning == layout
     assert rows_of(spark.read.parquet(str(tmp_path)), "error_reason") == [("unknown_line",)]
     assert apply_corrections(warehouse, corrections, str(tmp_path)).isEmpty()
 
 
+def test_one_correction_leaves_the_files_of_other_days_untouched(spark, warehouse, tmp_path):
+    fill(warehouse, a="START@0 ON@90000 ON@180000")
+    before = set(warehouse.facts().inputFiles())
+    apply_corrections(warehouse, facts_of(spark, a="STOP@90000"), str(tmp_path))
+    (replaced,) = before - set(warehouse.facts().inputFiles())
+    assert "event_day=20210302" in replaced
+
+
 def test_a_crash_during_a_correction_loses_no_fact(spark, warehouse, tmp_path):
     fill(warehouse, a="START@0 ON@10 ON@20")
     with pytest.raises(Crash):
@@ -251,7 +273,7 @@ def test_corrected_cycles_equal_cycles_from_scratch(spark, awkward_dir, tmp_path
     events = loadable_events(clean_events(read_feed(spark, awkward_dir)))
     merged = facts.unionByName(events.join(facts, [LINE, TIME], "left_anti"))
     folder = str(tmp_path)
-    store_cycles(timeline.cycle_durations(facts), folder)
+    store_cycles(facts, folder)
     for _ in range(2):
         correct_cycles(folder, facts, events)
         assert rows_of(stored_cycles(spark, folder)) == rows_of(timeline.cycle_durations(merged))
@@ -274,3 +296,68 @@ def test_rewriting_one_date_leaves_the_others(spark, tmp_path):
     in_file = spark.read.parquet(str(first_day)).select(LINE, TIME).collect()
     assert in_file == [("a", at(2)), ("a", at(5)), ("b", at(1)), ("b", at(9))]
     assert rows_of(read_export(spark, str(tmp_path)), LINE, TIME) == [*in_file, ("c", at(90001))]
+
+
+def test_a_time_that_rounds_beyond_the_year_9999_loads_twice(spark, warehouse, tmp_path):
+    feed = raw_feed(spark, [("a", "ON", "9999-12-31T23:59:59.9999999")])
+    assert [load_feed(warehouse, feed, str(tmp_path)).loaded_rows for _ in range(2)] == [1, 0]
+    assert not merge_late_events(warehouse, feed)
+
+
+def test_a_load_reads_its_feed_twice_at_most(spark, warehouse, tmp_path):
+    fill(warehouse, a="START@10")
+    feed, rows_read = feed_of(spark, a="ON@20 IDLE@21", b="ON@5"), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rules = LoadRules(check_sequence=True, record_rejects=True)
+    counts = load_feed(warehouse, feed.mapInArrow(count_rows, feed.schema), str(tmp_path), rules)
+    assert counts == LoadCounts(3, 1, late_rows=1, loaded_rows=1, new_lines=1)
+    assert rows_read.value == 2 * 3
+
+
+def test_refused_attempts_change_neither_table(spark, warehouse, tmp_path):
+    fill(warehouse, a="START@10")
+    feed = feed_of(spark, a="ON@5 ON@5 IDLE@6", b="STOP@20 ON@20.1 ON@20", elevenchars="ON@1")
+    after_attempts = [
+        (*verdict, warehouse.lines().count(), rows_of(warehouse.facts(), STATUS))
+        for verdict in load_until_accepted(warehouse, feed, str(tmp_path))
+        if "IDLE" in read_text(tmp_path)
+    ]
+    assert after_attempts == [
+        ("line_too_long", 1, 1, [(1,)]),
+        ("duplicate_key", 2, 1, [(1,)]),
+        ("accepted", 0, 2, [(1,), (3,)]),
+    ]
+
+
+def test_an_undo_survives_a_crash_and_lets_the_mark_fall_back(spark, warehouse, tmp_path):
+    load_feed(warehouse, feed_of(spark, a="START@0 ON@10"), str(tmp_path))
+    before = rows_of(warehouse.facts()), rows_of(warehouse.lines())
+    load_feed(warehouse, feed_of(spark, a="ON@20", fast=f"ON@{MAY}", late="ON@1"), str(tmp_path))
+    with pytest.raises(Crash):
+        undo_last_load(crashing(warehouse))
+
+    warehouse = reopened(warehouse)
+    for _ in range(2):
+        assert not undo_last_load(warehouse)
+        assert (rows_of(warehouse.facts()), rows_of(warehouse.lines())) == before
+    assert load_feed(warehouse, feed_of(spark, a="ON@20"), str(tmp_path)).loaded_rows == 1
+    assert rows_of(warehouse.facts(), KEY) == [(1,), (2,), (5,)]
+
+
+def test_a_load_that_later_changes_build_on_cannot_be_undone(spark, warehouse, tmp_path):
+    load_feed(warehouse, feed_of(spark, a="ON@10"), str(tmp_path))
+    merge_late_events(warehouse, feed_of(spark, a="START@0"))
+    with pytest.raises(ValueError, match="not a load"):
+        undo_last_load(warehouse)
+
+
+def test_a_query_leaves_no_database_in_the_catalog(spark, awkward_dir):
+    before = rows_of(spark.sql("SHOW DATABASES"))
+    facts = loads.initial_load(spark, awkward_dir)
+    assert rows_of(spark.sql("SHOW DATABASES")) == before
+    assert not facts.isEmpty()
