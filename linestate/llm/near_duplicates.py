@@ -163,8 +163,15 @@ def _find_links(
     tiled = _tiled(store(signed, "group-members"), tile_shingles)
     fields = ", ".join(f"`{name}` {kind}" for name, kind in tiled.dtypes)
     screened = store(map_batches(_by_tile(tiled), comparison.screen, fields), "screened")
-    links = map_batches(_by_tile(screened.join(texts, "doc_id")), comparison.confirm, _LINKS)
-    return store(links, "links")
+    # Repeated signatures compress so well that their files look small enough for a broadcast.
+    with_texts = screened.hint("merge").join(texts, "doc_id")
+    return store(map_batches(_by_tile(with_texts), comparison.confirm, _LINKS), "links")
+
+
+def _candidate_texts(texts: DataFrame, followers: DataFrame) -> DataFrame:
+    """The texts of the documents that share a bucket, so that the corpus is shuffled only once."""
+    candidates = followers.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()
+    return store(texts.join(candidates.hint("merge"), "doc_id", "left_semi"), "candidate-texts")
 
 
 def _contract(batches: Batches) -> Batches:
@@ -249,13 +256,14 @@ def near_duplicate_groups(
         shared = with_group_totals(rows, key, totals, "doc_id", having="members > 1")
         return store(shared.where("doc_id != pivot"), "followers")
 
-    def links_in(groups: DataFrame) -> DataFrame:
-        return _find_links(groups, sketches, texts, comparison, tile_shingles)
-
     worded = sketches.where("n_shingles > 0")
     copies = follow(worded.select("doc_id", "set_digest"), "set_digest")
     originals = worded.join(copies, "doc_id", "left_anti")
     followers = follow(originals.select("doc_id", F.explode("bands").alias("bucket")), "bucket")
+    candidate_texts = _candidate_texts(texts, followers)
+
+    def links_in(groups: DataFrame) -> DataFrame:
+        return _find_links(groups, sketches, candidate_texts, comparison, tile_shingles)
 
     components = _components(links_in(_pivot_groups(followers)))
     further = links_in(_unsettled_groups(followers, components))
