@@ -22,6 +22,7 @@ class QualityClassifier:
 
     vectors: WordVectors
     network: Network
+    training_rows: int
 
     @classmethod
     def fit(
@@ -48,7 +49,7 @@ class QualityClassifier:
         )
         rows = sample.select("doc_id", "label", pooled.alias("pooled")).toArrow().sort_by("doc_id")
         features = pc.list_flatten(rows["pooled"]).to_numpy().reshape(-1, vectors.pooled_size)
-        return cls(vectors, Network.fit(features, rows["label"].to_numpy().clip(max=1)))
+        return cls(vectors, Network.fit(features, rows["label"].to_numpy().clip(max=1)), len(rows))
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         return pa.array(self.network.probabilities(self.vectors.pool(texts)))
@@ -62,10 +63,13 @@ class QualityClassifier:
         """Add or replace ``score``, the probability that the whole ``text`` is good.
 
         It depends on the text alone. Null and empty texts share one score, that of a text without
-        words. Every row is scored, also if it is repeated or has no id.
+        words. Every row is scored, also if it is repeated or has no id; other columns pass through.
         """
         return docs.withColumn("score", self._score(docs))
 
     def keep_good(self, docs: DataFrame, min_score: float = MIN_GOOD_SCORE) -> DataFrame:
-        """The rows that would score ``min_score`` or more, with their columns untouched."""
-        return docs.where(self._score(docs) >= min_score)
+        """The rows that would score ``min_score`` or more, with their columns untouched.
+
+        A model that had no label to learn from has no ground to reject anything, and keeps all.
+        """
+        return docs.where(self._score(docs) >= min_score) if self.training_rows else docs

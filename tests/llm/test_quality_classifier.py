@@ -65,7 +65,8 @@ def test_the_training_sample_is_bounded_and_stable(spark):
 
 
 @pytest.mark.parametrize("texts", [[], ["some text", None]])
-def test_without_labels_every_score_is_one_half(spark, texts):
+def test_without_labels_every_score_is_one_half_and_nothing_is_dropped(spark, texts):
     docs = documents(spark, texts)
     model = QualityClassifier.fit(docs, spark.createDataFrame([], LABELS))
     assert rows_of(model.score(docs), "score") == [(0.5,)] * len(texts)
+    assert model.keep_good(docs).count() == len(texts)
