@@ -27,10 +27,17 @@ def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents. A lone file is dealt to all cores, as it may be a single row group."""
+    docs = read_table(spark, sf_dir, "documents")
+    is_one_file = len(docs.inputFiles()) == 1
+    return docs.repartition(spark.sparkContext.defaultParallelism) if is_one_file else docs
+
+
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; report its token count and digests of both forms."""
     bpe = ByteBpe(spark, vocabulary_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     return docs.select("doc_id", bpe.encode("text").alias("token_ids")).select(
         "doc_id",
         token_count("token_ids").alias("n_tokens"),
@@ -41,7 +48,7 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document for quality, having learnt from the labels that are not held out."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     model = QualityClassifier.fit(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
     predicted = (F.col("score") >= MIN_GOOD_SCORE).cast("int").alias("predicted")
     return model.score(docs).select("doc_id", is_held_out().alias("held_out"), "score", predicted)
@@ -53,7 +60,7 @@ def token_store_round_trip(
     """Write all documents to a token store; report each one's place and checksum as read back."""
     encoder = DocumentEncoder(spark, vocabulary_file("byte_bpe_50k.json", tokenizer_dir))
     path = scratch_folder(spark, "token-store")
-    token_store.write_token_store(read_table(spark, sf_dir, "documents"), path, encoder)
+    token_store.write_token_store(read_documents(spark, sf_dir), path, encoder)
     return token_store.read_token_store(spark, path).select(
         "doc_id",
         "start",
@@ -65,7 +72,7 @@ def token_store_round_trip(
 def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens; report each piece's checksum and place."""
     encoder = DocumentEncoder(spark, vocabulary_file("word_bpe_49k.json", tokenizer_dir))
-    pieces = packing.cut_pieces(read_table(spark, sf_dir, "documents"), encoder)
+    pieces = packing.cut_pieces(read_documents(spark, sf_dir), encoder)
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", checksum))
 
@@ -97,7 +104,7 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts, and whether the weighted votes of the quality rules keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = quality_rules.judge_quality(read_table(spark, sf_dir, "documents"))
+    judged = quality_rules.judge_quality(read_documents(spark, sf_dir))
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality_probability")
 
 
@@ -112,7 +119,7 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def passage_removals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove 100-byte strings that occur earlier; report what each document loses and keeps."""
-    cleaned = remove_repeated_passages(read_table(spark, sf_dir, "documents"), window=100)
+    cleaned = remove_repeated_passages(read_documents(spark, sf_dir), window=100)
     removed = F.aggregate(
         "removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
     )
@@ -127,12 +134,12 @@ def passage_removals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Grade every document's toxicity, having learnt from the labels that are not held out."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     model = ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
     return model.score(docs).select("doc_id", "severity", "toxic_probability", "is_toxic")
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the documents whose sets of four-word shingles are at least 80% alike."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     return near_duplicate_groups(docs, shingle_words=4, threshold=0.8)
