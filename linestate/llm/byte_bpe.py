@@ -53,7 +53,8 @@ class ByteBpe:
     """Column functions that encode and decode by the ranks in one ``.tiktoken`` file.
 
     The file is read where the session runs and broadcast, so executors need no copy of it. Texts
-    of more than ``chunk_chars`` characters are encoded in chunks, with the same result.
+    of more than ``chunk_chars`` characters are encoded in chunks, with the same result. Each row
+    is treated on its own, so repeated rows, missing ids and other columns make no difference.
     """
 
     def __init__(self, spark: SparkSession, rank_file: str, chunk_chars: int = 65_536):

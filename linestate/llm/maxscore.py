@@ -163,7 +163,7 @@ def top_k_search(
     ranked like the rest; with fewer than ``k`` vectors all are returned. ``exclude_self`` skips
     the vector with the query's own id. Rows with a null anywhere, a repeated term or arrays of
     unequal length take no part; of rows that share an id, the greatest counts. Other columns are
-    ignored. Scores beyond 64 bits are an error.
+    ignored, and an empty side gives no rows. Scores beyond 64 bits are an error.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -233,14 +233,15 @@ def near_duplicate_groups(
     minhash: MinHash = MinHash(),
     tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
-    """Each ``doc_id`` with ``n_shingles``, its ``component_id``, and whether it is the one ``kept``.
+    """Each ``doc_id`` with ``n_shingles``, its ``component_id``, and whether it is ``kept``.
 
     Two documents are linked if the Jaccard similarity of their shingle sets is ``threshold`` or
     more. A component is all that links reach, and is named after its smallest id, which is kept.
     ``tile_shingles`` bounds the memory of a task and has no effect on the result.
 
     A text that is null or has no words has an empty set and is linked with nothing. Rows without
-    an id are left out; of rows that share one, the greatest text counts. Other columns are ignored.
+    an id are left out; of rows that share one, the greatest text counts. Other columns are ignored,
+    texts of any length count whole, and an empty table gives no rows.
     """
     comparison = _Comparison(shingle_words, Fraction(threshold).limit_denominator(10**6), minhash)
     texts = unique_texts(docs)

@@ -23,7 +23,7 @@ def cut_pieces(
     A row has ``doc_id``, the number of the ``piece`` from 0, its ``start`` in the document, its
     ``length`` and its packed ``token_ids``. A null or empty text gives one piece, the end id.
     Rows without an id are left out; of rows that share one, the greatest text counts. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no rows.
     """
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:

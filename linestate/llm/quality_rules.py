@@ -192,7 +192,8 @@ def judge_quality(
     ``base_failed`` marks a text with fewer than 50 words, or with more than half of them in
     repeated windows; null and empty texts are among these. Any other is ``kept`` if its
     ``quality_probability`` reaches ``min_probability``. The model is learnt from the votes on all
-    rows. Every row gets a result, also if it is repeated or has no id; other columns are ignored.
+    rows. Every row gets a result, also if it is repeated or has no id; other columns are ignored,
+    and an empty table gives no rows.
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"there must be from 1 to {MAX_RULES} rules")

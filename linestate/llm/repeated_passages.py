@@ -141,7 +141,8 @@ def find_repeated_spans(
     ``block_stretches`` bounds the memory of a task and has no effect on the result.
 
     Null and short texts have no spans. Rows without an id are left out; of rows that share one,
-    the greatest text counts. Other columns are ignored.
+    the greatest text counts. Other columns are ignored, a long text is shared among tasks like
+    many short ones, and an empty table gives no rows.
     """
     if not 1 <= window <= MAX_WINDOW_BYTES:
         raise ValueError(f"a window has from 1 to {MAX_WINDOW_BYTES} bytes")

@@ -1,6 +1,7 @@
 """How the corpus operators run Python on executors and keep intermediate tables."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -28,9 +29,9 @@ def _ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    folder = application_folder(spark, "code")
-    folder.write_note("linestate-workers.zip", content.getvalue())
-    spark.sparkContext.addPyFile((folder / "linestate-workers.zip").uri())
+    folder, name = application_folder(spark, "code"), f"linestate-{uuid.uuid4().hex}.zip"
+    folder.write_note(name, content.getvalue())
+    spark.sparkContext.addPyFile((folder / name).uri())
 
 
 def prepare_workers(spark: SparkSession) -> None:

@@ -168,7 +168,7 @@ class ToxicityModel:
 
         ``toxic_probability`` is that of any grade above 0, and ``is_toxic`` tells whether it
         reaches ``min_probability``. Null and empty texts get the lowest severity there is. Every
-        row is scored, also if it is repeated or has no id.
+        row is scored, also if it is repeated or has no id, and other columns pass through.
         """
         return docs.withColumn("severity", self._assessment(docs)).withColumns(
             {
