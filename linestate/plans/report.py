@@ -64,10 +64,11 @@ def figures(answers: Answers) -> DataFrame:
     return rows.withColumn("minutes", F.col("minutes").cast("decimal(20,4)"))
 
 
-def _table(section: int, rows: DataFrame, cells: Mapping[str, Column]) -> DataFrame:
+def _table(section: int, rows: DataFrame, cells: Mapping[str, Column], is_empty: bool) -> DataFrame:
     """The text lines of one table, from rows that ``row_no`` numbers from 1."""
-    opening = F.when(F.col("count") > 0, table_head(list(cells))).otherwise(F.lit([NO_RESULTS]))
-    head = rows.groupBy().count().select(F.posexplode(opening).alias("index", "text"))
+    opening = F.lit([NO_RESULTS]) if is_empty else table_head(list(cells))
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    head = one_row.select(F.posexplode(opening).alias("index", "text"))
     body = rows.select((F.col("row_no") + 1).alias("index"), table_row(cells).alias("text"))
     return head.unionByName(body).select(
         F.lit(section).alias("section"), (F.col("index") + 1).cast("long").alias("line_no"), "text"
@@ -96,9 +97,9 @@ def table_lines(answers: Answers) -> DataFrame:
     worst = answers.worst_lines.withColumn("row_no", F.row_number().over(worst_first))
     worst_cells = {LINE: F.col(LINE), "downtime": minutes_label("downtime")}
     tables = [
-        _table(1, cycles, cycle_cells),
-        _table(2, floor, floor_cells),
-        _table(3, worst, worst_cells),
+        _table(1, cycles, cycle_cells, answers.cycles.isEmpty()),
+        _table(2, floor, floor_cells, is_empty=False),
+        _table(3, worst, worst_cells, answers.worst_lines.isEmpty()),
     ]
     return reduce(DataFrame.unionByName, tables)
 
