@@ -110,12 +110,18 @@ def co_stopping_lines(
     return _linked_lines(joint_stops(events, within_seconds), min_joint_stops)
 
 
-def _links_to_hubs(stops: DataFrame, within_seconds: int, min_joint_stops: int) -> DataFrame:
-    """Links that are proved by the joint stops with each cell's hub: the stop of its first line.
+def _links_to_hubs(
+    stops: DataFrame, within_seconds: int, min_joint_stops: int, block_size: int
+) -> DataFrame:
+    """Links that are proved by the joint stops with a cell's hub: the stop of its first line.
 
     A stop meets three hubs at most, yet lines that keep stopping in a crowd all become connected.
+    A cell with fewer pairs than a block has stops is cheap anyway, and has no hub.
     """
-    hubs = stops.groupBy("hall", "cell").agg(F.min(F.struct(LINE, "second")).alias("hub"))
+    cells = stops.groupBy("hall", "cell").agg(
+        F.min(F.struct(LINE, "second")).alias("hub"), (F.count("*") ** 2).alias("pairs")
+    )
+    hubs = cells.where(F.col("pairs") > block_size)
     in_reach = hubs.withColumn("cell", F.explode(F.sequence(F.col("cell") - 1, F.col("cell") + 1)))
     return (
         salted_lookup(stops, in_reach, "hall", "cell", salt=hash_salt(LINE, _SALTS))
@@ -139,7 +145,7 @@ def stoppage_groups(
     counted, which finds every link that could still change the result.
     """
     stops = materialize(_in_cells(events, within_seconds), "stops")
-    hub_links = _links_to_hubs(stops, within_seconds, min_joint_stops)
+    hub_links = _links_to_hubs(stops, within_seconds, min_joint_stops, block_size)
     provisional = connected_components(hub_links, "line_a", "line_b").toDF(LINE, "group")
     grouped = salted_lookup(stops, provisional, LINE, salt=hash_salt("second", _SALTS))
     grouped = materialize(grouped.withColumn("group", F.coalesce("group", LINE)), "grouped-stops")
