@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linestate.llm.near_duplicates import drop_near_duplicates
 from linestate.llm.packing import cut_pieces, pack_pieces
 from linestate.llm.quality_classifier import QualityClassifier
-from linestate.llm.queries import vocabulary_file
+from linestate.llm.queries import read_documents, vocabulary_file
 from linestate.llm.repeated_passages import remove_repeated_passages
 from linestate.llm.runtime import store
 from linestate.llm.tokenizing import DocumentEncoder
@@ -62,7 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     The two filters judge every row on its own. From the third stage on, rows without an id are
     left out and each id keeps one row. Extra columns pass through, and no documents give no rows.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
