@@ -12,7 +12,7 @@ def hash_salt(column: Column | str, salts: int = 1024) -> Column:
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, *keys: str, salt: Column) -> DataFrame:
-    """Left-join a table with one row per key to rows of which very many may share a key.
+    """Left-join a table with few rows per key to rows of which very many may share a key.
 
     A row of the table is repeated once for each value of ``salt`` that occurs with its key. A busy
     key thus spreads over many tasks while a quiet one is hardly copied. ``rows`` is read twice.

@@ -1,5 +1,6 @@
 """Validation of the raw feed. The corrupted values are made up for the tests."""
 
+from calendar import timegm
 from datetime import datetime
 
 import pytest
@@ -71,7 +72,8 @@ def test_the_mark_divides_by_rounded_time_however_it_is_written(spark):
     late = ["2021-02-28T23:59:59.5", "2021-03-01", "2021-03-01 00:00", "2021-03-01T00:00:00.4"]
     new = ["2021-03-01 00:00:00.5", "2021-03-01T23:59:59.9", "2021-03-02"]
     validated = cleaning.validate(raw_feed(spark, [("a", "ON", text) for text in late + new]))
-    sides = cleaning.split_at_mark(validated, datetime(2021, 3, 1))
+    mark = timegm(datetime(2021, 3, 1).timetuple())
+    sides = validated.where(~cleaning.is_after(mark)), cleaning.events_after(validated, mark)
     numbers = [[number for (number,) in rows_of(side, "record_id")] for side in sides]
     assert numbers == [[1, 2, 3, 4], [5, 6, 7]]
 

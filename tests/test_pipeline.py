@@ -119,6 +119,9 @@ def test_command_line_finds_its_warehouse_again(spark, morning_csv, tmp_path, ca
     assert "Load status: SKIPPED" in report
     assert report.endswith("56.6667 minutes |\n| gr-np-08           | 0.0 minutes |\n")
 
+    main([*common, "--undo-last-load", "--input", morning_csv])
+    assert "loaded_rows=70, duplicate_rows=0, new_lines=4" in capsys.readouterr().out
+
 
 def test_command_line_with_a_relational_database(spark, morning_csv, tmp_path, capsys):
     options = ["--jdbc-url", embedded_database(spark).url, "--input", morning_csv, "--strict"]
