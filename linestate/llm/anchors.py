@@ -132,7 +132,7 @@ def _sightings(
     by_anchor = np.argsort(found.anchor)
     as_before, as_after = _neighbours_equal(found.anchor[by_anchor])
     found.recurs[by_anchor[as_before | as_after]] = True
-    bucket = found.anchor % buckets
+    bucket = (found.anchor % buckets).astype(np.int32)
     bucket[by_anchor[as_before]] = by_anchor[as_before] // 64 % buckets
 
     owners = [pieces[name].to_numpy()[found.row] for name in ("doc_id", "start")]
@@ -177,15 +177,17 @@ def suspect_regions(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFr
     """
     windows = F.greatest(F.octet_length("content") - window + 1, F.lit(0))
     stretches = 2 * (pieces.agg(F.sum(windows)).first()[0] or 0) // (window - anchor_bytes + 2)
-    cores = pieces.sparkSession.sparkContext.defaultParallelism
-    buckets = cores + stretches // _STRETCHES_PER_BUCKET
+    # Every task gets equally many buckets; hashing so few keys would give some three times more.
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = tasks * (1 + stretches // (tasks * _STRETCHES_PER_BUCKET))
     sightings = map_batches(
         pieces,
         lambda batch: _sightings(batch, window, anchor_bytes, buckets),
-        "bucket long, sightings binary",
+        "bucket int, sightings binary",
     )
     runs = (
-        sightings.groupBy("bucket")
+        sightings.repartitionById(tasks, "bucket")
+        .groupBy("bucket")
         .applyInArrow(_recurring, "doc_id long, start long, runs binary")
         .groupBy("doc_id", "start")
         .agg(F.collect_list("runs").alias("runs"))

@@ -1,5 +1,6 @@
 import os
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -89,5 +90,18 @@ def test_an_anchor_with_more_contexts_than_fit_a_block_is_split_exactly(spark, m
     assert_exact(cleaned, texts, 16)
 
 
+def test_a_passage_in_every_document_does_not_flood_one_bucket():
+    contents = [prose(0, 60).encode()] * 3000
+    pieces = pa.record_batch({"doc_id": range(3000), "start": [0] * 3000, "content": contents})
+    sizes = [len(row) for row in anchors._sightings(pieces, 100, 32, 50)["sightings"].to_pylist()]
+    assert len(sizes) == 50 and max(sizes) < 1.5 * min(sizes)
+
+
+def test_sightings_are_shuffled_once(spark):
+    pieces = spark.range(9).selectExpr("id AS doc_id", "0L AS start", "binary('text') AS content")
+    plan = anchors.suspect_regions(pieces, 3, 1)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange .*bucket#", plan)) == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
