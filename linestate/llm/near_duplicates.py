@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from linestate.llm import arrays
 from linestate.llm.minhash import MinHash, shingle_sets
-from linestate.llm.runtime import Batches, map_batches, map_partitions, store
+from linestate.llm.runtime import Batches, map_batches, map_partitions, store, stores_only_result
 from linestate.llm.texts import unique_documents, unique_texts
 from linestate.operators.graphs import connected_components
 from linestate.operators.grouping import hash_salt, salted_lookup, with_group_totals
@@ -226,6 +226,7 @@ def _unsettled_groups(followers: DataFrame, components: DataFrame) -> DataFrame:
     return found.where("parts > 1").select(*members.columns, probes)
 
 
+@stores_only_result
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = 5,

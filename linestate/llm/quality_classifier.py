@@ -12,6 +12,7 @@ from linestate.llm.random_indexing import WordVectors
 from linestate.llm.runtime import map_column
 from linestate.llm.texts import whole_text
 from linestate.llm.training import MAX_TRAINING_ROWS, training_sample
+from linestate.sources.scratch import scratch_scope
 
 MIN_GOOD_SCORE = 0.7
 
@@ -25,6 +26,7 @@ class QualityClassifier:
     training_rows: int
 
     @classmethod
+    @scratch_scope()
     def fit(
         cls,
         docs: DataFrame,

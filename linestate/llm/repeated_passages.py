@@ -20,7 +20,14 @@ from linestate.llm import arrays
 from linestate.llm.anchors import anchored_stretches, suspect_regions
 from linestate.llm.collection_bwt import build_suffix_array, terminate
 from linestate.llm.files import work_folder
-from linestate.llm.runtime import Batches, map_batches, map_column, map_partitions, store
+from linestate.llm.runtime import (
+    Batches,
+    map_batches,
+    map_column,
+    map_partitions,
+    store,
+    stores_only_result,
+)
 from linestate.llm.texts import unique_documents, unique_texts, whole_text
 from linestate.operators.grouping import hash_salt
 from linestate.sources.folders import Folder
@@ -130,6 +137,7 @@ def _covered_spans(documents: pa.RecordBatch, window: int) -> pa.RecordBatch:
     return documents.select(["doc_id"]).append_column("spans", arrays.list_rows(spans, offsets))
 
 
+@stores_only_result
 def find_repeated_spans(
     docs: DataFrame, window: int = 100, block_stretches: int = 8192
 ) -> DataFrame:
@@ -154,7 +162,7 @@ def find_repeated_spans(
     spans = map_batches(
         by_document, lambda batch: _covered_spans(batch, window), f"doc_id long, spans {_SPANS}"
     )
-    return store(spans.where(F.size("spans") > 0), "repeated-spans")
+    return spans.where(F.size("spans") > 0)
 
 
 def _remaining_parts(documents: pa.StructArray) -> Iterator[list[bytes]]:

@@ -4,6 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import wraps
 from pathlib import Path
 from weakref import WeakSet
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linestate.session import default_settings
-from linestate.sources.scratch import application_folder, materialize
+from linestate.sources.scratch import application_folder, materialize, scratch_folder, scratch_scope
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -79,3 +80,19 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared scratch folder and free the shuffle files that led to them."""
     with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
         return materialize(rows, purpose)
+
+
+def stores_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store what an operator on documents returns, and remove its intermediate tables."""
+
+    @wraps(operator)
+    def run(docs: DataFrame, *arguments, **options) -> DataFrame:
+        spark = docs.sparkSession
+        path = f"{scratch_folder(spark, operator.__name__)}/rows"
+        with scratch_scope():
+            result = operator(docs, *arguments, **options)
+            with default_settings(spark, _RELEASE_SHUFFLES):
+                result.write.parquet(path)
+        return spark.read.schema(result.schema).parquet(path)
+
+    return run

@@ -13,6 +13,7 @@ from linestate.llm.ordinal_regression import OrdinalModel, SparseRows, fit_ordin
 from linestate.llm.runtime import map_batches, map_column
 from linestate.llm.texts import WITHOUT_PUNCTUATION, find_words, whole_text
 from linestate.llm.training import MAX_TRAINING_ROWS, training_sample
+from linestate.sources.scratch import scratch_scope
 
 MAX_FEATURES = 2000
 
@@ -128,6 +129,7 @@ class ToxicityModel:
     ordinal: OrdinalModel
 
     @classmethod
+    @scratch_scope()
     def fit(
         cls,
         docs: DataFrame,

@@ -7,6 +7,9 @@ import pytest
 from linestate.llm import near_duplicates
 from linestate.llm.minhash import MinHash, shingle_sets
 from linestate.llm.near_duplicates import near_duplicate_groups
+from linestate.llm.runtime import prepare_workers
+from linestate.sources.folders import Folder
+from linestate.sources.scratch import scratch_folder
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, untidy
 
@@ -88,5 +91,9 @@ def test_a_large_group_takes_links_in_proportion_to_its_size(spark, monkeypatch)
     assert written["screened"] < 5000 and written["links"] < 5000
 
 
-def test_no_documents_give_no_rows(spark):
+def test_no_documents_give_no_rows_and_only_the_result_stays_in_scratch_space(spark):
+    prepare_workers(spark)
+    shared = Folder(spark, scratch_folder(spark, "test").rpartition("/")[0])
+    before = set(shared.children())
     assert near_duplicate_groups(documents(spark, [])).count() == 0
+    assert not [name for name in set(shared.children()) - before if "sketches" in name]
