@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 
 from linestate.llm import arrays
 from linestate.llm.minhash import MinHash, shingle_sets
-from linestate.llm.runtime import Batches, map_batches, map_partitions, store, stores_only_result
+from linestate.llm.runtime import (
+    Batches,
+    map_batches,
+    map_partitions,
+    per_document,
+    store,
+    stores_only_result,
+)
 from linestate.llm.texts import unique_documents, unique_texts
 from linestate.operators.graphs import connected_components
 from linestate.operators.grouping import hash_salt, salted_lookup, with_group_totals
@@ -171,7 +178,7 @@ def _find_links(
 def _candidate_texts(texts: DataFrame, followers: DataFrame) -> DataFrame:
     """The texts of the documents that share a bucket, so that the corpus is shuffled only once."""
     candidates = followers.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()
-    return store(texts.join(candidates.hint("merge"), "doc_id", "left_semi"), "candidate-texts")
+    return store(texts.join(per_document(candidates), "doc_id", "left_semi"), "candidate-texts")
 
 
 def _contract(batches: Batches) -> Batches:
@@ -286,4 +293,4 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, one per id, with all their columns."""
     kept = near_duplicate_groups(docs, shingle_words, threshold).where("kept").select("doc_id")
-    return unique_documents(docs).join(kept, "doc_id", "left_semi")
+    return unique_documents(docs).join(per_document(kept), "doc_id", "left_semi")

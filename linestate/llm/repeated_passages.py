@@ -25,6 +25,7 @@ from linestate.llm.runtime import (
     map_batches,
     map_column,
     map_partitions,
+    per_document,
     store,
     stores_only_result,
 )
@@ -205,5 +206,5 @@ def remove_repeated_passages(
         changed["removed_spans"] = spans
         changed["kept_bytes"] = map_column(docs.sparkSession, marked, _remaining_bytes, "binary")
     columns = {name: F.col("row")[name] for name in docs.columns} | changed
-    joined = rows.join(found, "doc_id", "left")
+    joined = rows.join(per_document(found), "doc_id", "left")
     return joined.select([value.alias(name) for name, value in columns.items()])

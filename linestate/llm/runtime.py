@@ -76,6 +76,14 @@ def map_column(
     return apply.asNondeterministic()(column)
 
 
+def per_document(findings: DataFrame) -> DataFrame:
+    """Mark short rows, one per document, for a join with the documents themselves.
+
+    They grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared scratch folder and free the shuffle files that led to them."""
     with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
