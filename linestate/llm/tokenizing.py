@@ -1,11 +1,13 @@
 """Whole-document encoding with the ``tokenizers`` library, for the token store and for packing."""
 
+import os
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -15,8 +17,7 @@ from linestate.llm.token_ids import ID_TYPE
 
 _VISIBLE, _LETTER, _NEVER = 1, 2, 3
 
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED = 32
+_REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 4096
 
 # Words, punctuation, digits and white space side by side, as tokenizers tell them apart.
@@ -67,42 +68,47 @@ class WordwiseTokenizer:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._forget()
         self._by_word = True
         ids, _ = self.encode(pa.array([_PROBE]))
-        self._by_word = [ids.tobytes()] == self._packed_ids([_PROBE])
+        self._by_word = ids.tobytes() == self._packed_ids(pa.array([_PROBE]))[0].as_py()
 
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        encoded = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
         rows = [encoding.ids for encoding in encoded]
         ids = np.fromiter(chain.from_iterable(rows), ID_TYPE)
-        return binary_rows(ids, offsets_of([len(row) for row in rows])).to_pylist()
-
-    def _look_up(self, words: list[str]) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        rows = list(map(self._known.get, words))
-        missing = [index for index, row in enumerate(rows) if row is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            some = missing[start : start + _WORDS_PER_CALL]
-            for index, row in zip(some, self._packed_ids([words[index] for index in some])):
-                rows[index] = row
-                if len(words[index]) <= _LONGEST_REMEMBERED:
-                    self._known[words[index]] = row
-        return pa.array(rows, pa.large_binary())
+        return binary_rows(ids, offsets_of([len(row) for row in rows]))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. Those not met before are encoded and remembered."""
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        asked_as = pc.index_in(self._words, value_set=words)
+        places = np.full(len(words), -1)
+        places[asked_as.drop_null()] = pc.indices_nonzero(asked_as.is_valid())
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        calls = [new.slice(start, _WORDS_PER_CALL) for start in range(0, len(new), _WORDS_PER_CALL)]
+        self._ids = pa.concat_arrays([self._ids, *map(self._packed_ids, calls)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's offset in them."""
         data, offsets = flat_bytes(texts)
         cuts = _word_offsets(data, offsets) if self._by_word else offsets
         words = binary_rows(data, cuts).view(pa.string()).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed, ends = flat_bytes(self._look_up(distinct).take(words.indices))
+        packed, ends = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         return packed.view(ID_TYPE), ends[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
 
 @lru_cache(maxsize=1)
 def _worker_tokenizer(definition: str) -> WordwiseTokenizer:
+    # A task has one core, whereas the library would start a thread for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordwiseTokenizer(definition)
 
 
