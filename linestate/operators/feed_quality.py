@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linestate.functions.times import MINUTE, seconds_between, truncate_to_second
 from linestate.operators.cleaning import clean_events, faults, is_clean, validate
+from linestate.operators.grouping import hash_salt, salted_lookup
 from linestate.operators.quantiles import estimated_quantiles
 from linestate.schema import LINE, STATUS, TIME
 from linestate.sources.scratch import materialize
@@ -31,13 +32,16 @@ def late_events(feed: DataFrame, facts: DataFrame) -> DataFrame:
     """The clean rows that the high-water mark would drop, and what would become of each.
 
     ``already_stored`` is a harmless replay, ``conflicting`` contradicts a stored event, and
-    ``lost`` is an event that the warehouse would never hold.
+    ``lost`` is an event that the warehouse would never hold. Any number of rows may repeat one
+    line and second, even as exact copies: they are looked up in many tasks.
     """
     mark = facts.agg(F.max(TIME)).scalar()
     behind = clean_events(feed).select(
         "record_id", LINE, STATUS, TIME, seconds_between(TIME, mark).alias("seconds_behind")
     )
-    late = materialize(behind.where(F.col("seconds_behind") >= 0), "late-events")
+    # Copies differ only in their position, which is fixed for all later attempts once written.
+    numbered = behind.withColumn("_position", F.monotonically_increasing_id())
+    late = materialize(numbered.where(F.col("seconds_behind") >= 0), "late-events")
 
     # Late rows reach back days and the facts years; the older facts need not be shuffled.
     recent = facts.where(F.col(TIME) >= late.agg(F.min(TIME)).scalar())
@@ -47,9 +51,8 @@ def late_events(feed: DataFrame, facts: DataFrame) -> DataFrame:
         .when(F.col("_stored") == F.col(STATUS), "already_stored")
         .otherwise("conflicting")
     )
-    return late.join(stored, [LINE, TIME], "left").select(
-        "record_id", LINE, TIME, "seconds_behind", outcome.alias("outcome")
-    )
+    found = salted_lookup(late, stored, LINE, TIME, salt=hash_salt("_position"))
+    return found.select("record_id", LINE, TIME, "seconds_behind", outcome.alias("outcome"))
 
 
 def with_arrival_delay(feed: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from linestate.errors import DUPLICATE_KEY, LINE_TOO_LONG
 from linestate.functions.lines import is_overlong
 from linestate.functions.measures import sum_where, zero_if_null
 from linestate.operators.cleaning import clean_rows, is_clean, validate
+from linestate.operators.grouping import hash_salt, salted_lookup
 from linestate.plans.strict_load import ACCEPTED
 from linestate.schema import LINE, TIME
 from linestate.sources.csv_files import check_headers, parse_uploads
@@ -36,6 +37,13 @@ def _verdicts(headers: DataFrame, validated: DataFrame) -> DataFrame:
     )
 
 
+def accepted_records(records: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The records whose file is accepted. Those of one large file are shared among tasks."""
+    salt = hash_salt(F.struct(LINE, TIME), 64)
+    judged = salted_lookup(records, verdicts.select("file_id", "verdict"), "file_id", salt=salt)
+    return judged.where(F.col("verdict") == ACCEPTED).select(records.columns)
+
+
 def gate_uploads(uploads: DataFrame, staging: str) -> DataFrame:
     """Check each file alone, stage the clean records of accepted ones, and return the verdicts.
 
@@ -44,7 +52,5 @@ def gate_uploads(uploads: DataFrame, staging: str) -> DataFrame:
     """
     validated = materialize(validate(parse_uploads(uploads)), "records")
     verdicts = materialize(_verdicts(check_headers(uploads), validated), "verdicts")
-    refused = verdicts.where(F.col("verdict") != ACCEPTED)
-    accepted = clean_rows(validated).join(refused, "file_id", "left_anti")
-    accepted.write.parquet(staging, mode="append")
+    accepted_records(clean_rows(validated), verdicts).write.parquet(staging, mode="append")
     return verdicts

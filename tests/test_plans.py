@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from linestate.functions.times import WEEK, from_epoch_seconds
 from linestate.operators import graphs
+from linestate.operators.feed_quality import late_events
 from linestate.operators.grouping import with_group_totals
 from linestate.operators.integrity import flag_orphans
 from linestate.operators.stoppages import cascade_roots
 from linestate.operators.timeline import with_next_event
 from linestate.operators.totals import line_totals, summarise, uncounted_events
+from linestate.plans.upload_gate import accepted_records
 from linestate.plans.views import VIEW_NAMES
 from linestate.queries import availability, feed, reliability, timeline, uploads, warehouse
 from linestate.sources.scratch import materialize
 from linestate.sources.tables import read_lines, read_statuses
+from tests.support import facts_of, feed_of, rows_of
 
 
 def plan(result):
@@ -107,6 +110,25 @@ def test_corrections_of_a_busy_line_are_shared_among_tasks(spark, awkward_dir, m
     assert_spread(flagged.groupBy("production_line_id", "event_time").agg(F.max("unknown_line")))
 
 
+def test_copies_of_one_late_report_are_shared_among_tasks(spark, many_partitions):
+    copies = feed_of(spark, a="ON@5").withColumn("copy", F.explode(F.array_repeat(F.lit(0), 5000)))
+    audited = late_events(copies.drop("copy"), facts_of(spark, a="ON@5 STOP@9"))
+    assert_spread(audited)
+    assert rows_of(audited, "seconds_behind", "outcome") == [(4, "already_stored")] * 5000
+
+
+def test_the_records_of_a_large_upload_are_shared_among_tasks(spark, many_partitions):
+    records = spark.range(5000).select(
+        F.least("id", F.lit(1)).alias("file_id"),
+        F.lit("a").alias("production_line_id"),
+        from_epoch_seconds("id").alias("event_time"),
+    )
+    verdicts = [(0, "duplicate_key"), (1, "accepted")]
+    accepted = accepted_records(records, spark.createDataFrame(verdicts, ["file_id", "verdict"]))
+    assert_spread(accepted)
+    assert rows_of(accepted) == rows_of(records.where("file_id = 1"))
+
+
 def test_stops_with_one_parent_are_shared_among_tasks(spark, many_partitions, monkeypatch):
     def spread_materialize(rows, purpose):
         assert_spread(rows)
