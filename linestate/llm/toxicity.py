@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linestate.llm import arrays
 from linestate.llm.ordinal_regression import OrdinalModel, SparseRows, fit_ordinal
-from linestate.llm.runtime import map_batches, map_column
+from linestate.llm.runtime import map_batches, map_column, store
 from linestate.llm.texts import WITHOUT_PUNCTUATION, find_words, whole_text
 from linestate.llm.training import MAX_TRAINING_ROWS, training_sample
 from linestate.sources.scratch import scratch_scope
@@ -18,7 +18,7 @@ from linestate.sources.scratch import scratch_scope
 MAX_FEATURES = 2000
 
 _STEM_BYTES = (4, 5, 6, 7)
-_MIN_EVIDENCE = 10.0
+_MIN_EVIDENCE = 16.0
 _MIN_ODDS_RATIO = 8.0
 _RIDGE = 0.02
 _LASSO = 0.1
@@ -26,6 +26,10 @@ _LASSO = 0.1
 # In a text of up to this many words, an occurrence counts in full.
 _UNDILUTED_WORDS = 400
 
+# Abuse recurs within a text and chance words do not, so repeats are evidence for a feature. They
+# saturate at this many, lest one repetitive text make its own words look abusive.
+_SATURATION = 3
+
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row and the hash of every lower-cased word and stem, and each row's number of words."""
@@ -60,36 +64,39 @@ def text_features(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
     return SparseRows(row, column, value, (len(texts), len(vocabulary)))
 
 
-def _document_counts(sample: pa.RecordBatch) -> pa.RecordBatch:
-    """In how many of the batch's documents each feature occurs, and in how many toxic ones."""
+def _mentions(sample: pa.RecordBatch) -> pa.RecordBatch:
+    """How often the batch's clean and its toxic documents mention each feature."""
     row, feature, _ = _occurrences(sample["text"])
     encoded = pa.array(feature).dictionary_encode()
     cells = np.sort(encoded.indices.to_numpy().astype(np.int64) << 32 | row)
-    cells = cells[arrays.changes(cells)]
+    runs = arrays.run_offsets(cells)
+    cells, mentions = cells[runs[:-1]], np.minimum(np.diff(runs), _SATURATION)
     is_toxic = sample["label"].to_numpy()[cells & 0xFFFFFFFF] > 0
     counts = {
-        "documents": np.bincount(cells >> 32),
-        "toxic": np.bincount(cells[is_toxic] >> 32, minlength=len(encoded.dictionary)),
+        name: np.bincount(cells >> 32, mentions * counted).astype(np.int64)
+        for name, counted in [("clean", ~is_toxic), ("toxic", is_toxic)]
     }
     return pa.record_batch({"feature": encoded.dictionary, **counts})
 
 
 def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The features that most surely occur more in toxic documents, by a likelihood-ratio test."""
-    share = sample.agg(F.avg((F.col("label") > 0).cast("double"))).first()[0]
-    if not share or share == 1:
+    """The features that most surely occur more in toxic documents, by a likelihood-ratio test.
+
+    What is expected of a feature follows from the toxic share of all mentions, not of documents,
+    so that it does not matter whether toxic documents are longer or shorter than clean ones.
+    """
+    totals = [F.sum(name).alias(name) for name in ("clean", "toxic")]
+    mentions = map_batches(sample, _mentions, "feature long, clean long, toxic long")
+    counts = store(mentions.groupBy("feature").agg(*totals), "mentions")
+    overall = counts.agg(*totals).first()
+    if not all(overall):
         return np.empty(0, np.int64)
-    counts = (
-        map_batches(sample, _document_counts, "feature long, documents long, toxic long")
-        .groupBy("feature")
-        .agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
-    )
-    documents, toxic = F.col("documents"), F.col("toxic")
+    clean, toxic, share = F.col("clean"), F.col("toxic"), overall.toxic / sum(overall)
     evidence = 2 * sum(
-        seen * F.log(F.greatest(seen, F.lit(1)) / (expected * documents))
-        for seen, expected in [(toxic, share), (documents - toxic, 1 - share)]
+        seen * F.log(F.greatest(seen, F.lit(1)) / (expected * (clean + toxic)))
+        for seen, expected in [(toxic, share), (clean, 1 - share)]
     )
-    is_typical = toxic / share > _MIN_ODDS_RATIO * (documents - toxic) / (1 - share)
+    is_typical = toxic / share > _MIN_ODDS_RATIO * clean / (1 - share)
     telling = counts.where(is_typical & (evidence >= _MIN_EVIDENCE))
     best = telling.orderBy(evidence.desc(), "feature").limit(max_features).select("feature")
     return np.sort(best.toArrow()["feature"].to_numpy())

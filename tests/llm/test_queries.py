@@ -123,4 +123,4 @@ def test_toxicity_scores(spark, medium_dir):
     for doc_id, toxic in zip(labels["doc_id"], labels["toxic"]):
         if is_held_out(doc_id):
             flags[toxic].append(found[doc_id].is_toxic)
-    assert sum(flags[0]) <= 0.02 * len(flags[0]) and sum(flags[1]) >= 0.5 * len(flags[1])
+    assert sum(flags[0]) <= 0.02 * len(flags[0]) and sum(flags[1]) >= 0.9 * len(flags[1])

@@ -1,4 +1,4 @@
-"""The abuse here is made up for the tests: words with the stem "grawl" stand for insults."""
+"""The abuse here is made up for the tests: the stems "grawl" and "zmurk" stand for insults."""
 
 import random
 
@@ -44,6 +44,16 @@ def test_unlabelled_abuse_is_caught_and_every_untidy_row_is_scored(spark):
     assert kept.columns == docs.columns and kept.count() == sum(not row.is_toxic for row in rows)
 
 
+def test_a_rare_kind_of_abuse_is_learnt_from_three_examples(spark):
+    common = [prose(n, 100) if n % 4 else abusive(n, 100, 5) for n in range(100)]
+    rare = [abusive(n, 100, 5).replace("Grawl", "Zmurk") for n in range(100, 110)]
+    labels = [(n, int(n % 4 == 0 or n >= 100)) for n in range(103)]
+    docs = documents(spark, [*common, *rare, *(prose(n, 100) for n in range(110, 160))])
+    model = ToxicityModel.fit(docs, spark.createDataFrame(labels, LABELS))
+    caught = model.score(docs).where("is_toxic")
+    assert {row.text for row in caught.collect()} == {*common[::4], *rare}
+
+
 def test_given_grades_are_predicted_as_expected_severity(spark):
     insults, grades = [0, 2, 8, 25], random.Random(0).choices(range(4), k=400)
     texts = [abusive(n, 150, insults[grade]) for n, grade in enumerate(grades)]
