@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linestate.llm import arrays
 from linestate.llm.ordinal_regression import OrdinalModel, SparseRows, fit_ordinal
-from linestate.llm.runtime import map_batches, map_column, store
+from linestate.llm.runtime import map_batches, map_column
 from linestate.llm.texts import WITHOUT_PUNCTUATION, find_words, whole_text
 from linestate.llm.training import MAX_TRAINING_ROWS, training_sample
 from linestate.sources.scratch import scratch_scope
@@ -87,8 +87,7 @@ def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
     """
     totals = [F.sum(name).alias(name) for name in ("clean", "toxic")]
     mentions = map_batches(sample, _mentions, "feature long, clean long, toxic long")
-    counts = store(mentions.groupBy("feature").agg(*totals), "mentions")
-    overall = counts.agg(*totals).first()
+    overall, counts = mentions.agg(*totals).first(), mentions.groupBy("feature").agg(*totals)
     if not all(overall):
         return np.empty(0, np.int64)
     clean, toxic, share = F.col("clean"), F.col("toxic"), overall.toxic / sum(overall)
