@@ -209,3 +209,23 @@ def anchored_stretches(pieces: DataFrame, window: int, anchor_bytes: int) -> Dat
 
     schema = "anchor long, recurs boolean, doc_id long, start long, content binary"
     return map_batches(pieces, cut, schema)
+
+
+def trim_stretches(stretches: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """Narrow all stretches of some anchors down to the runs of windows whose hash is not unique.
+
+    The larger a corpus, the more of its stretches share a short phrase and yet no whole window.
+    Every window that has an equal is in exactly one of the stretches returned, in the given order.
+    """
+    data, offsets = arrays.flat_bytes(stretches["content"])
+    windows = np.diff(offsets) - window + 1
+    row, first = arrays.row_numbers(arrays.offsets_of(windows)), arrays.ranges(0, windows)
+    hashes = _gram_hashes(data, window)[offsets[row] + first]
+    by_hash, is_shared = np.argsort(hashes), np.empty(len(hashes), bool)
+    is_shared[by_hash] = np.logical_or(*_neighbours_equal(hashes[by_hash]))
+
+    row, first = row[is_shared], first[is_shared]
+    runs = arrays.run_offsets((row << 32 | first) - np.arange(len(row)))
+    row, first = row[runs[:-1]], first[runs[:-1]]
+    inherited = {name: stretches[name].take(row) for name in ("anchor", "recurs")}
+    return pa.record_batch(inherited | excerpts(stretches, row, first, np.diff(runs) + window - 1))

@@ -7,17 +7,19 @@ array of the stretches of some anchors (``collection_bwt``). There, equal window
 suffixes whose common prefix is at least a window long, and all but the earliest are repeats.
 """
 
-from collections.abc import Iterator
+import tempfile
+from collections.abc import Callable, Iterator
 from functools import reduce
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linestate.llm import arrays
-from linestate.llm.anchors import anchored_stretches, suspect_regions
+from linestate.llm.anchors import anchored_stretches, suspect_regions, trim_stretches
 from linestate.llm.collection_bwt import build_suffix_array, terminate
 from linestate.llm.files import work_folder
 from linestate.llm.runtime import (
@@ -31,8 +33,6 @@ from linestate.llm.runtime import (
 )
 from linestate.llm.texts import unique_documents, unique_texts, whole_text
 from linestate.operators.grouping import hash_salt
-from linestate.sources.folders import Folder
-from linestate.sources.scratch import scratch_folder
 
 MAX_WINDOW_BYTES = 4096
 
@@ -69,15 +69,38 @@ def _contested(stretches: pa.RecordBatch) -> pa.RecordBatch:
     return stretches.filter(np.repeat(sizes > 1, sizes) | recurs)
 
 
-def _sort_suffixes(stretches: DataFrame, window: int, block_stretches: int) -> DataFrame:
-    spark = stretches.sparkSession
-    shared = Folder(spark, scratch_folder(spark, "suffix-rounds")).uri()
+def _is_later_copy(stretches: pa.RecordBatch) -> np.ndarray:
+    """Whether a stretch with the same bytes begins earlier."""
+    contents = stretches["content"].dictionary_encode().indices.to_numpy()
+    order = np.lexsort([stretches["start"].to_numpy(), stretches["doc_id"].to_numpy(), contents])
+    is_copy = np.empty(len(order), bool)
+    is_copy[order] = ~arrays.changes(contents[order])
+    return is_copy
+
+
+def _search_block(stretches: pa.RecordBatch, window: int) -> Batches:
+    """The runs of repeated windows among all stretches of some anchors.
+
+    A suffix array rewrites its symbols in every round, so the stretches are trimmed first, and
+    those that are then identical enter it once. No other task reads its round files, which
+    therefore lie on the executor's own disk and not in shared storage.
+    """
+    trimmed = trim_stretches(stretches, window)
+    is_copy = _is_later_copy(trimmed)
+    if copies := trimmed.filter(is_copy):
+        windows = np.diff(arrays.flat_bytes(copies["content"])[1]) - window + 1
+        yield copies.select(["doc_id", "start"]).append_column("windows", pa.array(windows))
+    if contested := _contested(trimmed.filter(~is_copy)):
+        with work_folder(Path(tempfile.gettempdir()).as_uri()) as files:
+            repeats = _repeats_in_block(contested, window, files)
+        yield repeats
 
+
+def _sort_suffixes(stretches: DataFrame, window: int, block_stretches: int) -> DataFrame:
     def search_blocks(batches: Batches) -> Batches:
         contested = map(_contested, arrays.whole_groups(batches, "anchor", block_stretches))
         for block in arrays.whole_groups(contested, "anchor", block_stretches):
-            with work_folder(shared) as files:
-                yield _repeats_in_block(block, window, files)
+            yield from _search_block(block, window)
 
     by_anchor = stretches.repartition("anchor").sortWithinPartitions("anchor")
     return map_partitions(by_anchor, search_blocks, "doc_id long, start long, windows long")
@@ -199,12 +222,18 @@ def remove_repeated_passages(
     found = find_repeated_spans(docs, window, block_stretches)
     rows = unique_documents(docs).select("doc_id", F.struct("*").alias("row"))
     spans = F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
-    marked = F.struct(whole_text("row.text").cast("binary").alias("content"), spans)
-    text = map_column(docs.sparkSession, marked, _remaining_text, "string")
-    changed = {"text": F.when(F.col("row.text").isNotNull(), text)}
+    text, is_cut = whole_text("row.text"), F.col("spans").isNotNull()
+    marked = F.struct(F.when(is_cut, text).otherwise("").cast("binary").alias("content"), spans)
+
+    def remaining(cut: Callable[[pa.StructArray], pa.Array], result_type: str) -> Column:
+        """Only the texts that lose something pass through Python."""
+        rest = map_column(docs.sparkSession, marked, cut, result_type)
+        return F.when(is_cut, rest).otherwise(text.cast(result_type))
+
+    changed = {"text": F.when(F.col("row.text").isNotNull(), remaining(_remaining_text, "string"))}
     if details:
         changed["removed_spans"] = spans
-        changed["kept_bytes"] = map_column(docs.sparkSession, marked, _remaining_bytes, "binary")
+        changed["kept_bytes"] = remaining(_remaining_bytes, "binary")
     columns = {name: F.col("row")[name] for name in docs.columns} | changed
     joined = rows.join(per_document(found), "doc_id", "left")
     return joined.select([value.alias(name) for name, value in columns.items()])

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linestate.llm import anchors, arrays, collection_bwt
+from linestate.llm import anchors, arrays, collection_bwt, repeated_passages
 from linestate.llm.files import work_folder
 from linestate.llm.repeated_passages import remove_repeated_passages
 from tests.llm.brute_force import without_repeats
@@ -90,6 +90,40 @@ def test_an_anchor_with_more_contexts_than_fit_a_block_is_split_exactly(spark, m
     assert_exact(cleaned, texts, 16)
 
 
+def test_a_suffix_array_gets_only_the_windows_that_may_repeat(monkeypatch):
+    phrase, passage, sorted_texts = b"a phrase", bytes(range(65, 95)), []
+    contents = [b"%06d%s%06d" % (number, phrase, number) for number in range(500)]
+    contents += [b"<" + passage + b">", b"[" + passage[:25] + b"]", b"(" + passage + b")"]
+    count = len(contents)
+    stretches = pa.record_batch(
+        {
+            "anchor": [1] * 500 + [2] * 3,
+            "recurs": [False] * count,
+            "doc_id": range(count),
+            "start": [0] * count,
+            "content": contents,
+        }
+    )
+
+    def build(text, files):
+        sorted_texts.extend(text.tobytes().strip(b"\xff").split(b"\xff"))
+        return collection_bwt.build_suffix_array(text, files)
+
+    monkeypatch.setattr(repeated_passages, "build_suffix_array", build)
+    runs = pa.Table.from_batches(repeated_passages._search_block(stretches, 20)).to_pylist()
+    assert sorted(tuple(run.values()) for run in runs) == [(501, 1, 6), (502, 1, 11)]
+    assert sorted_texts == [passage, passage[:25]]
+    assert not list(repeated_passages._search_block(stretches[:500], 20))
+
+
+def test_near_copies_with_a_common_phrase_lose_exactly_their_repeats(spark):
+    rng, words = random.Random(0), prose(1, 150).split(" ")
+    texts = [" ".join("x" if rng.random() < 0.03 else word for word in words) for _ in range(30)]
+    texts += [prose(seed, 20) + prose(0, 20)[:70] + prose(-seed, 20) for seed in range(2, 60)]
+    rng.shuffle(texts)
+    assert_exact(remove_repeated_passages(documents(spark, texts)), texts, 100)
+
+
 def test_a_passage_in_every_document_does_not_flood_one_bucket():
     contents = [prose(0, 60).encode()] * 3000
     pieces = pa.record_batch({"doc_id": range(3000), "start": [0] * 3000, "content": contents})
