@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from linestate.functions.measures import availability, sum_where
 from linestate.functions.times import HOUR, MINUTE, period_number, slot_of_day, weekday
 from linestate.operators.totals import DOWN, UP, period_totals
-from linestate.schema import LINE
+from linestate.schema import LINE, TIME
+from linestate.session import bounded_tasks
 from linestate.sources.scratch import materialize
 
 # An hour counts as worked from this much uptime; less is a shift starting early or ending late.
@@ -26,6 +27,13 @@ _PRIOR_WEEKS = 2
 _WEEKDAY_LIKENESS, _WEEKEND_LIKENESS = 1.0, 0.5
 
 
+def _events_and_hours(events: DataFrame) -> int:
+    """How many events there are, plus the hours that their lines span, silent ones included."""
+    hour = period_number(TIME, HOUR)
+    lines = events.groupBy(LINE).agg((F.count("*") + F.max(hour) - F.min(hour)).alias("rows"))
+    return lines.agg(F.sum("rows")).first()[0] or 0
+
+
 def _hours_of_week(events: DataFrame) -> DataFrame:
     """Per line and observed hour of the week, its totals and the weeks with work ``_near`` it."""
     worked = (F.col(UP) >= WORKED_SECONDS).cast("int")
@@ -81,9 +89,10 @@ def working_schedule(events: DataFrame) -> DataFrame:
     blended = (near + _PRIOR_WEEKS * F.col("_expected")) / (seen + _PRIOR_WEEKS)
     days_worked = F.sum("weeks_worked").over(Window.partitionBy(LINE, "hour"))
     usual_hour = F.col("_days") * 2 >= F.max("_days").over(Window.partitionBy(LINE))
+    with bounded_tasks(events.sparkSession, _events_and_hours(events)):
+        week = _with_expectation(_hours_of_week(events))
     return (
-        _with_expectation(_hours_of_week(events))
-        .withColumn("_days", days_worked)
+        week.withColumn("_days", days_worked)
         .withColumn("scheduled", usual_hour & ((2 * near >= seen) | (blended > 0.5)))
         .drop("_days", "_near", "_expected")
     )

@@ -9,6 +9,8 @@ parallel, stored totals are refreshed from a new batch alone, and a stream carri
 batch to batch.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,33 +142,45 @@ def line_uptime_downtime(events: DataFrame) -> DataFrame:
 def period_totals(events: DataFrame, period_seconds: int) -> DataFrame:
     """Uptime and downtime per line and period, such as a day or an hour, with any counted second.
 
-    Gaps inside a period are summed first. Only the one gap that leaves each period is then spread
-    over the periods it touches, which may have no events of their own. A gap of centuries, from a
-    wrong clock, is spread in two steps, so that no row holds all its periods.
+    Gaps inside a period are summed first. Each such summary then gives the row of its own period
+    and those of the silent periods after it, so the rows need no grouping and a task does not hold
+    them. A gap of centuries, from a wrong clock, is spread in two steps, so that no row holds all
+    its periods.
     """
     in_order = Window.partitionBy(LINE).orderBy("first_event_time")
-    next_event = F.coalesce(F.lead("first_event_time").over(in_order), "last_event_time")
-    leaving = summarise(events, period_seconds).withColumns(
-        {"_from": epoch_seconds("last_event_time"), "_to": epoch_seconds(next_event)}
+    own_period = F.floor(epoch_seconds("last_event_time") / period_seconds) * period_seconds
+    linked = summarise(events, period_seconds).withColumns(
+        {
+            "_own": own_period,
+            "_next": F.lead(own_period).over(in_order),
+            "_status_before": F.lag("last_status_id").over(in_order),
+        }
     )
 
-    own_period = F.floor(F.col("_from") / period_seconds) * period_seconds
-    stride = period_seconds * _PERIODS_PER_ARRAY
-    strides = leaving.withColumn("_first", F.explode(F.sequence(own_period, "_to", F.lit(stride))))
-    stride_end = F.least("_to", F.col("_first") + (stride - 1))
+    end, stride = F.coalesce(F.col("_next") - 1, "_own"), period_seconds * _PERIODS_PER_ARRAY
+    strides = linked.withColumn("_first", F.explode(F.sequence("_own", end, F.lit(stride))))
+    stride_end = F.least(end, F.col("_first") + (stride - 1))
     touched = F.sequence("_first", stride_end, F.lit(period_seconds))
-    overlap = F.least("_to", F.col("_period") + period_seconds) - F.greatest("_from", "_period")
-    pieces = strides.withColumn("_period", F.explode(touched)).withColumn("_overlap", overlap)
 
-    def total(measure: str, state: Column) -> Column:
-        inner = sum_where(F.col("_period") == own_period, measure)
-        return (inner + sum_where(state, "_overlap")).alias(measure)
+    is_own, goes_on = F.col("_period") == F.col("_own"), F.col("_next").isNotNull()
+    head = epoch_seconds("first_event_time") - F.col("_period")
+    tail_start = F.greatest(epoch_seconds("last_event_time"), "_period")
+    tail = F.col("_period") + period_seconds - tail_start
+
+    def total(measure: str, in_state: Callable[[str], Column]) -> Column:
+        return (
+            F.when(is_own & in_state("_status_before"), head).otherwise(0)
+            + F.when(is_own, F.col(measure)).otherwise(0)
+            + F.when(goes_on & in_state("last_status_id"), tail).otherwise(0)
+        ).alias(measure)
 
     return (
-        pieces.groupBy(LINE, from_epoch_seconds("_period").alias("period_start"))
-        .agg(
-            total(UP, is_up("last_status_id")),
-            total(DOWN, is_stop("last_status_id")),
+        strides.withColumn("_period", F.explode(touched))
+        .select(
+            LINE,
+            from_epoch_seconds("_period").alias("period_start"),
+            total(UP, is_up),
+            total(DOWN, is_stop),
         )
         .where(F.col(UP) + F.col(DOWN) > 0)
     )

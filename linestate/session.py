@@ -13,6 +13,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Sorting or grouping this many events takes a task a few hundred MB.
+ROWS_PER_TASK = 500_000
+
 
 def build_session(
     name: str = "linestate", settings: Mapping[str, str] | None = None
@@ -37,3 +40,32 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """For a while, divide scans and shuffles of so many rows into tasks of ``ROWS_PER_TASK``.
+
+    Spark sizes tasks by compressed bytes, and an event takes fifty times its stored size while it
+    is sorted or grouped. Nothing changes if one task for each core is enough. A Parquet row group
+    is never divided.
+    """
+    tasks = -(-rows // ROWS_PER_TASK)
+    settings = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    is_large = tasks > spark.sparkContext.defaultParallelism
+    before = {name: spark.conf.get(name, None) for name in settings if is_large}
+    try:
+        for name in before:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
