@@ -62,3 +62,10 @@ def test_schedules_are_divided_by_hours_even_if_events_are_few(spark, monkeypatc
     weeks = stored_by(schedules, monkeypatch)
     assert schedules.working_schedule(quiet_lines(spark)).count() == 3000
     assert most_rows_of_a_task(*weeks) <= 300
+
+
+def test_downtime_is_split_in_small_tasks(spark, monkeypatch):
+    weeks = stored_by(schedules, monkeypatch)
+    split = schedules.split_downtime(quiet_lines(spark))
+    assert rows_of(split, "planned_seconds", "unplanned_seconds") == [(12 * HOUR, 0)] * 150
+    assert most_rows_of_a_task(*weeks) <= 300
