@@ -31,6 +31,7 @@ from linestate.schema import (
     TABLE_SCHEMAS,
     TIME,
 )
+from linestate.session import bounded_tasks
 from linestate.sources.folders import OwnFolder
 
 _ROWS, _LINES = "rows", "lines"
@@ -74,17 +75,19 @@ def _add_lines(warehouse: Warehouse, entry: Entry, lines: DataFrame) -> int:
 
 @contextmanager
 def appending(
-    warehouse: Warehouse, events: DataFrame, is_load: bool = False
+    warehouse: Warehouse, events: DataFrame, is_load: bool = False, source_rows: int = 0
 ) -> Iterator[StagedFacts]:
     """Append events that are not stored yet, under the next keys in time order.
 
     They are checked and staged on entry, and reach the fact table when the block ends without an
-    error. The block is the place to add their lines to the dimension.
+    error. The block is the place to add their lines to the dimension. ``source_rows``, the number
+    of rows that the events are derived from if that is known, only divides the work.
     """
     entry = Entry(warehouse.journal.next_folder(), highest_key(warehouse), is_load=is_load)
     files = OwnFolder.make(entry.folder, _ROWS)
     try:
-        entry = replace(entry, appended=_write_checked(events, files.path))
+        with bounded_tasks(events.sparkSession, source_rows):
+            entry = replace(entry, appended=_write_checked(events, files.path))
         staged = warehouse.spark.read.schema(_PLACED_SCHEMA).parquet(files.path).drop(PLACE)
         yield StagedFacts(staged, entry.keys, partial(_add_lines, warehouse, entry))
     except Exception:

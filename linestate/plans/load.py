@@ -199,7 +199,8 @@ def load_feed(
     finish_interrupted(warehouse)
     batch = _screen(validated, warehouse.high_water_mark(), quarantine, rules.record_rejects)
 
-    with appending(warehouse, loadable_events(batch.new, rules.precedence), is_load=True) as staged:
+    events = loadable_events(batch.new, rules.precedence)
+    with appending(warehouse, events, is_load=True, source_rows=batch.counts.loaded_rows) as staged:
         counts = _settle(batch.counts, len(staged.keys), rules.strict)
         new_lines = staged.add_lines(staged.events.select(LINE).union(batch.late_lines))
         if rules.record_rejects:

@@ -11,6 +11,7 @@ from linestate.operators.cleaning import is_after, is_clean, validate
 from linestate.plans.load import LoadRules, load_feed
 from linestate.plans.warehouse import Warehouse
 from linestate.schema import LINE, STATUS, TIME
+from linestate.session import bounded_tasks
 from linestate.sources.scratch import materialize
 
 ACCEPTED = "accepted"
@@ -48,12 +49,13 @@ def load_until_accepted(
             constraint, offending_rows = next(iter(refusal.violations.items()))
             yield constraint, offending_rows
             if constraint == LINE_TOO_LONG:
-                feed = without_overlong_lines(feed)
+                corrected = without_overlong_lines(feed)
             elif constraint == DUPLICATE_KEY:
-                feed = without_repeated_keys(feed, warehouse.high_water_mark(), precedence)
+                corrected = without_repeated_keys(feed, warehouse.high_water_mark(), precedence)
             else:
                 raise
-            feed = materialize(feed, "corrected-feed")
+            with bounded_tasks(feed.sparkSession, feed.count()):
+                feed = materialize(corrected, "corrected-feed")
         else:
             yield ACCEPTED, 0
             return

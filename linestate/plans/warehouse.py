@@ -24,6 +24,7 @@ from linestate.schema import (
     TABLE_SCHEMAS,
     TIME,
 )
+from linestate.session import bounded_tasks
 from linestate.sources.folders import Folder
 from linestate.sources.tables import literal_table
 
@@ -207,7 +208,9 @@ class Warehouse:
 
     def append_facts(self, facts: DataFrame) -> None:
         """Append facts that have their keys and are known to be valid."""
-        self.append(FACT_TABLE, self.partitioning.add_to(facts))
+        # Every task sorts all its rows by partition before it writes them.
+        with bounded_tasks(facts.sparkSession, facts.count()):
+            self.append(FACT_TABLE, self.partitioning.add_to(facts))
 
     def replace_facts(self, partitions: Collection[int], facts: DataFrame) -> None:
         """Make ``facts`` the whole content of the given partitions, and leave the others alone."""

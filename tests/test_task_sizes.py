@@ -7,8 +7,9 @@ from linestate import session
 from linestate.functions.times import HOUR
 from linestate.models import schedules
 from linestate.operators.totals import period_totals
+from linestate.plans import strict_load
 from linestate.sources.scratch import materialize
-from tests.support import at, facts_of, rows_of
+from tests.support import at, facts_of, feed_of, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -69,3 +70,16 @@ def test_downtime_is_split_in_small_tasks(spark, monkeypatch):
     split = schedules.split_downtime(quiet_lines(spark))
     assert rows_of(split, "planned_seconds", "unplanned_seconds") == [(12 * HOUR, 0)] * 150
     assert most_rows_of_a_task(*weeks) <= 300
+
+
+def test_a_strict_load_corrects_and_stores_a_feed_in_small_tasks(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    corrected = stored_by(strict_load, monkeypatch)
+    feed = feed_of(spark, a=" ".join(f"ON@{second}" for second in [0, *range(3000)]))
+    verdicts = list(strict_load.load_until_accepted(warehouse, feed, str(tmp_path)))
+    assert verdicts == [("duplicate_key", 1), ("accepted", 0)]
+    keyed = rows_of(warehouse.facts(), "event_key", "event_time")
+    assert keyed == [(second + 1, at(second)) for second in range(3000)]
+    assert most_rows_of_a_task(*corrected) <= 300
+    assert most_rows_of_a_task(warehouse.facts()) <= 300
