@@ -1,6 +1,6 @@
 """Working schedules learnt from when each line runs, and the downtime that they explain."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linestate.functions.measures import availability, sum_where
@@ -55,22 +55,42 @@ def _hours_of_week(events: DataFrame) -> DataFrame:
     )
 
 
-def _with_expectation(week: DataFrame) -> DataFrame:
-    """Add ``_expected``: the chance of work near an hour, from all but the line's record of it.
+def _in_weekend() -> Column:
+    work_day = F.pmod(F.col("weekday") - (F.col("hour") < FIRST_HOUR_OF_DAY).cast("int"), F.lit(7))
+    return work_day >= 5
+
 
-    That is how often the line works then on its other days on that side of the weekend, times how
-    well the other lines of the floor live up to their own such figure on this weekday.
+def _with_habits(week: DataFrame) -> DataFrame:
+    """Add all that the rest of a line's week says about an hour, so that no later step sorts it.
+
+    ``_habit`` is how often the line works then on its other days on that side of the weekend, and
+    ``_usual`` whether it works that hour of the day at least half as often as its busiest. One sort
+    serves the three windows.
     """
-    work_day = F.pmod(F.col("weekday") - (F.col("hour") < FIRST_HOUR_OF_DAY).cast("int"), F.lit(7))
-    alike = Window.partitionBy(LINE, "hour", work_day >= 5)
+    alike = Window.partitionBy(LINE, "hour", "_weekend")
     near, seen = F.col("_near"), F.col("weeks_observed")
     other_days = F.try_divide(F.sum(near).over(alike) - near, F.sum(seen).over(alike) - seen)
-    week = materialize(week.withColumn("_habit", F.coalesce(other_days, near / seen)), "week")
+    return (
+        week.withColumn("_weekend", _in_weekend())
+        .sortWithinPartitions(LINE, "hour", "_weekend")
+        .withColumn("_habit", F.coalesce(other_days, near / seen))
+        .withColumn("_days", F.sum("weeks_worked").over(Window.partitionBy(LINE, "hour")))
+        .withColumn("_usual", F.col("_days") * 2 >= F.max("_days").over(Window.partitionBy(LINE)))
+        .drop("_weekend", "_days")
+    )
 
+
+def _with_expectation(week: DataFrame) -> DataFrame:
+    """Add ``_expected``: the chance of work near an hour, from all but the line's record of it.
+
+    That is the line's ``_habit``, times how well the other lines of the floor live up to their own
+    on this weekday. ``week`` is read twice.
+    """
+    near, seen = F.col("_near"), F.col("weeks_observed")
     kept, due = F.col("_habit") * near, F.col("_habit") ** 2 * seen
     sums = F.sum(kept).alias("_kept"), F.sum(due).alias("_due")
     floor = week.groupBy("weekday", "hour").agg(*sums)
-    likeness = F.when(work_day >= 5, _WEEKEND_LIKENESS).otherwise(_WEEKDAY_LIKENESS)
+    likeness = F.when(_in_weekend(), _WEEKEND_LIKENESS).otherwise(_WEEKDAY_LIKENESS)
     on_floor = F.least((F.col("_kept") - kept + likeness) / (F.col("_due") - due + 1), F.lit(1.0))
     joined = week.join(F.broadcast(floor), ["weekday", "hour"])
     expected = F.round(F.col("_habit") * on_floor, 9).alias("_expected")
@@ -87,15 +107,11 @@ def working_schedule(events: DataFrame) -> DataFrame:
     """
     near, seen = F.col("_near"), F.col("weeks_observed")
     blended = (near + _PRIOR_WEEKS * F.col("_expected")) / (seen + _PRIOR_WEEKS)
-    days_worked = F.sum("weeks_worked").over(Window.partitionBy(LINE, "hour"))
-    usual_hour = F.col("_days") * 2 >= F.max("_days").over(Window.partitionBy(LINE))
+    scheduled = F.col("_usual") & ((2 * near >= seen) | (blended > 0.5))
     with bounded_tasks(events.sparkSession, _events_and_hours(events)):
-        week = _with_expectation(_hours_of_week(events))
-    return (
-        week.withColumn("_days", days_worked)
-        .withColumn("scheduled", usual_hour & ((2 * near >= seen) | (blended > 0.5)))
-        .drop("_days", "_near", "_expected")
-    )
+        week = materialize(_with_habits(_hours_of_week(events)), "week")
+    judged = _with_expectation(week).withColumn("scheduled", scheduled)
+    return judged.drop("_usual", "_near", "_expected")
 
 
 def split_downtime(events: DataFrame) -> DataFrame:

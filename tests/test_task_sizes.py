@@ -72,6 +72,14 @@ def test_downtime_is_split_in_small_tasks(spark, monkeypatch):
     assert most_rows_of_a_task(*weeks) <= 300
 
 
+@pytest.mark.parametrize("model", [schedules.split_downtime, schedules.working_schedule])
+def test_hours_of_the_week_are_not_sorted_again_outside_the_small_tasks(spark, model):
+    result = model(quiet_lines(spark))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Sort" not in plan
+    assert result.agg(F.sum("downtime_seconds")).first()[0] == 150 * 12 * HOUR
+
+
 def test_a_strict_load_corrects_and_stores_a_feed_in_small_tasks(
     spark, warehouse, tmp_path, monkeypatch
 ):
