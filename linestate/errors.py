strict_batch_load: do less work for each refusal

Symptom: A batch that was refused twice was staged three times and copied twice before it was stored.
Evidence: On 3.9 million feed rows, the first attempt grouped, sorted and wrote a batch already known to hold over-long ids; each correction then counted, parsed and rewrote the whole feed.
Fix: load_until_accepted refuses over-long ids before staging (LoadRules.fail_fast, off by default), drops them with a filter instead of a copy, takes the row count and mark from the refusal, and picks among repeats on flat rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1883 -> 1293 s, shuffle 5.90 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 4.61 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 117 -> 101 MB; at 6 GB of input CPU 8142 -> 6400 s, shuffle 37.24 -> 25.73 GB, spill 0.00 -> 0.00 GB, read 37.44 -> 29.00 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 226 -> 159 MB; with hot keys, at 1 GB of input CPU 1427 -> 1385 s, shuffle 5.23 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 4.35 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 117 -> 101 MB.

@@ -11,14 +11,22 @@ class MissingColumnError(ValueError):
 
 
 class ConstraintError(ValueError):
-    """Rows break constraints of the fact table; ``violations`` counts them by constraint."""
+    """Rows break constraints of the fact table; ``violations`` counts them by constraint.
 
-    def __init__(self, violations: Mapping[str, int]):
+    A load that refuses a feed also gives its ``raw_rows`` and the high-water ``mark`` that it was
+    judged by, so that a correction need not read either again.
+    """
+
+    def __init__(self, violations: Mapping[str, int], raw_rows: int = 0, mark: int | None = None):
         super().__init__(f"batch refused; rows per broken constraint: {dict(violations)}")
         self.violations = dict(violations)
+        self.raw_rows = raw_rows
+        self.mark = mark
 
 
-def refuse_violations(rows_by_constraint: Mapping[str, int]) -> None:
+def refuse_violations(
+    rows_by_constraint: Mapping[str, int], raw_rows: int = 0, mark: int | None = None
+) -> None:
     """Raise ``ConstraintError`` unless every count is 0."""
     if violations := {name: rows for name, rows in rows_by_constraint.items() if rows}:
-        raise ConstraintError(violations)
+        raise ConstraintError(violations, raw_rows, mark)

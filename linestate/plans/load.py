@@ -44,12 +44,15 @@ class LoadRules:
         record_rejects: Record invalid rows in the reject table as well as in the quarantine. They
             have no identity, so a feed that is loaded again records them again, unless both loads
             give the same ``batch_id``.
+        fail_fast: Let a strict load refuse over-long line ids right after the quarantine, without
+            the second pass over the feed that would count its repeated keys as well.
     """
 
     precedence: str | None = "record_id"
     strict: bool = False
     check_sequence: bool = False
     record_rejects: bool = False
+    fail_fast: bool = False
 
 
 @dataclass(frozen=True)
@@ -136,6 +139,7 @@ def _record_out_of_order(warehouse: Warehouse, new: DataFrame, run_time: datetim
 
 class _Batch(NamedTuple):
     counts: LoadCounts
+    mark: int | None
     invalid: DataFrame
     late_lines: DataFrame
     new: DataFrame
@@ -169,15 +173,20 @@ def _screen(
     write_csv(invalid_rows(invalid), quarantine)
     counts = LoadCounts(**seen.get)
     new = events_after(validated, mark).where(F.lit(counts.loaded_rows > 0))
-    return _Batch(counts, invalid, late_lines, new)
+    return _Batch(counts, mark, invalid, late_lines, new)
 
 
-def _settle(counts: LoadCounts, distinct_rows: int, strict: bool) -> LoadCounts:
+def _refuse_offending(batch: _Batch, repeats: int = 0) -> None:
+    offending = {LINE_TOO_LONG: batch.counts.overlong_rows, DUPLICATE_KEY: repeats}
+    refuse_violations(offending, batch.counts.raw_rows, batch.mark)
+
+
+def _settle(batch: _Batch, distinct_rows: int, strict: bool) -> LoadCounts:
     """Count the repeats among the new rows; a strict load ends here if any row was set aside."""
-    repeats = counts.loaded_rows - distinct_rows
+    repeats = batch.counts.loaded_rows - distinct_rows
     if strict:
-        refuse_violations({LINE_TOO_LONG: counts.overlong_rows, DUPLICATE_KEY: repeats})
-    return replace(counts, loaded_rows=distinct_rows, duplicate_rows=repeats)
+        _refuse_offending(batch, repeats)
+    return replace(batch.counts, loaded_rows=distinct_rows, duplicate_rows=repeats)
 
 
 @scratch_scope()
@@ -200,8 +209,10 @@ def load_feed(
     batch = _screen(validated, warehouse.high_water_mark(), quarantine, rules.record_rejects)
 
     events = loadable_events(batch.new, rules.precedence)
+    if rules.strict and rules.fail_fast:
+        _refuse_offending(batch)
     with appending(warehouse, events, is_load=True, source_rows=batch.counts.loaded_rows) as staged:
-        counts = _settle(batch.counts, len(staged.keys), rules.strict)
+        counts = _settle(batch, len(staged.keys), rules.strict)
         new_lines = staged.add_lines(staged.events.select(LINE).union(batch.late_lines))
         if rules.record_rejects:
             append_rejects(warehouse, batch.invalid, run_time, batch_id)
@@ -223,7 +234,7 @@ def load_into_database(
     batch = _screen(validate(feed), database.high_water_mark(), quarantine)
     events = loadable_events(batch.new, rules.precedence)
     facts = number_rows(events, KEY, [TIME, LINE], after=database.highest_key())
-    counts = _settle(batch.counts, facts.count(), rules.strict)
+    counts = _settle(batch, facts.count(), rules.strict)
 
     lines = facts.select(LINE).union(batch.late_lines).distinct()
     new_lines = materialize(lines.join(database.lines(), LINE, "left_anti"), "lines")

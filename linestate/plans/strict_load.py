@@ -2,15 +2,17 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linestate.errors import DUPLICATE_KEY, LINE_TOO_LONG, ConstraintError
 from linestate.functions.lines import is_overlong
-from linestate.operators.cleaning import is_after, is_clean, validate
+from linestate.functions.status import status_id
+from linestate.functions.times import parse_event_time
+from linestate.operators.cleaning import is_after, is_clean, require_columns, validate
 from linestate.plans.load import LoadRules, load_feed
 from linestate.plans.warehouse import Warehouse
-from linestate.schema import LINE, STATUS, TIME
+from linestate.schema import FEED_COLUMNS, LINE, STATUS, TIME
 from linestate.session import bounded_tasks
 from linestate.sources.scratch import materialize
 
@@ -22,16 +24,25 @@ def _with_raw_rows(feed: DataFrame) -> DataFrame:
 
 
 def without_overlong_lines(feed: DataFrame) -> DataFrame:
-    """The feed without its clean rows whose line id is too long for the warehouse."""
-    return _with_raw_rows(feed).where(~(is_clean() & is_overlong())).select("_raw.*")
+    """The feed without its clean rows whose line id is too long for the warehouse.
+
+    Only rows with such an id are parsed, so filtering on every read costs less than a stored copy.
+    """
+    require_columns(feed, FEED_COLUMNS)
+    typed = {STATUS: status_id("status"), TIME: parse_event_time("raw_timestamp")}
+    rows = feed.withColumns({"_raw": F.struct("*"), **typed})
+    return rows.where(~(is_overlong() & is_clean())).select("_raw.*")
 
 
 def without_repeated_keys(feed: DataFrame, mark: int | None, precedence: str) -> DataFrame:
     """The feed with one clean row per line and second after the mark: the first by precedence."""
     rows, is_new = _with_raw_rows(feed), is_clean() & is_after(mark)
-    first = F.min_by("_raw", F.struct(F.col(precedence).isNull(), precedence, STATUS))
-    winners = rows.where(is_new).groupBy(LINE, TIME).agg(first.alias("_raw"))
-    return rows.where(~is_new).select("_raw.*").unionByName(winners.select("_raw.*"))
+    new = rows.where(is_new).select("_raw.*", F.col(TIME).alias("_time"))
+    order = F.asc_nulls_last(precedence), status_id("status")
+    copy = F.row_number().over(Window.partitionBy(LINE, "_time").orderBy(*order))
+    # Spark applies this limit before the shuffle too, so a flood of copies collapses in each task.
+    winners = new.withColumn("_copy", copy).where("_copy = 1").drop("_copy", "_time")
+    return rows.where(~is_new).select("_raw.*").unionByName(winners)
 
 
 def load_until_accepted(
@@ -42,20 +53,21 @@ def load_until_accepted(
     Yields after every attempt the constraint that it broke, or ``accepted``, and the number of rows
     at fault. Only the accepted attempt changes a table, but each writes its quarantine.
     """
+    rules = LoadRules(precedence, strict=True, fail_fast=True)
     while True:
         try:
-            load_feed(warehouse, feed, quarantine, LoadRules(precedence, strict=True))
+            load_feed(warehouse, feed, quarantine, rules)
         except ConstraintError as refusal:
             constraint, offending_rows = next(iter(refusal.violations.items()))
             yield constraint, offending_rows
             if constraint == LINE_TOO_LONG:
-                corrected = without_overlong_lines(feed)
+                feed = without_overlong_lines(feed)
             elif constraint == DUPLICATE_KEY:
-                corrected = without_repeated_keys(feed, warehouse.high_water_mark(), precedence)
+                corrected = without_repeated_keys(feed, refusal.mark, precedence)
+                with bounded_tasks(feed.sparkSession, refusal.raw_rows):
+                    feed = materialize(corrected, "corrected-feed")
             else:
                 raise
-            with bounded_tasks(feed.sparkSession, feed.count()):
-                feed = materialize(corrected, "corrected-feed")
         else:
             yield ACCEPTED, 0
             return
