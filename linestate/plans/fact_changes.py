@@ -189,7 +189,10 @@ def finish_interrupted(warehouse: Warehouse) -> bool:
         _replace(warehouse, entry)
         return True
     arrived = warehouse.facts().where(F.col(KEY) > entry.highest_key)
-    warehouse.append_facts(_staged_rows(warehouse, entry).join(arrived, KEY, "left_anti"))
+    missing = _staged_rows(warehouse, entry).join(arrived, KEY, "left_anti")
+    # The join takes the staged rows, and at most as many that have arrived.
+    with bounded_tasks(warehouse.spark, 2 * entry.appended):
+        warehouse.append_facts(missing)
     entry.finish(warehouse.partition_versions())
     return True
 

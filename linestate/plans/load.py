@@ -25,6 +25,7 @@ from linestate.plans.fact_changes import appending, finish_interrupted
 from linestate.plans.summaries import latest_stored_events
 from linestate.plans.warehouse import Warehouse
 from linestate.schema import KEY, LINE, MAX_LINE_ID_LENGTH, MAX_STATUS_LENGTH, REJECT_TABLE, TIME
+from linestate.session import default_settings
 from linestate.sources.csv_files import write_csv
 from linestate.sources.database import Database
 from linestate.sources.scratch import materialize, scratch_scope
@@ -145,6 +146,16 @@ class _Batch(NamedTuple):
     new: DataFrame
 
 
+def _set_aside(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the invalid rows apart from the lines of the clean ones, so each can be read alone."""
+    if_invalid = F.when(~is_clean(), F.struct("*")).alias("row")
+    narrowed = rows.select(LINE, if_invalid, is_clean().alias("is_clean"))
+    # A task sorts its rows by folder once it has this many files open. It needs only two.
+    with default_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        aside = materialize(narrowed, "aside", partition_by="is_clean")
+    return aside.where("NOT is_clean").select("row.*"), aside.where("is_clean").select(LINE)
+
+
 def _screen(
     validated: DataFrame, mark: int | None, quarantine: str, keep_invalid: bool = False
 ) -> _Batch:
@@ -166,10 +177,7 @@ def _screen(
     if mark is None and not keep_invalid:
         invalid, late_lines = counted.where(~is_clean()), validated.select(LINE).limit(0)
     else:
-        if_invalid = F.when(~is_clean(), F.struct("*")).alias("row")
-        aside = materialize(counted.where(is_late | ~is_clean()).select(LINE, if_invalid), "aside")
-        invalid = aside.where("row IS NOT NULL").select("row.*")
-        late_lines = aside.where("row IS NULL").select(LINE)
+        invalid, late_lines = _set_aside(counted.where(is_late | ~is_clean()))
     write_csv(invalid_rows(invalid), quarantine)
     counts = LoadCounts(**seen.get)
     new = events_after(validated, mark).where(F.lit(counts.loaded_rows > 0))

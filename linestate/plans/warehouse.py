@@ -24,7 +24,7 @@ from linestate.schema import (
     TABLE_SCHEMAS,
     TIME,
 )
-from linestate.session import bounded_tasks
+from linestate.session import bounded_tasks, rows_in_scope
 from linestate.sources.folders import Folder
 from linestate.sources.tables import literal_table
 
@@ -207,9 +207,12 @@ class Warehouse:
         self._insert(table, rows, overwrite=True)
 
     def append_facts(self, facts: DataFrame) -> None:
-        """Append facts that have their keys and are known to be valid."""
+        """Append facts that have their keys and are known to be valid.
+
+        They are computed twice, first to be counted, unless the caller is in ``bounded_tasks``.
+        """
         # Every task sorts all its rows by partition before it writes them.
-        with bounded_tasks(facts.sparkSession, facts.count()):
+        with bounded_tasks(facts.sparkSession, rows_in_scope() or facts.count()):
             self.append(FACT_TABLE, self.partitioning.add_to(facts))
 
     def replace_facts(self, partitions: Collection[int], facts: DataFrame) -> None:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,8 @@ STATE_ON_DISK = {
 # Sorting or grouping this many events takes a task a few hundred MB.
 ROWS_PER_TASK = 500_000
 
+_rows_in_scope: ContextVar[int | None] = ContextVar("rows_in_scope", default=None)
+
 
 def build_session(
     name: str = "linestate", settings: Mapping[str, str] | None = None
@@ -59,13 +62,20 @@ def bounded_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
     }
     is_large = tasks > spark.sparkContext.defaultParallelism
     before = {name: spark.conf.get(name, None) for name in settings if is_large}
+    token = _rows_in_scope.set(rows)
     try:
         for name in before:
             spark.conf.set(name, settings[name])
         yield
     finally:
+        _rows_in_scope.reset(token)
         for name, value in before.items():
             if value is None:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def rows_in_scope() -> int | None:
+    """The number of rows that the enclosing ``bounded_tasks`` was given; None outside of one."""
+    return _rows_in_scope.get()

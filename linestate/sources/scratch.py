@@ -57,14 +57,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return made[-1].path
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into scratch space and continue from the written table.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the optimizer the
-    true size of the rows.
+    true size of the rows. A filter on the column ``partition_by`` leaves the other rows unread.
     """
     path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

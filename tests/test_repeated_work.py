@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from linestate.errors import ConstraintError
 from linestate.operators.cleaning import latest_second
-from linestate.plans.load import LoadRules, load_feed
+from linestate.plans import fact_changes, load
+from linestate.plans.load import LoadCounts, LoadRules, load_feed
 from linestate.plans.strict_load import (
     load_until_accepted,
     without_overlong_lines,
     without_repeated_keys,
 )
-from linestate.schema import LINE, STATUS
+from linestate.schema import KEY, LINE, STATUS
 from tests.support import (
     ORIGIN,
     assert_same_rows,
@@ -19,9 +20,11 @@ from tests.support import (
     facts_of,
     feed_of,
     frame,
+    raw_feed,
     read_text,
     rows_of,
 )
+from tests.test_warehouse import Crash, crashing
 
 
 def counting_reads(rows):
@@ -92,3 +95,37 @@ def test_copies_of_one_event_collapse_before_a_correction_shuffles_them(spark):
     plan = winners._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan[plan.index("Exchange") :]
     assert rows_of(winners, "record_id") == [(0,), (1,)]
+
+
+@pytest.mark.parametrize("statuses", ["ON STOP ON STOP", "ON ON ON ON", "STOP STOP STOP STOP"])
+def test_a_restart_looks_for_the_missing_facts_once(
+    spark, warehouse, tmp_path, monkeypatch, statuses
+):
+    feed = raw_feed(spark, [("a", name, str(at(n))) for n, name in enumerate(statuses.split())])
+    with pytest.raises(Crash):
+        load_feed(crashing(warehouse), feed, str(tmp_path))
+    entry = warehouse.journal.last_entry()
+    staged, rows_read = counting_reads(fact_changes._staged_rows(warehouse, entry))
+    monkeypatch.setattr(fact_changes, "_staged_rows", lambda *_: staged)
+
+    assert fact_changes.finish_interrupted(warehouse)
+    assert rows_of(warehouse.facts(), KEY) == [(1,), (2,), (3,), (4,)]
+    assert rows_read.value == 4
+
+
+def test_a_replay_quarantines_odd_rows_without_reading_the_late_ones_again(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    load_feed(warehouse, feed_of(spark, a="ON@9"), str(tmp_path))
+    odd = [(None, "ON", str(at(1))), ("", "ON", str(at(1))), ("c", None, None)]
+    feed = raw_feed(spark, odd).union(feed_of(spark, a="ON@1 ON@2 ON@9", b="ON@3"))
+    written = []
+    monkeypatch.setattr(load, "write_csv", lambda rows, _: written.append((rows, rows.collect())))
+
+    counts = load_feed(warehouse, feed.union(feed), str(tmp_path))
+    assert counts == LoadCounts(14, 6, late_rows=8, new_lines=1)
+    assert rows_of(warehouse.lines()) == [("a",), ("b",)]
+    ((quarantine, rows),) = written
+    assert_same_rows([(row[LINE], row.status_name, row.raw_timestamp) for row in rows], odd * 2)
+    scan = quarantine._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 6
