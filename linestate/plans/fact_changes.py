single_csv_load: count and sort a staged batch once

Symptom: Every load counted its staged batch again before appending it, and sorted it twice while staging.
Evidence: On 3.9 million CSV records, the recount read 3.7 million rows whose number the journal held, and the check for repeated keys put a second sort into the same task.
Fix: The append takes its size from the journal, and repeated keys are found with a running count over the order that the rows already have.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1028 -> 676 s, shuffle 1.31 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 5.41 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4449 -> 3277 s, shuffle 8.27 -> 8.27 GB, spill 0.00 -> 0.00 GB, read 34.12 -> 34.07 GB, longest task 34 -> 25 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1021 -> 710 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 5.28 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -96,7 +96,9 @@ def appending(
     if entry.appended or is_load:
         entry.begin()
         if entry.appended:
-            warehouse.append_facts(_staged_rows(warehouse, entry))
+            facts = _staged_rows(warehouse, entry)
+            with bounded_tasks(warehouse.spark, entry.appended):
+                warehouse.append_facts(facts)
         entry.finish(warehouse.partition_versions())
     files.remove()
 
@@ -112,10 +114,12 @@ def _write_checked(events: DataFrame, path: str) -> int:
         "fractional_time": has_fraction(),
         DUPLICATE_KEY: F.col("_copy") > 1,
     }
+    # row_number would need an order among the copies, for which Spark sorts all rows again.
+    so_far = Window.partitionBy(TIME, LINE).rowsBetween(Window.unboundedPreceding, 0)
     seen = Observation()
     (
         place_rows(events.select(LINE, STATUS, TIME), [TIME, LINE])
-        .withColumn("_copy", F.row_number().over(Window.partitionBy(TIME, LINE).orderBy(LINE)))
+        .withColumn("_copy", F.count("*").over(so_far))
         .observe(
             seen,
             F.count("*").alias("rows"),

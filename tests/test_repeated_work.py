@@ -1,6 +1,7 @@
 """Loads do each piece of work once, and treat odd rows as ever. All feeds here are made up."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from linestate.errors import ConstraintError
@@ -129,3 +130,39 @@ def test_a_replay_quarantines_odd_rows_without_reading_the_late_ones_again(
     assert_same_rows([(row[LINE], row.status_name, row.raw_timestamp) for row in rows], odd * 2)
     scan = quarantine._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() == 6
+
+
+def test_staged_facts_are_appended_without_being_counted_again(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    staged_rows, counters = fact_changes._staged_rows, []
+
+    def counted(*arguments):
+        rows, rows_read = counting_reads(staged_rows(*arguments))
+        counters.append(rows_read)
+        return rows
+
+    monkeypatch.setattr(fact_changes, "_staged_rows", counted)
+    load_feed(warehouse, feed_of(spark, a="START@1 ON@1 STOP@2"), str(tmp_path))
+    assert rows_of(warehouse.facts(), KEY, STATUS) == [(1, 1), (2, 3)]
+    assert [rows_read.value for rows_read in counters] == [2]
+
+
+def test_staging_sorts_its_events_once(spark, warehouse, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def record(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    with fact_changes.appending(warehouse, facts_of(spark, a="STOP@2 START@1")):
+        assert [plan.count("Sort [") for plan in plans] == [1]
+
+
+def test_staging_counts_every_further_copy_also_of_null_keys(spark, warehouse, many_partitions):
+    copies = [("a", 1, at(0))] * 3 + [("a", 3, at(0))] + [(None, 1, at(0)), ("a", 1, None)] * 2
+    events = frame(spark, "fact_process_events", [(0, *row) for row in [*copies, ("b", 1, at(0))]])
+    with pytest.raises(ConstraintError) as refusal, fact_changes.appending(warehouse, events):
+        pytest.fail("the batch was staged")
+    assert refusal.value.violations == {"null_line_id": 2, "null_event_time": 2, "duplicate_key": 5}
